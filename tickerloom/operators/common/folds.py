@@ -1,0 +1,121 @@
+"""Ordered decisions in which each row's outcome depends on the outcomes before it.
+
+No window expresses these: a refused order changes what every later order may do. Spark
+partitions and sorts the rows, and a step function walks them one Arrow batch at a time, so a
+task holds one batch and one key's state. A hot key is sorted in parallel and then walked slice
+by slice, each slice in a task of its own that hands its closing state to the next through the
+shared folder. Losing an executor costs one slice.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tickerloom.operators.common.hot_groups import GROUP, SLICE, broadcast_if_few, split_hot_groups
+from tickerloom.operators.common.shipping import ship_with_tasks
+from tickerloom.session import checkpoint, scratch_dir
+
+Step = Callable[..., tuple[object, tuple]]
+
+STATE = "fold_state"
+# A task walks this many rows in a second or two, about what starting another slice costs.
+SMALL_GROUP_ROWS = 1_000_000
+
+
+def fold_in_order(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    step: Step,
+    inputs: Sequence[str],
+    outputs: str,
+) -> DataFrame:
+    """Add the columns declared by `outputs`, found by walking each key's rows along `order`.
+
+    `step(state, *inputs)` returns the next state and the row's output values; the state is None
+    on a key's first row. The key and the `inputs` must not be null.
+    """
+    ship_with_tasks(step, _Walker)
+    added = StructType.fromDDL(outputs)
+
+    def walk(part: DataFrame) -> DataFrame:
+        hands_over = STATE in part.columns
+        state_first = [F.col(STATE).isNull()] if hands_over else []
+        walker = _Walker(key, step, list(inputs), to_arrow_schema(added), hands_over)
+        ordered = part.repartition(key).sortWithinPartitions(key, *state_first, *order)
+        return ordered.mapInArrow(walker.walk, StructType([*part.schema, *added]))
+
+    ordinary, hot = split_hot_groups(rows, [key], order, SMALL_GROUP_ROWS)
+    if hot is None:
+        return walk(ordinary)
+    return walk(ordinary).unionByName(_walk_slices(hot.drop(GROUP), key, walk))
+
+
+def _walk_slices(hot: DataFrame, key: str, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Walk the first slice of every hot key, then the second of each, and so on."""
+    spark = hot.sparkSession
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(SLICE))
+    turns = checkpoint(hot.select(key, SLICE).distinct().withColumn("turn", turn))
+    schedule = turns.groupBy("turn").agg(F.collect_set(SLICE), F.count("*")).orderBy("turn")
+
+    folder = scratch_dir(spark)
+    states = hot.select(key, F.lit(None).cast("binary").alias(STATE)).limit(0)
+    for number, slices, key_count in schedule.collect():
+        due = broadcast_if_few(turns.where(F.col("turn") == number), key_count)
+        part = hot.where(F.col(SLICE).isin(slices)).join(due, [key, SLICE], "left_semi")
+        walked = walk(part.drop(SLICE).unionByName(states, allowMissingColumns=True))
+        walked.write.parquet(f"{folder}/{number}")
+        reader = spark.read.schema(walked.schema)
+        states = reader.parquet(f"{folder}/{number}").select(key, STATE).dropna(subset=STATE)
+    return reader.parquet(f"{folder}/*").where(F.col(STATE).isNull()).drop(STATE)
+
+
+class _Walker:
+    """Applies a step function to sorted Arrow batches inside a task."""
+
+    def __init__(
+        self, key: str, step: Step, inputs: list[str], added: pa.Schema, hands_over: bool
+    ) -> None:
+        self.key, self.step, self.inputs = key, step, inputs
+        self.added, self.hands_over = added, hands_over
+
+    def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict = {}
+        decided = None
+        for batch in batches:
+            if self.hands_over:
+                batch = self._take_states(batch, states)
+            if batch.num_rows:
+                decided = self._decide(batch, states)
+                yield decided
+        if self.hands_over and decided is not None:
+            closing = [{self.key: key, STATE: pickle.dumps(state)} for key, state in states.items()]
+            yield pa.RecordBatch.from_pylist(closing, decided.schema)
+
+    def _take_states(self, batch: pa.RecordBatch, states: dict) -> pa.RecordBatch:
+        for row in batch.select([self.key, STATE]).drop_null().to_pylist():
+            states[row[self.key]] = pickle.loads(row[STATE])
+        return batch.filter(batch[STATE].is_null())
+
+    def _decide(self, batch: pa.RecordBatch, states: dict) -> pa.RecordBatch:
+        keys, *columns = (
+            batch[name].to_numpy(zero_copy_only=False).tolist() for name in [self.key, *self.inputs]
+        )
+        results = []
+        for key, values in zip(keys, zip(*columns)):
+            states[key], result = self.step(states.get(key), *values)
+            results.append(result)
+        if not self.hands_over:
+            unfinished = states[keys[-1]]
+            states.clear()
+            states[keys[-1]] = unfinished
+        for field, values in zip(self.added, zip(*results)):
+            batch = batch.append_column(field, pa.array(values, field.type))
+        return batch
