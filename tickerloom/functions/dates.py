@@ -20,31 +20,26 @@ def strict_date(text: ColumnOrName) -> Column:
 def epoch_date(text: ColumnOrName) -> Column:
     """The UTC day if the text is nine or ten digits of epoch seconds, else null."""
     text = as_column(text)
-    days = (text.try_cast("bigint") / SECONDS_PER_DAY).try_cast("int")
-    return F.when(text.rlike(r"\A\d{9,10}\z"), F.date_from_unix_date(days))
-
-
-def local_time(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
-    """What clocks in `zone` show at an instant, as a timestamp without a zone."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _clock_epoch())
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return _day_of(F.when(text.rlike(r"\A\d{9,10}\z"), text).cast("bigint"))
 
 
 def local_date(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The calendar day in `zone` at an instant."""
-    return local_time(instant, zone).cast("date")
+    return _day_of(_clock_seconds(instant, zone))
 
 
 def local_time_text(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """An instant written `dd/MM/yyyy HH:mm` in `zone`."""
-    clock = local_time(instant, zone).cast("string")
-    return F.regexp_replace(clock, r"^(.+)-(\d\d)-(\d\d) (\d\d:\d\d).*", "$3/$2/$1 $4")
+    seconds = _clock_seconds(instant, zone)
+    minute_of_day = F.floor(F.pmod(seconds, SECONDS_PER_DAY) / 60)
+    day = F.array_join(F.reverse(F.split(_day_of(seconds).cast("string"), "-")), "/")
+    return F.format_string("%s %02d:%02d", day, F.floor(minute_of_day / 60), minute_of_day % 60)
 
 
 def local_midnight(day: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The instant at which a day starts in `zone`."""
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), as_column(day).cast("timestamp_ntz"))
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _clock_epoch(), utc))
+    clock = F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+    return F.to_utc_timestamp(clock, zone)
 
 
 def month_text(day: ColumnOrName) -> Column:
@@ -52,5 +47,10 @@ def month_text(day: ColumnOrName) -> Column:
     return F.substring_index(as_column(day).cast("string"), "-", 2)
 
 
-def _clock_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _clock_seconds(instant: ColumnOrName, zone: str) -> Column:
+    """Seconds since clocks in `zone` showed the start of 1970."""
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+
+
+def _day_of(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))

@@ -55,6 +55,11 @@ def from_cents(cents: ColumnOrName) -> Column:
     return (as_column(cents).cast("decimal(35,0)") * F.lit(CENT)).cast(TOTAL)
 
 
+def div(dividend: Column, divisor: Column | int) -> Column:
+    """The quotient cut toward zero, as a bigint."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName, *, negative_whole: bool = False) -> Column:
     """Unrounded `100 * part / whole`; 0 unless `whole` is positive, or non-zero if so allowed."""
     part, whole = as_column(part), as_column(whole)
@@ -67,12 +72,13 @@ def unit_price(spent: ColumnOrName, quantity: ColumnOrName) -> Column:
     """`spent / quantity` rounded half-up to cents; 0 unless the quantity is positive.
 
     Decimal division would round to six places first and could then tip a value just under
-    half a cent upward. Integer division rounds once.
+    half a cent upward. Cutting the quotient to half cents loses nothing that rounding needs.
     """
     spent, quantity = as_column(spent), as_column(quantity)
-    half = F.when(spent < 0, -quantity).otherwise(quantity)
-    cents = F.call_function("div", spent * 200 + half, quantity * 2)
-    return to_money(F.when(quantity > 0, cents * F.lit(CENT)).otherwise(0))
+    half_cents = spent * 200
+    # Dividing bigints is many times faster than dividing decimals, and nearly always possible.
+    halves = F.coalesce(div(half_cents.try_cast("bigint"), quantity), div(half_cents, quantity))
+    return to_money(F.when(quantity > 0, halves * F.lit(CENT / 2)).otherwise(0))
 
 
 def divide_half_even(dividend: Column, divisor: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName, as_column, is_true
+from tickerloom.functions.numbers import div
 from tickerloom.operators.common.folds import fold_in_order
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import SENT_ORDER
@@ -38,8 +39,8 @@ def flag_stored_repeats(requests: DataFrame, stored: DataFrame, keys: Sequence[s
 
 
 def _cell(instant: Column) -> Column:
-    micros, window = F.unix_micros(instant), F.lit(WINDOW_MICROS)
-    return F.call_function("div", micros - F.pmod(micros, window), window)
+    micros = F.unix_micros(instant)
+    return div(micros - F.pmod(micros, WINDOW_MICROS), WINDOW_MICROS)
 
 
 def likeness(*fields: ColumnOrName) -> Column:

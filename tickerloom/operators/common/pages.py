@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
+from tickerloom.functions.numbers import div
 from tickerloom.operators.common.running import group_size, rank_in_group, with_running
 
 PAGE_SIZE = 10
@@ -28,7 +29,7 @@ def paginate(
     ranked = with_running(rows, owner, order, rank=rank_in_group(), row_count=group_size())
 
     def page_of(rank: str) -> Column:
-        return F.call_function("div", F.col(rank) - 1, F.lit(size)) + 1
+        return div(F.col(rank) - 1, size) + 1
 
     paged = ranked.withColumns(
         {

@@ -2,18 +2,20 @@
 
 Every function takes bars with one row per `symbol` and `bar_date`. A symbol's history is
 therefore bounded by the calendar, whatever its share of the raw feed. Frames count bars, not
-days. All steps share one partitioning by symbol, so the whole chain costs a single shuffle.
+days. The windows and then MACD share one sorted partitioning by symbol, so in that order the
+whole chain costs a single shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import first_match
-from tickerloom.operators.market.smoothing import macd_averages
+from tickerloom.operators.market.smoothing import with_exponential_averages
 
 INDICATORS = ("ma5", "ma20", "rsi", "macd_line", "macd_signal", "macd_histogram")
 ADVICE = ("suggestion", "reason")
@@ -48,15 +50,17 @@ def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = (5, 20)) -> D
     The coarse and fine parts of the closes are summed apart, which keeps both sums exact. Equal
     averages, as during a trading halt, thus compare equal at fractional prices too.
     """
-    parts = bars.withColumn("coarse", F.col("close") + _SPLITTER - _SPLITTER)
-    parts = parts.withColumn("fine", F.col("close") - F.col("coarse"))
+    coarse = F.col("close") + _SPLITTER - _SPLITTER
+    # A missing close is NaN here, which spoils exactly the sums whose frame holds it.
+    parts = {"coarse": coarse, "fine": F.coalesce(F.col("close") - coarse, F.lit(math.nan))}
+    days = by_day()
 
     def mean(length: int) -> Column:
-        frame = by_day().rowsBetween(1 - length, 0)
+        frame = days.rowsBetween(1 - length, 0)
         exact_sum = F.sum("coarse").over(frame) + F.sum("fine").over(frame)
-        return F.when(F.count("close").over(frame) == length, exact_sum / length)
+        return F.when(F.row_number().over(days) >= length, F.nanvl(exact_sum / length, F.lit(None)))
 
-    return parts.withColumns({f"ma{n}": mean(n) for n in lengths}).drop("coarse", "fine")
+    return bars.withColumns(parts).withColumns({f"ma{n}": mean(n) for n in lengths}).drop(*parts)
 
 
 def with_price_changes(bars: DataFrame) -> DataFrame:
@@ -87,34 +91,19 @@ def with_rsi(bars: DataFrame, period: int = 14, without_loss: float = 0.0) -> Da
     return with_price_changes(bars).withColumns(sums).withColumn("rsi", rsi).drop(*sums)
 
 
-def with_macd(
-    bars: DataFrame,
-    fast: int = 12,
-    slow: int = 26,
-    signal: int = 9,
-    per_symbol: Sequence[str] = (),
-) -> DataFrame:
+def with_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Add `ema<fast>`, `ema<slow>` and the MACD line, signal and histogram.
 
-    Each history is packed into an array for the recursion and unpacked again, which keeps the
-    partitioning by symbol. Columns named in `per_symbol` are constant and are not packed.
+    Every column of `bars` passes through Python, so select those you need first.
     """
-    fields = [name for name in bars.columns if name not in ("symbol", "bar_date", *per_symbol)]
-    histories = bars.groupBy("symbol").agg(
-        *[F.first(name).alias(name) for name in per_symbol],
-        F.sort_array(F.collect_list(F.struct("bar_date", *fields))).alias("bar"),
-    )
-    smoothed = histories.withColumn("ema", macd_averages(F.col("bar.close"), fast, slow, signal))
-    line = F.col("ema.fast") - F.col("ema.slow")
-    return smoothed.select("symbol", *per_symbol, F.inline(F.arrays_zip("bar", "ema"))).select(
-        "symbol",
-        *per_symbol,
-        "bar.*",
-        F.col("ema.fast").alias(f"ema{fast}"),
-        F.col("ema.slow").alias(f"ema{slow}"),
+    averages = (f"ema{fast}", f"ema{slow}")
+    line = F.col(averages[0]) - F.col(averages[1])
+    return with_exponential_averages(bars, fast, slow, signal).select(
+        *bars.columns,
+        *averages,
         line.alias("macd_line"),
-        F.col("ema.signal").alias("macd_signal"),
-        (line - F.col("ema.signal")).alias("macd_histogram"),
+        "macd_signal",
+        (line - F.col("macd_signal")).alias("macd_histogram"),
     )
 
 
@@ -133,23 +122,23 @@ def with_signal(indicators: DataFrame) -> DataFrame:
     return indicators.withColumns({"suggestion": suggestion, "reason": reason})
 
 
-def with_indicators(bars: DataFrame, per_symbol: Sequence[str] = ()) -> DataFrame:
+def with_indicators(bars: DataFrame) -> DataFrame:
     """Add all `INDICATORS`, the day's `change` and the `ADVICE`.
 
     Filter by date afterwards: dropping early bars first would change the averages.
     """
-    indicators = with_moving_averages(with_rsi(with_macd(bars, per_symbol=per_symbol)))
-    return with_signal(indicators).select(*bars.columns, "change", *INDICATORS, *ADVICE)
+    windowed = with_rsi(with_moving_averages(bars)).drop("gain", "loss")
+    return with_signal(with_macd(windowed)).select(*bars.columns, "change", *INDICATORS, *ADVICE)
 
 
-def latest_with_trend(bars: DataFrame) -> DataFrame:
-    """Each symbol's last bar and its five-bar `trend`, which is null for shorter histories."""
-    close, earlier = F.col("close"), F.lag("close", TREND_BARS - 1).over(by_day())
+def with_trend(bars: DataFrame) -> DataFrame:
+    """Add the five-bar `trend`, null before the fifth bar, and whether the bar `is_latest`."""
+    days = by_day()
+    close, earlier = F.col("close"), F.lag("close", TREND_BARS - 1).over(days)
     trend = first_match(
-        (F.row_number().over(by_day()) < TREND_BARS, None),
+        (F.row_number().over(days) < TREND_BARS, None),
         (close > earlier, "UPTREND"),
         (close < earlier, "DOWNTREND"),
         otherwise="SIDEWAYS",
     )
-    marked = bars.withColumns({"trend": trend, "next_day": F.lead("bar_date").over(by_day())})
-    return marked.where(F.col("next_day").isNull()).drop("next_day")
+    return bars.withColumns({"trend": trend, "is_latest": F.lead("bar_date").over(days).isNull()})

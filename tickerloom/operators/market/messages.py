@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import evaluated_once
 from tickerloom.functions.dates import epoch_date, strict_date
 from tickerloom.functions.numbers import finite, or_zero
 from tickerloom.operators.common.keyed import pick_last
-from tickerloom.operators.market.bars import BAR_KEY, OHLCV
+from tickerloom.operators.market.bars import OHLCV
 
 QUOTE_FIELDS = ("current_price", "ceiling", "floor", "vol")
 # What a message says about its symbol as a whole, and so repeats on each of its bars.
 HEADER = ("msg_offset", "published_at", *QUOTE_FIELDS)
 
 _QUOTE_SCHEMA = "symbol string, " + ", ".join(f"{name} double" for name in QUOTE_FIELDS)
-ENTRY_SCHEMA = "time string, " + ", ".join(f"{name} double" for name in OHLCV)
-MESSAGE_SCHEMA = f"{_QUOTE_SCHEMA}, historical_data array<struct<{ENTRY_SCHEMA}>>"
+
+
+def entry_schema(fields: Sequence[str] = OHLCV) -> str:
+    """The declared schema of a history entry. Numbers left out of `fields` are not parsed."""
+    return ", ".join(["time string", *[f"{name} double" for name in fields]])
+
+
+def message_schema(fields: Sequence[str] = OHLCV) -> str:
+    """The declared schema of a history message."""
+    return f"{_QUOTE_SCHEMA}, historical_data array<struct<{entry_schema(fields)}>>"
 
 
 def build_messages(bars: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -37,7 +47,7 @@ def build_messages(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, fields: Sequence[str] = OHLCV) -> DataFrame:
     """Typed columns for every raw message, and whether it is `malformed`. Nothing raises.
 
     A payload must be exactly one JSON object; bare NaN is allowed. A field of the wrong type is
@@ -47,7 +57,8 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     payload = F.col("payload")
     is_object = _parse_strictly(payload, "symbol string").isNotNull()
     parsed = F.coalesce(
-        _parse_strictly(payload, MESSAGE_SCHEMA), F.when(is_object, _parse_leniently(payload))
+        _parse_strictly(payload, message_schema(fields)),
+        F.when(is_object, _parse_leniently(payload, fields)),
     )
     message = F.col("message")
     return raw.select("msg_offset", "published_at", evaluated_once(parsed).alias("message")).select(
@@ -79,13 +90,13 @@ def _parse_strictly(payload: Column, schema: str) -> Column:
     return F.transform(F.array(parsed), sealed_item)[0]
 
 
-def _parse_leniently(payload: Column) -> Column:
+def _parse_leniently(payload: Column, fields: Sequence[str]) -> Column:
     """A JSON object read entry by entry, so that one odd entry does not void the history."""
     parsed = F.from_json(payload, f"{_QUOTE_SCHEMA}, historical_data array<string>")
 
     def with_typed_entries(message: Column) -> Column:
         entries = F.transform(
-            message["historical_data"], lambda entry: F.from_json(entry, ENTRY_SCHEMA)
+            message["historical_data"], lambda entry: F.from_json(entry, entry_schema(fields))
         )
         return message.withField("historical_data", entries)
 
@@ -105,19 +116,19 @@ def explode_entries(messages: DataFrame) -> DataFrame:
     )
 
 
-def usable_messages(raw: DataFrame) -> DataFrame:
+def usable_messages(raw: DataFrame, fields: Sequence[str] = OHLCV) -> DataFrame:
     """The decoded messages that name a symbol and have at least one properly dated entry."""
     dated = F.exists("historical_data", lambda entry: strict_date(entry["time"]).isNotNull())
-    return decode_messages(raw).where(F.col("symbol").isNotNull() & dated).drop("malformed")
+    return decode_messages(raw, fields).where(F.col("symbol").isNotNull() & dated).drop("malformed")
 
 
-def current_messages(raw: DataFrame) -> DataFrame:
+def current_messages(raw: DataFrame, fields: Sequence[str] = OHLCV) -> DataFrame:
     """Each symbol's usable message with the highest offset; gaps in its quote become 0."""
-    current = pick_last(usable_messages(raw), "symbol", "msg_offset")
+    current = pick_last(usable_messages(raw, fields), "symbol", "msg_offset")
     return current.withColumns({name: or_zero(name) for name in QUOTE_FIELDS})
 
 
-def message_bars(current: DataFrame) -> DataFrame:
+def message_bars(current: DataFrame, fields: Sequence[str] = OHLCV) -> DataFrame:
     """One bar per symbol and day, beside the message's `HEADER`. A day's last entry wins."""
     entries = current.select("symbol", *HEADER, F.posexplode("historical_data").alias("at", "bar"))
     bars = entries.select(
@@ -125,6 +136,10 @@ def message_bars(current: DataFrame) -> DataFrame:
         strict_date("bar.time").alias("bar_date"),
         *HEADER,
         "at",
-        *[finite(f"bar.{name}").alias(name) for name in OHLCV],
+        *[finite(f"bar.{name}").alias(name) for name in fields],
     )
-    return pick_last(bars.where(F.col("bar_date").isNotNull()), BAR_KEY, "at").drop("at")
+    # A symbol has one message here, and the indicator windows reuse this sort.
+    next_day = F.lead("bar_date").over(Window.partitionBy("symbol").orderBy("bar_date", "at"))
+    day = F.col("bar_date")
+    kept = bars.withColumn("kept", day.isNotNull() & ~day.eqNullSafe(next_day))
+    return kept.where("kept").drop("at", "kept")

@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.operators.common.shipping import ship_with_tasks
 
-AVERAGES = ("fast", "slow", "signal")
-
 
-def macd_averages(closes: Column, fast: int, slow: int, signal: int) -> Column:
-    """For an array of closes in date order, an equally long array of the three `AVERAGES`.
+def with_exponential_averages(bars: DataFrame, fast: int, slow: int, signal: int) -> DataFrame:
+    """Add `ema<fast>` and `ema<slow>` of the close, and `macd_signal`, that of their difference.
 
-    Only the closes cross to Python, and all histories of an Arrow batch are smoothed in one call.
+    Sorted partitions stream through Python in Arrow batches, and all histories of a batch are
+    smoothed in one call. Bars that a window has already arranged are not shuffled or sorted again.
     """
     ship_with_tasks(_smooth)
-
-    @F.arrow_udf("array<struct<fast double, slow double, signal double>>")
-    def averages(histories: pa.Array) -> pa.Array:
-        lengths = histories.value_lengths().to_numpy()
-        history = np.repeat(np.arange(len(lengths)), lengths)
-        values = histories.flatten().to_numpy(zero_copy_only=False)
-        quick, steady = _smooth(values, history, fast), _smooth(values, history, slow)
-        lines = (quick, steady, _smooth(quick - steady, history, signal))
-        bars = pa.StructArray.from_arrays([pa.array(x, from_pandas=True) for x in lines], AVERAGES)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), bars)
-
-    return averages(closes)
+    names = (f"ema{fast}", f"ema{slow}", "macd_signal")
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_histories(batches):
+            history, closes = _history_numbers(table), table["close"].to_numpy()
+            quick, steady = _smooth(closes, history, fast), _smooth(closes, history, slow)
+            for name, line in zip(names, (quick, steady, _smooth(quick - steady, history, signal))):
+                table = table.append_column(name, pa.array(line, from_pandas=True))
+            yield from table.to_batches()
+
+    schema = StructType([*bars.schema, *[StructField(name, DoubleType()) for name in names]])
+    arranged = bars.repartition("symbol").sortWithinPartitions("symbol", "bar_date")
+    return arranged.mapInArrow(extend, schema)
+
+
+def _whole_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no symbol is divided between two of them."""
+    held_back = []
+    for batch in batches:
+        last_start = int(_history_numbers(pa.table(batch)).argmax())
+        if last_start:
+            yield pa.Table.from_batches([*held_back, batch.slice(0, last_start)])
+            held_back = []
+        held_back.append(batch.slice(last_start))
+    if held_back:
+        yield pa.Table.from_batches(held_back)
+
+
+def _history_numbers(table: pa.Table) -> np.ndarray:
+    """0 for the rows of the first symbol, 1 for those of the next, and so on."""
+    return table["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
 
 
 def _smooth(values: np.ndarray, history: np.ndarray, span: int) -> np.ndarray:

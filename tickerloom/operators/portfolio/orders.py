@@ -49,24 +49,23 @@ def validate_orders(requests: DataFrame, portfolios: DataFrame, assets: DataFram
 
 
 def with_opening_balances(orders: DataFrame, users: DataFrame, trades: DataFrame) -> DataFrame:
-    """The valid orders with the sender's stored `balance` and the quantity already `held`."""
+    """The orders with the sender's stored `balance` and the quantity already `held`."""
     held = net_positions(trades).select("portfolio_id", "asset_id", F.col("quantity").alias("held"))
-    valid = orders.where(F.col("reject_reason").isNull())
     return (
-        lookup(valid, held, ["portfolio_id", "asset_id"])
+        lookup(orders, held, ["portfolio_id", "asset_id"])
         .join(users.select("user_id", "balance"), "user_id", "left")
         .withColumns({"balance": or_zero("balance"), "held": or_zero("held")})
     )
 
 
 def precheck_orders(funded: DataFrame) -> DataFrame:
-    """Judge each order of `with_opening_balances` alone; two may both pass on the same cash."""
+    """Judge each valid order alone against its opening balances; two may pass on the same cash."""
     buys = F.col("side") == "buy"
     outcome = first_match(
         (buys & (F.col("balance") < F.col("total_amount")), "no_cash"),
         (~buys & (F.col("held") < F.col("quantity")), "no_shares"),
         otherwise="ok",
     )
-    return funded.select(
+    return funded.where(F.col("reject_reason").isNull()).select(
         "request_id", "side", "quantity", "price", "balance", "held", outcome.alias("outcome")
     )

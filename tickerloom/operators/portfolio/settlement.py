@@ -14,6 +14,7 @@ from tickerloom.operators.common.requests import SENT_ORDER
 from tickerloom.operators.market.assets import assets_by_symbol
 from tickerloom.operators.portfolio.orders import with_opening_balances
 from tickerloom.operators.portfolio.positions import trade_value
+from tickerloom.session import checkpoint
 
 _TERMS = ("portfolio_id", "symbol", "side", "quantity")
 _ORDER_FIELDS = (*SENT_ORDER, "user_id", *_TERMS, "price", "trade_date")
@@ -25,14 +26,17 @@ def settle_orders(orders: DataFrame, users: DataFrame, trades: DataFrame) -> Dat
     A user's portfolios share one wallet, so orders are sequential per user and independent
     between users. Cash is kept in whole cents.
     """
-    funded = with_opening_balances(orders, users, trades).select(
-        *_ORDER_FIELDS,
-        to_cents("price").alias("price_cents"),
-        to_cents("balance").alias("opening_cents"),
-        "held",
+    funded = checkpoint(
+        with_opening_balances(orders, users, trades).select(
+            *_ORDER_FIELDS,
+            F.col("reject_reason").isNull().alias("valid"),
+            to_cents("price").alias("price_cents"),
+            to_cents("balance").alias("opening_cents"),
+            "held",
+        )
     )
     settled = fold_in_order(
-        funded,
+        funded.where("valid"),
         key="user_id",
         order=SENT_ORDER,
         step=_book,
@@ -41,10 +45,9 @@ def settle_orders(orders: DataFrame, users: DataFrame, trades: DataFrame) -> Dat
     ).select(
         *_ORDER_FIELDS, "outcome", from_cents("cents_after").alias("cash_after"), "holding_after"
     )
-    invalid = orders.where(F.col("reject_reason").isNotNull())
-    return settled.unionByName(
-        invalid.select(*_ORDER_FIELDS, F.lit("invalid").alias("outcome")), allowMissingColumns=True
-    )
+    invalid = funded.where(~F.col("valid")).select(*_ORDER_FIELDS)
+    invalid = invalid.withColumn("outcome", F.lit("invalid"))
+    return settled.unionByName(invalid, allowMissingColumns=True)
 
 
 def _book(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import LOCAL_ZONE, local_date
+from tickerloom.functions.dates import LOCAL_ZONE, local_date, local_midnight
 from tickerloom.functions.numbers import total
 from tickerloom.operators.common.keyed import lookup, pick_last
 from tickerloom.operators.portfolio.positions import (
@@ -41,11 +41,13 @@ def month_end_values(
         offset = (F.year(day) - last_month.year) * 12 + F.month(day) - last_month.month
         return F.greatest(offset, F.lit(1 - months))
 
-    in_range = F.col("month") <= 0
+    day_after = F.date_add(F.last_day(F.lit(last_month)), 1)
+    trades = trades.where(F.col("transaction_date") < local_midnight(day_after, zone))
     trades = trades.withColumn("month", month_of(local_date("transaction_date", zone)))
+    closes = closes.where(F.col("bar_date") < day_after)
     closes = closes.withColumn("month", month_of(F.col("bar_date")))
-    positions = _monthly_positions(trades.where(in_range), portfolios, assets)
-    priced = lookup(positions, _monthly_prices(closes.where(in_range)), ["symbol", "month"])
+    positions = _monthly_positions(trades, portfolios, assets)
+    priced = lookup(positions, _monthly_prices(closes), ["symbol", "month"])
 
     quantity, price = F.col("net_quantity"), F.col("price")
     totals = priced.groupBy("portfolio_id", "month").agg(

@@ -69,19 +69,49 @@ def suggest_by_prefix(
     return best.join(terms, "pattern").select("term", "rank", "asset_id", "symbol")
 
 
-def matches_search(text: str, fields: Sequence[str]) -> Column:
-    """Whether every word of `text` occurs, ignoring case, in at least one of the `fields`."""
-    lowered = [F.lower(F.col(name).cast("string")) for name in fields]
-    return all_of(
-        any_of(field.contains(F.lower(F.lit(word))) for field in lowered) for word in text.split()
-    )
+def searchable(fields: Sequence[str]) -> Column:
+    """Some fields as one lower-case text. No search word can span the spaces between them."""
+    return F.lower(F.concat_ws(" ", *[F.col(name).cast("string") for name in fields]))
 
 
 def search_records(rows: DataFrame, searches: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The rows of any table, once for each `search_text` they match. One pass serves them all."""
-    hits = [F.when(matches_search(text, fields), text) for text in dict.fromkeys(searches)]
+    """The rows of any table, once for each `search_text` they match. One pass serves them all.
+
+    A row matches if every word of the search occurs, ignoring case, in one of the `fields`.
+    """
+    return _matching(rows.withColumn("searched", searchable(fields)), searches, ["searched"])
+
+
+def search_joined(
+    rows: DataFrame,
+    parents: Mapping[str, DataFrame],
+    searches: Sequence[str],
+    fields: Sequence[str],
+) -> DataFrame:
+    """`search_records` over rows joined to their `parents`, which are given by join column.
+
+    A parent's fields are lower-cased once, before the join, instead of once per joined row.
+    """
+    sides = [rows, *parents.values()]
+    if unknown := set(fields).difference(*[side.columns for side in sides]):
+        raise ValueError(f"Unknown search fields: {', '.join(sorted(unknown))}")
+    names = [f"searched_{number}" for number in range(len(sides))]
+    joined, *prepared = [
+        side.withColumn(name, searchable([field for field in fields if field in side.columns]))
+        for name, side in zip(names, sides)
+    ]
+    for key, parent in zip(parents, prepared):
+        joined = joined.join(parent, key)
+    return _matching(joined, searches, names)
+
+
+def _matching(rows: DataFrame, searches: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    def occurs(word: str) -> Column:
+        return any_of(F.col(name).contains(F.lower(F.lit(word))) for name in texts)
+
+    hits = [F.when(all_of(map(occurs, text.split())), text) for text in dict.fromkeys(searches)]
     labelled = rows.select(F.explode(F.array(*hits)).alias("search_text"), "*")
-    return labelled.dropna(subset="search_text")
+    return labelled.dropna(subset="search_text").drop(*texts)
 
 
 def filter_choices(fields: Mapping[str, DataFrame]) -> DataFrame:

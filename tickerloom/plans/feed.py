@@ -13,7 +13,7 @@ from tickerloom.operators.market import messages, quotes, snapshots
 from tickerloom.operators.market.bars import BAR_KEY, OHLCV, current_bars
 from tickerloom.operators.market.listings import listed_symbols
 from tickerloom.plans.defaults import AS_OF, HISTORY_START
-from tickerloom.session import checkpoint
+from tickerloom.session import side_by_side
 from tickerloom.sources import folders
 from tickerloom.sources.files import read_files, scan_bars, write_files
 from tickerloom.sources.topics import Topic, topic_or_default
@@ -74,13 +74,15 @@ def ingest(
         watched = listed_symbols(tables["listings"])
     else:
         watched = tables.spark.createDataFrame(sorted(set(watch_list)), "string").toDF("symbol")
-    quoted = checkpoint(quotes.attach_quotes(watched, quotes.live_quotes(tables["quote_board"])))
-    topic_or_default(snapshot_topic, tables.out_dir, "snapshots").publish(
-        snapshots.snapshot_messages(quoted, as_of), as_of
-    )
+    quoted = quotes.attach_quotes(watched, quotes.live_quotes(tables["quote_board"]))
     bars = current_bars(tables["daily_bars"], watch_list, start, end or as_of.date())
     history = topic_or_default(history_topic, tables.out_dir, "history")
-    history.publish(messages.build_messages(bars, quoted), as_of)
+    prices = topic_or_default(snapshot_topic, tables.out_dir, "snapshots")
+    side_by_side(
+        tables.spark,
+        lambda: history.publish(messages.build_messages(bars, quoted), as_of),
+        lambda: prices.publish(snapshots.snapshot_messages(quoted, as_of), as_of),
+    )
     return history
 
 
@@ -88,7 +90,8 @@ def decode_history_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every raw history message as typed quote fields, showing which are malformed."""
-    decoded = messages.decode_messages(Warehouse(spark, data_dir, out_dir)["history_messages"])
+    raw = Warehouse(spark, data_dir, out_dir)["history_messages"]
+    decoded = messages.decode_messages(raw, fields=())
     entry_count = F.array_size("historical_data").alias("entry_count")
     return decoded.select("msg_offset", "malformed", "symbol", *messages.QUOTE_FIELDS, entry_count)
 

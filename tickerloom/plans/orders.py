@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from tickerloom.operators.portfolio.valuation import net_worth
 from tickerloom.plans.assets import ordered_assets
 from tickerloom.plans.defaults import AS_OF
 from tickerloom.plans.deposits import CREDITS_TABLE, credit_deposits
-from tickerloom.session import checkpoint
+from tickerloom.session import checkpoint, side_by_side
 from tickerloom.sources.warehouse import Warehouse, append, replace
 
 SETTLED_TABLE = "settled_orders"
@@ -77,11 +78,14 @@ def _book_orders(tables: Warehouse, as_of: datetime) -> None:
     unsettled = _validated(tables)
     if SETTLED_TABLE in tables:
         unsettled = unsettled.join(tables[SETTLED_TABLE], "request_id", "left_anti")
-    settled = checkpoint(settlement.settle_orders(unsettled, users, trades))
-
     # Trades may name assets that no longer exist; a new asset must not inherit those.
-    traded_ids = trades.select("asset_id")
-    new_assets = checkpoint(new_asset_rows(ordered_assets(tables), assets, as_of, traded_ids))
+    new_assets = new_asset_rows(ordered_assets(tables), assets, as_of, trades.select("asset_id"))
+    settled, new_assets = side_by_side(
+        tables.spark,
+        lambda: checkpoint(settlement.settle_orders(unsettled, users, trades)),
+        partial(checkpoint, new_assets),
+    )
+
     all_assets = assets.unionByName(new_assets)
     new_trades = settlement.booked_trades(settled, trades, all_assets)
     positions = valued_positions(trades.unionByName(new_trades), tables["portfolios"], all_assets)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.operators.market.messages import usable_messages
-from tickerloom.operators.portfolio.trade_lists import enrich_trades
 from tickerloom.operators.users import search
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.indicators import STATE_TABLE
@@ -41,9 +41,14 @@ def search_trades(
 ) -> DataFrame:
     """The staff's free-text search over trades by asset symbol, portfolio name and username."""
     tables = Warehouse(spark, data_dir, out_dir)
-    trades = enrich_trades(tables["trades"], tables["portfolios"], tables["assets"])
-    named = trades.join(tables["app_users"].select("user_id", "username"), "user_id")
-    return search.search_records(named, searches, fields).select("search_text", "trade_id", *fields)
+    users = tables["app_users"].select("user_id", "username", "email")
+    portfolios = tables["portfolios"].select(
+        "portfolio_id", "user_id", F.col("name").alias("portfolio_name")
+    )
+    assets = tables["assets"].select("asset_id", "symbol", F.col("name").alias("asset_name"))
+    parents = {"asset_id": assets, "portfolio_id": portfolios.join(users, "user_id")}
+    found = search.search_joined(tables["trades"], parents, searches, fields)
+    return found.select("search_text", "trade_id", *fields)
 
 
 def search_records(
@@ -65,7 +70,7 @@ def filter_choices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     if STATE_TABLE in tables:
         charted = tables[STATE_TABLE]
     else:
-        charted = usable_messages(tables["history_messages"])
+        charted = usable_messages(tables["history_messages"], fields=())
     return search.filter_choices(
         {"sector": tables["assets"].select("sector"), "symbol": charted.select("symbol")}
     )

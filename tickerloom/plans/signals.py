@@ -69,7 +69,8 @@ def signal_forward_returns(
     horizons: Sequence[int] = (1, 5, 20),
 ) -> DataFrame:
     """Judge the trading rules by the price moves that followed each suggestion."""
-    return studies.forward_returns(_signals(Warehouse(spark, data_dir, out_dir)), horizons)
+    closes = daily_closes(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+    return studies.forward_returns(closes, horizons)
 
 
 def industry_signal_breadth(

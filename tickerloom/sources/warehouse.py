@@ -13,17 +13,15 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.common.keyed import Keys, key_list, pick_last
 from tickerloom.schemas import TABLES, ddl_of
-from tickerloom.session import apply_scale_defaults, scratch_dir
+from tickerloom.session import apply_scale_defaults, scratch_dir, side_by_side
 from tickerloom.sources import folders
 
 log = logging.getLogger(__name__)
@@ -121,9 +119,10 @@ class Warehouse:
         written, by table; if it fails, like any write, the commit does not happen.
         """
         reports = dict(reports or {})
-        results = self._side_by_side(
-            [partial(self._write, name, write) for name, write in writes.items()]
-            + [partial(_report_values, report) for report in reports.values()]
+        results = side_by_side(
+            self.spark,
+            *[partial(self._write, name, write) for name, write in writes.items()],
+            *[partial(_report_values, report) for report in reports.values()],
         )
         written = dict(zip(writes, results))
         reported = dict(zip(reports, results[len(writes) :]))
@@ -191,15 +190,6 @@ class Warehouse:
             return [*older, part]
         return [self._write(name, replace(self._read([*older, part])))]
 
-    def _side_by_side(self, actions: list[Callable]) -> list:
-        if len(actions) <= 1:
-            return [action() for action in actions]
-        with ThreadPoolExecutor(len(actions)) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(action)) for action in actions
-            ]
-            return [future.result() for future in running]
-
     def _publish(self, changed: dict[str, list[Part]], reported: dict[str, dict]) -> None:
         content = {"tables": self._tables | changed, "reports": self.reports | reported}
         folders.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(content))
