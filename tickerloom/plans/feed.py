@@ -27,8 +27,8 @@ def load_bar_files(
     *,
     file_format: str = "csv",
     symbols: Sequence[str] | None = None,
-    start: date = HISTORY_START,
-    end: date = AS_OF.date(),
+    start: date | None = HISTORY_START,
+    end: date | None = AS_OF.date(),
 ) -> DataFrame:
     """Load the vendor's bar files in `data_dir` into `bars`, one row per symbol and day."""
     tables = Warehouse(spark, data_dir, out_dir)
