@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import or_zero, sum_if, total
 from tickerloom.operators.common.changes import with_new_ids
 from tickerloom.operators.common.running import sum_so_far, with_running
-from tickerloom.operators.portfolio.positions import is_buy, trade_value
+from tickerloom.operators.portfolio.positions import is_buy, trade_value, with_owner
 from tickerloom.schemas import CASH_TYPES
 
 
@@ -78,8 +78,7 @@ def trade_movements(trades: DataFrame) -> DataFrame:
 
 def balance_history(cash_txns: DataFrame, trades: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Every movement of every wallet in time order, with the balance it leaves, from 0."""
-    owners = portfolios.select("portfolio_id", "user_id")
-    traded = trade_movements(trades).join(owners, "portfolio_id").drop("portfolio_id")
+    traded = with_owner(trade_movements(trades), portfolios).drop("portfolio_id")
     movements = cash_movements(cash_txns).unionByName(traded)
     order = ["moved_at", "source", "source_id"]
     return with_running(movements, "user_id", order, balance=sum_so_far("change")).select(

@@ -44,20 +44,26 @@ def top_per_key(
     rows: DataFrame, keys: Keys, order: Sequence[ColumnOrName], count: int, rank: str = "rank"
 ) -> DataFrame:
     """Each key's first `count` rows, ranked from 1. Every task trims its own before the shuffle."""
-    window = Window.partitionBy(*key_list(keys)).orderBy(*order)
+    window = Window.partitionBy(*map(_reshuffled, key_list(keys))).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join possibly skewed `rows` to a `table` that has at most one row per key.
 
-    Adaptive execution broadcasts the table if it is small and otherwise splits hot keys, but it
-    can only split when both sides come straight from a shuffle. A table that was just aggregated
-    by the key would keep that partitioning instead, so its key is passed through an identity
-    expression that the planner does not see through.
+    Adaptive execution broadcasts the table if it measures small and otherwise splits hot keys.
     """
     keys = key_list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(table.withColumns({key: _reshuffled(key) for key in keys}), keys, how)
+
+
+def _reshuffled(key: str) -> Column:
+    """The key behind an identity expression, so that Spark does not reuse a partitioning by it.
+
+    Reuse would cost the two defences against a hot key. A join is only split when both sides come
+    straight from a shuffle, and top rows are only trimmed early when a shuffle follows.
+    """
+    return F.greatest(key, key)
 
 
 def with_flag(rows: DataFrame, keys_present: DataFrame, name: str) -> DataFrame:

@@ -56,6 +56,11 @@ def net_positions(trades: DataFrame) -> DataFrame:
     )
 
 
+def with_owner(rows: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The rows of known portfolios, with the owner's `user_id`."""
+    return rows.join(portfolios.select("portfolio_id", "user_id"), "portfolio_id")
+
+
 def mark_to_market(positions: DataFrame, assets: DataFrame) -> DataFrame:
     """The positions in known assets with the asset's details, cost, value and profit."""
     details = assets.select(
@@ -82,8 +87,7 @@ def valued_positions(trades: DataFrame, portfolios: DataFrame, assets: DataFrame
 
     Trades are summed before any join, so a busy portfolio or asset reaches the joins reduced.
     """
-    owners = portfolios.select("portfolio_id", "user_id")
-    return mark_to_market(net_positions(trades), assets).join(owners, "portfolio_id")
+    return with_owner(mark_to_market(net_positions(trades), assets), portfolios)
 
 
 def positions_table(positions: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from tickerloom.functions.dates import LOCAL_ZONE
 from tickerloom.functions.text import shorten
 from tickerloom.operators.common.keyed import top_per_key
 from tickerloom.operators.common.pages import paginate
+from tickerloom.operators.portfolio.positions import with_owner
 from tickerloom.session import checkpoint
 
 
 def enrich_trades(trades: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
-    """The trades of known portfolios and assets, with owner, portfolio name and asset."""
-    owners = portfolios.select("portfolio_id", "user_id", F.col("name").alias("portfolio_name"))
-    return with_asset(trades, assets).join(owners, "portfolio_id")
+    """The trades of known portfolios and assets, with owner and asset."""
+    return with_owner(with_asset(trades, assets), portfolios)
 
 
 def with_asset(trades: DataFrame, assets: DataFrame) -> DataFrame:
@@ -42,12 +42,15 @@ def filter_trades(
     return trades.where(wanted & within("transaction_date", start, end))
 
 
-def recent_trades(enriched: DataFrame, count: int = 5) -> DataFrame:
+def recent_trades(
+    trades: DataFrame, portfolios: DataFrame, assets: DataFrame, count: int = 5
+) -> DataFrame:
     """Each portfolio's newest trades, with a `user_rank` on those that are also its owner's."""
-    newest = top_per_key(enriched, "portfolio_id", _newest_first(), count, "portfolio_rank")
+    known = with_asset(trades, assets)
+    newest = top_per_key(known, "portfolio_id", _newest_first(), count, "portfolio_rank")
     ids = ("trade_id", "portfolio_id", "user_id", "portfolio_rank")
     details = ("symbol", "transaction_type", "quantity", "price", "transaction_date")
-    newest = checkpoint(newest.select(*ids, *details))
+    newest = checkpoint(with_owner(newest, portfolios).select(*ids, *details))
     # A user's newest trades are always among the newest of their portfolios.
     of_users = top_per_key(newest, "user_id", _newest_first(), count, "user_rank")
     ranked = newest.join(of_users.select("trade_id", "user_rank"), "trade_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import LOCAL_ZONE, local_date, month_text
 from tickerloom.functions.numbers import total
 from tickerloom.operators.common.keyed import lookup
-from tickerloom.operators.portfolio.positions import is_buy, trade_value
+from tickerloom.operators.portfolio.positions import is_buy, trade_value, with_owner
 from tickerloom.session import checkpoint
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -48,7 +48,7 @@ def active_traders(trades: DataFrame, portfolios: DataFrame, zone: str = LOCAL_Z
     """
     month = F.trunc(local_date("transaction_date", zone), "month").alias("month")
     monthly = (
-        trades.join(portfolios.select("portfolio_id", "user_id"), "portfolio_id")
+        with_owner(trades, portfolios)
         .groupBy("asset_id", month)
         .agg(F.count("*").alias("trade_count"), F.hll_sketch_agg("user_id", 13).alias("sketch"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators.cash.wallets import apply_cash_changes
 from tickerloom.operators.market.assets import new_asset_rows
 from tickerloom.operators.portfolio import orders, settlement
-from tickerloom.operators.portfolio.positions import positions_table, valued_positions
+from tickerloom.operators.portfolio.positions import positions_table, valued_positions, with_owner
 from tickerloom.operators.portfolio.valuation import net_worth
 from tickerloom.plans.assets import ordered_assets
 from tickerloom.plans.defaults import AS_OF
@@ -60,10 +60,9 @@ def ledger_end_to_end(
     tables = Warehouse(spark, data_dir, out_dir)
     credit_deposits(tables)
     _book_orders(tables, as_of)
-    owners = tables["portfolios"].select("portfolio_id", "user_id")
     return net_worth(
         tables["app_users"],
-        tables["positions"].join(owners, "portfolio_id"),
+        with_owner(tables["positions"], tables["portfolios"]),
         tables[CREDITS_TABLE],
         settlement.only_booked(tables[SETTLED_TABLE]),
     )

@@ -25,7 +25,9 @@ def recent_trades(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 5
 ) -> DataFrame:
     """The newest trades of every portfolio and of every user, with owner and asset."""
-    return trade_lists.recent_trades(_enriched(Warehouse(spark, data_dir, out_dir)), count)
+    tables = Warehouse(spark, data_dir, out_dir)
+    trades, portfolios = tables["trades"], tables["portfolios"]
+    return trade_lists.recent_trades(trades, portfolios, tables["assets"], count)
 
 
 def trade_history_pages(
@@ -40,7 +42,8 @@ def trade_history_pages(
     page: str | None = None,
 ) -> DataFrame:
     """Every user's filtered trade history, newest first, in pages of ten. None lifts a filter."""
-    trades = _enriched(Warehouse(spark, data_dir, out_dir))
+    tables = Warehouse(spark, data_dir, out_dir)
+    trades = trade_lists.enrich_trades(tables["trades"], tables["portfolios"], tables["assets"])
     chosen = trade_lists.filter_trades(trades, portfolio_id, transaction_type, start, end)
     return trade_lists.history_pages(chosen, page)
 
@@ -84,7 +87,3 @@ def approx_trade_size_quantiles(
 ) -> DataFrame:
     """Estimate the median and the large-order thresholds of trade value per asset and side."""
     return trade_stats.size_quantiles(Warehouse(spark, data_dir, out_dir)["trades"])
-
-
-def _enriched(tables: Warehouse) -> DataFrame:
-    return trade_lists.enrich_trades(tables["trades"], tables["portfolios"], tables["assets"])
