@@ -128,7 +128,7 @@ def test_an_update_can_set_null(spark):
 def test_patterns_are_found_wherever_they_occur(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(substrings, "MAX_BROADCAST_ANCHORS", broadcast_limit)
     draw = random.Random(3)
-    texts = ["".join(draw.choices("ab𝐀\n.", k=draw.randint(0, 60))) for _ in range(40)]
+    texts = ["".join(draw.choices("ab𝐀\n.", k=draw.randint(0, 160))) for _ in range(40)]
     patterns = {"".join(draw.choices("ab𝐀\n.", k=draw.randint(1, 6))) for _ in range(300)}
     patterns |= {texts[0], texts[1][3:], texts[2] + "a"}
     found = substrings.find_patterns(

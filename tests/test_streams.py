@@ -12,6 +12,7 @@ from tickerloom.plans import state, state_sql, streams, streams_sql
 from tickerloom.schemas import TABLES
 from tickerloom.sources.topics import FolderTopic
 from tickerloom.sources.warehouse import Warehouse
+from tickerloom.streaming.increments import SEEN_KEY, SEEN_SCHEMA, first_deliveries
 from tickerloom.streaming.indicators import STATE_TABLE, start_indicator_stream
 from tickerloom.streaming.runner import UNTIL_DRAINED, stop_between_batches
 
@@ -56,6 +57,18 @@ def test_shuffled_repeated_deliveries_and_a_crash(
     assert_matches_sql(deliver_and_run(2), awkward_dir, sql)
 
 
+def test_each_id_is_a_first_delivery_once(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    batches = [[("a", n) for n in ids[::2]], [(s, n) for s in "aab" for n in ids], [("b", -1)]]
+    seen, passed = spark.createDataFrame([], SEEN_SCHEMA), []
+    for batch in batches:
+        rows = spark.createDataFrame(batch, "source string, source_id bigint")
+        unseen, changed = first_deliveries(rows, seen)
+        passed += unseen.collect()
+        seen = seen.join(changed, SEEN_KEY, "left_anti").unionByName(changed)
+    assert sorted(passed) == [(source, number) for source in "ab" for number in ids]
+
+
 def test_a_late_request_overturns_later_verdicts(spark, tmp_path, out_dir):
     def verdicts_after(*sent_minutes):
         form = {"action": "withdraw", "cash": {"amount": 5}}

@@ -30,19 +30,22 @@ def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
             F.collect_set(F.length("pattern")).alias("lengths")
         )
     )
-    anchor_count, widths = anchors.agg(F.count("*"), F.collect_set(F.length("anchor"))).first()
-
-    shingles = [
-        F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
-        for width in widths or [ANCHOR_LENGTH]
-    ]
-    places = texts.select(*ids, F.explode(F.array(*shingles)).alias("shingles")).select(
-        *ids, F.posexplode("shingles").alias("offset", "anchor")
+    # Both sets are bounded: by `ANCHOR_LENGTH` and by the alphabet.
+    anchor_count, widths, initials = anchors.agg(
+        F.count("*"), F.collect_set(F.length("anchor")), F.collect_set(F.substring("anchor", 1, 1))
+    ).first()
+
+    shown = [F.substring("text", "start", width) for width in widths or [ANCHOR_LENGTH]]
+    places = (
+        texts.select("*", F.posexplode(F.split("text", "")).alias("offset", "character"))
+        .where(F.col("character").isin(initials))
+        .withColumn("start", F.col("offset") + 1)
+        .select(*ids, "start", F.explode(F.array(*shown)).alias("anchor"))
     )
     hits = places.join(broadcast_if_few(anchors, anchor_count, MAX_BROADCAST_ANCHORS), "anchor")
     cuts = (
         lookup(hits, texts, ids, "inner")
         .withColumn("length", F.explode("lengths"))
-        .select(*ids, F.substring("text", F.col("offset") + 1, "length").alias("pattern"))
+        .select(*ids, F.substring("text", "start", "length").alias("pattern"))
     )
     return lookup(cuts, patterns, "pattern", "left_semi")

@@ -26,7 +26,8 @@ def stream_positions(
     """Keep every position's quantity and average cost current as trades arrive."""
     tables = Warehouse(spark, data_dir, out_dir)
     positions.start_position_stream(tables, trigger_for(follow), max_files).awaitTermination()
-    return tables[positions.POSITIONS_TABLE]
+    stored = tables[positions.POSITIONS_TABLE].withColumnRenamed("net_quantity", "quantity")
+    return stored.select("portfolio_id", "asset_id", "trade_count", "quantity", "average_price")
 
 
 def stream_wallet_balances(

@@ -16,11 +16,8 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 SCALE_DEFAULTS = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every id they have applied, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Price histories shuffle small and expand afterwards, so small partitions are worth keeping.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 SESSION_DEFAULTS = {
@@ -29,10 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Price histories shuffle small and expand afterwards, so small partitions are worth keeping.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

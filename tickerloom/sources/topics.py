@@ -17,6 +17,8 @@ from tickerloom.sources.files import stream_files
 
 KAFKA_SCHEME = "kafka://"
 MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp, key string, payload string"
+# A batch then spans the files of many writers, and so symbols of many shuffle partitions.
+MESSAGES_PER_FILE = 500
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
@@ -39,7 +41,7 @@ class FolderTopic:
         rows = messages.select(
             offset.alias("msg_offset"), sent.alias("published_at"), "key", "payload"
         )
-        rows.write.mode("append").parquet(self.path)
+        rows.write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""

@@ -19,15 +19,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.common.keyed import Keys, key_list, pick_last
+from tickerloom.functions.numbers import or_zero
+from tickerloom.operators.common.keyed import Keys, key_list
 from tickerloom.schemas import TABLES, ddl_of
 from tickerloom.session import apply_scale_defaults, scratch_dir, side_by_side
 from tickerloom.sources import folders
 
 log = logging.getLogger(__name__)
 
-# Upserts are kept as patches; the one after this many rewrites the table with all of them.
+# Upserts are kept as patches. Beyond this many they are merged into one, or into the table itself
+# once they amount to this share of it, so that small batches never rewrite a large table.
 MAX_PATCHES = 8
+MAX_PATCH_SHARE = 0.1
 
 
 class Part(NamedTuple):
@@ -93,10 +96,11 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in TABLES
 
-    def create_if_absent(self, name: str, schema: str) -> None:
-        """Commit an empty table, unless there already is one of that name."""
-        if name not in self:
-            self._publish({name: [Part(None, schema)]}, {})
+    def create_if_absent(self, schemas: Mapping[str, str]) -> None:
+        """Commit an empty table for each of these names that has none yet."""
+        absent = {name: [Part(None, ddl)] for name, ddl in schemas.items() if name not in self}
+        if absent:
+            self._publish(absent, {})
 
     def landed_path(self, name: str) -> str:
         """Where an input table is delivered."""
@@ -152,19 +156,18 @@ class Warehouse:
         return self._tables.get(name, landed)
 
     def _read(self, parts: list[Part]) -> DataFrame:
-        base = self._scan([part for part in parts if not part.key])
-        patches = [
-            self._scan([part]).withColumn("patch_number", F.lit(number))
+        """The rows that no later patch replaces. Only the keys of patches are aggregated."""
+        key = list(parts[-1].key)
+        if not key:
+            return self._scan(parts)
+        layers = [
+            self._scan([part]).withColumn("layer", F.lit(number if part.key else 0))
             for number, part in enumerate(parts)
-            if part.key
         ]
-        if not patches:
-            return base
-        key = list(parts[-1].key)
-        stacked = reduce(DataFrame.unionByName, patches)
-        latest = pick_last(stacked, key, "patch_number") if len(patches) > 1 else stacked
-        unpatched = base.join(stacked.select(*key), key, "left_anti")
-        return unpatched.unionByName(latest.drop("patch_number")).select(*base.columns)
+        stacked, layer = reduce(DataFrame.unionByName, layers), F.col("layer")
+        top = stacked.where(layer > 0).groupBy(*key).agg(F.max(layer).alias("top_layer"))
+        current = stacked.join(top, key, "left").where(layer == or_zero("top_layer"))
+        return current.select(*stacked.columns).drop("layer")
 
     def _scan(self, parts: list[Part]) -> DataFrame:
         paths: dict[str, list[str]] = {}
@@ -186,9 +189,19 @@ class Warehouse:
             return [part._replace(key=())]
         if older[-1].key and list(older[-1].key) != list(part.key):
             raise ValueError(f"{name} is kept by upserts on {', '.join(older[-1].key)}.")
-        if sum(1 for other in older if other.key) < MAX_PATCHES:
-            return [*older, part]
-        return [self._write(name, replace(self._read([*older, part])))]
+        return self._compacted(name, [*older, part])
+
+    def _compacted(self, name: str, parts: list[Part]) -> list[Part]:
+        base = [part for part in parts if not part.key]
+        patches = parts[len(base) :]
+        if len(patches) <= MAX_PATCHES:
+            return parts
+        base_size, patch_size = (
+            sum(folders.size(self.spark, part.path) for part in group) for group in (base, patches)
+        )
+        if patch_size > base_size * MAX_PATCH_SHARE:
+            return [self._write(name, replace(self._read(parts)))]
+        return [*base, self._write(name, upsert(self._read(patches), patches[0].key))]
 
     def _publish(self, changed: dict[str, list[Part]], reported: dict[str, dict]) -> None:
         content = {"tables": self._tables | changed, "reports": self.reports | reported}

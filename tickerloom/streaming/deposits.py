@@ -20,6 +20,7 @@ from tickerloom.operators.common.requests import with_action
 from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, upsert
+from tickerloom.streaming.increments import rows_for
 from tickerloom.streaming.runner import EVERY_MINUTE, Trigger, landed_stream, start_stream
 
 PAYMENTS_TABLE = "first_payments"
@@ -42,18 +43,15 @@ def start_match_stream(
     requests = with_action(landed_stream(tables, "web_requests", max_files), "verify_deposit")
     claims = requests.select("request_id", *claim_fields()).where(has_code())
     paid = payments(statement_lines(landed_stream(tables, "bank_statement", max_files)))
-    tables.create_if_absent(PAYMENTS_TABLE, PAYMENTS_SCHEMA)
-    tables.create_if_absent(MATCHES_TABLE, MATCHES_SCHEMA)
+    tables.create_if_absent({PAYMENTS_TABLE: PAYMENTS_SCHEMA, MATCHES_TABLE: MATCHES_SCHEMA})
     arrivals = claims.unionByName(paid, allowMissingColumns=True)
-    return start_stream(
-        "matches", arrivals, tables, lambda batch, batch_id: apply_arrivals(tables, batch), trigger
-    )
+    return start_stream("matches", arrivals, tables, apply_arrivals, trigger)
 
 
 def apply_arrivals(tables: Warehouse, arrivals: DataFrame) -> None:
     """Match the new claims, and again those stored claims whose code got an earlier payment."""
     is_claim = F.col("request_id").isNotNull()
-    stored = tables[PAYMENTS_TABLE]
+    stored = rows_for(tables[PAYMENTS_TABLE], arrivals, "code")
     earlier = checkpoint(
         pick_first(arrivals.where(~is_claim).select(*_PAYMENT), "code", *LINE_KEY)
         .join(stored.select("code", F.struct(*LINE_KEY).alias("stored_line")), "code", "left")

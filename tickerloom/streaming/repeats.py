@@ -31,25 +31,21 @@ def start_repeat_guard(
         .where(F.col("user_id").isNotNull() & F.col("cash.amount").isNotNull())
         .select(*SENT_ORDER, "user_id", alike)
     )
-    tables.create_if_absent(VERDICTS_TABLE, VERDICTS_SCHEMA)
+    tables.create_if_absent({VERDICTS_TABLE: VERDICTS_SCHEMA})
+    return start_stream("repeat_guard", requests, tables, apply_requests, trigger)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        verdicts = revised_verdicts(batch, tables[VERDICTS_TABLE])
-        tables.commit({VERDICTS_TABLE: upsert(verdicts, "request_id")})
 
-    return start_stream("repeat_guard", requests, tables, store, trigger)
-
-
-def revised_verdicts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Verdicts for the arrived requests and for the stored ones that they could overturn.
+def apply_requests(tables: Warehouse, arrived: DataFrame) -> None:
+    """Store verdicts for the arrived requests and for the stored ones that they could overturn.
 
     A late request takes its place in time and may change what follows it, so a watermark would
     not do. Judging resumes from the last accepted request that still matters to the earliest
     arrival; everything older stands.
     """
+    stored = tables[VERDICTS_TABLE]
     earliest = arrived.groupBy("likeness").agg(F.min("sent_at").alias("earliest"))
     age = F.unix_micros("earliest") - F.unix_micros("sent_at")
     still_matters = F.col("duplicate_of").isNull() & (age <= WINDOW_MICROS)
     reopened = lookup(stored, earliest, "likeness", "inner").where((age <= 0) | still_matters)
     requests = arrived.unionByName(reopened.select(*arrived.columns)).distinct()
-    return flag_repeats(checkpoint(requests))
+    tables.commit({VERDICTS_TABLE: upsert(flag_repeats(checkpoint(requests)), "request_id")})

@@ -35,27 +35,18 @@ def start_stream(
     name: str,
     rows: DataFrame,
     tables: Warehouse,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[Warehouse, DataFrame], None],
     trigger: Trigger,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every batch of `rows` to `apply_batch`, resuming from the stream's last checkpoint.
 
     The checkpoint lies inside the warehouse, so progress and tables stay together. After a crash
     the last batch comes again, and `apply_batch` must be safe to repeat.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Stateful streams run without adaptive execution. A union that starts in the warehouse's
-        # session moves the batch there, where skewed joins are split and small ones broadcast.
-        nothing = tables.spark.range(0).limit(0).select()
-        apply_batch(nothing.unionByName(batch, allowMissingColumns=True), batch_id)
-
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{tables.out_dir}/streams/{name}")
+        rows.writeStream.option("checkpointLocation", f"{tables.out_dir}/streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda batch, batch_id: apply_batch(tables, batch))
         .start()
     )
 

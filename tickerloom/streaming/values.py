@@ -10,10 +10,11 @@ from tickerloom.functions.columns import is_true
 from tickerloom.functions.numbers import to_money, total
 from tickerloom.operators.common.keyed import lookup, pick_last
 from tickerloom.operators.market.quotes import board_rows, recency
-from tickerloom.operators.portfolio.positions import mark_to_market, net_positions
+from tickerloom.operators.portfolio.positions import valued_positions
 from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, replace, upsert
+from tickerloom.streaming.increments import added_to
 from tickerloom.streaming.runner import EVERY_MINUTE, Trigger, landed_stream, start_stream
 
 EXPOSURES_TABLE = "price_exposures"
@@ -28,19 +29,17 @@ def start_value_stream(
     """Keep live prices and portfolio values current. Holdings are fixed at the first start."""
     if VALUES_TABLE not in tables:
         _value_at_stored_prices(tables)
-    tables.create_if_absent(PRICES_TABLE, PRICES_SCHEMA)
+    tables.create_if_absent({PRICES_TABLE: PRICES_SCHEMA})
     prices = (
         board_rows(landed_stream(tables, "quote_board", max_files))
         .select("symbol", "polled_at", "row_seq", to_money("match_price").alias("price"))
         .dropna()
     )
-    return start_stream(
-        "values", prices, tables, lambda batch, batch_id: apply_prices(tables, batch), trigger
-    )
+    return start_stream("values", prices, tables, apply_prices, trigger)
 
 
 def _value_at_stored_prices(tables: Warehouse) -> None:
-    positions = mark_to_market(net_positions(tables["trades"]), tables["assets"])
+    positions = valued_positions(tables["trades"], tables["portfolios"], tables["assets"])
     exposures = checkpoint(
         positions.where(F.col("quantity") != 0).select(
             "portfolio_id", "symbol", "quantity", "current_price", "value"
@@ -74,19 +73,12 @@ def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
         .where(~is_true(F.struct(*recency()) <= F.col("known_as_of")))
     )
     move = F.col("price") - F.coalesce("known_price", "current_price")
-    effects = (
-        lookup(tables[EXPOSURES_TABLE], moves, "symbol", "inner")
-        .groupBy("portfolio_id")
-        .agg(
-            F.sum(F.col("quantity") * move).alias("gain"),
-            F.count_if(F.col("known_price").isNull()).alias("newly_live"),
-        )
-    )
-    values = effects.join(tables[VALUES_TABLE], "portfolio_id").select(
+    effects = lookup(tables[EXPOSURES_TABLE], moves, "symbol", "inner").select(
         "portfolio_id",
-        total(F.col("total_value") + F.col("gain")).alias("total_value"),
-        (F.col("live_positions") + F.col("newly_live")).alias("live_positions"),
+        (F.col("quantity") * move).alias("total_value"),
+        F.col("known_price").isNull().cast("int").alias("live_positions"),
     )
+    values = added_to(tables[VALUES_TABLE], effects, "portfolio_id")
     tables.commit(
         {
             PRICES_TABLE: upsert(moves.select(*prices.columns), "symbol"),
