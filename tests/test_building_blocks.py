@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import rows_of
-from tickerloom.operators.common import components, running, substrings
+from tickerloom.operators.common import components, keyed, running, substrings
 from tickerloom.operators.common.changes import update_rows, with_new_ids
 from tickerloom.operators.common.folds import fold_in_order
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING, SLICE, split_hot_groups
-from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.pages import paginate
 
 
@@ -93,7 +92,7 @@ def test_lookup_in_an_aggregate_splits_the_hot_key(spark, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("noise"))
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = keyed.lookup(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -126,7 +125,7 @@ def test_an_update_can_set_null(spark):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_patterns_are_found_wherever_they_occur(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(substrings, "MAX_BROADCAST_ANCHORS", broadcast_limit)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", broadcast_limit)
     draw = random.Random(3)
     texts = ["".join(draw.choices("ab𝐀\n.", k=draw.randint(0, 160))) for _ in range(40)]
     patterns = {"".join(draw.choices("ab𝐀\n.", k=draw.randint(1, 6))) for _ in range(300)}

@@ -109,7 +109,8 @@ def test_a_deleted_portfolio_takes_its_trades_along(spark, tmp_path, out_dir):
             {"action": "portfolio_save", "portfolio_id": 3, "portfolio": form},
         ],
     )
-    portfolios.apply_portfolio_changes(spark, landed, out_dir)
+    for _ in range(2):
+        portfolios.apply_portfolio_changes(spark, landed, out_dir)
     tables = Warehouse(spark, landed, out_dir)
     assert column(tables["portfolios"], "name") == ["text", "new one"]
     assert rows_of(tables["trades"]) == read(landed, "trades")[1:]

@@ -31,6 +31,23 @@ def test_account_changes_equal_a_replay(spark, data_dir, out_dir, any_group_size
     assert max(Counter(column(stored.where("is_default"), "user_id")).values()) == 1
 
 
+def test_account_changes_are_not_replayed_twice(spark, tmp_path, out_dir):
+    form = {"bank_name": "b", "account_name": "n", "account_number": "2"}
+    landed = land(
+        tmp_path,
+        app_users=[{}],
+        bank_accounts=[{}],
+        cash_txns=[{"bank_account_id": 1, "status": "completed"}],
+        web_requests=[
+            {"action": "account_delete", "bank_account_id": 1},
+            {"action": "account_save", "bank_account_id": 2, "account": form},
+        ],
+    )
+    for _ in range(2):
+        assert users.default_bank_accounts(spark, landed, out_dir).collect() == [(1, 1, 2)]
+    assert column(Warehouse(spark, landed, out_dir)["cash_txns"], "bank_account_id") == [None]
+
+
 def test_deleted_accounts_leave_no_references(spark, data_dir, out_dir):
     asked = {
         (row["user_id"], row["bank_account_id"])

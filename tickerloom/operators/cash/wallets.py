@@ -23,32 +23,29 @@ def has_status(status: str, *types: str) -> Column:
 def open_wallets(users: DataFrame, needed_by: DataFrame | None = None) -> DataFrame:
     """Give a wallet id to the users that lack one: all of them, or those in `needed_by`.
 
-    `created` marks them. Balances are left as they are, except that a wallet's null becomes 0.
+    `created` marks them. No balance changes.
     """
     lacking = users.where(F.col("wallet_id").isNull()).select("user_id")
     if needed_by is not None:
         lacking = lacking.join(needed_by.select("user_id").distinct(), "user_id")
-    opened = with_new_ids(lacking, "new_wallet_id", "user_id", users.select("wallet_id"))
-    wallet_id = F.coalesce("wallet_id", "new_wallet_id")
-    wallet = {
-        "wallet_id": wallet_id,
-        "balance": F.when(wallet_id.isNull(), F.col("balance")).otherwise(or_zero("balance")),
-        "created": F.col("new_wallet_id").isNotNull(),
-    }
-    joined = users.join(opened, "user_id", "left")
-    return joined.withColumns(wallet).select(*users.columns, "created")
+    opened = with_new_ids(lacking, "new_id", "user_id", users.select("wallet_id"))
+    return (
+        users.join(opened, "user_id", "left")
+        .withColumn("wallet_id", F.coalesce("wallet_id", "new_id"))
+        .select(*users.columns, F.col("new_id").isNotNull().alias("created"))
+    )
 
 
 def ensure_wallets(users: DataFrame) -> DataFrame:
-    """Every user with a wallet; the `created` ones are empty."""
-    balance = F.when(F.col("created"), 0).otherwise(F.col("balance"))
+    """Every user with a wallet and a balance; the `created` ones are empty."""
+    balance = F.when(F.col("created"), 0).otherwise(or_zero("balance"))
     return open_wallets(users).withColumn("balance", balance)
 
 
 def apply_cash_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     """The users table with each `change` added to its user's wallet, opening missing wallets."""
     sums = changes.groupBy("user_id").agg(F.sum("change").alias("change"))
-    balance = F.coalesce(F.col("balance") + total("change"), "balance")
+    balance = F.coalesce(total("balance") + F.col("change"), "balance")
     changed = open_wallets(users, sums).join(sums, "user_id", "left")
     return changed.withColumn("balance", balance).select(*users.columns)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.common.hot_groups import GROUP, SLICE, broadcast_if_few, split_hot_groups
+from tickerloom.operators.common.hot_groups import GROUP, SLICE, split_hot_groups
+from tickerloom.operators.common.keyed import broadcast_if_few
 from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.session import checkpoint, scratch_dir
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
+from tickerloom.operators.common.keyed import broadcast_if_few
 from tickerloom.session import checkpoint, scratch_dir, shuffle_partitions
 
 SLICE = "hot_slice"
@@ -50,8 +51,3 @@ def split_hot_groups(
     sliced.write.partitionBy(SLICE).parquet(folder)
     ordinary = grouped.join(hot, GROUP, "left_anti").drop(GROUP)
     return ordinary, spark.read.schema(sliced.schema).parquet(folder)
-
-
-def broadcast_if_few(rows: DataFrame, row_count: int, limit: int = 200_000) -> DataFrame:
-    """Mark a counted table of short rows for broadcast; a larger one joins by shuffle."""
-    return F.broadcast(rows) if row_count <= limit else rows

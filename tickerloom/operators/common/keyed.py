@@ -12,6 +12,8 @@ from tickerloom.session import checkpoint
 
 Keys = str | Sequence[str]
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def key_list(keys: Keys) -> list[str]:
     """One key name or several, always as a list."""
@@ -66,6 +68,11 @@ def _reshuffled(key: str) -> Column:
     return F.greatest(key, key)
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted table of short rows for broadcast; a larger one joins by shuffle."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
 def with_flag(rows: DataFrame, keys_present: DataFrame, name: str) -> DataFrame:
     """Add whether each row's key occurs in `keys_present`, whose columns are that key."""
     marked = keys_present.distinct().withColumn(name, F.lit(True))

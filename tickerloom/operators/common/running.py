@@ -13,13 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
-from tickerloom.operators.common.hot_groups import (
-    GROUP,
-    SLICE,
-    broadcast_if_few,
-    split_hot_groups,
-)
-from tickerloom.operators.common.keyed import Keys, key_list
+from tickerloom.operators.common.hot_groups import GROUP, SLICE, split_hot_groups
+from tickerloom.operators.common.keyed import Keys, broadcast_if_few, key_list
 from tickerloom.session import checkpoint
 
 # One task sorts a group of this size in about the time it takes to slice it.

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.common.hot_groups import broadcast_if_few
-from tickerloom.operators.common.keyed import lookup
+from tickerloom.operators.common.keyed import broadcast_if_few, lookup
 from tickerloom.session import checkpoint
 
 ANCHOR_LENGTH = 4
-MAX_BROADCAST_ANCHORS = 200_000
 
 
 def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         .withColumn("start", F.col("offset") + 1)
         .select(*ids, "start", F.explode(F.array(*shown)).alias("anchor"))
     )
-    hits = places.join(broadcast_if_few(anchors, anchor_count, MAX_BROADCAST_ANCHORS), "anchor")
+    hits = places.join(broadcast_if_few(anchors, anchor_count), "anchor")
     cuts = (
         lookup(hits, texts, ids, "inner")
         .withColumn("length", F.explode("lengths"))

@@ -37,7 +37,7 @@ def training_examples(signals: DataFrame, test_from: date, horizon: int = 5) ->
         "ma20",
         split.alias("split"),
         (later_close > F.col("close")).cast("int").alias("label"),
-        F.array(*_features()).alias("features"),
+        array_to_vector(F.array(*_features())).alias("features"),
     )
     return examples.dropna(subset=["ma20", "label"]).drop("ma20")
 
@@ -74,35 +74,32 @@ def fit_model(examples: DataFrame, regularisation: float = 0.02) -> LogisticRegr
     train = examples.where(F.col("split") == "train").select("label", "features")
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("int").alias("label"),
-        F.array_repeat(F.lit(0.0), len(_features())).alias("features"),
+        array_to_vector(F.array_repeat(F.lit(0.0), len(_features()))).alias("features"),
     )
     estimator = LogisticRegression(regParam=regularisation, tol=1e-4, family="binomial")
-    return estimator.fit(_with_vectors(train.unionByName(neutral)))
+    return estimator.fit(train.unionByName(neutral))
 
 
 def score(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """The examples with `p_up`, which is never exactly 0 or 1."""
     chance = vector_to_array("probability")[1]
     bounded = F.least(F.greatest(chance, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
-    scored = model.transform(_with_vectors(examples))
-    return scored.select(*BAR_KEY, "split", "label", bounded.alias("p_up"))
+    return model.transform(examples).select(*BAR_KEY, "split", "label", bounded.alias("p_up"))
 
 
 def log_losses(scored: DataFrame) -> DataFrame:
     """One row: train and test log loss, beside that of always predicting the train share."""
-    train_share = scored.where(F.col("split") == "train").agg(F.avg("label")).scalar()
+    label, chance = F.col("label"), F.col("p_up")
 
-    def loss(split: str, chance: str) -> Column:
-        of_outcome = F.when(F.col("label") == 1, F.col(chance)).otherwise(1 - F.col(chance))
-        return F.avg(F.when(F.col("split") == split, -F.log(of_outcome)))
-
-    return scored.withColumn("baseline", train_share).agg(
-        loss("train", "p_up").alias("train_log_loss"),
-        loss("train", "baseline").alias("train_baseline"),
-        loss("test", "p_up").alias("test_log_loss"),
-        loss("test", "baseline").alias("test_baseline"),
-    )
+    def loss(share_up: Column, predicted: Column) -> Column:
+        return -(share_up * F.log(predicted) + (1 - share_up) * F.log(1 - predicted))
 
+    def mean(split: str, value: Column) -> Column:
+        return F.avg(F.when(F.col("split") == split, value))
 
-def _with_vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector("features"))
+    return scored.agg(
+        mean("train", loss(label, chance)).alias("train_log_loss"),
+        loss(mean("train", label), mean("train", label)).alias("train_baseline"),
+        mean("test", loss(label, chance)).alias("test_log_loss"),
+        loss(mean("test", label), mean("train", label)).alias("test_baseline"),
+    )

@@ -20,6 +20,7 @@ from tickerloom.operators.market.smoothing import with_exponential_averages
 INDICATORS = ("ma5", "ma20", "rsi", "macd_line", "macd_signal", "macd_histogram")
 ADVICE = ("suggestion", "reason")
 
+AVERAGE_LENGTHS = (5, 20)
 OVERBOUGHT_RSI = 70
 OVERSOLD_RSI = 30
 TREND_BARS = 5
@@ -44,7 +45,7 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("bar_date")
 
 
-def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = (5, 20)) -> DataFrame:
+def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS) -> DataFrame:
     """Add `ma<n>`, the mean of the last n closes, or null unless all n are there.
 
     The coarse and fine parts of the closes are summed apart, which keeps both sums exact. Equal
@@ -131,8 +132,18 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     return with_signal(with_macd(windowed)).select(*bars.columns, "change", *INDICATORS, *ADVICE)
 
 
-def with_trend(bars: DataFrame) -> DataFrame:
-    """Add the five-bar `trend`, null before the fifth bar, and whether the bar `is_latest`."""
+def latest_indicators(bars: DataFrame) -> DataFrame:
+    """Each symbol's last bar with its indicators, advice and trend.
+
+    Only MACD depends on the whole history, so the windows see just the bars in their last frames.
+    """
+    recent = F.lead("bar_date", max(AVERAGE_LENGTHS)).over(by_day()).isNull()
+    tail = with_macd(bars.withColumn("recent", recent)).where("recent").drop("recent")
+    return with_signal(latest_with_trend(with_rsi(with_moving_averages(tail))))
+
+
+def latest_with_trend(bars: DataFrame) -> DataFrame:
+    """Each symbol's last bar and its five-bar `trend`, which is null for shorter histories."""
     days = by_day()
     close, earlier = F.col("close"), F.lag("close", TREND_BARS - 1).over(days)
     trend = first_match(
@@ -141,4 +152,5 @@ def with_trend(bars: DataFrame) -> DataFrame:
         (close < earlier, "DOWNTREND"),
         otherwise="SIDEWAYS",
     )
-    return bars.withColumns({"trend": trend, "is_latest": F.lead("bar_date").over(days).isNull()})
+    marked = bars.withColumns({"trend": trend, "latest": F.lead("bar_date").over(days).isNull()})
+    return marked.where("latest").drop("latest")

@@ -15,6 +15,7 @@ from tickerloom.operators.common.requests import SENT_ORDER, forms, with_action
 from tickerloom.operators.common.running import max_before, rank_in_group, sum_so_far, with_running
 from tickerloom.session import checkpoint
 
+ACTIONS = ("account_save", "account_default", "account_delete")
 HOLDING = ("user_id", "bank_account_id")
 DETAILS = ("bank_name", "other_bank_name", "account_name", "account_number", "branch")
 

@@ -15,6 +15,8 @@ from tickerloom.operators.portfolio.valuation import net_worth
 from tickerloom.plans.assets import ordered_assets
 from tickerloom.plans.defaults import AS_OF
 from tickerloom.plans.deposits import CREDITS_TABLE, credit_deposits
+from tickerloom.plans.journals import unapplied_requests
+from tickerloom.schemas import TRADE_SIDES
 from tickerloom.session import checkpoint, side_by_side
 from tickerloom.sources.warehouse import Warehouse, append, replace
 
@@ -74,9 +76,8 @@ def _validated(tables: Warehouse) -> DataFrame:
 
 def _book_orders(tables: Warehouse, as_of: datetime) -> None:
     users, trades, assets = tables["app_users"], tables["trades"], tables["assets"]
-    unsettled = _validated(tables)
-    if SETTLED_TABLE in tables:
-        unsettled = unsettled.join(tables[SETTLED_TABLE], "request_id", "left_anti")
+    requests = unapplied_requests(tables, SETTLED_TABLE, TRADE_SIDES)
+    unsettled = orders.validate_orders(requests, tables["portfolios"], assets)
     # Trades may name assets that no longer exist; a new asset must not inherit those.
     new_assets = new_asset_rows(ordered_assets(tables), assets, as_of, trades.select("asset_id"))
     settled, new_assets = side_by_side(

@@ -15,9 +15,12 @@ from tickerloom.operators.portfolio import edits, valuation
 from tickerloom.operators.portfolio.positions import positions_table, valued_positions
 from tickerloom.operators.portfolio.value_history import month_end_values
 from tickerloom.plans.defaults import AS_OF, RECENT
+from tickerloom.plans.journals import journal_entries, unapplied_requests
 from tickerloom.plans.state import symbol_summaries
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, replace
+from tickerloom.sources.warehouse import Warehouse, append, replace
+
+CHANGES_JOURNAL = "applied_portfolio_requests"
 
 
 def rebuild_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +121,8 @@ def validate_portfolios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Label each portfolio form with the first rule it breaks, without applying any."""
-    return _verdicts(_changes(Warehouse(spark, data_dir, out_dir)))
+    tables = Warehouse(spark, data_dir, out_dir)
+    return _verdicts(_changes(tables, tables["web_requests"]))
 
 
 def apply_portfolio_changes(
@@ -126,11 +130,12 @@ def apply_portfolio_changes(
 ) -> DataFrame:
     """Merge valid portfolio forms into the portfolios table; a delete takes the trades along.
 
-    Invalid forms go to the table `rejected_portfolio_changes` with their reason.
+    Each form is handled once. Invalid ones go to `rejected_portfolio_changes` with their reason.
     """
     tables = Warehouse(spark, data_dir, out_dir)
     portfolios, trades = tables["portfolios"], tables["trades"]
-    changes = checkpoint(_changes(tables))
+    requests = unapplied_requests(tables, CHANGES_JOURNAL, edits.ACTIONS)
+    changes = checkpoint(_changes(tables, requests))
     merged = checkpoint(edits.merge_changes(portfolios, changes))
     remaining = merged.where(F.col("action") != "deleted").select(*portfolios.columns)
     rejected = _verdicts(changes).dropna(subset="reject_reason")
@@ -138,7 +143,8 @@ def apply_portfolio_changes(
         {
             "portfolios": replace(remaining),
             "trades": replace(delete_rows(trades, edits.deleted_ids(merged))),
-            "rejected_portfolio_changes": replace(rejected),
+            "rejected_portfolio_changes": append(rejected),
+            CHANGES_JOURNAL: journal_entries(requests),
         }
     )
     return edits.with_trades_removed(merged, trades).select(
@@ -150,8 +156,8 @@ def _positions(tables: Warehouse) -> DataFrame:
     return valued_positions(tables["trades"], tables["portfolios"], tables["assets"])
 
 
-def _changes(tables: Warehouse) -> DataFrame:
-    return edits.validate_changes(tables["web_requests"], tables["portfolios"], tables["app_users"])
+def _changes(tables: Warehouse, requests: DataFrame) -> DataFrame:
+    return edits.validate_changes(requests, tables["portfolios"], tables["app_users"])
 
 
 def _verdicts(changes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def moving_averages(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    lengths: Sequence[int] = (5, 20),
+    lengths: Sequence[int] = indicators.AVERAGE_LENGTHS,
 ) -> DataFrame:
     """Moving averages of the close for every symbol and day."""
     closes = daily_closes(Warehouse(spark, data_dir, out_dir)["daily_bars"])

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.common.changes import delete_rows
 from tickerloom.operators.users import bank_accounts, identities
+from tickerloom.plans.journals import journal_entries, unapplied_requests
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, replace
 
+ACCOUNTS_JOURNAL = "applied_account_requests"
+
 
 def resolve_identities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match logins to users by external id, then by email, and create users for the rest."""
@@ -57,13 +60,19 @@ def validate_bank_accounts(
 def default_bank_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay each user's account changes to find their accounts and the one default."""
+    """Replay each user's account changes, once, to find their accounts and the one default."""
     tables = Warehouse(spark, data_dir, out_dir)
-    users = tables["app_users"]
-    replayed = bank_accounts.replay_account_changes(
-        tables["web_requests"], users, tables["bank_accounts"], tables["cash_txns"]
+    users, accounts, ledger = tables["app_users"], tables["bank_accounts"], tables["cash_txns"]
+    requests = unapplied_requests(tables, ACCOUNTS_JOURNAL, bank_accounts.ACTIONS)
+    replayed = bank_accounts.replay_account_changes(requests, users, accounts, ledger)
+    deleted = accounts.select("bank_account_id").join(replayed, "bank_account_id", "left_anti")
+    tables.commit(
+        {
+            "bank_accounts": replace(replayed),
+            "cash_txns": replace(bank_accounts.clear_references(ledger, deleted)),
+            ACCOUNTS_JOURNAL: journal_entries(requests),
+        }
     )
-    tables.commit({"bank_accounts": replace(replayed)})
     return bank_accounts.default_summary(users, tables["bank_accounts"])
 
 

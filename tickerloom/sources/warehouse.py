@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import or_zero
-from tickerloom.operators.common.keyed import Keys, key_list
+from tickerloom.operators.common.keyed import Keys, broadcast_if_few, key_list
 from tickerloom.schemas import TABLES, ddl_of
 from tickerloom.session import apply_scale_defaults, scratch_dir, side_by_side
 from tickerloom.sources import folders
@@ -42,6 +42,7 @@ class Part(NamedTuple):
     path: str | None
     schema: str
     key: Sequence[str] = ()
+    key_count: int = 0
 
 
 class Write(NamedTuple):
@@ -166,6 +167,7 @@ class Warehouse:
         ]
         stacked, layer = reduce(DataFrame.unionByName, layers), F.col("layer")
         top = stacked.where(layer > 0).groupBy(*key).agg(F.max(layer).alias("top_layer"))
+        top = broadcast_if_few(top, sum(part.key_count for part in parts))
         current = stacked.join(top, key, "left").where(layer == or_zero("top_layer"))
         return current.select(*stacked.columns).drop("layer")
 
@@ -189,7 +191,7 @@ class Warehouse:
             return [part._replace(key=())]
         if older[-1].key and list(older[-1].key) != list(part.key):
             raise ValueError(f"{name} is kept by upserts on {', '.join(older[-1].key)}.")
-        return self._compacted(name, [*older, part])
+        return self._compacted(name, [*older, self._counted(part)])
 
     def _compacted(self, name: str, parts: list[Part]) -> list[Part]:
         base = [part for part in parts if not part.key]
@@ -201,7 +203,11 @@ class Warehouse:
         )
         if patch_size > base_size * MAX_PATCH_SHARE:
             return [self._write(name, replace(self._read(parts)))]
-        return [*base, self._write(name, upsert(self._read(patches), patches[0].key))]
+        merged = self._write(name, upsert(self._read(patches), patches[0].key))
+        return [*base, self._counted(merged)]
+
+    def _counted(self, part: Part) -> Part:
+        return part._replace(key_count=self._scan([part]).count()) if part.key else part
 
     def _publish(self, changed: dict[str, list[Part]], reported: dict[str, dict]) -> None:
         content = {"tables": self._tables | changed, "reports": self.reports | reported}
