@@ -45,11 +45,24 @@ def test_a_board_needs_a_symbol_and_a_price(columns):
         quotes.resolve_quote_columns(columns)
 
 
-def test_a_flat_board_without_limits_skips_them(spark):
-    schema = "row_seq bigint, polled_at timestamp, ticker string, match_price string"
-    board = spark.createDataFrame([(1, minutes(0), "AAA", "12.5")], schema)
-    shown = quotes.price_board(quotes.live_quotes(board), board.select("ticker").toDF("symbol"))
-    assert rows_of(shown) == [{"symbol": "AAA", "match_price": 12.5}]
+def land_with_board(spark, folder, fields, values):
+    """A listing of AAA beside a one-row board in another vendor's layout."""
+    schema = f"row_seq bigint, polled_at timestamp, {fields}"
+    board = spark.createDataFrame([(1, minutes(0), *values)], schema)
+    board.write.parquet(f"{folder}/quote_board.parquet")
+    return land(folder, listings=[{"ticker": "AAA"}], assets=[{"symbol": "AAA"}])
+
+
+def test_a_flat_board_without_limits_skips_them(spark, tmp_path):
+    landed = land_with_board(spark, tmp_path, "ticker string, match_price string", ["AAA", "12.5"])
+    assert rows_of(feed.live_price_board(spark, landed)) == [{"symbol": "AAA", "match_price": 12.5}]
+    assert column(assets.refresh_asset_prices(spark, landed), "new_price") == [12.5]
+
+
+def test_the_listing_shows_the_change_where_the_board_has_it(spark, tmp_path):
+    fields = "symbol string, price int, ref_price int, match_vol int, change_percent double"
+    landed = land_with_board(spark, tmp_path, fields, ["AAA", 11, 10, 500, 10.0])
+    assert column(feed.listing_quotes(spark, landed), "change_pct") == [10]
 
 
 def test_ingest_takes_watch_list_dates_and_destinations(spark, tmp_path):

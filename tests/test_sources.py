@@ -98,21 +98,22 @@ def test_bar_files_are_filtered_by_symbol_and_day(spark, tmp_path):
     assert column(loaded, "close") == [5]
 
 
-@pytest.mark.parametrize(
-    ("name", "scan", "file_format"),
-    [("listings", files.scan_listing, "csv"), ("quote_board", files.scan_quote_board, "json")],
-)
-def test_vendor_files_read_as_their_table(spark, awkward_dir, out_dir, name, scan, file_format):
-    landed = Warehouse(spark, awkward_dir)[name]
-    files.write_files(landed, out_dir, file_format)
-    scanned = scan(spark, out_dir)
-    assert scanned.count() == landed.count() and scanned.exceptAll(landed).isEmpty()
-
-
-def test_the_banks_field_names_are_translated(spark, tmp_path):
+@pytest.mark.parametrize(("name", "file_format"), [("listings", "csv"), ("quote_board", "json")])
+def test_a_vendor_delivery_is_taken_in_once(
+    spark, awkward_dir, empty_dir, tmp_path, out_dir, name, file_format
+):
+    delivered = Warehouse(spark, awkward_dir)[name]
+    files.write_files(delivered, str(tmp_path), file_format)
+    for _ in range(2):
+        loaded = feed.load_vendor_files(spark, empty_dir, out_dir, table=name, path=str(tmp_path))
+        assert loaded.count() == delivered.count() and loaded.exceptAll(delivered).isEmpty()
+
+
+def test_the_banks_field_names_are_translated(spark, empty_dir, tmp_path):
     page = {"page_id": 1, "data": [{"Mô tả": "DEP1 x", "Giá trị": 12.5}, {}]}
     (tmp_path / "page.json").write_text(json.dumps(page))
-    assert column(files.scan_bank_statement(spark, str(tmp_path)), "data") == [
+    loaded = feed.load_vendor_files(spark, empty_dir, table="bank_statement", path=str(tmp_path))
+    assert column(loaded, "data") == [
         [{"description": "DEP1 x", "amount": 12.5}, {"description": None, "amount": None}]
     ]
 

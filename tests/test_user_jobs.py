@@ -94,6 +94,13 @@ def test_a_transfer_from_a_new_account_adds_it_once(spark, tmp_path, out_dir):
         assert len(set(column(stored, "bank_account_id"))) == 4
 
 
+def test_labels_can_show_the_banks_name(spark, tmp_path):
+    stored = [{"bank_name": "mbbank"}, {"bank_name": "other", "other_bank_name": "Gamma"}, {}]
+    landed = land(tmp_path, app_users=[{}], bank_accounts=stored)
+    labels = column(users.account_directory(spark, landed, display_names=True), "label")
+    assert labels == ["MB Bank - 1", "Gamma - 1", "bank - 1"]
+
+
 def test_new_and_linked_users_are_found_by_id_next_time(spark, tmp_path, out_dir):
     sent = [login("s1", "old@x.test"), login("s2", "new@x.test"), login("s3", "new@y.test")]
     stored = [{"email": "old@x.test", "wallet_id": 4, "balance": 9}]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import within
@@ -27,13 +27,7 @@ def current_bars(
     A revision replaces the earlier row whole. However often a symbol was landed, it leaves here
     with at most one row per calendar day, which is what bounds all per-symbol work downstream.
     """
-    rows = landed.where(F.col("symbol").isNotNull() & F.col("time").isNotNull())
-    rows = only_symbols(rows.where(within("time", start, end)), symbols).select(
-        "symbol",
-        F.col("time").alias("bar_date"),
-        "load_seq",
-        *[finite(name).alias(name) for name in OHLCV],
-    )
+    rows = only_symbols(_dated_rows(landed).where(within("bar_date", start, end)), symbols)
     return pick_last(rows, BAR_KEY, "load_seq")
 
 
@@ -45,3 +39,46 @@ def daily_closes(landed: DataFrame) -> DataFrame:
 def only_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     """The rows of some symbols, or all rows for None."""
     return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
+
+
+def feed_quality(landed: DataFrame) -> DataFrame:
+    """Per symbol: the span of its bars, and counts of revised, missing and impossible prices.
+
+    A close is revised if the vendor sent two different ones for a day. A bar is impossible if its
+    high and low do not enclose its other prices.
+    """
+    days = (
+        _dated_rows(landed)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("landings"),
+            (F.min("close") < F.max("close")).alias("revised"),
+            *[F.max_by(name, "load_seq").alias(name) for name in OHLCV],
+        )
+    )
+    previous_day = F.lag("bar_date").over(Window.partitionBy("symbol").orderBy("bar_date"))
+    prices = ("open", "high", "low", "close")
+    impossible = (F.col("high") < F.greatest(*prices)) | (F.col("low") > F.least(*prices))
+    return (
+        days.withColumn("gap", F.datediff("bar_date", previous_day))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.min("bar_date").alias("first_date"),
+            F.max("bar_date").alias("last_date"),
+            F.max("gap").alias("longest_gap_days"),
+            F.count_if(F.col("landings") > 1).alias("resent_days"),
+            F.count_if("revised").alias("revised_closes"),
+            F.count_if(F.col("close").isNull()).alias("missing_closes"),
+            F.count_if(impossible).alias("impossible_bars"),
+        )
+    )
+
+
+def _dated_rows(landed: DataFrame) -> DataFrame:
+    return landed.where(F.col("symbol").isNotNull() & F.col("time").isNotNull()).select(
+        "symbol",
+        F.col("time").alias("bar_date"),
+        "load_seq",
+        *[finite(name).alias(name) for name in OHLCV],
+    )

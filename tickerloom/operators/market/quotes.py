@@ -27,6 +27,7 @@ OPTIONAL_COLUMNS = {
     "floor": ("listing_floor", "floor"),
     "ref_price": ("listing_ref_price", "ref_price"),
     "match_vol": ("match_match_vol", "match_vol"),
+    "change_pct": ("match_change_percent", "change_percent"),
 }
 
 # Suggested order prices, as multiples of the current price.
@@ -124,6 +125,7 @@ def listing_quotes(listings: DataFrame, quotes: DataFrame, preview_size: int = 5
         to_whole("ref_price").alias("ref_price"),
         F.col("match_price").alias("price"),
         F.col("match_vol").alias("volume"),
+        *(["change_pct"] if "change_pct" in quotes.columns else []),
         (is_quoted() & (F.col("listing_pos") <= preview_end.scalar())).alias("in_preview"),
     )
 

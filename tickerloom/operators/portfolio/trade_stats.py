@@ -1,4 +1,4 @@
-"""Statistics over all trades: calendar facets, distinct traders and order sizes."""
+"""Statistics over all trades: calendar facets, distinct traders, order sizes and repeats."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import LOCAL_ZONE, local_date, month_text
 from tickerloom.functions.numbers import total
 from tickerloom.operators.common.keyed import lookup
-from tickerloom.operators.portfolio.positions import is_buy, trade_value, with_owner
+from tickerloom.operators.portfolio.positions import (
+    POSITION_KEY,
+    is_buy,
+    position_effects,
+    trade_value,
+    with_owner,
+)
 from tickerloom.session import checkpoint
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -85,3 +91,23 @@ def size_quantiles(trades: DataFrame, accuracy: int = 2_000) -> DataFrame:
     ]
     matched = lookup(sizes, estimates, keys).groupBy(*keys, "trade_count", "max_size")
     return matched.agg(*exact).select(*estimates.columns)
+
+
+def double_submits(trades: DataFrame) -> DataFrame:
+    """One row per order that was booked more than once, with what the copies add to its position.
+
+    Trades are copies if they agree in position, side, quantity, price and time.
+    """
+    terms = (*POSITION_KEY, "transaction_type", "quantity", "price", "transaction_date")
+    copies = F.col("copies")
+    return (
+        trades.groupBy(*terms)
+        .agg(F.min("trade_id").alias("trade_id"), (F.count("*") - 1).alias("copies"))
+        .where(copies > 0)
+        .select(
+            "trade_id",
+            *terms,
+            copies,
+            (copies * position_effects()["net_quantity"]).alias("excess_quantity"),
+        )
+    )

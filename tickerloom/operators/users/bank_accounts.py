@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import first_match, is_true
+from tickerloom.functions.columns import first_match, is_true, labelled
 from tickerloom.functions.numbers import or_zero
 from tickerloom.functions.text import non_empty, or_empty, strip
 from tickerloom.operators.cash.wallets import has_status
@@ -19,6 +19,20 @@ ACTIONS = ("account_save", "account_default", "account_delete")
 HOLDING = ("user_id", "bank_account_id")
 DETAILS = ("bank_name", "other_bank_name", "account_name", "account_number", "branch")
 
+# The display name of each bank code.
+BANK_NAMES = {
+    "vietcombank": "Vietcombank",
+    "techcombank": "Techcombank",
+    "bidv": "BIDV",
+    "vietinbank": "Vietinbank",
+    "mbbank": "MB Bank",
+    "tpbank": "TPBank",
+    "acb": "ACB",
+    "sacombank": "Sacombank",
+    "vpbank": "VPBank",
+    "other": "Ngân hàng khác",
+}
+
 
 def validate_account_forms(requests: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every account form, stripped, with the first rule it breaks; null if it breaks none."""
@@ -184,10 +198,13 @@ def clear_references(cash_txns: DataFrame, deleted_ids: DataFrame) -> DataFrame:
     return flagged.withColumn("bank_account_id", kept_id).select(*cash_txns.columns)
 
 
-def account_directory(accounts: DataFrame, users: DataFrame) -> DataFrame:
+def account_directory(
+    accounts: DataFrame, users: DataFrame, display_names: bool = False
+) -> DataFrame:
     """Each user's accounts, default first and then newest, with label, owner name and picture."""
     custom_bank = F.when(F.col("bank_name") == "other", non_empty("other_bank_name"))
-    label = F.concat_ws(" - ", F.coalesce(custom_bank, "bank_name"), "account_number")
+    bank = labelled("bank_name", BANK_NAMES) if display_names else F.col("bank_name")
+    label = F.concat_ws(" - ", F.coalesce(custom_bank, bank), "account_number")
     full_name = non_empty(strip(F.concat_ws(" ", "first_name", "last_name")))
     picture = F.coalesce(non_empty("profile_picture"), non_empty("profile_picture_url"))
     owners = users.select(

@@ -40,7 +40,8 @@ def refresh_asset_prices(
     """Log a price snapshot of all listed symbols and update the prices of known assets."""
     tables = Warehouse(spark, data_dir, out_dir)
     stored, symbols = tables["assets"], listings.listed_symbols(tables["listings"])
-    snapshot = checkpoint(live_snapshot(symbols, live_quotes(tables["quote_board"]), as_of))
+    quotes = live_quotes(tables.as_delivered("quote_board"))
+    snapshot = checkpoint(live_snapshot(symbols, quotes, as_of))
     write_files(snapshot, f"{tables.out_dir}/logs/live_snapshots", "csv")
     refreshed = assets.refresh_prices(stored, snapshot)
     tables.commit(

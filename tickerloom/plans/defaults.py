@@ -1,4 +1,4 @@
-"""The business dates that jobs assume unless told otherwise. No job reads the clock."""
+"""The business dates that jobs assume unless told otherwise. No result depends on the clock."""
 
 from datetime import UTC, date, datetime, timedelta
 

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.market import messages, quotes, snapshots
-from tickerloom.operators.market.bars import BAR_KEY, OHLCV, current_bars
+from tickerloom.operators.market.bars import BAR_KEY, OHLCV, current_bars, feed_quality
 from tickerloom.operators.market.listings import listed_symbols
 from tickerloom.plans.defaults import AS_OF, HISTORY_START
 from tickerloom.session import side_by_side
-from tickerloom.sources import folders
-from tickerloom.sources.files import read_files, scan_bars, write_files
+from tickerloom.sources import files, folders
 from tickerloom.sources.topics import Topic, topic_or_default
-from tickerloom.sources.warehouse import Warehouse, replace
+from tickerloom.sources.warehouse import Warehouse, append, replace
+
+# Feeds that only ever grow: how each is read, and the id of its rows.
+_GROWING_FEEDS = {
+    "quote_board": (files.scan_quote_board, "row_seq"),
+    "bank_statement": (files.scan_bank_statement, "page_id"),
+}
 
 
 def load_bar_files(
@@ -32,11 +37,36 @@ def load_bar_files(
 ) -> DataFrame:
     """Load the vendor's bar files in `data_dir` into `bars`, one row per symbol and day."""
     tables = Warehouse(spark, data_dir, out_dir)
-    bars = current_bars(scan_bars(spark, data_dir, file_format), symbols, start, end)
+    bars = current_bars(files.scan_bars(spark, data_dir, file_format), symbols, start, end)
     tables.commit({"bars": replace(bars)})
     return tables["bars"]
 
 
+def load_vendor_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, path: str
+) -> DataFrame:
+    """Take in a delivery: a CSV for `listings`, or JSON for `quote_board` or `bank_statement`.
+
+    A listing replaces the last one. Board rows and statement pages are added unless their id is
+    already there. Returns the table afterwards.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    if table == "listings":
+        write = replace(files.scan_listing(spark, path))
+    elif table in _GROWING_FEEDS:
+        scan, key = _GROWING_FEEDS[table]
+        write = append(scan(spark, path).join(tables[table], key, "left_anti"))
+    else:
+        raise ValueError(f"No vendor delivers {table!r}.")
+    tables.commit({table: write})
+    return tables[table]
+
+
+def bar_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per symbol, the flaws in the vendor's bars that weaken its indicators."""
+    return feed_quality(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+
+
 def publish_market_history(
     spark: SparkSession,
     data_dir: str,
@@ -115,15 +145,16 @@ def latest_history_bars(
 def live_price_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the market page's price board as JSON records, and return them read back."""
     tables = Warehouse(spark, data_dir, out_dir)
-    live = quotes.live_quotes(tables["quote_board"])
+    live = quotes.live_quotes(tables.as_delivered("quote_board"))
     board = quotes.price_board(live, listed_symbols(tables["listings"]))
-    return write_files(board, tables.new_folder("price_board"), "json")
+    return files.write_files(board, tables.new_folder("price_board"), "json")
 
 
 def listing_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The listing with each ticker's reference price and latest match, marking the preview."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return quotes.listing_quotes(tables["listings"], quotes.live_quotes(tables["quote_board"]))
+    live = quotes.live_quotes(tables.as_delivered("quote_board"))
+    return quotes.listing_quotes(tables["listings"], live)
 
 
 def price_snapshots(
@@ -142,10 +173,10 @@ def price_snapshots(
     log_dir = f"{tables.out_dir}/logs/poll_snapshots"
     rows = quotes.board_rows(tables["quote_board"])
     if folders.exists(spark, log_dir):
-        logged = read_files(spark, log_dir, snapshots.SNAPSHOT_SCHEMA, "csv")
+        logged = files.read_files(spark, log_dir, snapshots.SNAPSHOT_SCHEMA, "csv")
         rows = lookup(rows, logged.select("polled_at").distinct(), "polled_at", "left_anti")
     fresh = snapshots.poll_snapshots(rows, listed_symbols(tables["listings"]))
-    log = write_files(fresh, log_dir, "csv")
+    log = files.write_files(fresh, log_dir, "csv")
     return log if watch_list is None else snapshots.wide_snapshots(log, watch_list)
 
 

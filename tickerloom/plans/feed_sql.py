@@ -134,3 +134,19 @@ SELECT polled_at, (SELECT count(*) FROM first_listings) AS listed_count,
 FROM (SELECT DISTINCT polled_at FROM quote_board) LEFT JOIN snapshots USING (polled_at)
 GROUP BY polled_at
 """
+
+BAR_FEED_QUALITY = f"""
+WITH {BARS},
+landings AS (
+    SELECT symbol, time AS bar_date, count(*) AS sent,
+           count(DISTINCT close) FILTER (isfinite(close)) AS closes,
+           time - lag(time) OVER (PARTITION BY symbol ORDER BY time) AS gap
+    FROM daily_bars GROUP BY symbol, time
+)
+SELECT symbol, count(*) AS bar_count, min(bar_date) AS first_date, max(bar_date) AS last_date,
+       max(gap)::INT AS longest_gap_days, count(*) FILTER (sent > 1) AS resent_days,
+       count(*) FILTER (closes > 1) AS revised_closes, count(*) - count(close) AS missing_closes,
+       count(*) FILTER (high < low OR open NOT BETWEEN low AND high
+                        OR close NOT BETWEEN low AND high) AS impossible_bars
+FROM bars JOIN landings USING (symbol, bar_date) GROUP BY symbol
+"""

@@ -87,3 +87,10 @@ def approx_trade_size_quantiles(
 ) -> DataFrame:
     """Estimate the median and the large-order thresholds of trade value per asset and side."""
     return trade_stats.size_quantiles(Warehouse(spark, data_dir, out_dir)["trades"])
+
+
+def double_submitted_trades(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Find trades booked again under new ids; unlike cash requests, trades have no repeat guard."""
+    return trade_stats.double_submits(Warehouse(spark, data_dir, out_dir)["trades"])

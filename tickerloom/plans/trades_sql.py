@@ -49,3 +49,14 @@ GROUP BY ALL
 FACET_TRADES = """
 SELECT trades.*, symbol, type AS asset_type FROM trades JOIN assets USING (asset_id)
 """
+
+DOUBLE_SUBMITTED_TRADES = """
+SELECT trade_id, portfolio_id, asset_id, transaction_type, quantity, price, transaction_date,
+       count(*) OVER alike - 1 AS copies,
+       copies * if(transaction_type = 'buy', 1, -1) * quantity AS excess_quantity
+FROM trades
+WINDOW alike AS (
+    PARTITION BY portfolio_id, asset_id, transaction_type, quantity, price, transaction_date
+)
+QUALIFY copies > 0 AND trade_id = min(trade_id) OVER alike
+"""

@@ -93,7 +93,13 @@ def delete_bank_accounts(
     return judged
 
 
-def account_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every user's bank accounts, default first, with display label, owner name and picture."""
+def account_directory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, display_names: bool = False
+) -> DataFrame:
+    """Every user's bank accounts, default first, with display label, owner name and picture.
+
+    Labels show the stored bank code unless `display_names` asks for the bank's name.
+    """
     tables = Warehouse(spark, data_dir, out_dir)
-    return bank_accounts.account_directory(tables["bank_accounts"], tables["app_users"])
+    accounts, users = tables["bank_accounts"], tables["app_users"]
+    return bank_accounts.account_directory(accounts, users, display_names)

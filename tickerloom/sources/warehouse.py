@@ -97,6 +97,12 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in TABLES
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """A landed table with the columns its files really have, for feeds whose layout varies."""
+        if name in self._tables:
+            return self[name]
+        return self.spark.read.parquet(self.landed_path(name))
+
     def create_if_absent(self, schemas: Mapping[str, str]) -> None:
         """Commit an empty table for each of these names that has none yet."""
         absent = {name: [Part(None, ddl)] for name, ddl in schemas.items() if name not in self}
