@@ -11,7 +11,7 @@ from tests.tables import rows_of
 from tickerloom.operators.common import components, keyed, running, substrings
 from tickerloom.operators.common.changes import update_rows, with_new_ids
 from tickerloom.operators.common.folds import fold_in_order
-from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING, SLICE, split_hot_groups
+from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING, SLICE, plan_slices
 from tickerloom.operators.common.pages import paginate
 
 
@@ -31,7 +31,8 @@ def frame(spark, events):
 
 def test_hot_groups_are_cut_into_small_ordered_slices(frame, events, configure):
     configure(GROUP_ROWS_SETTING, 25)
-    ordinary, hot = split_hot_groups(frame, ["key"], ["step"], small_group=0)
+    slicing = plan_slices(frame, ["key"], ["step"], small_group=1)
+    ordinary, hot = slicing.ordinary_rows(frame), slicing.assign(slicing.hot_rows(frame))
     sliced = rows_of(hot.orderBy("key", "step"))
     assert {row["key"] for row in sliced} == {1, 2}
     assert ordinary.count() + len(sliced) == len(events)
@@ -40,6 +41,17 @@ def test_hot_groups_are_cut_into_small_ordered_slices(frame, events, configure):
     assert max(map(slices.count, slices)) <= 30
 
 
+def test_a_sample_finds_a_hot_group_and_cuts_it_evenly(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(240_000).withColumn("key", key)
+    slicing = plan_slices(rows, ["key"], ["id"], small_group=5_000)
+    assert slicing.hot_rows(rows).count() == 80_000
+    sizes = slicing.assign(rows).groupBy("key", SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 240_000 / 8
+    assert sizes.count() == 1001 + slicing.cut_count
+    assert plan_slices(rows.where("key >= 0"), ["key"], ["id"], small_group=5_000) is None
+
+
 def test_running_aggregates(spark, events, any_group_size):
     with_nulls = [
         {**row, "key": None if row["key"] == 2 else row["key"], "value": row["value"] or None}
@@ -103,7 +115,8 @@ def test_lookup_in_an_aggregate_splits_the_hot_key(spark, configure):
 def test_the_page_asked_for(spark, asked, shown):
     rows = spark.range(25).withColumn("owner", F.lit(1))
     page = rows_of(paginate(rows, "owner", ["id"], asked))
-    assert sorted(row["id"] for row in page) == list(range(25))[(shown - 1) * 10 : shown * 10]
+    highest_first = list(reversed(range(25)))
+    assert {row["id"] for row in page} == set(highest_first[(shown - 1) * 10 : shown * 10])
 
 
 def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):

@@ -51,7 +51,7 @@ def statement_pages(
     )
     sign = F.when(F.col("type") == "deposit", "+").otherwise("-")
     fee = F.col("fee")
-    return paginate(needed, "user_id", [F.desc("created_at"), F.desc("cash_txn_id")], page).select(
+    return paginate(needed, "user_id", ["created_at", "cash_txn_id"], page).select(
         "cash_txn_id",
         "user_id",
         "rank",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.common.hot_groups import GROUP, SLICE, split_hot_groups
+from tickerloom.operators.common.hot_groups import GROUP, SLICE, plan_slices
 from tickerloom.operators.common.keyed import broadcast_if_few
 from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.session import checkpoint, scratch_dir
@@ -26,7 +26,7 @@ from tickerloom.session import checkpoint, scratch_dir
 Step = Callable[..., tuple[object, tuple]]
 
 STATE = "fold_state"
-# A task walks this many rows in a second or two, about what starting another slice costs.
+# A task walks this many rows in a few seconds, about what slicing them would cost.
 SMALL_GROUP_ROWS = 1_000_000
 
 
@@ -53,10 +53,18 @@ def fold_in_order(
         ordered = part.repartition(key).sortWithinPartitions(key, *state_first, *order)
         return ordered.mapInArrow(walker.walk, StructType([*part.schema, *added]))
 
-    ordinary, hot = split_hot_groups(rows, [key], order, SMALL_GROUP_ROWS)
-    if hot is None:
-        return walk(ordinary)
-    return walk(ordinary).unionByName(_walk_slices(hot.drop(GROUP), key, walk))
+    slicing = plan_slices(rows, [key], order, SMALL_GROUP_ROWS)
+    if slicing is None or not slicing.cut_count:
+        return walk(rows)
+    hot = _stored_by_slice(slicing.assign(slicing.hot_rows(rows)).drop(GROUP))
+    return walk(slicing.ordinary_rows(rows)).unionByName(_walk_slices(hot, key, walk))
+
+
+def _stored_by_slice(hot: DataFrame) -> DataFrame:
+    """The rows written down so that one slice can be read without the others."""
+    folder = scratch_dir(hot.sparkSession)
+    hot.repartition(SLICE).write.partitionBy(SLICE).parquet(folder)
+    return hot.sparkSession.read.schema(hot.schema).parquet(folder)
 
 
 def _walk_slices(hot: DataFrame, key: str, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:

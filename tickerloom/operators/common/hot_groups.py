@@ -2,52 +2,96 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnOrName
-from tickerloom.operators.common.keyed import broadcast_if_few
-from tickerloom.session import checkpoint, scratch_dir, shuffle_partitions
+from tickerloom.functions.columns import evaluated_once
+from tickerloom.operators.common.keyed import broadcast_if_few, lookup
+from tickerloom.session import checkpoint, shuffle_partitions
 
-SLICE = "hot_slice"
 GROUP = "hot_group"
+SLICE = "hot_slice"
 GROUP_ROWS_SETTING = "spark.tickerloom.maxGroupRows"
+# A group at the size limit shows up this often in the sample that sizes are judged by.
+SAMPLES_AT_LIMIT = 100
+
+
+class Slicing:
+    """Fixed places at which hot groups are cut: at most a few per shuffle partition.
+
+    The cuts come from a sample but only decide how work is shared, never which rows count. They
+    are checkpointed, so a retried task puts every row in the same slice again.
+    """
+
+    def __init__(self, keys: Sequence[str], order: Sequence[str], cuts: DataFrame) -> None:
+        self._keys, self._order = keys, order
+        self._cuts = checkpoint(cuts)
+        self.cut_count = self._cuts.count()
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `GROUP`, the key as one struct, and `SLICE`, the number of cuts up to the row.
 
+        Slices rise along the order. A group that is not hot falls into a single one.
+        """
+        place = F.struct(GROUP, *self._order)
+        cuts = self._cuts.agg(F.sort_array(F.collect_list(place))).scalar()
+        passed = F.col("passed")
+        search = _with_group(rows, self._keys).withColumn("passed", F.lit(0))
+        # A binary search, one projection per step, which Spark compiles into the scan.
+        for power in reversed(range(self.cut_count.bit_length())):
+            reached = F.get(cuts, passed + (2**power - 1)) <= place
+            search = search.withColumn("passed", passed + F.when(reached, 2**power).otherwise(0))
+        return search.select(*rows.columns, GROUP, evaluated_once(passed).alias(SLICE))
 
-def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], small_group: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate `rows` into ordinary groups and hot ones; the second part is None without any.
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are cut."""
+        return self._filter(rows, "left_semi")
+
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        hot = broadcast_if_few(self._cuts.select(GROUP).distinct(), self.cut_count)
+        return lookup(_with_group(rows, self._keys), hot, GROUP, how).drop(GROUP)
+
+
+def plan_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    small_group: int,
+    slices_at_limit: int = 2,
+) -> Slicing | None:
+    """How to cut the hot groups of `rows` along `order`, or None if there are none.
 
     A group is hot when it has more rows than `small_group` and than an average shuffle partition,
-    or than `spark.tickerloom.maxGroupRows` where that is set. Hot rows gain `GROUP`, their key as
-    one struct, and `SLICE`, which rises along `order`. Slice borders come from a sample, so the
-    slices are written down once and stay the same when tasks are retried.
+    or than `spark.tickerloom.maxGroupRows` where that is set. A group of just that size is cut
+    into `slices_at_limit` slices, and a larger one into more of the same size.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    row_count, largest = sizes.agg(F.sum("group_rows"), F.max("group_rows")).first()
-    if not row_count:
-        return rows, None
-    fair_share = max(small_group, row_count // shuffle_partitions(spark))
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, None) or fair_share)
-    if largest <= limit:
-        return rows, None
-
-    group = F.struct(*keys).alias(GROUP)
-    hot = checkpoint(sizes.where(F.col("group_rows") > limit).select(group, "group_rows"))
-    hot_groups, hot_rows = hot.agg(F.count("*"), F.sum("group_rows")).first()
-    hot = broadcast_if_few(hot.select(GROUP), hot_groups)
-    grouped = rows.select("*", group)
-    sliced = (
-        grouped.join(hot, GROUP, "left_semi")
-        .repartitionByRange(math.ceil(hot_rows / limit) + 1, *keys, *order)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
-    folder = scratch_dir(spark)
-    sliced.write.partitionBy(SLICE).parquet(folder)
-    ordinary = grouped.join(hot, GROUP, "left_anti").drop(GROUP)
-    return ordinary, spark.read.schema(sliced.schema).parquet(folder)
+    fixed_limit = spark.conf.get(GROUP_ROWS_SETTING, None)
+    smallest_limit = int(fixed_limit or small_group)
+    limit = min(SAMPLES_AT_LIMIT, smallest_limit)
+    places = _with_group(rows, keys).select(GROUP, *order)
+    sample = checkpoint(places.sample(limit / smallest_limit, seed=1))
+
+    sizes = sample.groupBy(GROUP).count()
+    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if sampled and not fixed_limit:
+        limit = max(limit, sampled // shuffle_partitions(spark))
+    if not sampled or largest <= limit:
+        return None
+
+    kept_at_limit = min(SAMPLES_AT_LIMIT, limit)
+    thinned = sample.sample(kept_at_limit / limit, seed=2)
+    hot = lookup(thinned, sizes.where(F.col("count") > limit), GROUP, "left_semi")
+    number = F.row_number().over(Window.partitionBy(GROUP).orderBy(*order))
+    is_cut = number % max(1, kept_at_limit // slices_at_limit) == 0
+    return Slicing(keys, order, hot.withColumn("is_cut", is_cut).where("is_cut"))
+
+
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(GROUP, F.struct(*keys))

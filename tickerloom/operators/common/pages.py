@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnOrName
 from tickerloom.functions.numbers import div
 from tickerloom.operators.common.running import group_size, rank_in_group, with_running
 
@@ -17,16 +16,18 @@ PAGE_SIZE = 10
 def paginate(
     rows: DataFrame,
     owner: str,
-    order: Sequence[ColumnOrName],
+    order: Sequence[str],
     page: int | str | None = None,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Add `rank`, `page`, `row_on_page` and `page_count`, all counted from 1.
+    """Add `rank`, `page`, `row_on_page` and `page_count`, from 1, highest `order` first.
 
     With `page`, keep one page per owner, as a web address would ask for it: something that is no
     number means the first page, and a number out of range the last.
     """
-    ranked = with_running(rows, owner, order, rank=rank_in_group(), row_count=group_size())
+    ranked = with_running(
+        rows, owner, order, descending=True, rank=rank_in_group(), row_count=group_size()
+    )
 
     def page_of(rank: str) -> Column:
         return div(F.col(rank) - 1, size) + 1

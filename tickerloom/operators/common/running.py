@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
-from tickerloom.operators.common.hot_groups import GROUP, SLICE, split_hot_groups
+from tickerloom.operators.common.hot_groups import GROUP, SLICE, plan_slices
 from tickerloom.operators.common.keyed import Keys, broadcast_if_few, key_list
 from tickerloom.session import checkpoint
 
 # One task sorts a group of this size in about the time it takes to slice it.
 SMALL_GROUP_ROWS = 200_000
+# Slices are hashed to tasks, and many small ones spread more evenly than a few large ones.
+SLICES_AT_LIMIT = 8
 
 
 @dataclass(frozen=True)
@@ -52,28 +54,26 @@ def group_size() -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Keys, order: Sequence[ColumnOrName], **wanted: Running
+    rows: DataFrame, keys: Keys, order: Sequence[str], descending: bool = False, **wanted: Running
 ) -> DataFrame:
     """Add the `wanted` running aggregates per key along `order`, which must not tie."""
-    keys = key_list(keys)
-    ordinary, hot = split_hot_groups(rows, keys, order, SMALL_GROUP_ROWS)
-    result = _windowed(ordinary, keys, order, wanted)
-    if hot is None:
-        return result
-
-    carried = checkpoint(_carried_into_slices(hot, wanted))
-    merged = (
-        _windowed(hot, [SLICE, *keys], order, wanted)
-        .join(broadcast_if_few(carried, carried.count()), [GROUP, SLICE])
-        .withColumns({name: _with_carry(name, spec) for name, spec in wanted.items()})
+    keys, direction = key_list(keys), F.desc if descending else F.asc
+    ordered = Window.orderBy(*map(direction, order))
+    slicing = plan_slices(rows, keys, order, SMALL_GROUP_ROWS, SLICES_AT_LIMIT)
+    if slicing is None:
+        return _windowed(rows, ordered.partitionBy(*keys), wanted)
+
+    hot = slicing.assign(slicing.hot_rows(rows))
+    carried = checkpoint(_carried_into_slices(hot, direction(SLICE), wanted))
+    return (
+        _windowed(slicing.assign(rows), ordered.partitionBy(*keys, SLICE), wanted)
+        .withColumn(GROUP, F.struct(*keys))
+        .join(broadcast_if_few(carried, 2 * slicing.cut_count), [GROUP, SLICE], "left")
+        .select(*rows.columns, *[_with_carry(name, spec) for name, spec in wanted.items()])
     )
-    return result.unionByName(merged.select(*result.columns))
 
 
-def _windowed(
-    rows: DataFrame, keys: list[str], order: Sequence[ColumnOrName], wanted: dict[str, Running]
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
+def _windowed(rows: DataFrame, window: WindowSpec, wanted: dict[str, Running]) -> DataFrame:
     return rows.withColumns(
         {
             name: spec.aggregate(spec.value).over(
@@ -84,13 +84,13 @@ def _windowed(
     )
 
 
-def _carried_into_slices(hot: DataFrame, wanted: dict[str, Running]) -> DataFrame:
+def _carried_into_slices(hot: DataFrame, order: Column, wanted: dict[str, Running]) -> DataFrame:
     """Per slice, the aggregates of the slices before it, or of all for whole-group aggregates."""
     per_slice = hot.groupBy(GROUP, SLICE).agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in wanted.items()]
     )
     whole = Window.partitionBy(GROUP)
-    earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     carries = [
         spec.aggregate(name).over(whole if _spans_group(spec) else earlier).alias(name)
         for name, spec in wanted.items()
@@ -99,8 +99,8 @@ def _carried_into_slices(hot: DataFrame, wanted: dict[str, Running]) -> DataFram
 
 
 def _with_carry(name: str, spec: Running) -> Column:
-    carried = F.col("carried")[name]
-    return carried if _spans_group(spec) else spec.merge(carried, F.col(name))
+    merge = F.coalesce if _spans_group(spec) else spec.merge
+    return merge(F.col("carried")[name], F.col(name)).alias(name)
 
 
 def _spans_group(spec: Running) -> bool:

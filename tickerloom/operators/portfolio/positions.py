@@ -13,6 +13,7 @@ from tickerloom.functions.numbers import percent, total, unit_price
 from tickerloom.operators.common.running import sum_so_far, with_running
 
 POSITION_KEY = ("portfolio_id", "asset_id")
+TRADE_ORDER = ("transaction_date", "trade_id")
 
 
 def is_buy() -> Column:
@@ -104,9 +105,8 @@ def only_open(positions: DataFrame) -> DataFrame:
 def position_history(trades: DataFrame) -> DataFrame:
     """Quantity and average price after every trade; back-dated trades take their dated place."""
     sums = {name: sum_so_far(effect) for name, effect in position_effects().items()}
-    order = ["transaction_date", "trade_id"]
-    needed = trades.select(*POSITION_KEY, *order, "transaction_type", "quantity", "price")
-    return with_running(needed, POSITION_KEY, order, **sums).select(
+    needed = trades.select(*POSITION_KEY, *TRADE_ORDER, "transaction_type", "quantity", "price")
+    return with_running(needed, POSITION_KEY, TRADE_ORDER, **sums).select(
         "trade_id",
         *POSITION_KEY,
         "transaction_date",

@@ -14,7 +14,7 @@ from tickerloom.functions.dates import LOCAL_ZONE
 from tickerloom.functions.text import shorten
 from tickerloom.operators.common.keyed import top_per_key
 from tickerloom.operators.common.pages import paginate
-from tickerloom.operators.portfolio.positions import with_owner
+from tickerloom.operators.portfolio.positions import TRADE_ORDER, with_owner
 from tickerloom.session import checkpoint
 
 
@@ -63,7 +63,7 @@ def history_pages(enriched: DataFrame, page: int | str | None = None) -> DataFra
     lines = enriched.select(
         "trade_id", "user_id", "transaction_date", "symbol", "total_amount", notes
     )
-    return paginate(lines, "user_id", _newest_first(), page).select(
+    return paginate(lines, "user_id", TRADE_ORDER, page).select(
         "trade_id",
         "user_id",
         "page",
@@ -103,4 +103,4 @@ def _period_days(period: str) -> tuple[date, date]:
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc("transaction_date"), F.desc("trade_id")]
+    return [F.desc(name) for name in TRADE_ORDER]

@@ -211,8 +211,8 @@ def account_directory(
         "user_id", F.coalesce(full_name, "username").alias("owner_name"), picture.alias("picture")
     )
     entries = accounts.select(*HOLDING, "is_default", "created_at", label.alias("label"))
-    order = [F.desc("is_default"), F.desc("created_at"), F.desc("bank_account_id")]
-    ranked = with_running(entries, "user_id", order, rank=rank_in_group())
+    order = ["is_default", "created_at", "bank_account_id"]
+    ranked = with_running(entries, "user_id", order, descending=True, rank=rank_in_group())
     return ranked.join(owners, "user_id").select(
         "bank_account_id", "user_id", F.col("rank").cast("int"), "label", "owner_name", "picture"
     )
