@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.tables import land
@@ -18,7 +18,7 @@ from tickerloom.session import build_session
 def spark() -> SparkSession:
     """A local session. Its odd time zone and small Arrow batches must not change any result."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -65,6 +65,24 @@ def out_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("out"))
 
 
+@pytest.fixture
+def recorded_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that a test checkpoints, writes or fetches."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record(frame: DataFrame) -> object:
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "toArrow", recording(frame_class.toArrow))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session options for one test."""

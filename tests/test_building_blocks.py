@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -88,12 +89,19 @@ def never_below_zero(level, value):
     return level, (level,)
 
 
-def test_fold_carries_state_across_batches_and_slices(frame, events, any_group_size):
+def failing_at_first(level, value):
+    if value == 9 and TaskContext.get().attemptNumber() == 0:
+        raise OSError("lost the executor")
+    return never_below_zero(level, value)
+
+
+@pytest.mark.parametrize("step", [never_below_zero, failing_at_first])
+def test_fold_carries_state_across_batches_slices_and_retries(frame, events, any_group_size, step):
     levels, expected = {}, []
     for row in events:
         levels[row["key"]], _ = never_below_zero(levels.get(row["key"]), row["value"])
         expected.append({**row, "level": levels[row["key"]]})
-    result = fold_in_order(frame, "key", ["step"], never_below_zero, ["value"], "level bigint")
+    result = fold_in_order(frame, "key", ["step"], step, ["value"], "level bigint")
     assert_same_rows(rows_of(result), expected)
 
 

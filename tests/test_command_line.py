@@ -1,6 +1,7 @@
 """The command line, including a clean stop on a termination signal."""
 
 import os
+import re
 import signal
 import subprocess
 import sys
@@ -11,6 +12,7 @@ from pathlib import Path
 import tickerloom
 from tests.tables import bars, column, land, message
 from tickerloom import cli
+from tickerloom.jobs import all_jobs
 from tickerloom.sources.warehouse import Warehouse
 
 
@@ -51,3 +53,8 @@ def test_a_followed_stream_stops_cleanly_on_sigterm(spark, tmp_path, out_dir):
         finally:
             process.kill()
     assert column(Warehouse(spark, landed, out_dir)["symbol_state"], "bar_count") == [2]
+
+
+def test_every_job_is_documented():
+    listed = Path(tickerloom.__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == set(all_jobs())

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement returns what DuckDB computes from it."""
 
 import importlib
+import re
 
 import pytest
 
@@ -8,6 +9,9 @@ from tests.compare import assert_matches_sql
 from tickerloom.jobs import all_jobs
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING
 
+# Products of tables, Python called row by row, and windows whose partitioning is empty.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|definition\(\S+ (ASC|DESC) "
+
 JOBS = all_jobs()
 STATEMENTS = {
     name: statement
@@ -17,8 +21,10 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result(spark, data_dir, name):
+def test_result(spark, data_dir, recorded_plans, name):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+    for plan in recorded_plans:
+        assert not re.search(UNSCALABLE_STEPS, plan), plan
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ from tests.tables import bars, column, land, message, read, rows_of
 from tickerloom import session
 from tickerloom.operators.market.bars import current_bars
 from tickerloom.plans import feed, ledger, state
-from tickerloom.sources import files, topics, warehouse
+from tickerloom.sources import files, parts, topics
 from tickerloom.sources.database import PASSWORD_VARIABLE, Database
 from tickerloom.sources.warehouse import Warehouse, append, replace, upsert
 
@@ -48,17 +48,17 @@ def test_a_stale_writer_cannot_commit(spark, tables):
     assert reopened(tables)["a"].count() == 1
 
 
-@pytest.mark.parametrize(("share", "parts"), [(0, 3), (1000, 2)], ids=["into_table", "into_patch"])
-def test_upserts_read_the_same_after_they_are_merged(spark, tables, monkeypatch, share, parts):
-    monkeypatch.setattr(warehouse, "MAX_PATCHES", 2)
-    monkeypatch.setattr(warehouse, "MAX_PATCH_SHARE", share)
+@pytest.mark.parametrize(("share", "left"), [(0, 3), (1000, 2)], ids=["into_table", "into_patch"])
+def test_upserts_read_the_same_after_they_are_merged(spark, tables, monkeypatch, share, left):
+    monkeypatch.setattr(parts, "MAX_PATCHES", 2)
+    monkeypatch.setattr(parts, "MAX_PATCH_SHARE", share)
     expected = {}
     for number in range(6):
         rows = spark.range(number, number + 3).withColumn("load", F.lit(number))
         tables.commit({"t": upsert(rows, "id")})
         expected |= dict(rows.collect())
         assert sorted(reopened(tables)["t"].collect()) == sorted(expected.items())
-    assert len({Path(name).parent for name in tables["t"].inputFiles()}) == parts
+    assert len({Path(name).parent for name in tables["t"].inputFiles()}) == left
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -28,11 +28,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tickerloom").setLevel(logging.INFO)
 
     spark = build_session(master)
-    with stopping_on_signals(spark):
+    with stopping_on_signals(spark) as signalled:
         result = job(spark, **options)
+    if signalled.is_set():
+        raise SystemExit(0 if options.get("follow") else "Stopped before the job was done.")
     if save_to:
         write_files(result, save_to, save_as)
-    elif not options.get("follow"):
+    else:
         result.show(truncate=40)
 
 

@@ -2,9 +2,9 @@
 
 No window expresses these: a refused order changes what every later order may do. Spark
 partitions and sorts the rows, and a step function walks them one Arrow batch at a time, so a
-task holds one batch and one key's state. A hot key is sorted in parallel and then walked slice
-by slice, each slice in a task of its own that hands its closing state to the next through the
-shared folder. Losing an executor costs one slice.
+task holds one batch and one key's state. A hot key is cut into slices that are walked one after
+another, each in a task of its own that hands its closing state on through the shared folder. That
+is no faster, but no task has to fetch and sort the whole key, and losing one costs one slice.
 """
 
 from __future__ import annotations

@@ -1,0 +1,82 @@
+"""A table as a list of Parquet folders, so that adding or changing a few rows rewrites none."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom.functions.numbers import or_zero
+from tickerloom.operators.common.keyed import broadcast_if_few
+from tickerloom.schemas import ddl_of
+from tickerloom.sources import folders
+
+# Beyond this many, patches are merged into one, or into the table itself once they amount to
+# this share of it.
+MAX_PATCHES = 8
+MAX_PATCH_SHARE = 0.1
+
+
+class Part(NamedTuple):
+    """One folder of a table. With a `key` it is a patch: its rows replace older ones of that key.
+
+    A table that was created but never written has a single part without a path.
+    """
+
+    path: str | None
+    schema: str
+    key: Sequence[str] = ()
+    key_count: int = 0
+
+
+def write_part(rows: DataFrame, path: str, key: Sequence[str] = ()) -> Part:
+    """Write rows to a new folder."""
+    rows.write.parquet(path)
+    part = Part(path, ddl_of(rows))
+    if not key:
+        return part
+    return part._replace(key=key, key_count=_scan(rows.sparkSession, [part]).count())
+
+
+def read_parts(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
+    """The rows that no later patch replaces. Only the keys of patches are aggregated."""
+    key = list(parts[-1].key)
+    if not key or len(parts) == 1:
+        return _scan(spark, parts)
+    layers = [
+        _scan(spark, [part]).withColumn("layer", F.lit(number if part.key else 0))
+        for number, part in enumerate(parts)
+    ]
+    stacked, layer = reduce(DataFrame.unionByName, layers), F.col("layer")
+    top = stacked.where(layer > 0).groupBy(*key).agg(F.max(layer).alias("top_layer"))
+    top = broadcast_if_few(top, sum(part.key_count for part in parts))
+    current = stacked.join(top, key, "left").where(layer == or_zero("top_layer"))
+    return current.select(*stacked.columns).drop("layer")
+
+
+def compacted(spark: SparkSession, parts: list[Part], spare_path: str) -> list[Part]:
+    """The same table with at most `MAX_PATCHES` patches, merging into `spare_path` if need be."""
+    base = [part for part in parts if not part.key]
+    patches = parts[len(base) :]
+    if len(patches) <= MAX_PATCHES:
+        return parts
+    base_size, patch_size = (
+        sum(folders.size(spark, part.path) for part in group) for group in (base, patches)
+    )
+    if patch_size > base_size * MAX_PATCH_SHARE:
+        return [write_part(read_parts(spark, parts), spare_path)]
+    return [*base, write_part(read_parts(spark, patches), spare_path, patches[0].key)]
+
+
+def _scan(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
+    if parts[0].path is None:
+        # The limit lets the optimiser drop every join with this table.
+        return spark.createDataFrame([], parts[0].schema).limit(0)
+    paths: dict[str, list[str]] = {}
+    for part in parts:
+        paths.setdefault(part.schema, []).append(part.path)
+    scans = [spark.read.schema(schema).parquet(*group) for schema, group in paths.items()]
+    return reduce(DataFrame.unionByName, scans)

@@ -13,37 +13,19 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import or_zero
-from tickerloom.operators.common.keyed import Keys, broadcast_if_few, key_list
-from tickerloom.schemas import TABLES, ddl_of
+from tickerloom.operators.common.keyed import Keys, key_list
+from tickerloom.schemas import TABLES
 from tickerloom.session import apply_scale_defaults, scratch_dir, side_by_side
 from tickerloom.sources import folders
+from tickerloom.sources.parts import Part, compacted, read_parts, write_part
 
 log = logging.getLogger(__name__)
 
-# Upserts are kept as patches. Beyond this many they are merged into one, or into the table itself
-# once they amount to this share of it, so that small batches never rewrite a large table.
-MAX_PATCHES = 8
-MAX_PATCH_SHARE = 0.1
-
-
-class Part(NamedTuple):
-    """One Parquet folder of a table. With a `key`, its rows replace older rows of that key.
-
-    A table that was created but never written has a single part without a path.
-    """
-
-    path: str | None
-    schema: str
-    key: Sequence[str] = ()
-    key_count: int = 0
-
 
 class Write(NamedTuple):
     """Rows for a table, and whether the table's older rows stay."""
@@ -80,7 +62,9 @@ class Warehouse:
         self.reports: dict[str, dict] = {}
         self._tables: dict[str, list[Part]] = {}
         if out_dir is not None:
-            self.out_dir = str(out_dir).rstrip("/")
+            # Commits name folders, and must still find them from another working directory.
+            self.data_dir = folders.absolute(spark, self.data_dir)
+            self.out_dir = folders.absolute(spark, str(out_dir))
             self._load_latest_commit()
 
     @cached_property
@@ -92,7 +76,7 @@ class Warehouse:
         """The current rows of a table."""
         if name not in self:
             raise KeyError(f"No job has written the table {name!r} yet.")
-        return self._read(self._parts(name))
+        return read_parts(self.spark, self._parts(name))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in TABLES
@@ -138,7 +122,7 @@ class Warehouse:
         written = dict(zip(writes, results))
         reported = dict(zip(reports, results[len(writes) :]))
         if before_publishing:
-            before_publishing({name: self._scan([part]) for name, part in written.items()})
+            before_publishing({name: read_parts(self.spark, [written[name]]) for name in written})
 
         changed = {
             name: self._extended(name, part) if writes[name].keeps_older else [part]
@@ -162,58 +146,20 @@ class Warehouse:
         landed = [Part(self.landed_path(name), TABLES[name])] if name in TABLES else []
         return self._tables.get(name, landed)
 
-    def _read(self, parts: list[Part]) -> DataFrame:
-        """The rows that no later patch replaces. Only the keys of patches are aggregated."""
-        key = list(parts[-1].key)
-        if not key:
-            return self._scan(parts)
-        layers = [
-            self._scan([part]).withColumn("layer", F.lit(number if part.key else 0))
-            for number, part in enumerate(parts)
-        ]
-        stacked, layer = reduce(DataFrame.unionByName, layers), F.col("layer")
-        top = stacked.where(layer > 0).groupBy(*key).agg(F.max(layer).alias("top_layer"))
-        top = broadcast_if_few(top, sum(part.key_count for part in parts))
-        current = stacked.join(top, key, "left").where(layer == or_zero("top_layer"))
-        return current.select(*stacked.columns).drop("layer")
-
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        paths: dict[str, list[str]] = {}
-        for part in parts:
-            if part.path is None:
-                return self.spark.createDataFrame([], part.schema).limit(0)
-            paths.setdefault(part.schema, []).append(part.path)
-        scans = [self.spark.read.schema(schema).parquet(*group) for schema, group in paths.items()]
-        return reduce(DataFrame.unionByName, scans)
-
     def _write(self, name: str, write: Write) -> Part:
-        path = self.new_folder(name, "tables")
-        write.rows.write.parquet(path)
-        return Part(path, ddl_of(write.rows), write.key)
+        key = write.key if self._has_files(name) else ()
+        return write_part(write.rows, self.new_folder(name, "tables"), key)
+
+    def _has_files(self, name: str) -> bool:
+        return any(part.path for part in self._parts(name))
 
     def _extended(self, name: str, part: Part) -> list[Part]:
-        older = [other for other in self._parts(name) if other.path]
-        if not older:
-            return [part._replace(key=())]
+        if not self._has_files(name):
+            return [part]
+        older = self._parts(name)
         if older[-1].key and list(older[-1].key) != list(part.key):
             raise ValueError(f"{name} is kept by upserts on {', '.join(older[-1].key)}.")
-        return self._compacted(name, [*older, self._counted(part)])
-
-    def _compacted(self, name: str, parts: list[Part]) -> list[Part]:
-        base = [part for part in parts if not part.key]
-        patches = parts[len(base) :]
-        if len(patches) <= MAX_PATCHES:
-            return parts
-        base_size, patch_size = (
-            sum(folders.size(self.spark, part.path) for part in group) for group in (base, patches)
-        )
-        if patch_size > base_size * MAX_PATCH_SHARE:
-            return [self._write(name, replace(self._read(parts)))]
-        merged = self._write(name, upsert(self._read(patches), patches[0].key))
-        return [*base, self._counted(merged)]
-
-    def _counted(self, part: Part) -> Part:
-        return part._replace(key_count=self._scan([part]).count()) if part.key else part
+        return compacted(self.spark, [*older, part], self.new_folder(name, "tables"))
 
     def _publish(self, changed: dict[str, list[Part]], reported: dict[str, dict]) -> None:
         content = {"tables": self._tables | changed, "reports": self.reports | reported}

@@ -62,8 +62,12 @@ def stop_between_batches(query: StreamingQuery, grace_seconds: float = 60.0) ->
 
 
 @contextmanager
-def stopping_on_signals(spark: SparkSession) -> Iterator[None]:
-    """Within the block, SIGTERM and SIGINT stop the session's streams between batches."""
+def stopping_on_signals(spark: SparkSession) -> Iterator[threading.Event]:
+    """Within the block, SIGTERM and SIGINT stop the session's streams between batches.
+
+    Without a running stream they stop the session. The event tells whether a signal came.
+    """
+    signalled = threading.Event()
 
     def stop_streams() -> None:
         streams = spark.streams.active
@@ -73,13 +77,14 @@ def stopping_on_signals(spark: SparkSession) -> Iterator[None]:
             spark.stop()
 
     def on_signal(number: int, frame: object) -> None:
+        signalled.set()
         # The main thread is in the middle of a call to the JVM, so another one has to do this.
         threading.Thread(target=stop_streams, daemon=True).start()
 
     signals = (signal.SIGTERM, signal.SIGINT)
     previous = {number: signal.signal(number, on_signal) for number in signals}
     try:
-        yield
+        yield signalled
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)
