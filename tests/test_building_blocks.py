@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -138,6 +139,15 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):
     assert min(ids[0].values()) >= 50
 
 
+def test_new_ids_stay_clear_of_stray_high_ids(spark):
+    def numbered(*used):
+        return with_new_ids(spark.range(3), "new", "id", spark.createDataFrame(used, "bigint"))
+
+    assert all(7 < row["new"] < 2**62 for row in numbered(7, 2**63 - 1).collect())
+    with pytest.raises(PySparkException, match="No unused new is left"):
+        numbered(2**62 - 1, 2**62 + 1).collect()
+
+
 def test_an_update_can_set_null(spark):
     table = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "name string, id int, tag string")
     changes = spark.createDataFrame([(2, None), (3, "z")], "id int, tag string")

@@ -10,6 +10,7 @@ from tickerloom.functions.numbers import or_zero
 from tickerloom.functions.text import non_empty
 from tickerloom.operators.common.requests import forms
 
+# What the code of each kind of cash request starts with.
 CODE_PREFIXES = {"deposit": "DEP", "withdraw": "WIT"}
 _ID_DIGITS = 16
 _STEM_LENGTH = 3 + _ID_DIGITS

@@ -17,6 +17,7 @@ from tickerloom.operators.common.requests import SENT_ORDER
 from tickerloom.schemas import PAYMENT_METHODS
 from tickerloom.session import checkpoint
 
+# The smallest deposit that the service accepts.
 MIN_DEPOSIT = 50_000
 
 

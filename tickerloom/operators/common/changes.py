@@ -11,6 +11,8 @@ from tickerloom.operators.common.keyed import Keys, key_list, lookup
 
 # Fixed, so that a row gets the same id whatever the size of the cluster.
 ID_LANES = 4096
+# Numbering does not continue from ids this high, or one stray id could leave no room above it.
+STRAY_IDS_FROM = 2**62
 
 
 def update_rows(table: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
@@ -46,15 +48,21 @@ def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_new_ids(rows: DataFrame, name: str, identity: Keys, *used: DataFrame) -> DataFrame:
-    """Give every row an id above all those in the one-column frames `used`.
+    """Give every row an unused id, continuing after those in the one-column frames `used`.
 
     Rows are hashed by their unique `identity` into lanes that number themselves in parallel and
     interleave. Ids are unique and repeatable, with gaps.
     """
     keys = key_list(identity)
     taken = reduce(DataFrame.union, used).toDF("id")
-    highest = taken.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
+    stray = F.col("id") >= STRAY_IDS_FROM
+    last_used = F.greatest(F.max(F.when(~stray, F.col("id"))), F.lit(0)).alias("after")
+    first_stray = F.min(F.when(stray, F.col("id"))).alias("before")
+    free = taken.agg(F.struct(last_used, first_stray)).scalar()
+
     lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint")
-    numbered = rows.withColumn(name, (place - 1) * ID_LANES + lane + 1)
-    return numbered.withColumn(name, F.col(name) + highest)
+    numbered = rows.withColumn(name, (place - 1) * ID_LANES + lane + 1).withColumn("free", free)
+    new_id = F.col("free.after") + F.col(name)
+    exhausted = F.when(new_id >= F.col("free.before"), F.raise_error(f"No unused {name} is left."))
+    return numbered.withColumn(name, exhausted.otherwise(new_id)).drop("free")

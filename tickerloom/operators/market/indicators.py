@@ -20,6 +20,7 @@ from tickerloom.operators.market.smoothing import with_exponential_averages
 INDICATORS = ("ma5", "ma20", "rsi", "macd_line", "macd_signal", "macd_histogram")
 ADVICE = ("suggestion", "reason")
 
+# The periods and thresholds of the service's trading rules.
 AVERAGE_LENGTHS = (5, 20)
 OVERBOUGHT_RSI = 70
 OVERSOLD_RSI = 30

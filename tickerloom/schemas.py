@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 MONEY = "decimal(15,2)"
 TOTAL = "decimal(38,2)"
 
+# The codes that the application knows.
 ASSET_TYPES = ("stock", "bond", "fund")
 RISK_LEVELS = ("low", "medium", "high")
 TRADE_SIDES = ("buy", "sell")
