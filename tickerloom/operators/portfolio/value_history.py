@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import LOCAL_ZONE, local_date, local_midnight
 from tickerloom.functions.numbers import total
-from tickerloom.operators.common.keyed import lookup, pick_last
+from tickerloom.operators.common.keyed import pick_last
 from tickerloom.operators.portfolio.positions import (
     POSITION_KEY,
     average_price,
@@ -46,8 +46,14 @@ def month_end_values(
     trades = trades.withColumn("month", month_of(local_date("transaction_date", zone)))
     closes = closes.where(F.col("bar_date") < day_after)
     closes = closes.withColumn("month", month_of(F.col("bar_date")))
-    positions = _monthly_positions(trades, portfolios, assets)
-    priced = lookup(positions, _monthly_prices(closes), ["symbol", "month"])
+    prices = assets.join(_monthly_prices(closes), "symbol", "left").select("asset_id", "prices")
+    priced = (
+        _monthly_positions(trades)
+        .join(portfolios.select("portfolio_id"), "portfolio_id")
+        .join(prices, "asset_id")
+        .withColumn("month", F.explode("valid_in"))
+        .withColumn("price", F.try_element_at("prices", "month"))
+    )
 
     quantity, price = F.col("net_quantity"), F.col("price")
     totals = priced.groupBy("portfolio_id", "month").agg(
@@ -65,7 +71,8 @@ def month_end_values(
     )
 
 
-def _monthly_positions(trades: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
+def _monthly_positions(trades: DataFrame) -> DataFrame:
+    """Each position after every month with trades, and the months it is then `valid_in`."""
     by_month = Window.partitionBy(*POSITION_KEY).orderBy("month")
     so_far = {name: F.sum(name).over(by_month) for name in position_effects()}
     return (
@@ -73,19 +80,19 @@ def _monthly_positions(trades: DataFrame, portfolios: DataFrame, assets: DataFra
         .agg(*position_sums())
         .withColumns({**so_far, "valid_in": _months_until_next(by_month)})
         .withColumn("average_price", average_price())
-        .join(portfolios.select("portfolio_id"), "portfolio_id")
-        .join(assets.select("asset_id", "symbol"), "asset_id")
-        .withColumn("month", F.explode("valid_in"))
     )
 
 
 def _monthly_prices(closes: DataFrame) -> DataFrame:
+    """Per symbol, a map from month to the latest close by the end of that month."""
     last = pick_last(closes.dropna(subset="close"), ["symbol", "month"], "bar_date")
     valid_in = _months_until_next(Window.partitionBy("symbol").orderBy("month"))
-    return last.withColumn("valid_in", valid_in).select(
-        "symbol",
-        F.explode("valid_in").alias("month"),
-        F.col("close").try_cast(_CLOSING_PRICE).alias("price"),
+    entry = F.struct("month", F.col("close").try_cast(_CLOSING_PRICE))
+    return (
+        last.withColumn("valid_in", valid_in)
+        .withColumn("month", F.explode("valid_in"))
+        .groupBy("symbol")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("prices"))
     )
 
 
