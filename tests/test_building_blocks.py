@@ -148,7 +148,9 @@ def test_new_ids_stay_clear_of_stray_high_ids(spark):
         numbered(2**62 - 1, 2**62 + 1).collect()
 
 
-def test_an_update_can_set_null(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_an_update_can_set_null(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", broadcast_limit)
     table = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "name string, id int, tag string")
     changes = spark.createDataFrame([(2, None), (3, "z")], "id int, tag string")
     assert set(update_rows(table, changes, "id").collect()) == {("a", 1, "x"), ("b", 2, None)}

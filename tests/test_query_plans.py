@@ -3,6 +3,7 @@
 import pytest
 
 from tickerloom.jobs import all_jobs
+from tickerloom.operators.common import keyed
 
 
 @pytest.fixture
@@ -44,3 +45,9 @@ def test_messages_are_parsed_in_one_place(plans_of):
 
 def test_the_ledger_run_forces_no_broadcast(plans_of):
     assert "Broadcast" not in plans_of("ledger_end_to_end")
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(2**20, True), (10, False)])
+def test_changes_are_broadcast_only_if_they_measure_small(plans_of, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", limit)
+    assert ("BroadcastHashJoin" in plans_of("send_withdrawal_notices")) == broadcast

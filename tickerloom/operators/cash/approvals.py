@@ -12,7 +12,6 @@ from tickerloom.functions.numbers import from_cents, or_zero, to_cents
 from tickerloom.functions.text import append_note
 from tickerloom.operators.cash.wallets import has_status
 from tickerloom.operators.common.folds import fold_in_order
-from tickerloom.operators.common.keyed import with_flag
 from tickerloom.operators.common.requests import with_action
 
 # The remarks added to rows that fail.
@@ -93,14 +92,8 @@ def approval_counts(settled: DataFrame) -> DataFrame:
     )
 
 
-def reject(cash_txns: DataFrame, refused: DataFrame) -> DataFrame:
-    """The whole ledger with the refused pending rows failed and marked `rejected`."""
-    rejected = F.col("rejected") & has_status("pending")
-    noted = append_note("notes", REJECTED_NOTE)
-    return with_flag(cash_txns, refused, "rejected").withColumns(
-        {
-            "rejected": rejected,
-            "status": F.when(rejected, "failed").otherwise(F.col("status")),
-            "notes": F.when(rejected, noted).otherwise(F.col("notes")),
-        }
-    )
+def rejections(cash_txns: DataFrame, refused: DataFrame) -> DataFrame:
+    """The new status and notes of those `refused` rows that are still pending."""
+    pending = cash_txns.where(has_status("pending")).join(refused, "cash_txn_id")
+    notes = append_note("notes", REJECTED_NOTE)
+    return pending.select("cash_txn_id", F.lit("failed").alias("status"), notes.alias("notes"))

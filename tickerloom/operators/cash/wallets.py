@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import or_zero, sum_if, total
 from tickerloom.operators.common.changes import with_new_ids
+from tickerloom.operators.common.keyed import with_sums
 from tickerloom.operators.common.running import sum_so_far, with_running
 from tickerloom.operators.portfolio.positions import is_buy, trade_value, with_owner
 from tickerloom.schemas import CASH_TYPES
@@ -91,31 +92,28 @@ def balance_history(cash_txns: DataFrame, trades: DataFrame, portfolios: DataFra
 def wallet_flows(users: DataFrame, cash_txns: DataFrame, recent_from: datetime) -> DataFrame:
     """Each user's completed deposits and withdrawals, ever and since `recent_from`."""
     periods = {"total": F.lit(True), "recent": F.col("created_at") >= F.lit(recent_from)}
-    sums = {
-        f"{period}_{kind}": sum_if(in_period & (F.col("type") == kind), "amount")
+    amounts = {
+        f"{period}_{kind}": F.when(in_period, _amount_of(kind))
         for period, in_period in periods.items()
         for kind in CASH_TYPES
     }
-    return _with_user_sums(users.select("user_id"), cash_txns.where(has_status("completed")), sums)
+    completed = cash_txns.where(has_status("completed"))
+    return with_sums(users.select("user_id"), completed, "user_id", **amounts)
 
 
 def rebuilt_balances(
     users: DataFrame, cash_txns: DataFrame, portfolios: DataFrame, trades: DataFrame
 ) -> DataFrame:
     """Each wallet rebuilt from cash rows and trades, and the `drift` of its stored balance."""
-    cash_sums = {
-        "deposited": sum_if(F.col("type") == "deposit", "amount"),
-        "withdrawn": sum_if(F.col("type") == "withdraw", "amount"),
-    }
+    completed = cash_txns.where(has_status("completed"))
+    paid = {"deposited": _amount_of("deposit"), "withdrawn": _amount_of("withdraw")}
     per_portfolio = trades.groupBy("portfolio_id").agg(
         sum_if(is_buy(), trade_value()).alias("bought"),
         sum_if(~is_buy(), trade_value()).alias("sold"),
     )
-    trade_sums = {name: F.sum(name) for name in ("bought", "sold")}
 
-    wallets = users.select("user_id", "balance")
-    wallets = _with_user_sums(wallets, cash_txns.where(has_status("completed")), cash_sums)
-    wallets = _with_user_sums(wallets, per_portfolio.join(portfolios, "portfolio_id"), trade_sums)
+    wallets = with_sums(users.select("user_id", "balance"), completed, "user_id", **paid)
+    wallets = with_sums(wallets, with_owner(per_portfolio, portfolios), "user_id", "bought", "sold")
     ledger = F.col("deposited") - F.col("withdrawn") - F.col("bought") + F.col("sold")
     compared = wallets.withColumns({"ledger_balance": ledger, "drift": total("balance") - ledger})
     return compared.drop("balance")
@@ -132,6 +130,5 @@ def control_totals(cash_txns: DataFrame) -> DataFrame:
     )
 
 
-def _with_user_sums(users: DataFrame, rows: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    per_user = rows.groupBy("user_id").agg(*[value.alias(name) for name, value in sums.items()])
-    return users.join(per_user, "user_id", "left").withColumns({name: total(name) for name in sums})
+def _amount_of(cash_type: str) -> Column:
+    return F.when(F.col("type") == cash_type, F.col("amount"))

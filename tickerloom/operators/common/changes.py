@@ -1,4 +1,7 @@
-"""Set-based inserts and updates: from a table and its changes to the next table."""
+"""Set-based inserts, updates and deletes: from a table and its changes to the next table.
+
+Changes are measured first, so that a few of them never shuffle a large table.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.common.keyed import Keys, key_list, lookup
+from tickerloom.operators.common.keyed import Keys, broadcast_if_small, key_list, lookup
 
 # Fixed, so that a row gets the same id whatever the size of the cluster.
 ID_LANES = 4096
@@ -20,7 +23,8 @@ def update_rows(table: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
     keys = key_list(on)
     fields = [name for name in changes.columns if name not in keys]
     change = F.col("change")
-    joined = lookup(table, changes.select(*keys, F.struct(*fields).alias("change")), keys)
+    packed = changes.select(*keys, F.struct(*fields).alias("change"))
+    joined = lookup(table, broadcast_if_small(packed), keys)
     return joined.withColumns(
         {name: F.when(change.isNotNull(), change[name]).otherwise(F.col(name)) for name in fields}
     ).select(*table.columns)
@@ -44,7 +48,7 @@ def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The table without the rows named by `keys`. On a child table this cascades a delete."""
-    return lookup(table, keys, keys.columns, "left_anti").select(*table.columns)
+    return lookup(table, broadcast_if_small(keys), keys.columns, "left_anti").select(*table.columns)
 
 
 def with_new_ids(rows: DataFrame, name: str, identity: Keys, *used: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName, is_true
+from tickerloom.functions.numbers import or_zero, total
 from tickerloom.session import checkpoint
 
 Keys = str | Sequence[str]
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -69,16 +71,39 @@ def _reshuffled(key: str) -> Column:
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted table of short rows for broadcast; a larger one joins by shuffle."""
+    """Mark a counted table of keys for broadcast; a larger one joins by shuffle."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a table and mark it for broadcast if it is small; a larger one joins by shuffle.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    row_size = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    size = rows.agg(F.sum(row_size)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def with_flag(rows: DataFrame, keys_present: DataFrame, name: str) -> DataFrame:
     """Add whether each row's key occurs in `keys_present`, whose columns are that key."""
     marked = keys_present.distinct().withColumn(name, F.lit(True))
     return lookup(rows, marked, keys_present.columns).withColumn(name, is_true(name))
 
 
+def with_sums(
+    owners: DataFrame, rows: DataFrame, key: str, *columns: str, **amounts: Column
+) -> DataFrame:
+    """Add, to every owner, the sums of its `rows`: 0 without any, and money as a report total."""
+    addends = {name: F.col(name) for name in columns} | amounts
+    sums = rows.groupBy(key).agg(*[F.sum(value).alias(name) for name, value in addends.items()])
+    filled = {
+        name: total(name) if kind.startswith("decimal") else or_zero(name)
+        for name, kind in sums.dtypes[1:]
+    }
+    return owners.join(sums, key, "left").withColumns(filled)
+
+
 def with_group_totals(rows: DataFrame, keys: Keys, **totals: Column) -> DataFrame:
     """Add aggregates of each row's whole group, by partial aggregation instead of a window."""
     rows = checkpoint(rows)

@@ -10,7 +10,7 @@ from tickerloom.functions.numbers import or_zero
 from tickerloom.functions.text import non_empty, or_empty, strip
 from tickerloom.operators.cash.wallets import has_status
 from tickerloom.operators.common.changes import insert_rows, with_new_ids
-from tickerloom.operators.common.keyed import lookup, pick_first, with_flag
+from tickerloom.operators.common.keyed import broadcast_if_small, lookup, pick_first, with_flag
 from tickerloom.operators.common.requests import SENT_ORDER, forms, with_action
 from tickerloom.operators.common.running import max_before, rank_in_group, sum_so_far, with_running
 from tickerloom.session import checkpoint
@@ -194,7 +194,7 @@ def judge_deletions(requests: DataFrame, accounts: DataFrame, cash_txns: DataFra
 def clear_references(cash_txns: DataFrame, deleted_ids: DataFrame) -> DataFrame:
     """The cash ledger with null in place of the ids of deleted accounts."""
     kept_id = F.when(~F.col("dangling"), F.col("bank_account_id"))
-    flagged = with_flag(cash_txns, deleted_ids, "dangling")
+    flagged = with_flag(cash_txns, broadcast_if_small(deleted_ids), "dangling")
     return flagged.withColumn("bank_account_id", kept_id).select(*cash_txns.columns)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators.cash.wallets import apply_cash_changes
 from tickerloom.operators.market.assets import new_asset_rows
 from tickerloom.operators.portfolio import orders, settlement
-from tickerloom.operators.portfolio.positions import positions_table, valued_positions, with_owner
-from tickerloom.operators.portfolio.valuation import net_worth
+from tickerloom.operators.portfolio.positions import positions_table, valued_positions
+from tickerloom.operators.portfolio.valuation import net_worth, portfolio_totals
 from tickerloom.plans.assets import ordered_assets
 from tickerloom.plans.defaults import AS_OF
 from tickerloom.plans.deposits import CREDITS_TABLE, credit_deposits
@@ -64,7 +64,7 @@ def ledger_end_to_end(
     _book_orders(tables, as_of)
     return net_worth(
         tables["app_users"],
-        with_owner(tables["positions"], tables["portfolios"]),
+        portfolio_totals(tables["portfolios"], tables["positions"]),
         tables[CREDITS_TABLE],
         settlement.only_booked(tables[SETTLED_TABLE]),
     )

@@ -12,7 +12,12 @@ from tickerloom.operators.common.changes import delete_rows
 from tickerloom.operators.market.bars import daily_closes
 from tickerloom.operators.market.studies import sell_alerts
 from tickerloom.operators.portfolio import edits, valuation
-from tickerloom.operators.portfolio.positions import positions_table, valued_positions
+from tickerloom.operators.portfolio.positions import (
+    mark_to_market,
+    net_positions,
+    positions_table,
+    valued_positions,
+)
 from tickerloom.operators.portfolio.value_history import month_end_values
 from tickerloom.plans.defaults import AS_OF, RECENT
 from tickerloom.plans.journals import journal_entries, unapplied_requests
@@ -35,7 +40,7 @@ def portfolio_valuation(
 ) -> DataFrame:
     """Value, cost, profit and progress toward the target for every portfolio."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return valuation.portfolio_valuation(tables["portfolios"], _positions(tables))
+    return valuation.portfolio_valuation(tables["portfolios"], _marked(tables))
 
 
 def open_portfolio_summary(
@@ -43,13 +48,13 @@ def open_portfolio_summary(
 ) -> DataFrame:
     """The portfolio page's totals, over open positions only."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return valuation.open_summary(tables["portfolios"], _positions(tables))
+    return valuation.open_summary(tables["portfolios"], _marked(tables))
 
 
 def valuation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A readable performance report per portfolio: formatted money and a progress band."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return valuation.valuation_report(tables["portfolios"], _positions(tables))
+    return valuation.valuation_report(tables["portfolios"], _marked(tables))
 
 
 def open_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ def owned_assets(
 def user_goal_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each user's progress toward the summed targets of their portfolios."""
     tables = Warehouse(spark, data_dir, out_dir)
-    return valuation.goal_progress(tables["app_users"], tables["portfolios"], _positions(tables))
+    return valuation.goal_progress(tables["app_users"], tables["portfolios"], _marked(tables))
 
 
 def user_dashboard(
@@ -88,7 +93,7 @@ def user_dashboard(
     """Every user's dashboard: total value, return, open positions, recent trading and cash."""
     tables = Warehouse(spark, data_dir, out_dir)
     users, portfolios, trades = tables["app_users"], tables["portfolios"], tables["trades"]
-    return valuation.dashboard(users, portfolios, _positions(tables), trades, as_of - RECENT)
+    return valuation.dashboard(users, portfolios, _marked(tables), trades, as_of - RECENT)
 
 
 def portfolio_value_history(
@@ -152,6 +157,10 @@ def apply_portfolio_changes(
     )
 
 
+def _marked(tables: Warehouse) -> DataFrame:
+    return mark_to_market(net_positions(tables["trades"]), tables["assets"])
+
+
 def _positions(tables: Warehouse) -> DataFrame:
     return valued_positions(tables["trades"], tables["portfolios"], tables["assets"])
 

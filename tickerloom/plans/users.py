@@ -64,7 +64,7 @@ def default_bank_accounts(
     tables = Warehouse(spark, data_dir, out_dir)
     users, accounts, ledger = tables["app_users"], tables["bank_accounts"], tables["cash_txns"]
     requests = unapplied_requests(tables, ACCOUNTS_JOURNAL, bank_accounts.ACTIONS)
-    replayed = bank_accounts.replay_account_changes(requests, users, accounts, ledger)
+    replayed = checkpoint(bank_accounts.replay_account_changes(requests, users, accounts, ledger))
     deleted = accounts.select("bank_account_id").join(replayed, "bank_account_id", "left_anti")
     tables.commit(
         {

@@ -79,13 +79,18 @@ def approve_pending(
 def reject_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fail the pending cash rows that staff rejected, and return the ledger afterwards."""
     tables = Warehouse(spark, data_dir, out_dir)
-    refused = approvals.decided_ids(tables["web_requests"], "reject")
-    ledger = approvals.reject(tables["cash_txns"], refused)
+    ledger, refused = tables["cash_txns"], approvals.decided_ids(tables["web_requests"], "reject")
+    changes = checkpoint(approvals.rejections(ledger, refused))
+    after = update_rows(
+        ledger.withColumn("rejected", F.lit(False)),
+        changes.withColumn("rejected", F.lit(True)),
+        "cash_txn_id",
+    )
     tables.commit(
-        {"cash_txns": replace(ledger.drop("rejected"))},
-        {"reject_pending": ledger.agg(F.count_if("rejected").alias("rejected"))},
+        {"cash_txns": replace(after.drop("rejected"))},
+        {"reject_pending": changes.agg(F.count("*").alias("rejected"))},
     )
-    return ledger.select("cash_txn_id", "rejected", "status", "notes")
+    return after.select("cash_txn_id", "rejected", "status", "notes")
 
 
 def send_withdrawal_notices(

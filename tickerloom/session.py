@@ -20,7 +20,8 @@ SCALE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
-SESSION_DEFAULTS = {
+# Settings of the sessions that `build_session` starts.
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +41,7 @@ def build_session(
     builder = SparkSession.builder.appName("tickerloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def apply_scale_defaults(spark: SparkSession) -> None:

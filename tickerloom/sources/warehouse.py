@@ -162,10 +162,12 @@ class Warehouse:
         return compacted(self.spark, [*older, part], self.new_folder(name, "tables"))
 
     def _publish(self, changed: dict[str, list[Part]], reported: dict[str, dict]) -> None:
-        content = {"tables": self._tables | changed, "reports": self.reports | reported}
-        folders.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(content))
+        tables, reports = self._tables | changed, self.reports | reported
+        listed = {name: [part._asdict() for part in parts] for name, parts in tables.items()}
+        content = json.dumps({"tables": listed, "reports": reports}, indent=2)
+        folders.create_text(self.spark, self._commit_path(self.version + 1), content)
         self.version += 1
-        self._tables, self.reports = content["tables"], content["reports"]
+        self._tables, self.reports = tables, reports
         log.info("Committed %s to %s %s", ", ".join(changed), self.out_dir, reported or "")
 
     def _commit_path(self, version: int) -> str:
@@ -184,7 +186,7 @@ class Warehouse:
             content = json.loads(folders.read_text(self.spark, self._commit_path(self.version)))
             self.reports = content["reports"]
             self._tables = {
-                name: [Part(*part) for part in parts] for name, parts in content["tables"].items()
+                name: [Part(**part) for part in parts] for name, parts in content["tables"].items()
             }
 
 

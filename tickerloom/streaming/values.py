@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.columns import is_true
-from tickerloom.functions.numbers import to_money, total
-from tickerloom.operators.common.keyed import lookup, pick_last
+from tickerloom.functions.numbers import to_money
+from tickerloom.operators.common.keyed import lookup, pick_last, with_sums
 from tickerloom.operators.market.quotes import board_rows, recency
 from tickerloom.operators.portfolio.positions import valued_positions
 from tickerloom.schemas import MONEY
@@ -45,15 +45,9 @@ def _value_at_stored_prices(tables: Warehouse) -> None:
             "portfolio_id", "symbol", "quantity", "current_price", "value"
         )
     )
-    sums = exposures.groupBy("portfolio_id").agg(F.sum("value").alias("value"))
-    values = (
-        tables["portfolios"]
-        .join(sums, "portfolio_id", "left")
-        .select(
-            "portfolio_id",
-            total("value").alias("total_value"),
-            F.lit(0).cast("bigint").alias("live_positions"),
-        )
+    ids = tables["portfolios"].select("portfolio_id")
+    values = with_sums(
+        ids, exposures, "portfolio_id", total_value=F.col("value"), live_positions=F.lit(0)
     )
     tables.commit({EXPOSURES_TABLE: replace(exposures), VALUES_TABLE: replace(values)})
 
@@ -73,10 +67,13 @@ def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
         .where(~is_true(F.struct(*recency()) <= F.col("known_as_of")))
     )
     move = F.col("price") - F.coalesce("known_price", "current_price")
-    effects = lookup(tables[EXPOSURES_TABLE], moves, "symbol", "inner").select(
-        "portfolio_id",
-        (F.col("quantity") * move).alias("total_value"),
-        F.col("known_price").isNull().cast("int").alias("live_positions"),
+    effects = checkpoint(
+        lookup(tables[EXPOSURES_TABLE], moves, "symbol", "inner")
+        .groupBy("portfolio_id")
+        .agg(
+            F.sum(F.col("quantity") * move).alias("total_value"),
+            F.count_if(F.col("known_price").isNull()).alias("live_positions"),
+        )
     )
     values = added_to(tables[VALUES_TABLE], effects, "portfolio_id")
     tables.commit(
