@@ -44,7 +44,7 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of ties, nulls, dangling ids and odd text."""
-    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return land(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
@@ -105,3 +105,13 @@ def any_group_size(request: pytest.FixtureRequest, configure: Callable) -> None:
     """Runs a test as usual, and again with all but small groups treated as hot."""
     if request.param == "sliced_groups":
         configure(GROUP_ROWS_SETTING, 25)
+
+
+@pytest.fixture
+def eager_skew_splitting(configure: Callable) -> None:
+    """Makes small tables behave like huge ones: nothing is broadcast and skewed joins are split."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -54,14 +54,16 @@ DEFAULTS = {
 }
 
 
-def land(folder: Path, **tables: list[dict]) -> str:
-    """Add one file to each given table and create the others empty. Ids default to 1, 2, ..."""
+def land(folder: Path, files: int = 1, **tables: list[dict]) -> str:
+    """Add files to each given table and create the others empty. Ids default to 1, 2, ..."""
     for name in TABLES:
         directory = Path(folder, f"{name}.parquet")
         if name in tables or not directory.exists():
             directory.mkdir(parents=True, exist_ok=True)
-            file = directory / f"part-{len(list(directory.iterdir()))}.parquet"
-            pq.write_table(_arrow_table(name, tables.get(name, [])), file)
+            table = _arrow_table(name, tables.get(name, []))
+            for share in range(files):
+                file = directory / f"part-{len(list(directory.iterdir()))}.parquet"
+                pq.write_table(table[share::files], file)
     return str(folder)
 
 

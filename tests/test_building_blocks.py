@@ -15,6 +15,7 @@ from tickerloom.operators.common.changes import update_rows, with_new_ids
 from tickerloom.operators.common.folds import fold_in_order
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING, SLICE, plan_slices
 from tickerloom.operators.common.pages import paginate
+from tickerloom.operators.market.indicators import with_macd
 
 
 @pytest.fixture(scope="module")
@@ -106,11 +107,7 @@ def test_fold_carries_state_across_batches_slices_and_retries(frame, events, any
     assert_same_rows(rows_of(result), expected)
 
 
-def test_lookup_in_an_aggregate_splits_the_hot_key(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+def test_lookup_in_an_aggregate_splits_the_hot_key(spark, eager_skew_splitting):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("noise"))
     joined = keyed.lookup(rows, rows.groupBy("key").count(), "key")
@@ -118,6 +115,24 @@ def test_lookup_in_an_aggregate_splits_the_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def split_by_a_join(spark, eager_skew_splitting):
+    """Rows straight from a join on `symbol` whose hot key adaptive execution divides."""
+    symbol = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50 + 1).alias("symbol")
+    rows = spark.range(9_000, numPartitions=8).select(symbol, "id", F.rand(1).alias("close"))
+    return rows.join(spark.range(51).toDF("symbol").withColumn("value", F.lit(1)), "symbol", "left")
+
+
+def test_a_fold_sees_a_whole_key_after_a_split_join(split_by_a_join):
+    rows = fold_in_order(split_by_a_join, "symbol", ["id"], never_below_zero, ["value"], "n long")
+    assert max(row["n"] for row in rows_of(rows)) == 3_000
+
+
+def test_an_average_sees_a_whole_history_after_a_split_join(split_by_a_join):
+    smoothed = rows_of(with_macd(split_by_a_join.withColumnRenamed("id", "bar_date")))
+    assert sum(row["ema12"] == row["close"] for row in smoothed) == 51
+
+
 @pytest.mark.parametrize(
     ("asked", "shown"), [("2", 2), ("abc", 1), ("", 1), (99, 3), (0, 3), ("9" * 30, 3)]
 )

@@ -62,3 +62,8 @@ def test_result_for_empty_tables(spark, empty_dir, name):
 def test_result_when_hot_groups_are_sliced(spark, awkward_dir, configure, name, group_rows):
     configure(GROUP_ROWS_SETTING, group_rows)
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["approve_pending", "post_withdrawals", "stream_indicators"])
+def test_result_when_skewed_joins_are_split(spark, awkward_dir, eager_skew_splitting, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.operators.common.hot_groups import GROUP, SLICE, plan_slices
-from tickerloom.operators.common.keyed import broadcast_if_few
+from tickerloom.operators.common.keyed import broadcast_if_few, reshuffled
 from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.session import checkpoint, scratch_dir
 
@@ -50,7 +50,7 @@ def fold_in_order(
         hands_over = STATE in part.columns
         state_first = [F.col(STATE).isNull()] if hands_over else []
         walker = _Walker(key, step, list(inputs), to_arrow_schema(added), hands_over)
-        ordered = part.repartition(key).sortWithinPartitions(key, *state_first, *order)
+        ordered = part.repartition(reshuffled(key)).sortWithinPartitions(key, *state_first, *order)
         return ordered.mapInArrow(walker.walk, StructType([*part.schema, *added]))
 
     slicing = plan_slices(rows, [key], order, SMALL_GROUP_ROWS)

@@ -48,7 +48,7 @@ def top_per_key(
     rows: DataFrame, keys: Keys, order: Sequence[ColumnOrName], count: int, rank: str = "rank"
 ) -> DataFrame:
     """Each key's first `count` rows, ranked from 1. Every task trims its own before the shuffle."""
-    window = Window.partitionBy(*map(_reshuffled, key_list(keys))).orderBy(*order)
+    window = Window.partitionBy(*map(reshuffled, key_list(keys))).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 
 
@@ -58,14 +58,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     Adaptive execution broadcasts the table if it measures small and otherwise splits hot keys.
     """
     keys = key_list(on)
-    return rows.join(table.withColumns({key: _reshuffled(key) for key in keys}), keys, how)
+    return rows.join(table.withColumns({key: reshuffled(key) for key in keys}), keys, how)
 
 
-def _reshuffled(key: str) -> Column:
+def reshuffled(key: str) -> Column:
     """The key behind an identity expression, so that Spark does not reuse a partitioning by it.
 
-    Reuse would cost the two defences against a hot key. A join is only split when both sides come
-    straight from a shuffle, and top rows are only trimmed early when a shuffle follows.
+    With a hot key, reuse does harm. A join is only split when both sides come straight from a
+    shuffle, and top rows are only trimmed early when a shuffle follows. Worse, a `repartition`
+    that is dropped after a join no longer keeps a key together once that join has been split.
     """
     return F.greatest(key, key)
 

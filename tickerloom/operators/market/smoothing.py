@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.operators.common.shipping import ship_with_tasks
@@ -24,22 +25,24 @@ def with_exponential_averages(bars: DataFrame, fast: int, slow: int, signal: int
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_histories(batches):
-            history, closes = _history_numbers(table), table["close"].to_numpy()
+            history, closes = table["is_first"].to_numpy().cumsum(), table["close"].to_numpy()
             quick, steady = _smooth(closes, history, fast), _smooth(closes, history, slow)
             for name, line in zip(names, (quick, steady, _smooth(quick - steady, history, signal))):
                 table = table.append_column(name, pa.array(line, from_pandas=True))
             yield from table.to_batches()
 
-    schema = StructType([*bars.schema, *[StructField(name, DoubleType()) for name in names]])
-    arranged = bars.repartition("symbol").sortWithinPartitions("symbol", "bar_date")
-    return arranged.mapInArrow(extend, schema)
+    # Unlike a repartition, a window keeps a symbol in one task however the plan is adapted.
+    is_first = F.row_number().over(Window.partitionBy("symbol").orderBy("bar_date")) == 1
+    arranged = bars.withColumn("is_first", is_first).sortWithinPartitions("symbol", "bar_date")
+    schema = StructType([*arranged.schema, *[StructField(name, DoubleType()) for name in names]])
+    return arranged.mapInArrow(extend, schema).drop("is_first")
 
 
 def _whole_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no symbol is divided between two of them."""
     held_back = []
     for batch in batches:
-        last_start = int(_history_numbers(pa.table(batch)).argmax())
+        last_start = np.flatnonzero(batch["is_first"]).max(initial=0)
         if last_start:
             yield pa.Table.from_batches([*held_back, batch.slice(0, last_start)])
             held_back = []
@@ -48,11 +51,6 @@ def _whole_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held_back)
 
 
-def _history_numbers(table: pa.Table) -> np.ndarray:
-    """0 for the rows of the first symbol, 1 for those of the next, and so on."""
-    return table["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
-
-
 def _smooth(values: np.ndarray, history: np.ndarray, span: int) -> np.ndarray:
     """The recursive average of each history; a gap repeats it and ages its weight."""
     return pd.Series(values).groupby(history).ewm(span=span, adjust=False).mean().to_numpy()

@@ -116,7 +116,7 @@ class Warehouse:
         reports = dict(reports or {})
         results = side_by_side(
             self.spark,
-            *[partial(self._write, name, write) for name, write in writes.items()],
+            *[self._writer(name, write) for name, write in writes.items()],
             *[partial(_report_values, report) for report in reports.values()],
         )
         written = dict(zip(writes, results))
@@ -146,9 +146,9 @@ class Warehouse:
         landed = [Part(self.landed_path(name), TABLES[name])] if name in TABLES else []
         return self._tables.get(name, landed)
 
-    def _write(self, name: str, write: Write) -> Part:
+    def _writer(self, name: str, write: Write) -> Callable[[], Part]:
         key = write.key if self._has_files(name) else ()
-        return write_part(write.rows, self.new_folder(name, "tables"), key)
+        return partial(write_part, write.rows, self.new_folder(name, "tables"), key)
 
     def _has_files(self, name: str) -> bool:
         return any(part.path for part in self._parts(name))
