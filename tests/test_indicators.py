@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, query
 from tests.tables import bars, column, land, message, rows_of
+from tickerloom.operators.market.messages import QUOTE_FIELDS
 from tickerloom.plans import signals, state, state_sql
 from tickerloom.plans.feed_sql import BARS
 from tickerloom.plans.signals_sql import WINDOWED
@@ -69,7 +70,7 @@ def test_documents_are_strict_json_with_every_key(spark, data_dir):
         assert days == sorted(days)
         assert (len(days), days[0]) == (row["bar_count"], row["first_date"])
         assert days[-1] == row["last_date"]
-        quote = {name: document[f"{name}_new"] for name in state.QUOTE_FIELDS}
+        quote = {name: document[f"{name}_new"] for name in QUOTE_FIELDS}
         found += [
             {"symbol": document["symbol"], "bar_date": day, **quote, **entry}
             for day, entry in zip(days, entries)

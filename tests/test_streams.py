@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the batches, restarts, replays and failures."""
 
+import os
 import random
 from pathlib import Path
 
@@ -69,6 +70,14 @@ def test_each_id_is_a_first_delivery_once(spark):
     assert sorted(passed) == [(source, number) for source in "ab" for number in ids]
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path, out_dir):
+    landed = land(tmp_path, trades=[{"trade_id": 1}])
+    streams.stream_positions(spark, landed, out_dir)
+    land(tmp_path, trades=[{"trade_id": 2}])
+    os.utime(tmp_path / "trades.parquet" / "part-1.parquet", (1e9, 1e9))
+    assert column(streams.stream_positions(spark, landed, out_dir), "trade_count") == [2]
+
+
 def test_a_late_request_overturns_later_verdicts(spark, tmp_path, out_dir):
     def verdicts_after(*sent_minutes):
         form = {"action": "withdraw", "cash": {"amount": 5}}

@@ -75,6 +75,31 @@ def feed_quality(landed: DataFrame) -> DataFrame:
     )
 
 
+def history_differences(published: DataFrame, vendor: DataFrame) -> DataFrame:
+    """The symbols whose published closes are not the vendor's, and on how many days they differ."""
+
+    def closes(bars: DataFrame, side: str) -> DataFrame:
+        return bars.select(*BAR_KEY, F.struct("close").alias(side))
+
+    ours, theirs, day = F.col("ours"), F.col("theirs"), F.col("bar_date")
+    counts = {
+        "missing_days": F.count_if(ours.isNull()),
+        "extra_days": F.count_if(theirs.isNull()),
+        "changed_closes": F.count_if(ours != theirs),
+    }
+    return (
+        closes(published, "ours")
+        .join(closes(vendor, "theirs"), list(BAR_KEY), "full")
+        .groupBy("symbol")
+        .agg(
+            F.max(F.when(ours.isNotNull(), day)).alias("published_until"),
+            F.max(F.when(theirs.isNotNull(), day)).alias("vendor_until"),
+            *[count.alias(name) for name, count in counts.items()],
+        )
+        .where(F.greatest(*counts) > 0)
+    )
+
+
 def _dated_rows(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("symbol").isNotNull() & F.col("time").isNotNull()).select(
         "symbol",

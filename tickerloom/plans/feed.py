@@ -8,9 +8,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import within
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.market import messages, quotes, snapshots
-from tickerloom.operators.market.bars import BAR_KEY, OHLCV, current_bars, feed_quality
+from tickerloom.operators.market.bars import (
+    BAR_KEY,
+    OHLCV,
+    current_bars,
+    feed_quality,
+    history_differences,
+)
+from tickerloom.operators.market.documents import message_closes
 from tickerloom.operators.market.listings import listed_symbols
 from tickerloom.plans.defaults import AS_OF, HISTORY_START
 from tickerloom.session import side_by_side
@@ -142,6 +150,15 @@ def latest_history_bars(
     return messages.message_bars(current).select(*BAR_KEY, "msg_offset", *OHLCV)
 
 
+def stale_histories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start: date = HISTORY_START
+) -> DataFrame:
+    """The symbols to publish again, because their current message disagrees with the vendor."""
+    tables = Warehouse(spark, data_dir, out_dir)
+    published = message_closes(tables["history_messages"]).where(within("bar_date", start))
+    return history_differences(published, current_bars(tables["daily_bars"], start=start))
+
+
 def live_price_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the market page's price board as JSON records, and return them read back."""
     tables = Warehouse(spark, data_dir, out_dir)

@@ -150,3 +150,13 @@ SELECT symbol, count(*) AS bar_count, min(bar_date) AS first_date, max(bar_date)
                         OR close NOT BETWEEN low AND high) AS impossible_bars
 FROM bars JOIN landings USING (symbol, bar_date) GROUP BY symbol
 """
+
+STALE_HISTORIES = f"""
+WITH ours AS (WITH {MESSAGE_BARS} SELECT * FROM bars), theirs AS (WITH {BARS} SELECT * FROM bars)
+SELECT symbol, max(ours.bar_date) AS published_until, max(theirs.bar_date) AS vendor_until,
+       count(*) - count(msg_offset) AS missing_days, count(*) - count(load_seq) AS extra_days,
+       count(msg_offset) FILTER (load_seq IS NOT NULL AND ours.close IS DISTINCT FROM theirs.close)
+           AS changed_closes
+FROM ours FULL JOIN theirs USING (symbol, bar_date) WHERE bar_date >= DATE '2020-01-01'
+GROUP BY symbol HAVING missing_days + extra_days + changed_closes > 0
+"""

@@ -83,7 +83,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder, or a single file, taking at most `max_files` per batch."""
-    reader = spark.readStream.schema(schema)
+    # By default a file is ignored if its time stamp is a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source insists on a folder unless the path is a pattern.
