@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.common.keyed import broadcast_if_few, lookup
@@ -12,7 +12,7 @@ ANCHOR_LENGTH = 4
 
 
 def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per occurrence of a pattern in a text: the text's id columns and `pattern`.
+    """The patterns that occur in each text, as the text's id columns and `pattern`, with repeats.
 
     `texts` has the column `text`; its other columns identify the row. `patterns` has the one
     column `pattern`, without repeats. The empty pattern is not looked for.
@@ -33,17 +33,27 @@ def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         F.count("*"), F.collect_set(F.length("anchor")), F.collect_set(F.substring("anchor", 1, 1))
     ).first()
 
-    shown = [F.substring("text", "start", width) for width in widths or [ANCHOR_LENGTH]]
+    texts = texts.withColumn("wide_text", _widened("text"))
+    shown = [_cut(F.lit(width)) for width in widths or [ANCHOR_LENGTH]]
     places = (
         texts.select("*", F.posexplode(F.split("text", "")).alias("offset", "character"))
         .where(F.col("character").isin(initials))
-        .withColumn("start", F.col("offset") + 1)
-        .select(*ids, "start", F.explode(F.array(*shown)).alias("anchor"))
+        .select(*ids, "offset", F.explode(F.array(*shown)).alias("anchor"))
     )
-    hits = places.join(broadcast_if_few(anchors, anchor_count), "anchor")
+    anchors = broadcast_if_few(anchors.withColumn("anchor", _widened("anchor")), anchor_count)
     cuts = (
-        lookup(hits, texts, ids, "inner")
+        lookup(places.join(anchors, "anchor"), texts, ids, "inner")
         .withColumn("length", F.explode("lengths"))
-        .select(*ids, F.substring("text", "start", "length").alias("pattern"))
+        .select(*ids, _cut(F.col("length")).alias("cut"))
     )
-    return lookup(cuts, patterns, "pattern", "left_semi")
+    wanted = patterns.withColumn("cut", _widened("pattern"))
+    return lookup(cuts, wanted, "cut", "inner").drop("cut")
+
+
+def _widened(text: str) -> Column:
+    """Four bytes per character. Cutting UTF-8 instead would walk the text from its start."""
+    return F.encode(text, "UTF-32")
+
+
+def _cut(length: Column) -> Column:
+    return F.substring("wide_text", F.col("offset") * 4 + 1, length * 4)
