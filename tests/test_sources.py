@@ -98,7 +98,9 @@ def test_bar_files_are_filtered_by_symbol_and_day(spark, tmp_path):
     assert column(loaded, "close") == [5]
 
 
-@pytest.mark.parametrize(("name", "file_format"), [("listings", "csv"), ("quote_board", "json")])
+@pytest.mark.parametrize(
+    ("name", "file_format"), [("listings", "csv"), ("daily_bars", "csv"), ("quote_board", "json")]
+)
 def test_a_vendor_delivery_is_taken_in_once(
     spark, awkward_dir, empty_dir, tmp_path, out_dir, name, file_format
 ):

@@ -28,6 +28,7 @@ from tickerloom.sources.warehouse import Warehouse, append, replace
 
 # Feeds that only ever grow: how each is read, and the id of its rows.
 _GROWING_FEEDS = {
+    "daily_bars": (files.scan_bars, "load_seq"),
     "quote_board": (files.scan_quote_board, "row_seq"),
     "bank_statement": (files.scan_bank_statement, "page_id"),
 }
@@ -53,10 +54,10 @@ def load_bar_files(
 def load_vendor_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, path: str
 ) -> DataFrame:
-    """Take in a delivery: a CSV for `listings`, or JSON for `quote_board` or `bank_statement`.
+    """Take in a delivery: `listings` or `daily_bars` as CSV, the board or statement as JSON.
 
-    A listing replaces the last one. Board rows and statement pages are added unless their id is
-    already there. Returns the table afterwards.
+    A listing replaces the last one. Rows for `daily_bars`, `quote_board` and `bank_statement` are
+    added unless their id is already there. Returns the table afterwards.
     """
     tables = Warehouse(spark, data_dir, out_dir)
     if table == "listings":
