@@ -20,6 +20,15 @@ def text_column() -> Column:
     return F.col("text").cast("string")
 
 
+def text_portions(
+    batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into portions of at most `limit` bytes of `text`, or one row."""
+    for batch in batches:
+        for portion in portions(byte_lengths(batch["text"]), limit):
+            yield batch[portion]
+
+
 def with_computed(
     docs: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
 ) -> DataFrame:

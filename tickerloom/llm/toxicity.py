@@ -10,6 +10,7 @@ becoming a sign of abuse.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays
-from tickerloom.llm.columns import PORTION_BYTES, text_column, with_computed
+from tickerloom.llm.columns import text_column, text_portions, with_computed
 from tickerloom.llm.logistic import fit_logistic, sigmoid
 from tickerloom.llm.words import Words
 from tickerloom.operators.common.keyed import broadcast_if_few
@@ -49,8 +50,8 @@ _STEM_LENGTHS = range(3, 8)
 # A feature counts this often at most, so that sheer length does not add up to a high score.
 _MAX_COUNT = 2
 
-# A feature must be tied to the label by at least this G statistic (p = 0.01).
-_LEAST_EVIDENCE = 6.63
+# Counting every feature takes much more memory per byte of text than finding a few.
+_COUNTING_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -102,21 +103,17 @@ def train_toxicity(
     telling = _telling_features(examples, max_features)
     features = telling["feature"].combine_chunks()
     pairs = counterfactual_pairs(examples, identity_terms)
-    pairs = pairs.orderBy(F.xxhash64("sentence", "swapped")).limit(max_pairs)
-
-    seen = _as_features(examples, features, "text").sort_by("toxic").sort_by("text")
-    pairs = _as_features(pairs, features, "sentence", "swapped")
-
-    def matrix(column: pa.ChunkedArray) -> np.ndarray:
-        return arrays.flat(column, "i1")[1].reshape(len(column), len(features))
+    pairs = pairs.orderBy(F.xxhash64(*pairs.columns)).limit(max_pairs).toDF("text", "baseline")
 
+    seen, toxic = _fetch_features(examples.withColumn("baseline", F.lit("")), features)
+    changes, _ = _fetch_features(pairs.withColumn("toxic", F.lit(0)), features)
     weights, intercept = fit_logistic(
-        examples=matrix(seen["text"]),
-        labels=seen["toxic"].to_numpy(),
-        changes=matrix(pairs["sentence"]) - matrix(pairs["swapped"]),
+        examples=seen,
+        labels=toxic,
+        changes=changes,
         lasso=penalties.lasso / telling["evidence"].to_numpy() ** 2,
         ridge=penalties.ridge,
-        pairing=penalties.counterfactual * len(seen) / max(1, len(pairs)),
+        pairing=penalties.counterfactual * len(seen) / max(1, len(changes)),
     )
     return ToxicityModel(features.filter(weights > 0), weights[weights > 0], intercept)
 
@@ -174,8 +171,10 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
     toxic, texts = F.col("toxic"), F.col("texts")
     apart = _log_likelihood(toxic, texts) + _log_likelihood(all_toxic - toxic, all_texts - texts)
     evidence = 2 * (apart - _log_likelihood(F.lit(all_toxic), F.lit(max(1, all_texts))))
+    # More texts bring more features, and so more that look telling by chance.
+    is_clear = evidence >= 2 * math.log(all_texts + 1)
     return (
-        counts.where((toxic * all_texts > texts * all_toxic) & (evidence >= _LEAST_EVIDENCE))
+        counts.where((toxic * all_texts > texts * all_toxic) & is_clear)
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
@@ -188,24 +187,27 @@ def _log_likelihood(toxic: Column, texts: Column) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for portion in arrays.portions(arrays.byte_lengths(batch["text"]), PORTION_BYTES // 2):
-            features, rows, columns, _ = _occurrences(batch["text"][portion])
-            in_toxic = columns[batch["toxic"][portion].to_numpy()[rows] == 1]
-            counts = [np.bincount(some, minlength=len(features)) for some in (columns, in_toxic)]
-            yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
-
-
-def _as_features(sample: DataFrame, features: pa.Array, *names: str) -> pa.Table:
-    """Fetch a bounded sample, with rows of the feature matrix in the place of these texts."""
-
-    def matrix_rows(texts: pa.Array) -> list[pa.Array]:
-        bounds = len(features) * np.arange(len(texts) + 1)
-        return [arrays.binary_column(bounds, _feature_matrix(texts, features).ravel())]
-
-    for name in names:
-        sample = with_computed(sample, F.col(name), matrix_rows, f"{name} binary")
-    return sample.toArrow()
+    for batch in text_portions(batches, _COUNTING_BYTES):
+        features, rows, columns, _ = _occurrences(batch["text"])
+        in_toxic = columns[batch["toxic"].to_numpy()[rows] == 1]
+        counts = [np.bincount(some, minlength=len(features)) for some in (columns, in_toxic)]
+        yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
+
+
+def _fetch_features(sample: DataFrame, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For a bounded sample: the features of `text` less those of `baseline`, and the labels."""
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches):
+            own, other = (_feature_matrix(batch[name], features) for name in ("text", "baseline"))
+            bounds = len(features) * np.arange(batch.num_rows + 1)
+            rows = arrays.binary_column(bounds, (own - other).ravel())
+            yield pa.record_batch({"features": rows, "toxic": batch["toxic"]})
+
+    fetched = sample.mapInArrow(differences, "features binary, toxic int").toArrow()
+    fetched = fetched.sort_by([("features", "ascending"), ("toxic", "ascending")])
+    matrix = arrays.flat(fetched["features"], "i1")[1].reshape(len(fetched), len(features))
+    return matrix, fetched["toxic"].to_numpy()
 
 
 def _feature_matrix(texts: pa.Array, features: pa.Array) -> np.ndarray:
