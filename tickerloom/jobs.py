@@ -19,6 +19,8 @@ def all_jobs() -> dict[str, Job]:
     """Every job in `tickerloom.plans`, by name."""
     jobs = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if entry.name.endswith("_sql"):
+            continue
         for name, member in vars(importlib.import_module(entry.name)).items():
             if inspect.isfunction(member) and _leading_arguments(member) == JOB_ARGUMENTS:
                 jobs[name] = member

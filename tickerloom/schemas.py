@@ -70,6 +70,14 @@ TABLES = {
         profile struct<sub string, email string, given_name string, family_name string,
                        picture string>,
         message string, reply string""",
+    "asset_forms": f"""
+        form_id bigint, sent_at timestamp, user_id bigint, asset_id bigint,
+        asset struct<symbol string, name string, type string, sector string, description string,
+                     current_price {MONEY}>""",
+    "trade_forms": f"""
+        form_id bigint, sent_at timestamp, user_id bigint, portfolio_id bigint, asset_id bigint,
+        trade struct<transaction_type string, quantity int, price {MONEY}, transaction_date string,
+                     notes string>""",
 }
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
-# Settings the jobs count on at scale. They are applied only where the session has no value.
-SCALE_DEFAULTS = {
+# Settings that the jobs count on at scale. Add them to a session that you build yourself.
+SCALE_SETTINGS = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Price histories shuffle small and expand afterwards, so small partitions are worth keeping.
@@ -22,6 +22,7 @@ SCALE_DEFAULTS = {
 
 # Settings of the sessions that `build_session` starts.
 SESSION_SETTINGS = {
+    **SCALE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,13 +45,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_scale_defaults(spark: SparkSession) -> None:
-    """Fill in `SCALE_DEFAULTS`, leaving alone whatever the user has set."""
-    for name, value in SCALE_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.schemas import MONEY, TABLES, ddl_of
 
@@ -34,8 +37,8 @@ _READ_OPTIONS = {
         "escape": '"',
         "multiLine": True,
         "enforceSchema": False,
-        # With a null marker that no text equals, a bare empty field is null and "" stays empty.
-        "nullValue": "\uffff",
+        # With a null marker that no file can know, a bare empty field is null and "" stays empty.
+        "nullValue": uuid.uuid4().hex,
         "mode": "FAILFAST",
     },
     "json": {"mode": "FAILFAST"},
@@ -56,6 +59,16 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> DataFrame:
     return read_files(rows.sparkSession, path, ddl_of(rows), file_format)
 
 
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of exactly these files and folders; no rows for no paths."""
+    if paths:
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(_literal, paths))
+    nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("nothing")
+    # The limit lets the optimiser drop every join with this table.
+    return spark.range(1).select(nothing).select("nothing.*").limit(0)
+
+
 def scan_bars(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The vendor's daily bar files, shaped like `daily_bars`."""
     return read_files(spark, path, TABLES["daily_bars"], file_format)
@@ -88,10 +101,15 @@ def stream_files(
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source insists on a folder unless the path is a pattern.
-    parent, _, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/")).rpartition("/")
+    parent, _, name = _literal(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def _literal(path: str) -> str:
+    """The path with every character escaped that Spark would read as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _known(file_format: str) -> str:
     if file_format not in _READ_OPTIONS:
         raise ValueError(f"The format must be one of {', '.join(_READ_OPTIONS)}: {file_format!r}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +28,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The address and size of a file, or of every data file in a folder and its subfolders."""
+    system, location = _locate(spark, path)
+    sizes = {}
+    for status in system.listStatus(location):
+        address = status.getPath().toString()
+        if not address.rpartition("/")[2].startswith(("_", ".")):
+            is_folder = status.isDirectory()
+            sizes |= file_sizes(spark, address) if is_folder else {address: status.getLen()}
+    return sizes
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of the files numbered from 1 without gaps, found without listing them all."""
+    last, stride = 0, 1
+    while stride:
+        if exists(spark, path_of(last + stride)):
+            last, stride = last + stride, stride * 2
+        else:
+            stride //= 2
+    return last
 
 
 def read_text(spark: SparkSession, path: str) -> str:

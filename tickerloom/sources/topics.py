@@ -6,59 +6,64 @@ A topic is written from the columns `key` and `payload`, and read as `msg_offset
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.schemas import ddl_of
+from tickerloom.session import scratch_dir
 from tickerloom.sources import folders
-from tickerloom.sources.files import stream_files
+from tickerloom.sources.files import scan_parquet, stream_files
 
 KAFKA_SCHEME = "kafka://"
 MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp, key string, payload string"
 # A batch then spans the files of many writers, and so symbols of many shuffle partitions.
 MESSAGES_PER_FILE = 500
 
-# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
-_ROW_IN_TASK_MASK = 2**33 - 1
-_MAX_WRITER_TASKS = 2**24
-
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Offsets rise from one publish to the next, with gaps."""
+    """A topic kept as Parquet files. The messages of one publish share its number as offset."""
 
     path: str
 
-    def publish(self, messages: DataFrame, published_at: datetime | None = None) -> None:
-        """Append messages. Each task numbers its own, so payloads are not shuffled."""
-        spark = messages.sparkSession
-        last = self.read(spark).agg(F.max("msg_offset")).first()[0] if self._exists(spark) else None
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        offset = row_in_task * _MAX_WRITER_TASKS + F.spark_partition_id() + (last or 0) + 1
+    def publish(self, messages: DataFrame, published_at: datetime | None = None) -> Column:
+        """Append at most one message per key. Returns a filter for them among all that are read."""
+        offset = self._next_offset(messages.sparkSession)
         sent = F.current_timestamp() if published_at is None else F.lit(published_at)
-        rows = messages.select(
-            offset.alias("msg_offset"), sent.alias("published_at"), "key", "payload"
-        )
+        stamps = {"msg_offset": F.lit(offset).cast("bigint"), "published_at": sent}
+        rows = messages.withColumns(stamps).select(*stamps, "key", "payload")
         rows.write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(self.path)
+        return F.col("msg_offset") == offset
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message published so far."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def stream(self, spark: SparkSession, max_messages: int) -> DataFrame:
-        """Follow the topic from its start.
+        """Follow the topic from its start, in batches of files that `publish` would fill so far.
 
-        A batch takes as many files as `max_messages` allows, judged by the fullest file present
-        now. A file is never divided, so one that holds more than that is a batch of its own.
+        Other writers' files may be fuller; `in_steps` divides such a batch.
         """
-        per_file = self.read(spark).groupBy(F.col("_metadata.file_path")).count()
-        fullest = per_file.agg(F.max("count")).first()[0] or max_messages
-        return stream_files(spark, self.path, MESSAGE_SCHEMA, max(1, max_messages // fullest))
+        max_files = max(1, max_messages // MESSAGES_PER_FILE)
+        return stream_files(spark, self.path, MESSAGE_SCHEMA, max_files)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        """Claim an offset with a small file. Only the first claim looks at the messages."""
+
+        def claim(number: int) -> str:
+            return f"{self.path}/_publishes/{number:08d}"
 
-    def _exists(self, spark: SparkSession) -> bool:
-        return folders.exists(spark, self.path)
+        last = 0
+        if claims := folders.last_number(spark, claim):
+            last = int(folders.read_text(spark, claim(claims)))
+        elif folders.exists(spark, self.path):
+            last = self.read(spark).agg(F.max("msg_offset")).first()[0] or 0
+        folders.create_text(spark, claim(claims + 1), str(last + 1))
+        return last + 1
 
 
 @dataclass(frozen=True)
@@ -72,10 +77,12 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def publish(self, messages: DataFrame, published_at: datetime | None = None) -> None:
-        """Send messages at least once. Kafka stamps their time itself."""
+    def publish(self, messages: DataFrame, published_at: datetime | None = None) -> Column:
+        """Send messages at least once. Returns a filter for them by the time that Kafka stamps."""
+        started = datetime.now(UTC)
         records = messages.select("key", F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._connection(), topic=self.name).save()
+        return F.col("published_at") >= F.lit(started)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message the topic still holds."""
@@ -112,6 +119,20 @@ def topic_or_default(address: str | None, out_dir: str, name: str) -> Topic:
     return open_topic(address or f"{out_dir}/topics/{name}")
 
 
+def in_steps(messages: DataFrame, max_messages: int) -> Iterator[DataFrame]:
+    """A batch as consecutive offset ranges of at most `max_messages`, which drop no message."""
+    spark, count = messages.sparkSession, messages.count()
+    if count <= max_messages:
+        yield messages
+        return
+    folder, ranges = scratch_dir(spark), 2 * count // max_messages
+    ordered = messages.repartitionByRange(ranges, "msg_offset", "key")
+    writer = ordered.sortWithinPartitions("msg_offset").write
+    writer.option("maxRecordsPerFile", max_messages).parquet(folder)
+    for file in sorted(folders.file_sizes(spark, folder)):
+        yield scan_parquet(spark, [file], ddl_of(messages))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under this module's names."""
     return records.select(

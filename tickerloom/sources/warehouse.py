@@ -1,4 +1,4 @@
-"""The tables a job sees: the landed input, overlaid with what jobs have written since.
+"""The tables a job sees: what jobs have written, and every landed file not yet written into it.
 
 Landed tables lie in `data_dir` as `<name>.parquet` and are never changed. Jobs write plain
 Parquet to new folders under `out_dir` and then publish one small commit file that says which
@@ -17,37 +17,62 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.operators.common.keyed import Keys, key_list
-from tickerloom.schemas import TABLES
-from tickerloom.session import apply_scale_defaults, scratch_dir, side_by_side
+from tickerloom.operators.common.changes import shaped_like, update_rows
+from tickerloom.operators.common.keyed import Keys, key_list, lookup
+from tickerloom.schemas import TABLES, ddl_of
+from tickerloom.session import scratch_dir, side_by_side
 from tickerloom.sources import folders
-from tickerloom.sources.parts import Part, compacted, read_parts, write_part
+from tickerloom.sources.files import scan_parquet
+from tickerloom.sources.partitions import Partitioning, holding, partition_of, written_partitions
 
 log = logging.getLogger(__name__)
 
+# Streams follow these tables, so rows that jobs add or change are also copied to a change feed.
+FOLLOWED_TABLES = ("trades", "cash_txns", "quote_board", "bank_statement")
+
+
+class Table(NamedTuple):
+    """A version of a table: its folders, and the sizes of the landed files that they include."""
+
+    schema: str
+    folders: Sequence[str] = ()
+    taken_in: Mapping[str, int] = {}
+    partitioning: Sequence = ()
+
 
 class Write(NamedTuple):
-    """Rows for a table, and whether the table's older rows stay."""
+    """Rows for a table, and which of its older rows stay."""
 
     rows: DataFrame
-    keeps_older: bool
+    keeps_older: bool = True
     key: Sequence[str] = ()
+    removed: DataFrame | None = None
 
 
 def replace(rows: DataFrame) -> Write:
-    """The table becomes exactly `rows`."""
+    """The table becomes exactly `rows`, until more files land."""
     return Write(rows, keeps_older=False)
 
 
 def append(rows: DataFrame) -> Write:
     """`rows` join the table, which is not rewritten."""
-    return Write(rows, keeps_older=True)
+    return Write(rows)
+
 
+def upsert(rows: DataFrame, key: Keys, removed: DataFrame | None = None) -> Write:
+    """`rows` replace or join the table's rows of their key, and the keys in `removed` go.
 
-def upsert(rows: DataFrame, key: Keys) -> Write:
-    """`rows`, one per non-null key, replace or join the table's rows of the same key."""
-    return Write(rows, keeps_older=True, key=key_list(key))
+    The table is partitioned by the first key column, which must not be null, and only the
+    partitions with a change are rewritten.
+    """
+    return Write(rows, key=key_list(key), removed=removed)
+
+
+def delete(keys: DataFrame) -> Write:
+    """The rows with these keys go. On a child table this cascades a delete."""
+    return upsert(keys.limit(0), keys.columns, removed=keys)
 
 
 class Warehouse:
@@ -55,15 +80,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         """Without `out_dir`, writes go to a new folder inside `spark.checkpoint.dir`."""
-        apply_scale_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.version = 0
         self.reports: dict[str, dict] = {}
-        self._tables: dict[str, list[Part]] = {}
+        self._tables: dict[str, Table] = {}
+        self._last_changes: dict[str, list[str]] = {}
+        self._landed: dict[str, dict[str, int]] = {}
         if out_dir is not None:
             # Commits name folders, and must still find them from another working directory.
-            self.data_dir = folders.absolute(spark, self.data_dir)
             self.out_dir = folders.absolute(spark, str(out_dir))
             self._load_latest_commit()
 
@@ -74,29 +99,42 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        if name not in self:
-            raise KeyError(f"No job has written the table {name!r} yet.")
-        return read_parts(self.spark, self._parts(name))
+        return scan_parquet(self.spark, self._paths(name), self._table(name).schema)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in TABLES
 
-    def as_delivered(self, name: str) -> DataFrame:
-        """A landed table with the columns its files really have, for feeds whose layout varies."""
-        if name in self._tables:
-            return self[name]
-        return self.spark.read.parquet(self.landed_path(name))
+    def rows_for(self, name: str, batch: DataFrame, keys: Keys) -> DataFrame:
+        """The rows whose `keys` occur in `batch`, read from those partitions alone."""
+        table, paths, keys = self._table(name), self._paths(name), key_list(keys)
+        if table.partitioning and (layout := Partitioning(*table.partitioning)).column in keys:
+            paths = holding(paths, layout.touched_by(batch))
+        rows = scan_parquet(self.spark, paths, table.schema)
+        return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+    def update(self, name: str, changes: DataFrame, key: Keys) -> Write:
+        """The write that sets, in the rows that `changes` names by key, the columns it carries."""
+        return upsert(update_rows(self.rows_for(name, changes, key), changes, key), key)
+
+    def as_delivered(self, name: str) -> list[DataFrame]:
+        """For feeds whose layout varies: the landed rows as they are, then any loaded by jobs."""
+        table = self._table(name)
+        loaded = [scan_parquet(self.spark, table.folders, table.schema)] if table.folders else []
+        return [self.spark.read.parquet(self.landed_path(name)), *loaded]
 
     def create_if_absent(self, schemas: Mapping[str, str]) -> None:
         """Commit an empty table for each of these names that has none yet."""
-        absent = {name: [Part(None, ddl)] for name, ddl in schemas.items() if name not in self}
-        if absent:
-            self._publish(absent, {})
+        if absent := {name: Table(ddl) for name, ddl in schemas.items() if name not in self}:
+            self._publish(absent, {}, {})
 
     def landed_path(self, name: str) -> str:
         """Where an input table is delivered."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def change_feed(self, name: str) -> str:
+        """The folder that gets a copy of the rows that jobs add to or change in a table."""
+        return f"{self.out_dir}/changes/{name}"
+
     def new_folder(self, name: str, kind: str = "exports") -> str:
         """An unused path under `out_dir`."""
         return f"{self.out_dir}/{kind}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -116,25 +154,30 @@ class Warehouse:
         reports = dict(reports or {})
         results = side_by_side(
             self.spark,
-            *[self._writer(name, write) for name, write in writes.items()],
+            *[partial(self._write, name, write) for name, write in writes.items()],
             *[partial(_report_values, report) for report in reports.values()],
         )
-        written = dict(zip(writes, results))
-        reported = dict(zip(reports, results[len(writes) :]))
+        tables = {name: table for name, (table, _) in zip(writes, results)}
+        changes = {name: paths for name, (_, paths) in zip(writes, results)}
         if before_publishing:
-            before_publishing({name: read_parts(self.spark, [written[name]]) for name in written})
-
-        changed = {
-            name: self._extended(name, part) if writes[name].keeps_older else [part]
-            for name, part in written.items()
-        }
-        self._publish(changed, reported)
+            scan = partial(scan_parquet, self.spark)
+            before_publishing({name: scan(changes[name], tables[name].schema) for name in writes})
+        self._publish(tables, changes, dict(zip(reports, results[len(writes) :])))
+
+    def feed_changes(self) -> None:
+        """Copy the last commit's rows to the change feeds, at least once, also after a crash."""
+        for name, paths in self._last_changes.items():
+            receipt = f"{self.change_feed(name)}/_copied/{self.version:08d}"
+            if not folders.exists(self.spark, receipt):
+                rows = scan_parquet(self.spark, paths, self._tables[name].schema)
+                rows.write.mode("append").parquet(self.change_feed(name))
+                folders.create_text(self.spark, receipt, "")
 
     def superseded_folders(self) -> list[str]:
         """Table folders that the latest commit no longer uses, for a clean-up job to remove."""
         root = f"{self.out_dir}/tables"
-        paths = [part.path for parts in self._tables.values() for part in parts]
-        used = {path.rsplit("/", 1)[-1] for path in paths if path}
+        paths = [path for table in self._tables.values() for path in table.folders]
+        used = {path.removeprefix(root).split("/")[2] for path in paths}
         return [
             f"{root}/{table}/{folder}"
             for table in folders.list_names(self.spark, root)
@@ -142,52 +185,88 @@ class Warehouse:
             if folder not in used
         ]
 
-    def _parts(self, name: str) -> list[Part]:
-        landed = [Part(self.landed_path(name), TABLES[name])] if name in TABLES else []
-        return self._tables.get(name, landed)
-
-    def _writer(self, name: str, write: Write) -> Callable[[], Part]:
-        key = write.key if self._has_files(name) else ()
-        return partial(write_part, write.rows, self.new_folder(name, "tables"), key)
-
-    def _has_files(self, name: str) -> bool:
-        return any(part.path for part in self._parts(name))
-
-    def _extended(self, name: str, part: Part) -> list[Part]:
-        if not self._has_files(name):
-            return [part]
-        older = self._parts(name)
-        if older[-1].key and list(older[-1].key) != list(part.key):
-            raise ValueError(f"{name} is kept by upserts on {', '.join(older[-1].key)}.")
-        return compacted(self.spark, [*older, part], self.new_folder(name, "tables"))
-
-    def _publish(self, changed: dict[str, list[Part]], reported: dict[str, dict]) -> None:
+    def _table(self, name: str) -> Table:
+        if name not in self:
+            raise KeyError(f"No job has written the table {name!r} yet.")
+        return self._tables.get(name) or Table(TABLES[name])
+
+    def _paths(self, name: str) -> list[str]:
+        """The table's folders, and the landed files that they do not include."""
+        table, landed = self._table(name), self._landed_files(name)
+        for file, size in landed.items():
+            if table.taken_in.get(file, size) != size:
+                raise ValueError(f"{file} changed after it was taken in; land new files instead.")
+        return [*table.folders, *[file for file in landed if file not in table.taken_in]]
+
+    def _landed_files(self, name: str) -> dict[str, int]:
+        """Listed once per commit, so that a job takes in exactly the files that it has read."""
+        if name in TABLES and name not in self._landed:
+            self._landed[name] = folders.file_sizes(self.spark, self.landed_path(name))
+        return self._landed.get(name, {})
+
+    def _write(self, name: str, write: Write) -> tuple[Table, list[str]]:
+        """The table's next version, and those of its folders that hold `write.rows`."""
+        folder = self.new_folder(name, "tables")
+        table, paths = Table(ddl_of(write.rows), taken_in=self._landed_files(name)), []
+        if write.keeps_older and name in self:
+            table, paths = self._table(name), self._paths(name)
+            stored = scan_parquet(self.spark, [], table.schema)
+            widest = stored.unionByName(write.rows, allowMissingColumns=True)
+            table = table._replace(schema=ddl_of(widest))
+            write = write._replace(rows=shaped_like(write.rows, stored))
+        if write.key:
+            return self._upsert(table, paths, self._landed_files(name), write, folder)
+        write.rows.write.parquet(folder)
+        return table._replace(folders=[*table.folders, folder]), [folder]
+
+    def _upsert(
+        self, table: Table, paths: list[str], landed: dict[str, int], write: Write, folder: str
+    ) -> tuple[Table, list[str]]:
+        """Write the changes, then the other rows of their partitions and all not yet in one."""
+        same_layout = write.key[0] in table.partitioning[:1]
+        new_layout = Partitioning.by(self.spark, write.key[0])
+        layout = Partitioning(*table.partitioning) if same_layout else new_layout
+
+        changes = write.rows.withColumn("removed", F.lit(False))
+        if write.removed is not None:
+            removed = write.removed.withColumn("removed", F.lit(True))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        layout.write(changes, f"{folder}/changes", "removed")
+        added = written_partitions(self.spark, f"{folder}/changes/removed=false")
+        edited = added + written_partitions(self.spark, f"{folder}/changes/removed=true")
+        if not edited:
+            return table, []
+
+        if stale := holding(paths, set(map(partition_of, edited))) if same_layout else paths:
+            older, newer = (scan_parquet(self.spark, own, table.schema) for own in (stale, edited))
+            layout.write(older.join(newer, list(write.key), "left_anti"), f"{folder}/others")
+        others = written_partitions(self.spark, f"{folder}/others")
+        untouched = sorted(set(paths) - set(stale))
+        return Table(table.schema, [*untouched, *others, *added], landed, layout), added
+
+    def _publish(
+        self, changed: dict[str, Table], changes: dict[str, list[str]], reported: dict[str, dict]
+    ) -> None:
+        self.feed_changes()
         tables, reports = self._tables | changed, self.reports | reported
-        listed = {name: [part._asdict() for part in parts] for name, parts in tables.items()}
-        content = json.dumps({"tables": listed, "reports": reports}, indent=2)
+        followed = {name: changes[name] for name in FOLLOWED_TABLES if changes.get(name)}
+        listed = {name: table._asdict() for name, table in tables.items()}
+        content = json.dumps({"tables": listed, "changes": followed, "reports": reports}, indent=2)
         folders.create_text(self.spark, self._commit_path(self.version + 1), content)
         self.version += 1
-        self._tables, self.reports = tables, reports
+        self._tables, self._last_changes, self.reports, self._landed = tables, followed, reports, {}
         log.info("Committed %s to %s %s", ", ".join(changed), self.out_dir, reported or "")
+        self.feed_changes()
 
     def _commit_path(self, version: int) -> str:
         return f"{self.out_dir}/commits/{version:08d}.json"
 
     def _load_latest_commit(self) -> None:
-        # Commits are numbered without gaps, so probing finds the last without listing them all.
-        stride = 1
-        while stride:
-            if folders.exists(self.spark, self._commit_path(self.version + stride)):
-                self.version += stride
-                stride *= 2
-            else:
-                stride //= 2
+        self.version = folders.last_number(self.spark, self._commit_path)
         if self.version:
             content = json.loads(folders.read_text(self.spark, self._commit_path(self.version)))
-            self.reports = content["reports"]
-            self._tables = {
-                name: [Part(**part) for part in parts] for name, parts in content["tables"].items()
-            }
+            self.reports, self._last_changes = content["reports"], content["changes"]
+            self._tables = {name: Table(**table) for name, table in content["tables"].items()}
 
 
 def _report_values(report: DataFrame | dict) -> dict:
