@@ -2,17 +2,20 @@
 
 Each takes what has landed so far and returns its stored table. With `follow` it keeps running,
 a batch a minute, until it is stopped. On the same `out_dir` it resumes from its checkpoint.
-`max_files` bounds the size of a batch.
+`max_files` bounds the size of a batch. Streams also take in the rows that jobs have written to
+`out_dir`; one that keeps running needs that folder to itself, and follows theirs as `ledger_dir`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import balances, deposits, positions, repeats, values
-from tickerloom.streaming.runner import trigger_for
+from tickerloom.streaming.runner import MAX_FILES, trigger_for
 
 
 def stream_positions(
@@ -20,12 +23,13 @@ def stream_positions(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    max_files: int | None = None,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
     """Keep every position's quantity and average cost current as trades arrive."""
     tables = Warehouse(spark, data_dir, out_dir)
-    positions.start_position_stream(tables, trigger_for(follow), max_files).awaitTermination()
+    _run(positions.start_position_stream, tables, ledger_dir, max_files, follow)
     stored = tables[positions.POSITIONS_TABLE].withColumnRenamed("net_quantity", "quantity")
     return stored.select("portfolio_id", "asset_id", "trade_count", "quantity", "average_price")
 
@@ -35,12 +39,13 @@ def stream_wallet_balances(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    max_files: int | None = None,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
     """Keep wallet balances current from cash rows and trades, applying each movement once."""
     tables = Warehouse(spark, data_dir, out_dir)
-    balances.start_balance_stream(tables, trigger_for(follow), max_files).awaitTermination()
+    _run(balances.start_balance_stream, tables, ledger_dir, max_files, follow)
     return tables[balances.BALANCES_TABLE]
 
 
@@ -49,12 +54,13 @@ def stream_duplicate_guard(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    max_files: int | None = None,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
     """Suppress cash requests that repeat an accepted one within five minutes."""
     tables = Warehouse(spark, data_dir, out_dir)
-    repeats.start_repeat_guard(tables, trigger_for(follow), max_files).awaitTermination()
+    _run(repeats.start_repeat_guard, tables, ledger_dir, max_files, follow)
     accepted = F.col("duplicate_of").isNull().alias("accepted")
     return tables[repeats.VERDICTS_TABLE].select("request_id", "user_id", accepted, "duplicate_of")
 
@@ -64,12 +70,13 @@ def stream_portfolio_values(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    max_files: int | None = None,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
     """Revalue all portfolios as price board rows arrive."""
     tables = Warehouse(spark, data_dir, out_dir)
-    values.start_value_stream(tables, trigger_for(follow), max_files).awaitTermination()
+    _run(values.start_value_stream, tables, ledger_dir, max_files, follow)
     return tables[values.VALUES_TABLE]
 
 
@@ -78,11 +85,19 @@ def stream_deposit_matches(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    max_files: int | None = None,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
     """Confirm deposit claims as claims and bank statement pages arrive, whichever comes first."""
     tables = Warehouse(spark, data_dir, out_dir)
-    deposits.start_match_stream(tables, trigger_for(follow), max_files).awaitTermination()
+    _run(deposits.start_match_stream, tables, ledger_dir, max_files, follow)
     matches = tables[deposits.MATCHES_TABLE]
     return matches.select("request_id", "code", "status", "page_id", "position", "paid")
+
+
+def _run(
+    start: Callable, tables: Warehouse, ledger_dir: str | None, max_files: int, follow: bool
+) -> None:
+    ledger = Warehouse(tables.spark, tables.data_dir, ledger_dir) if ledger_dir else tables
+    start(tables, ledger, trigger_for(follow), max_files).awaitTermination()

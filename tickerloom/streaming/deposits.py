@@ -20,8 +20,7 @@ from tickerloom.operators.common.requests import with_action
 from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, upsert
-from tickerloom.streaming.increments import rows_for
-from tickerloom.streaming.runner import EVERY_MINUTE, Trigger, landed_stream, start_stream
+from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stream, table_stream
 
 PAYMENTS_TABLE = "first_payments"
 PAYMENTS_SCHEMA = f"code string, page_id bigint, position int, paid {MONEY}"
@@ -33,16 +32,16 @@ _PAYMENT = ("code", *LINE_KEY, "paid")
 
 
 def start_match_stream(
-    tables: Warehouse, trigger: Trigger = EVERY_MINUTE, max_files: int | None = None
+    tables: Warehouse, ledger: Warehouse, trigger: Trigger, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep a status for every claim that has a code.
 
     A stream-to-stream join would need a time limit and could not revise a match when an earlier
     page turns up. So both sides are kept as tables: the claims, and the first payment per code.
     """
-    requests = with_action(landed_stream(tables, "web_requests", max_files), "verify_deposit")
+    requests = with_action(table_stream(ledger, "web_requests", max_files), "verify_deposit")
     claims = requests.select("request_id", *claim_fields()).where(has_code())
-    paid = payments(statement_lines(landed_stream(tables, "bank_statement", max_files)))
+    paid = payments(statement_lines(table_stream(ledger, "bank_statement", max_files)))
     tables.create_if_absent({PAYMENTS_TABLE: PAYMENTS_SCHEMA, MATCHES_TABLE: MATCHES_SCHEMA})
     arrivals = claims.unionByName(paid, allowMissingColumns=True)
     return start_stream("matches", arrivals, tables, apply_arrivals, trigger)
@@ -51,7 +50,7 @@ def start_match_stream(
 def apply_arrivals(tables: Warehouse, arrivals: DataFrame) -> None:
     """Match the new claims, and again those stored claims whose code got an earlier payment."""
     is_claim = F.col("request_id").isNotNull()
-    stored = rows_for(tables[PAYMENTS_TABLE], arrivals, "code")
+    stored = tables.rows_for(PAYMENTS_TABLE, arrivals, "code")
     earlier = checkpoint(
         pick_first(arrivals.where(~is_claim).select(*_PAYMENT), "code", *LINE_KEY)
         .join(stored.select("code", F.struct(*LINE_KEY).alias("stored_line")), "code", "left")
@@ -59,9 +58,12 @@ def apply_arrivals(tables: Warehouse, arrivals: DataFrame) -> None:
         .select(*_PAYMENT)
     )
     first = stored.join(earlier, "code", "left_anti").unionByName(earlier)
-    reopened = lookup(tables[MATCHES_TABLE], earlier, "code", "left_semi").select(*_CLAIM)
+    reopened = tables.rows_for(MATCHES_TABLE, earlier, "code").select(*_CLAIM)
     claims = arrivals.where(is_claim).select(*_CLAIM).unionByName(reopened).distinct()
     matches = lookup(claims, first, "code").withColumn("status", match_status("waiting"))
     tables.commit(
-        {PAYMENTS_TABLE: upsert(earlier, "code"), MATCHES_TABLE: upsert(matches, "request_id")}
+        {
+            PAYMENTS_TABLE: upsert(earlier, "code"),
+            MATCHES_TABLE: upsert(matches, ["code", "request_id"]),
+        }
     )

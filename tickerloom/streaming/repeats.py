@@ -12,7 +12,7 @@ from tickerloom.operators.common.requests import SENT_ORDER, with_action
 from tickerloom.schemas import CASH_TYPES
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, upsert
-from tickerloom.streaming.runner import EVERY_MINUTE, Trigger, landed_stream, start_stream
+from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stream, table_stream
 
 VERDICTS_TABLE = "request_verdicts"
 VERDICTS_SCHEMA = (
@@ -21,13 +21,13 @@ VERDICTS_SCHEMA = (
 
 
 def start_repeat_guard(
-    tables: Warehouse, trigger: Trigger = EVERY_MINUTE, max_files: int | None = None
+    tables: Warehouse, ledger: Warehouse, trigger: Trigger, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep a verdict for every deposit and withdrawal request."""
     method = F.when(F.col("action") == "deposit", F.col("cash.payment_method"))
     alike = likeness("user_id", "action", "cash.amount", method).alias("likeness")
     requests = (
-        with_action(landed_stream(tables, "web_requests", max_files), CASH_TYPES)
+        with_action(table_stream(ledger, "web_requests", max_files), CASH_TYPES)
         .where(F.col("user_id").isNotNull() & F.col("cash.amount").isNotNull())
         .select(*SENT_ORDER, "user_id", alike)
     )
@@ -42,10 +42,11 @@ def apply_requests(tables: Warehouse, arrived: DataFrame) -> None:
     not do. Judging resumes from the last accepted request that still matters to the earliest
     arrival; everything older stands.
     """
-    stored = tables[VERDICTS_TABLE]
+    stored = tables.rows_for(VERDICTS_TABLE, arrived, "user_id")
     earliest = arrived.groupBy("likeness").agg(F.min("sent_at").alias("earliest"))
     age = F.unix_micros("earliest") - F.unix_micros("sent_at")
     still_matters = F.col("duplicate_of").isNull() & (age <= WINDOW_MICROS)
     reopened = lookup(stored, earliest, "likeness", "inner").where((age <= 0) | still_matters)
     requests = arrived.unionByName(reopened.select(*arrived.columns)).distinct()
-    tables.commit({VERDICTS_TABLE: upsert(flag_repeats(checkpoint(requests)), "request_id")})
+    verdicts = flag_repeats(checkpoint(requests))
+    tables.commit({VERDICTS_TABLE: upsert(verdicts, ["user_id", "request_id"])})

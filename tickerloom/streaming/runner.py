@@ -13,22 +13,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.schemas import TABLES
 from tickerloom.sources.files import stream_files
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.warehouse import FOLLOWED_TABLES, Warehouse
 
 Trigger = Mapping[str, object]
 
 EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+# A batch takes at most this many files of each source, so a backlog is worked off in pieces.
+MAX_FILES = 100
+
 
 def trigger_for(follow: bool) -> Trigger:
     """Keep running with a batch every minute, or end once everything that has arrived is done."""
     return EVERY_MINUTE if follow else UNTIL_DRAINED
 
 
-def landed_stream(tables: Warehouse, name: str, max_files: int | None = None) -> DataFrame:
-    """The rows of a landed table as its files arrive."""
-    return stream_files(tables.spark, tables.landed_path(name), TABLES[name], max_files)
+def table_stream(ledger: Warehouse, name: str, max_files: int = MAX_FILES) -> DataFrame:
+    """A table's rows as its files land, and as jobs on `ledger` add or change them."""
+    landed = stream_files(ledger.spark, ledger.landed_path(name), TABLES[name], max_files)
+    if name not in FOLLOWED_TABLES:
+        return landed
+    return landed.union(change_stream(ledger, name, max_files))
+
+
+def change_stream(ledger: Warehouse, name: str, max_files: int = MAX_FILES) -> DataFrame:
+    """Only the rows that jobs add or change, each at least once."""
+    return stream_files(ledger.spark, ledger.change_feed(name), TABLES[name], max_files)
 
 
 def start_stream(
@@ -43,10 +54,16 @@ def start_stream(
     The checkpoint lies inside the warehouse, so progress and tables stay together. After a crash
     the last batch comes again, and `apply_batch` must be safe to repeat.
     """
+
+    def apply_unless_empty(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            apply_batch(tables, batch)
+
+    tables.feed_changes()
     return (
         rows.writeStream.option("checkpointLocation", f"{tables.out_dir}/streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: apply_batch(tables, batch))
+        .foreachBatch(apply_unless_empty)
         .start()
     )
 

@@ -11,11 +11,12 @@ from tickerloom.functions.numbers import to_money
 from tickerloom.operators.common.keyed import lookup, pick_last, with_sums
 from tickerloom.operators.market.quotes import board_rows, recency
 from tickerloom.operators.portfolio.positions import valued_positions
-from tickerloom.schemas import MONEY
+from tickerloom.schemas import MONEY, ddl_of
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, replace, upsert
+from tickerloom.sources.files import stream_files
+from tickerloom.sources.warehouse import Warehouse, upsert
 from tickerloom.streaming.increments import added_to
-from tickerloom.streaming.runner import EVERY_MINUTE, Trigger, landed_stream, start_stream
+from tickerloom.streaming.runner import MAX_FILES, Trigger, change_stream, start_stream
 
 EXPOSURES_TABLE = "price_exposures"
 VALUES_TABLE = "live_portfolio_values"
@@ -24,32 +25,40 @@ PRICES_SCHEMA = f"symbol string, polled_at timestamp, row_seq bigint, price {MON
 
 
 def start_value_stream(
-    tables: Warehouse, trigger: Trigger = EVERY_MINUTE, max_files: int | None = None
+    tables: Warehouse, ledger: Warehouse, trigger: Trigger, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep live prices and portfolio values current. Holdings are fixed at the first start."""
     if VALUES_TABLE not in tables:
-        _value_at_stored_prices(tables)
+        _value_at_stored_prices(tables, ledger)
     tables.create_if_absent({PRICES_TABLE: PRICES_SCHEMA})
+    layout = ddl_of(ledger.as_delivered("quote_board")[0])
+    landed = stream_files(ledger.spark, ledger.landed_path("quote_board"), layout, max_files)
+    loaded = change_stream(ledger, "quote_board", max_files)
     prices = (
-        board_rows(landed_stream(tables, "quote_board", max_files))
+        board_rows(landed, loaded)
         .select("symbol", "polled_at", "row_seq", to_money("match_price").alias("price"))
         .dropna()
     )
     return start_stream("values", prices, tables, apply_prices, trigger)
 
 
-def _value_at_stored_prices(tables: Warehouse) -> None:
-    positions = valued_positions(tables["trades"], tables["portfolios"], tables["assets"])
+def _value_at_stored_prices(tables: Warehouse, ledger: Warehouse) -> None:
+    positions = valued_positions(ledger["trades"], ledger["portfolios"], ledger["assets"])
     exposures = checkpoint(
         positions.where(F.col("quantity") != 0).select(
             "portfolio_id", "symbol", "quantity", "current_price", "value"
         )
     )
-    ids = tables["portfolios"].select("portfolio_id")
+    ids = ledger["portfolios"].select("portfolio_id")
     values = with_sums(
         ids, exposures, "portfolio_id", total_value=F.col("value"), live_positions=F.lit(0)
     )
-    tables.commit({EXPOSURES_TABLE: replace(exposures), VALUES_TABLE: replace(values)})
+    tables.commit(
+        {
+            EXPOSURES_TABLE: upsert(exposures, ["symbol", "portfolio_id"]),
+            VALUES_TABLE: upsert(values, "portfolio_id"),
+        }
+    )
 
 
 def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
@@ -58,7 +67,7 @@ def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
     Only portfolios that hold a repriced symbol are written. Prices and values commit together,
     so replayed rows, like late rows of old polls, are never newer and move nothing.
     """
-    known = tables[PRICES_TABLE].select(
+    known = tables.rows_for(PRICES_TABLE, prices, "symbol").select(
         "symbol", F.struct(*recency()).alias("known_as_of"), F.col("price").alias("known_price")
     )
     moves = checkpoint(
@@ -68,14 +77,14 @@ def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
     )
     move = F.col("price") - F.coalesce("known_price", "current_price")
     effects = checkpoint(
-        lookup(tables[EXPOSURES_TABLE], moves, "symbol", "inner")
+        lookup(tables.rows_for(EXPOSURES_TABLE, moves, "symbol"), moves, "symbol", "inner")
         .groupBy("portfolio_id")
         .agg(
             F.sum(F.col("quantity") * move).alias("total_value"),
             F.count_if(F.col("known_price").isNull()).alias("live_positions"),
         )
     )
-    values = added_to(tables[VALUES_TABLE], effects, "portfolio_id")
+    values = added_to(tables, VALUES_TABLE, effects, "portfolio_id")
     tables.commit(
         {
             PRICES_TABLE: upsert(moves.select(*prices.columns), "symbol"),
