@@ -42,6 +42,15 @@ def local_midnight(day: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     return F.to_utc_timestamp(clock, zone)
 
 
+def local_instant(text: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The instant if the text is a real time in `zone`, written exactly `yyyy-MM-ddTHH:mm`."""
+    text = as_column(text)
+    text = F.when(text.rlike(r"\A.{10}T([01]\d|2[0-3]):[0-5]\d\z"), text)
+    day = F.unix_date(strict_date(text.substr(1, 10))).cast("bigint")
+    minutes = text.substr(12, 2).cast("int") * 60 + text.substr(15, 2).cast("int")
+    return F.to_utc_timestamp(F.timestamp_seconds(day * SECONDS_PER_DAY + minutes * 60), zone)
+
+
 def month_text(day: ColumnOrName) -> Column:
     """A day's month written `yyyy-MM`."""
     return F.substring_index(as_column(day).cast("string"), "-", 2)

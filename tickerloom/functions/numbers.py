@@ -45,11 +45,6 @@ def to_whole(value: ColumnOrName) -> Column:
     return F.when(value < 2.0**63, value.try_cast("bigint"))
 
 
-def to_cents(money: ColumnOrName) -> Column:
-    """An amount of money as a whole number of cents."""
-    return (as_column(money) * 100).cast("bigint")
-
-
 def from_cents(cents: ColumnOrName) -> Column:
     """A whole number of cents as an amount of money."""
     return (as_column(cents).cast("decimal(35,0)") * F.lit(CENT)).cast(TOTAL)

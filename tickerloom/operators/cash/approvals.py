@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import first_match
-from tickerloom.functions.numbers import from_cents, or_zero, to_cents
+from tickerloom.functions.numbers import or_zero, total
 from tickerloom.functions.text import append_note
 from tickerloom.operators.cash.wallets import has_status
-from tickerloom.operators.common.folds import fold_in_order
-from tickerloom.operators.common.requests import with_action
+from tickerloom.operators.common.folds import fold_in_order, split_at_first
+from tickerloom.operators.common.keyed import pick_first
+from tickerloom.operators.common.requests import SENT_ORDER, with_action
+from tickerloom.operators.common.running import sum_so_far, with_running
+from tickerloom.schemas import TOTAL
+
+DECISIONS = ("approve", "reject")
 
 # The remarks added to rows that fail.
 UNCOVERED_NOTE = "Từ chối tự động: Số dư không đủ."
@@ -24,21 +30,25 @@ def decided_ids(requests: DataFrame, decision: str) -> DataFrame:
     return with_action(requests, decision).select("cash_txn_id").distinct()
 
 
-def approve(
-    cash_txns: DataFrame, approved: DataFrame, users: DataFrame, as_of: datetime
-) -> DataFrame:
-    """The approved pending rows after settling them per wallet, oldest first.
+def first_decisions(requests: DataFrame) -> DataFrame:
+    """Of the requests to approve or reject one cash row, the one that was sent first."""
+    decisions = with_action(requests, DECISIONS).select("cash_txn_id", "action", *SENT_ORDER)
+    return pick_first(decisions, "cash_txn_id", *SENT_ORDER)
+
+
+def approve(approved: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
+    """The `approved` cash rows that are pending, after settling them per wallet, oldest first.
 
     A deposit adds its net amount. A withdrawal takes its gross amount if the wallet covers it at
-    that point and fails otherwise. `change` is what the row did to the balance.
+    that point and fails otherwise. `change` is what the row did to the balance. A running sum
+    settles a wallet's rows up to its first failure; only the rest are walked one by one.
     """
     pays_out = F.col("type") == "withdraw"
     change = first_match(
         (F.col("type") == "deposit", F.col("net_amount")), (pays_out, -F.col("amount")), otherwise=0
     )
     due = (
-        cash_txns.where(has_status("pending"))
-        .join(approved, "cash_txn_id")
+        approved.where(has_status("pending"))
         .join(users.select("user_id", "balance"), "user_id", "left")
         .select(
             "cash_txn_id",
@@ -46,38 +56,43 @@ def approve(
             "created_at",
             "type",
             "notes",
-            to_cents(or_zero("balance")).alias("opening_cents"),
-            to_cents(change).alias("change_cents"),
+            or_zero("balance").alias("opening"),
+            change.alias("change"),
             pays_out.alias("needs_cover"),
         )
     )
-    settled = fold_in_order(
-        due,
+    order = ["created_at", "cash_txn_id"]
+    hoped = with_running(due, "user_id", order, moved=sum_so_far("change"))
+    hoped = hoped.withColumn("hoped", total(F.col("opening") + F.col("moved")))
+    final, contested = split_at_first(hoped, "user_id", order, pays_out & (F.col("hoped") < 0))
+    walked = fold_in_order(
+        contested,
         key="user_id",
-        order=["created_at", "cash_txn_id"],
+        order=order,
         step=_move_cash,
-        inputs=["opening_cents", "change_cents", "needs_cover"],
-        outputs="covered boolean, cents_after decimal(35,0)",
+        inputs=["hoped", "change", "needs_cover"],
+        outputs=f"covered boolean, balance_after {TOTAL}",
     )
+    final = final.withColumns({"covered": F.lit(True), "balance_after": F.col("hoped")})
     covered = F.col("covered")
     notes = F.when(covered, F.col("notes")).otherwise(append_note("notes", UNCOVERED_NOTE))
-    return settled.select(
+    return final.unionByName(walked).select(
         "cash_txn_id",
         "user_id",
         "type",
         F.when(covered, "completed").otherwise("failed").alias("status"),
         notes.alias("notes"),
-        from_cents(F.when(covered, F.col("change_cents")).otherwise(0)).alias("change"),
-        from_cents("cents_after").alias("balance_after"),
+        total(F.when(covered, F.col("change"))).alias("change"),
+        "balance_after",
         F.lit(as_of).alias("completed_at"),
         F.lit(as_of).alias("updated_at"),
     )
 
 
 def _move_cash(
-    balance: int | None, opening: int, change: int, needs_cover: bool
-) -> tuple[int, tuple[bool, int]]:
-    before = opening if balance is None else balance
+    balance: Decimal | None, hoped: Decimal, change: Decimal, needs_cover: bool
+) -> tuple[Decimal, tuple[bool, Decimal]]:
+    before = hoped - change if balance is None else balance
     covered = not needs_cover or before + change >= 0
     after = before + change if covered else before
     return after, (covered, after)
@@ -92,8 +107,7 @@ def approval_counts(settled: DataFrame) -> DataFrame:
     )
 
 
-def rejections(cash_txns: DataFrame, refused: DataFrame) -> DataFrame:
-    """The new status and notes of those `refused` rows that are still pending."""
-    pending = cash_txns.where(has_status("pending")).join(refused, "cash_txn_id")
-    notes = append_note("notes", REJECTED_NOTE)
-    return pending.select("cash_txn_id", F.lit("failed").alias("status"), notes.alias("notes"))
+def reject(refused: DataFrame) -> DataFrame:
+    """The `refused` cash rows that are still pending, failed and with a note that says why."""
+    failed = {"status": F.lit("failed"), "notes": append_note("notes", REJECTED_NOTE)}
+    return refused.where(has_status("pending")).withColumns(failed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import any_of, first_match, is_true
 from tickerloom.functions.numbers import to_money
 from tickerloom.functions.text import is_blank
-from tickerloom.operators.cash.forms import cash_forms, is_whole_amount, ledger_rows
+from tickerloom.operators.cash.forms import cash_forms, is_whole_amount
 from tickerloom.operators.cash.repeats import flag_stored_repeats
 from tickerloom.operators.cash.statement import amounts_agree, first_payments, has_code
 from tickerloom.operators.cash.wallets import has_status
@@ -97,9 +97,9 @@ def only_posted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == "posted")
 
 
-def deposit_rows(posted: DataFrame, users: DataFrame, cash_txns: DataFrame) -> DataFrame:
-    """Posted claims as completed, free bank transfers for the cash ledger."""
-    rows = posted.withColumns(
+def as_deposits(posted: DataFrame) -> DataFrame:
+    """Posted claims as completed, free deposits, ready for `ledger_rows`."""
+    return posted.withColumns(
         {
             "type": F.lit("deposit"),
             "status": F.lit("completed"),
@@ -109,4 +109,3 @@ def deposit_rows(posted: DataFrame, users: DataFrame, cash_txns: DataFrame) -> D
             "completed_at": F.col("sent_at"),
         }
     )
-    return ledger_rows(rows, users, cash_txns)

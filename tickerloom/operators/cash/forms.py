@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ def is_whole_amount(minimum: int) -> Column:
     return is_true((amount == F.floor(amount)) & (amount >= minimum))
 
 
-def ledger_rows(requests: DataFrame, users: DataFrame, cash_txns: DataFrame) -> DataFrame:
+def ledger_rows(
+    requests: DataFrame, users: DataFrame, cash_txns: DataFrame, reserved_ids: Sequence[int] = ()
+) -> DataFrame:
     """Coded requests as new bank transfers for `cash_txns`, created when they were sent."""
     rows = requests.join(users.select("user_id", "wallet_id"), "user_id").withColumns(
         {
@@ -46,5 +50,6 @@ def ledger_rows(requests: DataFrame, users: DataFrame, cash_txns: DataFrame) ->
             "updated_at": F.col("sent_at"),
         }
     )
-    numbered = with_new_ids(rows, "cash_txn_id", "request_id", cash_txns.select("cash_txn_id"))
-    return shaped_like(numbered, cash_txns)
+    reserved = F.explode(F.lit(list(reserved_ids)).cast("array<bigint>"))
+    used = cash_txns.select("cash_txn_id"), rows.sparkSession.range(1).select(reserved)
+    return shaped_like(with_new_ids(rows, "cash_txn_id", "request_id", *used), cash_txns)

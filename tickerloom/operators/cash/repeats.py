@@ -12,6 +12,8 @@ from tickerloom.functions.numbers import div
 from tickerloom.operators.common.folds import fold_in_order
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import SENT_ORDER
+from tickerloom.operators.common.running import max_so_far, with_running
+from tickerloom.session import checkpoint
 
 # A request counts as a repeat for five minutes, both ends included.
 WINDOW_MICROS = 5 * 60 * 1_000_000
@@ -52,16 +54,51 @@ def flag_repeats(requests: DataFrame) -> DataFrame:
     """Add `duplicate_of`: the accepted request of equal `likeness` that this one repeats, or null.
 
     Only accepted requests start a window. Of three sent at 0, 3 and 6 minutes the third passes
-    again, so comparing each request with the one before it would be wrong.
+    again, so comparing each request with the one before it would be wrong. But after a gap of
+    more than a window nothing earlier matters. So requests form independent chains, and only
+    chains of several requests are walked.
     """
-    return fold_in_order(
-        requests.withColumn("sent_micros", F.unix_micros("sent_at")),
-        key="likeness",
+    marked = checkpoint(_with_gaps(requests))
+    alone = marked.where("alone").withColumn("duplicate_of", F.lit(None).cast("bigint"))
+    start = max_so_far(F.when(F.col("opens_chain"), F.col("sent_micros")))
+    chained = with_running(marked.where(~F.col("alone")), "likeness", SENT_ORDER, start=start)
+    walked = fold_in_order(
+        chained.withColumn("chain", F.concat_ws("@", "likeness", "start")),
+        key="chain",
         order=SENT_ORDER,
         step=_judge,
         inputs=["request_id", "sent_micros"],
         outputs="duplicate_of bigint",
-    ).drop("sent_micros")
+    )
+    judged = alone.unionByName(walked.drop("start", "chain"))
+    return judged.select(*requests.columns, "duplicate_of")
+
+
+def _with_gaps(requests: DataFrame) -> DataFrame:
+    """Add whether no like request came in the window before, and whether none is near at all."""
+    sent, step = F.col("sent_micros"), F.col("step")
+    timed = requests.withColumns(
+        {"sent_micros": F.unix_micros("sent_at"), "cell": _cell(F.col("sent_at"))}
+    )
+    cells = (
+        timed.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("likeness", (F.col("cell") + step).alias("cell"))
+        .agg(
+            F.count_if(step == 0).alias("here"),
+            F.min(F.when(step == 0, sent)).alias("earliest_here"),
+            F.max(F.when(step == 1, sent)).alias("latest_before"),
+            F.min(F.when(step == -1, sent)).alias("earliest_after"),
+        )
+        .where(F.col("here") > 0)
+    )
+    follows = is_true(sent - F.col("latest_before") <= WINDOW_MICROS)
+    is_followed = is_true(F.col("earliest_after") - sent <= WINDOW_MICROS)
+    return lookup(timed, cells, ["likeness", "cell"]).select(
+        *requests.columns,
+        "sent_micros",
+        ((sent == F.col("earliest_here")) & ~follows).alias("opens_chain"),
+        ((F.col("here") == 1) & ~follows & ~is_followed).alias("alone"),
+    )
 
 
 def _judge(

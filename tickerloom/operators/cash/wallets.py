@@ -22,32 +22,34 @@ def has_status(status: str, *types: str) -> Column:
 
 
 def open_wallets(users: DataFrame, needed_by: DataFrame | None = None) -> DataFrame:
-    """Give a wallet id to the users that lack one: all of them, or those in `needed_by`.
+    """All users, or those in `needed_by`, with a wallet id for each that lacks one.
 
     `created` marks them. No balance changes.
     """
-    lacking = users.where(F.col("wallet_id").isNull()).select("user_id")
+    chosen = users
     if needed_by is not None:
-        lacking = lacking.join(needed_by.select("user_id").distinct(), "user_id")
+        chosen = users.join(needed_by.select("user_id").distinct(), "user_id", "left_semi")
+    lacking = chosen.where(F.col("wallet_id").isNull()).select("user_id")
     opened = with_new_ids(lacking, "new_id", "user_id", users.select("wallet_id"))
     return (
-        users.join(opened, "user_id", "left")
+        chosen.join(opened, "user_id", "left")
         .withColumn("wallet_id", F.coalesce("wallet_id", "new_id"))
         .select(*users.columns, F.col("new_id").isNotNull().alias("created"))
     )
 
 
 def ensure_wallets(users: DataFrame) -> DataFrame:
-    """Every user with a wallet and a balance; the `created` ones are empty."""
+    """Every user with a wallet and a balance, `changed` if need be; `created` ones are empty."""
     balance = F.when(F.col("created"), 0).otherwise(or_zero("balance"))
-    return open_wallets(users).withColumn("balance", balance)
+    changed = F.col("created") | F.col("balance").isNull()
+    return open_wallets(users).withColumns({"balance": balance, "changed": changed})
 
 
 def apply_cash_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """The users table with each `change` added to its user's wallet, opening missing wallets."""
+    """The users that `changes` names, with each `change` added to a wallet, opened if need be."""
     sums = changes.groupBy("user_id").agg(F.sum("change").alias("change"))
     balance = F.coalesce(total("balance") + F.col("change"), "balance")
-    changed = open_wallets(users, sums).join(sums, "user_id", "left")
+    changed = open_wallets(users, sums).join(sums, "user_id")
     return changed.withColumn("balance", balance).select(*users.columns)
 
 

@@ -11,7 +11,7 @@ from tickerloom.functions.columns import first_match, is_true
 from tickerloom.functions.numbers import to_money, total
 from tickerloom.functions.text import append_note, or_empty
 from tickerloom.operators.cash.codes import CODE_PREFIXES, with_payment_codes
-from tickerloom.operators.cash.forms import cash_forms, is_whole_amount, ledger_rows
+from tickerloom.operators.cash.forms import cash_forms, is_whole_amount
 from tickerloom.operators.cash.repeats import flag_repeats, flag_stored_repeats, likeness
 from tickerloom.operators.cash.wallets import has_status
 from tickerloom.operators.common.keyed import top_per_key
@@ -101,8 +101,8 @@ def only_queued(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == "queued")
 
 
-def withdrawal_rows(queued: DataFrame, users: DataFrame, cash_txns: DataFrame) -> DataFrame:
-    """Queued requests as pending rows for the cash ledger, each with a code of its own."""
+def as_withdrawals(queued: DataFrame, cash_txns: DataFrame) -> DataFrame:
+    """Queued requests as pending withdrawals with codes of their own, ready for `ledger_rows`."""
     rows = queued.withColumns(
         {
             "type": F.lit("withdraw"),
@@ -110,7 +110,7 @@ def withdrawal_rows(queued: DataFrame, users: DataFrame, cash_txns: DataFrame) -
             "prefix": F.lit(CODE_PREFIXES["withdraw"]),
         }
     )
-    return ledger_rows(with_payment_codes(rows, cash_txns), users, cash_txns)
+    return with_payment_codes(rows, cash_txns)
 
 
 def due_notices(cash_txns: DataFrame, per_status: int = 5) -> DataFrame:

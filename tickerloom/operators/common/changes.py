@@ -1,4 +1,4 @@
-"""Set-based inserts, updates and deletes: from a table and its changes to the next table.
+"""Set-based inserts and updates: from a table and its changes to the next table.
 
 Changes are measured first, so that a few of them never shuffle a large table.
 """
@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.common.keyed import Keys, broadcast_if_small, key_list, lookup
 
 # Fixed, so that a row gets the same id whatever the size of the cluster.
 ID_LANES = 4096
+# Jobs number their rows far above the application's, whose later rows thus never take their ids.
+OWN_IDS_FROM = 2**52
 # Numbering does not continue from ids this high, or one stray id could leave no room above it.
 STRAY_IDS_FROM = 2**62
 
@@ -46,27 +48,24 @@ def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.unionByName(shaped_like(rows, table))
 
 
-def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table without the rows named by `keys`. On a child table this cascades a delete."""
-    return lookup(table, broadcast_if_small(keys), keys.columns, "left_anti").select(*table.columns)
+def id_limits(ids: str) -> Column:
+    """Aggregate: as a list, the two used ids between which `with_new_ids` has room."""
+    stray = F.col(ids) >= STRAY_IDS_FROM
+    return F.array(F.max(F.when(~stray, F.col(ids))), F.min(F.when(stray, F.col(ids))))
 
 
 def with_new_ids(rows: DataFrame, name: str, identity: Keys, *used: DataFrame) -> DataFrame:
-    """Give every row an unused id, continuing after those in the one-column frames `used`.
+    """Give every row an unused id, after `OWN_IDS_FROM` and those in the one-column frames `used`.
 
     Rows are hashed by their unique `identity` into lanes that number themselves in parallel and
     interleave. Ids are unique and repeatable, with gaps.
     """
     keys = key_list(identity)
-    taken = reduce(DataFrame.union, used).toDF("id")
-    stray = F.col("id") >= STRAY_IDS_FROM
-    last_used = F.greatest(F.max(F.when(~stray, F.col("id"))), F.lit(0)).alias("after")
-    first_stray = F.min(F.when(stray, F.col("id"))).alias("before")
-    free = taken.agg(F.struct(last_used, first_stray)).scalar()
-
+    limits = reduce(DataFrame.union, used).toDF("id").agg(id_limits("id")).scalar()
     lane = F.pmod(F.xxhash64(*keys), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint")
-    numbered = rows.withColumn(name, (place - 1) * ID_LANES + lane + 1).withColumn("free", free)
-    new_id = F.col("free.after") + F.col(name)
-    exhausted = F.when(new_id >= F.col("free.before"), F.raise_error(f"No unused {name} is left."))
-    return numbered.withColumn(name, exhausted.otherwise(new_id)).drop("free")
+    numbered = rows.withColumn(name, (place - 1) * ID_LANES + lane + 1).withColumn("limits", limits)
+
+    new_id = F.greatest(F.col("limits")[0], F.lit(OWN_IDS_FROM)) + F.col(name)
+    exhausted = F.when(new_id >= F.col("limits")[1], F.raise_error(f"No unused {name} is left."))
+    return numbered.withColumn(name, exhausted.otherwise(new_id)).drop("limits")

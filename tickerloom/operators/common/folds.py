@@ -5,21 +5,24 @@ partitions and sorts the rows, and a step function walks them one Arrow batch at
 task holds one batch and one key's state. A hot key is cut into slices that are walked one after
 another, each in a task of its own that hands its closing state on through the shared folder. That
 is no faster, but no task has to fetch and sort the whole key, and losing one costs one slice.
+Callers first decide in the JVM whatever cannot depend on a refusal, and walk only the rest.
 """
 
 from __future__ import annotations
 
+import decimal
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.functions.columns import is_true
 from tickerloom.operators.common.hot_groups import GROUP, SLICE, plan_slices
-from tickerloom.operators.common.keyed import broadcast_if_few, reshuffled
+from tickerloom.operators.common.keyed import broadcast_if_few, lookup, reshuffled
 from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.session import checkpoint, scratch_dir
 
@@ -30,6 +33,16 @@ STATE = "fold_state"
 SMALL_GROUP_ROWS = 1_000_000
 
 
+def split_at_first(
+    rows: DataFrame, key: str, order: Sequence[str], refused: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Each key's rows before its first `refused` one, and the rest, which alone need a walk."""
+    rows, place = checkpoint(rows), F.struct(*order)
+    firsts = rows.where(refused).groupBy(key).agg(F.min(place).alias("first_refused"))
+    marked, is_later = lookup(rows, firsts, key), is_true(place >= F.col("first_refused"))
+    return tuple(marked.where(side).drop("first_refused") for side in (~is_later, is_later))
+
+
 def fold_in_order(
     rows: DataFrame,
     key: str,
@@ -118,9 +131,10 @@ class _Walker:
             batch[name].to_numpy(zero_copy_only=False).tolist() for name in [self.key, *self.inputs]
         )
         results = []
-        for key, values in zip(keys, zip(*columns)):
-            states[key], result = self.step(states.get(key), *values)
-            results.append(result)
+        with decimal.localcontext(prec=38):
+            for key, values in zip(keys, zip(*columns)):
+                states[key], result = self.step(states.get(key), *values)
+                results.append(result)
         if not self.hands_over:
             unfinished = states[keys[-1]]
             states.clear()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
 
-# The order in which requests take effect.
+# The order in which logged requests, and forms entered by hand, take effect.
 SENT_ORDER = ("sent_at", "request_id")
+FORM_ORDER = ("sent_at", "form_id")
 
 
 def with_action(requests: DataFrame, actions: str | Sequence[str]) -> DataFrame:

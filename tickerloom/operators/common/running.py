@@ -38,6 +38,11 @@ def sum_so_far(value: ColumnOrName) -> Running:
     return Running(value, F.sum, _add, Window.currentRow)
 
 
+def max_so_far(value: ColumnOrName) -> Running:
+    """The maximum up to and including this row."""
+    return Running(value, F.max, F.greatest, Window.currentRow)
+
+
 def max_before(value: ColumnOrName) -> Running:
     """The maximum over the rows before this one."""
     return Running(value, F.max, F.greatest, -1)

@@ -12,8 +12,8 @@ from tickerloom.functions.text import or_empty
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import forms
 from tickerloom.operators.market.assets import assets_by_symbol
-from tickerloom.operators.portfolio.positions import net_positions, trade_value
-from tickerloom.schemas import MAX_SYMBOL_LENGTH, TRADE_SIDES
+from tickerloom.operators.portfolio.positions import trade_value
+from tickerloom.schemas import MAX_SYMBOL_LENGTH, MONEY, TRADE_SIDES
 
 
 def validate_orders(requests: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def validate_orders(requests: DataFrame, portfolios: DataFrame, assets: DataFram
     )
 
 
-def with_opening_balances(orders: DataFrame, users: DataFrame, trades: DataFrame) -> DataFrame:
-    """The orders with the sender's stored `balance` and the quantity already `held`."""
-    held = net_positions(trades).select("portfolio_id", "asset_id", F.col("quantity").alias("held"))
+def with_opening_balances(orders: DataFrame, users: DataFrame, totals: DataFrame) -> DataFrame:
+    """The orders with the sender's stored `balance`, and the quantity `held` in `totals`."""
+    held = totals.select("portfolio_id", "asset_id", F.col("net_quantity").alias("held"))
     return (
         lookup(orders, held, ["portfolio_id", "asset_id"])
         .join(users.select("user_id", "balance"), "user_id", "left")
@@ -66,6 +66,7 @@ def precheck_orders(funded: DataFrame) -> DataFrame:
         (~buys & (F.col("held") < F.col("quantity")), "no_shares"),
         otherwise="ok",
     )
+    balance = F.col("balance").cast(MONEY)
     return funded.where(F.col("reject_reason").isNull()).select(
-        "request_id", "side", "quantity", "price", "balance", "held", outcome.alias("outcome")
+        "request_id", "side", "quantity", "price", balance, "held", outcome.alias("outcome")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent, total, unit_price
+from tickerloom.operators.common.changes import id_limits, with_new_ids
 from tickerloom.operators.common.running import sum_so_far, with_running
 
 POSITION_KEY = ("portfolio_id", "asset_id")
@@ -46,10 +47,24 @@ def average_price() -> Column:
     return unit_price("bought_value", "bought_quantity")
 
 
-def net_positions(trades: DataFrame) -> DataFrame:
-    """Trade count, quantity and average price per portfolio and asset. Also works on a stream."""
-    sums = trades.groupBy(*POSITION_KEY).agg(F.count("*").alias("trade_count"), *position_sums())
-    return sums.select(
+def position_totals(trades: DataFrame) -> DataFrame:
+    """Per portfolio and asset: the three sums, `trade_count`, and the `used_ids` of its trades.
+
+    One pass over the trades gives a booking job all that it needs to know about them.
+    """
+    count, used_ids = F.count("*").alias("trade_count"), id_limits("trade_id").alias("used_ids")
+    return trades.groupBy(*POSITION_KEY).agg(count, *position_sums(), used_ids)
+
+
+def add_trades(totals: DataFrame, trades: DataFrame) -> DataFrame:
+    """The sums of `position_totals` after some more trades."""
+    sums = [F.sum(name).alias(name) for name in ("trade_count", *position_effects())]
+    return totals.unionByName(position_totals(trades)).groupBy(*POSITION_KEY).agg(*sums)
+
+
+def as_positions(totals: DataFrame) -> DataFrame:
+    """Trade count, quantity and average price, from a position's sums."""
+    return totals.select(
         *POSITION_KEY,
         "trade_count",
         F.col("net_quantity").alias("quantity"),
@@ -57,6 +72,16 @@ def net_positions(trades: DataFrame) -> DataFrame:
     )
 
 
+def net_positions(trades: DataFrame) -> DataFrame:
+    """Trade count, quantity and average price per portfolio and asset."""
+    return as_positions(position_totals(trades))
+
+
+def with_trade_ids(rows: DataFrame, identity: str, totals: DataFrame) -> DataFrame:
+    """Give each row a `trade_id` that none of the trades behind `totals` has."""
+    return with_new_ids(rows, "trade_id", identity, totals.select(F.explode("used_ids")))
+
+
 def with_owner(rows: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The rows of known portfolios, with the owner's `user_id`."""
     return rows.join(portfolios.select("portfolio_id", "user_id"), "portfolio_id")

@@ -2,74 +2,84 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import LOCAL_ZONE, local_midnight
-from tickerloom.functions.numbers import from_cents, to_cents
-from tickerloom.operators.common.changes import shaped_like, with_new_ids
-from tickerloom.operators.common.folds import fold_in_order
+from tickerloom.functions.numbers import total
+from tickerloom.operators.common.folds import fold_in_order, split_at_first
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import SENT_ORDER
+from tickerloom.operators.common.running import sum_so_far, with_running
 from tickerloom.operators.market.assets import assets_by_symbol
 from tickerloom.operators.portfolio.orders import with_opening_balances
-from tickerloom.operators.portfolio.positions import trade_value
+from tickerloom.operators.portfolio.positions import trade_value, with_trade_ids
+from tickerloom.schemas import TOTAL
 from tickerloom.session import checkpoint
 
-_TERMS = ("portfolio_id", "symbol", "side", "quantity")
-_ORDER_FIELDS = (*SENT_ORDER, "user_id", *_TERMS, "price", "trade_date")
+_HOLDING = ("portfolio_id", "symbol")
+_ORDER_FIELDS = (*SENT_ORDER, "user_id", *_HOLDING, "side", "quantity", "price", "trade_date")
 
 
-def settle_orders(orders: DataFrame, users: DataFrame, trades: DataFrame) -> DataFrame:
+def settle_orders(orders: DataFrame, users: DataFrame, totals: DataFrame) -> DataFrame:
     """Each validated order with its `outcome`, and the cash and holding it leaves.
 
     A user's portfolios share one wallet, so orders are sequential per user and independent
-    between users. Cash is kept in whole cents.
+    between users. Running sums settle every order before a user's first refusal. Only the orders
+    from there on are walked one by one.
     """
-    funded = checkpoint(
-        with_opening_balances(orders, users, trades).select(
-            *_ORDER_FIELDS,
-            F.col("reject_reason").isNull().alias("valid"),
-            to_cents("price").alias("price_cents"),
-            to_cents("balance").alias("opening_cents"),
-            "held",
-        )
+    funded = with_opening_balances(orders, users, totals)
+    funded = checkpoint(funded.select(*_ORDER_FIELDS, "reject_reason", "balance", "held"))
+    is_valid, buys = F.col("reject_reason").isNull(), F.col("side") == "buy"
+    shares = F.when(buys, F.col("quantity")).otherwise(-F.col("quantity"))
+    valid = funded.where(is_valid).withColumns({"shares": shares, "cost": shares * F.col("price")})
+
+    hoped = with_running(valid, "user_id", SENT_ORDER, spent=sum_so_far("cost"))
+    hoped = with_running(hoped, ["user_id", *_HOLDING], SENT_ORDER, gained=sum_so_far("shares"))
+    hoped = hoped.withColumns(
+        {"cash": F.col("balance") - F.col("spent"), "holding": F.col("held") + F.col("gained")}
     )
-    settled = fold_in_order(
-        funded.where("valid"),
+    falls_short = F.when(buys, F.col("cash") < 0).otherwise(F.col("holding") < 0)
+    final, contested = split_at_first(hoped, "user_id", SENT_ORDER, falls_short)
+
+    results = {
+        "outcome": F.lit("booked"),
+        "cash_after": total("cash"),
+        "holding_after": F.col("holding"),
+    }
+    walked = fold_in_order(
+        contested,
         key="user_id",
         order=SENT_ORDER,
         step=_book,
-        inputs=["opening_cents", "held", *_TERMS, "price_cents"],
-        outputs="outcome string, cents_after decimal(35,0), holding_after bigint",
-    ).select(
-        *_ORDER_FIELDS, "outcome", from_cents("cents_after").alias("cash_after"), "holding_after"
+        inputs=["cash", "holding", *_HOLDING, "shares", "cost"],
+        outputs=f"outcome string, cash_after {TOTAL}, holding_after bigint",
     )
-    invalid = funded.where(~F.col("valid")).select(*_ORDER_FIELDS)
-    invalid = invalid.withColumn("outcome", F.lit("invalid"))
+    settled = final.withColumns(results).unionByName(walked).select(*_ORDER_FIELDS, *results)
+    invalid = funded.where(~is_valid).select(*_ORDER_FIELDS, F.lit("invalid").alias("outcome"))
     return settled.unionByName(invalid, allowMissingColumns=True)
 
 
 def _book(
-    state: tuple[int, dict] | None,
-    opening_cash: int,
-    opening_holding: int,
+    state: tuple[Decimal, dict] | None,
+    hoped_cash: Decimal,
+    hoped_holding: int,
     portfolio_id: int,
     symbol: str,
-    side: str,
-    quantity: int,
-    price: int,
-) -> tuple[tuple[int, dict], tuple[str, int, int]]:
-    cash, holdings = state or (opening_cash, {})
-    held = holdings.get((portfolio_id, symbol), opening_holding)
-    if side == "buy" and cash < quantity * price:
+    shares: int,
+    cost: Decimal,
+) -> tuple[tuple[Decimal, dict], tuple[str, Decimal, int]]:
+    """Where the walk first meets a user or a position, the running sums still show what it had."""
+    cash, holdings = state or (hoped_cash + cost, {})
+    held = holdings.setdefault((portfolio_id, symbol), hoped_holding - shares)
+    if shares > 0 and cash < cost:
         return (cash, holdings), ("no_cash", cash, held)
-    if side != "buy" and held < quantity:
+    if shares < 0 and held < -shares:
         return (cash, holdings), ("no_shares", cash, held)
-    bought = quantity if side == "buy" else -quantity
-    cash -= bought * price
-    holdings[portfolio_id, symbol] = held + bought
-    return (cash, holdings), ("booked", cash, held + bought)
+    holdings[portfolio_id, symbol] = held + shares
+    return (cash - cost, holdings), ("booked", cash - cost, held + shares)
 
 
 def only_booked(settled: DataFrame) -> DataFrame:
@@ -78,11 +88,11 @@ def only_booked(settled: DataFrame) -> DataFrame:
 
 
 def booked_trades(
-    settled: DataFrame, trades: DataFrame, assets: DataFrame, zone: str = LOCAL_ZONE
+    settled: DataFrame, totals: DataFrame, assets: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """The booked orders as new rows for `trades`, dated at local midnight of their trade date."""
+    """The booked orders with the fields of a trade, dated at local midnight of their trade date."""
     booked = lookup(only_booked(settled), assets_by_symbol(assets, "asset_id"), "symbol")
-    rows = with_new_ids(booked, "trade_id", "request_id", trades.select("trade_id")).withColumns(
+    return with_trade_ids(booked, "request_id", totals).withColumns(
         {
             "transaction_type": F.col("side"),
             "total_amount": trade_value(),
@@ -90,7 +100,6 @@ def booked_trades(
             "notes": F.lit(""),
         }
     )
-    return shaped_like(rows, trades)
 
 
 def cash_changes(settled: DataFrame) -> DataFrame:
