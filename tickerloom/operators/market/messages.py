@@ -19,6 +19,10 @@ HEADER = ("msg_offset", "published_at", *QUOTE_FIELDS)
 
 _QUOTE_SCHEMA = "symbol string, " + ", ".join(f"{name} double" for name in QUOTE_FIELDS)
 
+# Spark's parser also reads INF and Infinity as numbers. Outside a string, JSON has no capital I.
+_BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+_ESCAPED_QUOTE = r'\\\\|\\"|\\u0022'
+
 
 def entry_schema(fields: Sequence[str] = OHLCV) -> str:
     """The declared schema of a history entry. Numbers left out of `fields` are not parsed."""
@@ -56,9 +60,12 @@ def decode_messages(raw: DataFrame, fields: Sequence[str] = OHLCV) -> DataFrame:
     """
     payload = F.col("payload")
     is_object = _parse_strictly(payload, "symbol string").isNotNull()
-    parsed = F.coalesce(
-        _parse_strictly(payload, message_schema(fields)),
-        F.when(is_object, _parse_leniently(payload, fields)),
+    names_infinity = payload.contains("INF") | payload.contains("Infinity")
+    parsed = F.when(names_infinity & payload.rlike(_BARE_INFINITY), None).otherwise(
+        F.coalesce(
+            _parse_strictly(payload, message_schema(fields)),
+            F.when(is_object, _parse_leniently(payload, fields)),
+        )
     )
     message = F.col("message")
     return raw.select("msg_offset", "published_at", evaluated_once(parsed).alias("message")).select(
@@ -91,16 +98,15 @@ def _parse_strictly(payload: Column, schema: str) -> Column:
 
 
 def _parse_leniently(payload: Column, fields: Sequence[str]) -> Column:
-    """A JSON object read entry by entry, so that one odd entry does not void the history."""
-    parsed = F.from_json(payload, f"{_QUOTE_SCHEMA}, historical_data array<string>")
+    """A JSON object read entry by entry, so that one odd entry does not void the history.
 
-    def with_typed_entries(message: Column) -> Column:
-        entries = F.transform(
-            message["historical_data"], lambda entry: F.from_json(entry, entry_schema(fields))
-        )
-        return message.withField("historical_data", entries)
-
-    return F.transform(F.array(parsed), with_typed_entries)[0]
+    Entries arrive here as text. Without its quotes, one that was a string cannot pass for a bar.
+    """
+    unquoted = F.regexp_replace(payload, _ESCAPED_QUOTE, "?")
+    texts = F.from_json(unquoted, "historical_data array<string>")["historical_data"]
+    options = {"allowSingleQuotes": "false"}
+    entries = F.transform(texts, lambda text: F.from_json(text, entry_schema(fields), options))
+    return F.from_json(payload, _QUOTE_SCHEMA).withField("historical_data", entries)
 
 
 def explode_entries(messages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,13 +66,17 @@ def resolve_quote_columns(columns: Sequence[str]) -> dict[str, str]:
     return {field: names[0] for field, names in present.items() if names}
 
 
-def board_rows(board: DataFrame) -> DataFrame:
-    """Every board row under this library's field names, with non-finite numbers as null."""
-    flat = flatten_board(board)
-    fields = resolve_quote_columns(flat.columns)
-    symbol = F.col(fields.pop("symbol")).alias("symbol")
-    numbers = [finite(flat[name].try_cast("double")).alias(field) for field, name in fields.items()]
-    return flat.select("polled_at", "row_seq", symbol, *numbers)
+def board_rows(*boards: DataFrame) -> DataFrame:
+    """The rows of boards in any layout, under this library's names; non-finite numbers are null."""
+
+    def resolved(board: DataFrame) -> DataFrame:
+        flat = flatten_board(board)
+        fields = resolve_quote_columns(flat.columns)
+        symbol = F.col(fields.pop("symbol")).alias("symbol")
+        numbers = [finite(flat[name].try_cast("double")).alias(own) for own, name in fields.items()]
+        return flat.select("polled_at", "row_seq", symbol, *numbers)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(resolved, boards))
 
 
 def recency() -> tuple[Column, Column]:
@@ -79,9 +84,9 @@ def recency() -> tuple[Column, Column]:
     return F.col("polled_at"), F.bitwise_not("row_seq").alias("earliness")
 
 
-def live_quotes(board: DataFrame) -> DataFrame:
-    """Each symbol's first row in the latest poll that has it. `polled_at` is never null."""
-    return pick_last(board_rows(board).where(F.col("symbol").isNotNull()), "symbol", *recency())
+def live_quotes(rows: DataFrame) -> DataFrame:
+    """Of `board_rows`, each symbol's first in its latest poll. `polled_at` is never null."""
+    return pick_last(rows.where(F.col("symbol").isNotNull()), "symbol", *recency())
 
 
 def is_quoted() -> Column:
@@ -93,7 +98,7 @@ def attach_quotes(watched: DataFrame, quotes: DataFrame) -> DataFrame:
     """The quote that history messages carry. Without a board row only the price stays null."""
 
     def zero_if_unquoted(name: str) -> Column:
-        return F.when(is_quoted(), F.col(name)).otherwise(0.0)
+        return F.when(is_quoted(), _optional(quotes, name)).otherwise(0.0)
 
     return watched.join(quotes, "symbol", "left").select(
         "symbol",
@@ -122,9 +127,9 @@ def listing_quotes(listings: DataFrame, quotes: DataFrame, preview_size: int = 5
         "listing_pos",
         "organ_name",
         is_quoted().alias("quoted"),
-        to_whole("ref_price").alias("ref_price"),
+        to_whole(_optional(quotes, "ref_price")).alias("ref_price"),
         F.col("match_price").alias("price"),
-        F.col("match_vol").alias("volume"),
+        _optional(quotes, "match_vol").alias("volume"),
         *(["change_pct"] if "change_pct" in quotes.columns else []),
         (is_quoted() & (F.col("listing_pos") <= preview_end.scalar())).alias("in_preview"),
     )
@@ -136,3 +141,8 @@ def with_suggested_prices(priced: DataFrame) -> DataFrame:
     return priced.withColumns(
         {"buy_price": F.rint(price * BUY_FACTOR), "sell_price": F.rint(price * SELL_FACTOR)}
     )
+
+
+def _optional(quotes: DataFrame, name: str) -> Column:
+    """A field of the board, or null if this vendor does not deliver it."""
+    return F.col(name) if name in quotes.columns else F.lit(None).cast("double")

@@ -37,13 +37,15 @@ def poll_prices(rows: DataFrame) -> DataFrame:
 def poll_snapshots(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """One snapshot per poll, each with a row for every one of `symbols`.
 
-    Symbols are hashed into lanes and each poll time is sent to every lane, so the grid comes from
-    an evenly spread equi-join and neither side has to fit in one place.
+    This is the product of polls and symbols. Symbols are dealt into one lane per shuffle partition
+    before they are multiplied, and each poll time is sent to every lane, so all tasks share the
+    output and neither side has to fit in one place.
     """
     lanes = shuffle_partitions(rows.sparkSession)
     polls = rows.select("polled_at").distinct()
     polls = polls.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    grid = symbols.withColumn("lane", F.pmod(F.hash("symbol"), F.lit(lanes))).join(polls, "lane")
+    symbols = symbols.withColumn("lane", F.pmod(F.hash("symbol"), F.lit(lanes)))
+    grid = symbols.repartitionById(lanes, "lane").join(polls.repartitionById(lanes, "lane"), "lane")
     return grid.join(poll_prices(rows), ["polled_at", "symbol"], "left").drop("lane")
 
 

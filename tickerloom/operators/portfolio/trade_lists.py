@@ -15,6 +15,7 @@ from tickerloom.functions.text import shorten
 from tickerloom.operators.common.keyed import top_per_key
 from tickerloom.operators.common.pages import paginate
 from tickerloom.operators.portfolio.positions import TRADE_ORDER, with_owner
+from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
 
 
@@ -60,9 +61,8 @@ def recent_trades(
 def history_pages(enriched: DataFrame, page: int | str | None = None) -> DataFrame:
     """Each user's trades as list lines, newest first, in pages; all pages or the one asked for."""
     notes = F.when(F.col("notes") == "", "-").otherwise(shorten("notes", 20)).alias("notes_short")
-    lines = enriched.select(
-        "trade_id", "user_id", "transaction_date", "symbol", "total_amount", notes
-    )
+    amount = F.col("total_amount").cast(MONEY)
+    lines = enriched.select("trade_id", "user_id", "transaction_date", "symbol", amount, notes)
     return paginate(lines, "user_id", TRADE_ORDER, page).select(
         "trade_id",
         "user_id",

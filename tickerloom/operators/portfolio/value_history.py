@@ -16,9 +16,7 @@ from tickerloom.operators.portfolio.positions import (
     position_effects,
     position_sums,
 )
-
-# The widest price that can be multiplied by a quantity without losing cents.
-_CLOSING_PRICE = "decimal(17,2)"
+from tickerloom.schemas import TOTAL
 
 
 def month_end_values(
@@ -87,7 +85,7 @@ def _monthly_prices(closes: DataFrame) -> DataFrame:
     """Per symbol, a map from month to the latest close by the end of that month."""
     last = pick_last(closes.dropna(subset="close"), ["symbol", "month"], "bar_date")
     valid_in = _months_until_next(Window.partitionBy("symbol").orderBy("month"))
-    entry = F.struct("month", F.col("close").try_cast(_CLOSING_PRICE))
+    entry = F.struct("month", F.col("close").cast(TOTAL))
     return (
         last.withColumn("valid_in", valid_in)
         .withColumn("month", F.explode("valid_in"))

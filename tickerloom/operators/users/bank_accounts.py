@@ -10,7 +10,7 @@ from tickerloom.functions.numbers import or_zero
 from tickerloom.functions.text import non_empty, or_empty, strip
 from tickerloom.operators.cash.wallets import has_status
 from tickerloom.operators.common.changes import insert_rows, with_new_ids
-from tickerloom.operators.common.keyed import broadcast_if_small, lookup, pick_first, with_flag
+from tickerloom.operators.common.keyed import lookup, pick_first, with_flag
 from tickerloom.operators.common.requests import SENT_ORDER, forms, with_action
 from tickerloom.operators.common.running import max_before, rank_in_group, sum_so_far, with_running
 from tickerloom.session import checkpoint
@@ -58,16 +58,27 @@ def _form_fields() -> list[Column]:
     return [*details, is_true("account.is_default").alias("is_default")]
 
 
+def owners_saves(validated: DataFrame, owners: DataFrame) -> DataFrame:
+    """The valid saves by each account's owner, so that no account gets two holders.
+
+    An id belongs to the user that `owners` names for it, or else to the first who saved it.
+    """
+    valid = validated.where(F.col("reject_reason").isNull())
+    firsts = pick_first(valid.select(*HOLDING, *SENT_ORDER), "bank_account_id", *SENT_ORDER)
+    claimed = firsts.join(owners, "bank_account_id", "left_anti").select(*HOLDING)
+    return lookup(valid, owners.unionByName(claimed), HOLDING, "left_semi")
+
+
 def replay_account_changes(
-    requests: DataFrame, users: DataFrame, accounts: DataFrame, cash_txns: DataFrame
+    requests: DataFrame, saves: DataFrame, accounts: DataFrame, cash_txns: DataFrame
 ) -> DataFrame:
-    """The accounts table after all saves, deletes and default choices; one default at most.
+    """The accounts table after `owners_saves`, deletes and default choices; one default at most.
 
     The replay needs no walk through a user's requests. Whether an account is held depends only on
     its last save or delete, the number held is a running sum, and the default is the account
     chosen last, unless a later request took the role from that same account.
     """
-    events = _account_events(requests, users, accounts, cash_txns)
+    events = _account_events(requests, saves, accounts, cash_txns)
     sent, saves = F.struct(*SENT_ORDER), F.col("action") == "account_save"
     changes = events.groupBy(*HOLDING).agg(
         F.max_by("leaves_held", F.when(F.col("leaves_held").isNotNull(), sent)).alias("held"),
@@ -97,14 +108,10 @@ def replay_account_changes(
 
 
 def _account_events(
-    requests: DataFrame, users: DataFrame, accounts: DataFrame, cash_txns: DataFrame
+    requests: DataFrame, saves: DataFrame, accounts: DataFrame, cash_txns: DataFrame
 ) -> DataFrame:
     """The requests that take effect. Each either makes its account the default or unmakes it."""
-    saves = (
-        validate_account_forms(requests, users, accounts)
-        .where(F.col("reject_reason").isNull())
-        .withColumns({"action": F.lit("account_save"), "leaves_held": F.lit(True)})
-    )
+    saves = saves.withColumns({"action": F.lit("account_save"), "leaves_held": F.lit(True)})
     others = forms(requests, ["account_default", "account_delete"], "sent_at", "action", *HOLDING)
     pending = cash_txns.where(has_status("pending")).select("bank_account_id")
     deletes = F.col("action") == "account_delete"
@@ -141,7 +148,7 @@ def default_summary(users: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def add_accounts(accounts: DataFrame, sent: DataFrame, reserved_ids: DataFrame) -> DataFrame:
-    """The accounts table with those described by the `account` form of each `sent` request.
+    """All accounts of the users who gain one by the `account` form of a `sent` request.
 
     An account that its user already has is not added again. The last new account that asks to be
     the default takes over that role; failing that, so does a user's very first account.
@@ -164,7 +171,7 @@ def add_accounts(accounts: DataFrame, sent: DataFrame, reserved_ids: DataFrame)
     stamped = fresh.withColumns({"created_at": F.col("sent_at"), "updated_at": F.col("sent_at")})
     is_default = F.coalesce(F.col("bank_account_id") == F.col("new_default"), "is_default")
     return (
-        lookup(insert_rows(accounts, stamped), defaults, "user_id")
+        lookup(insert_rows(accounts, stamped), defaults, "user_id", "inner")
         .withColumn("is_default", is_default)
         .select(*accounts.columns)
     )
@@ -191,19 +198,10 @@ def judge_deletions(requests: DataFrame, accounts: DataFrame, cash_txns: DataFra
     )
 
 
-def clear_references(cash_txns: DataFrame, deleted_ids: DataFrame) -> DataFrame:
-    """The cash ledger with null in place of the ids of deleted accounts."""
-    kept_id = F.when(~F.col("dangling"), F.col("bank_account_id"))
-    flagged = with_flag(cash_txns, broadcast_if_small(deleted_ids), "dangling")
-    return flagged.withColumn("bank_account_id", kept_id).select(*cash_txns.columns)
-
-
-def account_directory(
-    accounts: DataFrame, users: DataFrame, display_names: bool = False
-) -> DataFrame:
+def account_directory(accounts: DataFrame, users: DataFrame) -> DataFrame:
     """Each user's accounts, default first and then newest, with label, owner name and picture."""
     custom_bank = F.when(F.col("bank_name") == "other", non_empty("other_bank_name"))
-    bank = labelled("bank_name", BANK_NAMES) if display_names else F.col("bank_name")
+    bank = labelled("bank_name", BANK_NAMES)
     label = F.concat_ws(" - ", F.coalesce(custom_bank, bank), "account_number")
     full_name = non_empty(strip(F.concat_ws(" ", "first_name", "last_name")))
     picture = F.coalesce(non_empty("profile_picture"), non_empty("profile_picture_url"))
