@@ -8,40 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.common.keyed import lookup
-from tickerloom.operators.market import assets, listings
-from tickerloom.operators.market.quotes import live_quotes
+from tickerloom.operators.market import asset_edits, assets, listings
 from tickerloom.operators.market.snapshots import live_snapshot
-from tickerloom.plans.defaults import AS_OF
+from tickerloom.plans.defaults import or_now
+from tickerloom.plans.inputs import vendor_quotes
+from tickerloom.plans.journals import unapplied_forms
 from tickerloom.session import checkpoint
 from tickerloom.sources.files import write_files
-from tickerloom.sources.warehouse import Warehouse, append, replace
+from tickerloom.sources.warehouse import Warehouse, append, replace, upsert
+
+FORMS_JOURNAL = "judged_asset_forms"
 
 
 def sync_assets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Merge the vendor's listing and live prices into the assets table.
 
     Returns what happened to each symbol, and reports the counts as `sync_assets`.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    stored, quotes = tables["assets"], live_quotes(tables["quote_board"])
+    stored, quotes = tables["assets"], vendor_quotes(tables)
     plan = checkpoint(assets.plan_sync(stored, tables["listings"], quotes))
     tables.commit(
-        {"assets": replace(assets.apply_sync(stored, plan, as_of))},
+        {"assets": replace(assets.apply_sync(stored, plan, or_now(as_of)))},
         {"sync_assets": assets.sync_counts(plan)},
     )
     return plan
 
 
 def refresh_asset_prices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Log a price snapshot of all listed symbols and update the prices of known assets."""
     tables = Warehouse(spark, data_dir, out_dir)
     stored, symbols = tables["assets"], listings.listed_symbols(tables["listings"])
-    quotes = live_quotes(tables.as_delivered("quote_board"))
-    snapshot = checkpoint(live_snapshot(symbols, quotes, as_of))
+    snapshot = checkpoint(live_snapshot(symbols, vendor_quotes(tables), or_now(as_of)))
     write_files(snapshot, f"{tables.out_dir}/logs/live_snapshots", "csv")
     refreshed = assets.refresh_prices(stored, snapshot)
     tables.commit(
@@ -56,7 +58,7 @@ def refresh_asset_prices(
 
 
 def quote_symbols(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Answer price requests with a live or stored price, and store the live ones.
 
@@ -64,20 +66,21 @@ def quote_symbols(
     """
     tables = Warehouse(spark, data_dir, out_dir)
     stored, asked = tables["assets"], assets.price_requests(tables["web_requests"])
-    symbols, quotes = asked.select("symbol").distinct(), live_quotes(tables["quote_board"])
+    symbols, quotes = asked.select("symbol").distinct(), vendor_quotes(tables)
     resolved = checkpoint(assets.resolve_prices(symbols, quotes, stored, tables["listings"]))
-    tables.commit({"assets": replace(assets.apply_live_prices(stored, resolved, as_of))})
+    tables.commit({"assets": replace(assets.apply_live_prices(stored, resolved, or_now(as_of)))})
     answers = lookup(asked, resolved, "symbol").fillna({"source": "not_found", "new_asset": False})
     return answers.select("request_id", *resolved.columns)
 
 
 def ensure_ordered_assets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Create the assets that buy orders name but the assets table lacks."""
     tables = Warehouse(spark, data_dir, out_dir)
     wanted = checkpoint(ordered_assets(tables))
-    tables.commit({"assets": append(assets.new_asset_rows(wanted, tables["assets"], as_of))})
+    rows = assets.new_asset_rows(wanted, tables["assets"], or_now(as_of))
+    tables.commit({"assets": append(rows)})
     return wanted
 
 
@@ -87,11 +90,29 @@ def ordered_assets(tables: Warehouse) -> DataFrame:
         tables["web_requests"],
         tables["portfolios"],
         tables["assets"],
-        live_quotes(tables["quote_board"]),
+        vendor_quotes(tables),
         tables["listings"],
     )
 
 
+def apply_asset_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the forms that create or edit assets into the assets table, keeping symbols unique.
+
+    Each form is judged once; `judged_asset_forms` has the reason for every refusal. Returns all
+    assets with what happened to them.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    stored, forms = tables["assets"], unapplied_forms(tables, FORMS_JOURNAL, "asset_forms")
+    judged = checkpoint(asset_edits.validate_asset_forms(forms, stored, tables["app_users"]))
+    merged = asset_edits.merge_asset_forms(stored, judged)
+    changed = merged.where(F.col("action") != "kept").select(*stored.columns)
+    verdicts = judged.select("form_id", "asset_id", "reject_reason")
+    tables.commit({"assets": upsert(changed, "asset_id"), FORMS_JOURNAL: append(verdicts)})
+    return merged
+
+
 def resolve_company_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

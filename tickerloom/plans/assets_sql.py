@@ -1,6 +1,6 @@
 """What the jobs in `assets` return, as DuckDB SQL."""
 
-from tickerloom.plans.common_sql import FIRST_LISTINGS, REQUESTS, money
+from tickerloom.plans.common_sql import FIRST_LISTINGS, REQUESTS, money, stripped
 from tickerloom.plans.feed_sql import LIVE_QUOTES
 
 _ASKED = f"""{REQUESTS},
@@ -84,3 +84,37 @@ WITH {_ASKED}
 SELECT symbol, count(*) AS request_count, min(sent_at) AS first_asked, max(sent_at) AS last_asked
 FROM asked ANTI JOIN listings ON ticker = symbol GROUP BY symbol
 """
+
+_FORM_TEXTS = ", ".join(
+    f"{stripped(f"coalesce(asset.{name}, '')")} AS {name}"
+    for name in ("symbol", "name", "sector", "description")
+)
+
+APPLY_ASSET_CHANGES = f"""
+WITH forms AS (
+    SELECT form_id, sent_at, user_id, asset_id, {_FORM_TEXTS}, asset.type, asset.current_price
+    FROM asset_forms
+),
+sound AS (
+    SELECT *, first(asset_id) OVER (PARTITION BY symbol ORDER BY sent_at, form_id) AS first_id
+    FROM forms SEMI JOIN app_users USING (user_id)
+    WHERE length(symbol) BETWEEN 1 AND 10 AND length(name) BETWEEN 1 AND 100
+      AND length(sector) BETWEEN 1 AND 50 AND type IN ('stock', 'bond', 'fund')
+      AND current_price IS NOT NULL
+),
+accepted AS (
+    SELECT s.* FROM sound s LEFT JOIN assets a USING (symbol)
+    WHERE s.asset_id = coalesce(a.asset_id, first_id)
+),
+merged AS (
+    (SELECT DISTINCT ON (asset_id) asset_id,
+            if(asset_id IN (SELECT asset_id FROM assets), 'updated', 'inserted') AS action,
+            symbol, name, type, sector, description, current_price, sent_at AS last_updated
+     FROM accepted ORDER BY sent_at DESC, form_id DESC)
+    UNION ALL BY NAME
+    SELECT *, 'kept' AS action FROM assets ANTI JOIN accepted USING (asset_id)
+)
+SELECT *, (SELECT count(*) FROM forms f ANTI JOIN accepted USING (form_id)
+           WHERE f.asset_id = merged.asset_id) AS refused_forms
+FROM merged
+"""

@@ -1,11 +1,15 @@
-"""The business dates that jobs assume unless told otherwise. No result depends on the clock."""
+"""What jobs assume about time unless told otherwise."""
 
-from datetime import UTC, date, datetime, timedelta
+from __future__ import annotations
 
-# The moment of the ledger export. Pass `as_of` to run a job for another one.
-AS_OF = datetime(2024, 7, 1, tzinfo=UTC)
+from datetime import UTC, date, datetime, timedelta
 
 # How far back published histories and fallback charts reach, and what counts as recent.
 HISTORY_START = date(2020, 1, 1)
 CHART_START = date(2000, 1, 1)
 RECENT = timedelta(days=30)
+
+
+def or_now(as_of: datetime | None) -> datetime:
+    """The moment that a job runs for."""
+    return as_of or datetime.now(UTC)

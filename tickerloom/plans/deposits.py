@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.cash import codes, deposits, statement
+from tickerloom.operators.cash.forms import ledger_rows
 from tickerloom.operators.cash.wallets import apply_cash_changes
 from tickerloom.operators.common.requests import with_action
 from tickerloom.operators.users.bank_accounts import add_accounts
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, append, replace
+from tickerloom.sources.warehouse import Warehouse, Write, append, upsert
 
 CREDITS_TABLE = "deposit_credits"
 
@@ -27,7 +30,7 @@ def accept_deposit_requests(
     # An account form that is still to be applied brings its own id.
     reserved_ids = with_action(requests, "account_save").select("bank_account_id")
     extended = add_accounts(accounts, judged.where("new_account"), reserved_ids)
-    tables.commit({"bank_accounts": replace(extended)})
+    tables.commit({"bank_accounts": upsert(extended, "bank_account_id")})
     return judged.select("request_id", "user_id", "amount", "outcome", "new_account")
 
 
@@ -69,22 +72,30 @@ def unclaimed_bank_lines(
 
 def post_deposits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Verify deposit claims against the bank statement and credit each payment code once."""
-    judged = credit_deposits(Warehouse(spark, data_dir, out_dir))
+    tables = Warehouse(spark, data_dir, out_dir)
+    judged = credit_deposits(tables, tables["web_requests"])
     return judged.select("request_id", "user_id", "code", "outcome", "credited")
 
 
-def credit_deposits(tables: Warehouse) -> DataFrame:
-    """Commit the cash rows, balances and `deposit_credits` of `post_deposits` together."""
+def credit_deposits(
+    tables: Warehouse,
+    requests: DataFrame,
+    reserved_ids: Sequence[int] = (),
+    journal: Mapping[str, Write] | None = None,
+) -> DataFrame:
+    """Commit the cash rows, balances and `deposit_credits` of these claims with any `journal`."""
     users, ledger = tables["app_users"], tables["cash_txns"]
-    claims = statement.deposit_claims(tables["web_requests"])
+    claims = statement.deposit_claims(requests)
     judged = checkpoint(deposits.judge_claims(claims, _lines(tables), users, ledger))
     posted = deposits.only_posted(judged)
-    funded = apply_cash_changes(users, posted.withColumn("change", F.col("credited")))
+    funded = checkpoint(apply_cash_changes(users, posted.withColumn("change", F.col("credited"))))
+    rows = ledger_rows(deposits.as_deposits(posted), funded, ledger, reserved_ids)
     tables.commit(
         {
-            "cash_txns": append(deposits.deposit_rows(posted, funded, ledger)),
-            "app_users": replace(funded),
+            "cash_txns": append(rows),
+            "app_users": upsert(funded, "user_id"),
             CREDITS_TABLE: append(posted.drop("outcome")),
+            **(journal or {}),
         }
     )
     return judged

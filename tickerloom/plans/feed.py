@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import within
+from tickerloom.functions.columns import is_true, within
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.market import messages, quotes, snapshots
 from tickerloom.operators.market.bars import (
@@ -20,11 +20,12 @@ from tickerloom.operators.market.bars import (
 )
 from tickerloom.operators.market.documents import message_closes
 from tickerloom.operators.market.listings import listed_symbols
-from tickerloom.plans.defaults import AS_OF, HISTORY_START
+from tickerloom.plans.defaults import HISTORY_START, or_now
+from tickerloom.plans.inputs import BARS_TABLE, vendor_bars, vendor_board, vendor_quotes
 from tickerloom.session import side_by_side
 from tickerloom.sources import files, folders
 from tickerloom.sources.topics import Topic, topic_or_default
-from tickerloom.sources.warehouse import Warehouse, append, replace
+from tickerloom.sources.warehouse import Warehouse, append, replace, upsert
 
 # Feeds that only ever grow: how each is read, and the id of its rows.
 _GROWING_FEEDS = {
@@ -42,13 +43,32 @@ def load_bar_files(
     file_format: str = "csv",
     symbols: Sequence[str] | None = None,
     start: date | None = HISTORY_START,
-    end: date | None = AS_OF.date(),
+    end: date | None = None,
 ) -> DataFrame:
-    """Load the vendor's bar files in `data_dir` into `bars`, one row per symbol and day."""
+    """Merge the vendor's bar files in `data_dir` into `bars`, one row per symbol and day.
+
+    Every job on the same `out_dir` that reads the vendor's bars sees these too.
+    """
     tables = Warehouse(spark, data_dir, out_dir)
-    bars = current_bars(files.scan_bars(spark, data_dir, file_format), symbols, start, end)
-    tables.commit({"bars": replace(bars)})
-    return tables["bars"]
+    merge_bar_files(tables, file_format, symbols, start, end)
+    return tables[BARS_TABLE]
+
+
+def merge_bar_files(
+    tables: Warehouse,
+    file_format: str,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> None:
+    """Store the delivered bars that are new, or landed later than the stored one of their day."""
+    delivered = files.scan_bars(tables.spark, tables.data_dir, file_format)
+    bars = current_bars(delivered, symbols, start, end)
+    if BARS_TABLE in tables:
+        stored = tables[BARS_TABLE].select(*BAR_KEY, F.col("load_seq").alias("stored_seq"))
+        outdated = is_true(F.col("load_seq") <= F.col("stored_seq"))
+        bars = bars.join(stored, list(BAR_KEY), "left").where(~outdated).drop("stored_seq")
+    tables.commit({BARS_TABLE: upsert(bars, ["bar_date", "symbol"])})
 
 
 def load_vendor_files(
@@ -73,7 +93,7 @@ def load_vendor_files(
 
 def bar_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per symbol, the flaws in the vendor's bars that weaken its indicators."""
-    return feed_quality(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+    return feed_quality(vendor_bars(Warehouse(spark, data_dir, out_dir)))
 
 
 def publish_market_history(
@@ -86,43 +106,43 @@ def publish_market_history(
     end: date | None = None,
     history_topic: str | None = None,
     snapshot_topic: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Publish one history message per watched symbol, and a snapshot of their live prices.
 
-    Every listed ticker is watched unless a list is given, and bars end on the day of `as_of`
-    unless `end` is. Returns the history topic read back, one row per bar.
+    Every listed ticker is watched unless a list is given. Returns this run's messages as read
+    back from the topic, one row per bar.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    topic = ingest(tables, as_of, watch_list, start, end, history_topic, snapshot_topic)
-    entries = messages.explode_entries(messages.decode_messages(topic.read(spark)))
+    history = topic_or_default(history_topic, tables.out_dir, "history")
+    is_new = ingest(tables, history, or_now(as_of), watch_list, start, end, snapshot_topic)
+    entries = messages.explode_entries(messages.decode_messages(history.read(spark).where(is_new)))
     return entries.select(*BAR_KEY, "position", *OHLCV, *messages.QUOTE_FIELDS)
 
 
 def ingest(
     tables: Warehouse,
+    history: Topic,
     as_of: datetime,
     watch_list: Sequence[str] | None = None,
     start: date = HISTORY_START,
     end: date | None = None,
-    history_topic: str | None = None,
     snapshot_topic: str | None = None,
-) -> Topic:
-    """The publishing step of `publish_market_history`; returns the history topic."""
+) -> Column:
+    """The publishing step of `publish_market_history`; returns a filter for its histories."""
     if watch_list is None:
         watched = listed_symbols(tables["listings"])
     else:
         watched = tables.spark.createDataFrame(sorted(set(watch_list)), "string").toDF("symbol")
-    quoted = quotes.attach_quotes(watched, quotes.live_quotes(tables["quote_board"]))
-    bars = current_bars(tables["daily_bars"], watch_list, start, end or as_of.date())
-    history = topic_or_default(history_topic, tables.out_dir, "history")
+    quoted = quotes.attach_quotes(watched, vendor_quotes(tables))
+    bars = current_bars(vendor_bars(tables), watch_list, start, end)
     prices = topic_or_default(snapshot_topic, tables.out_dir, "snapshots")
-    side_by_side(
+    is_new, _ = side_by_side(
         tables.spark,
         lambda: history.publish(messages.build_messages(bars, quoted), as_of),
         lambda: prices.publish(snapshots.snapshot_messages(quoted, as_of), as_of),
     )
-    return history
+    return is_new
 
 
 def decode_history_messages(
@@ -157,22 +177,20 @@ def stale_histories(
     """The symbols to publish again, because their current message disagrees with the vendor."""
     tables = Warehouse(spark, data_dir, out_dir)
     published = message_closes(tables["history_messages"]).where(within("bar_date", start))
-    return history_differences(published, current_bars(tables["daily_bars"], start=start))
+    return history_differences(published, current_bars(vendor_bars(tables), start=start))
 
 
 def live_price_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the market page's price board as JSON records, and return them read back."""
     tables = Warehouse(spark, data_dir, out_dir)
-    live = quotes.live_quotes(tables.as_delivered("quote_board"))
-    board = quotes.price_board(live, listed_symbols(tables["listings"]))
+    board = quotes.price_board(vendor_quotes(tables), listed_symbols(tables["listings"]))
     return files.write_files(board, tables.new_folder("price_board"), "json")
 
 
 def listing_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The listing with each ticker's reference price and latest match, marking the preview."""
     tables = Warehouse(spark, data_dir, out_dir)
-    live = quotes.live_quotes(tables.as_delivered("quote_board"))
-    return quotes.listing_quotes(tables["listings"], live)
+    return quotes.listing_quotes(tables["listings"], vendor_quotes(tables))
 
 
 def price_snapshots(
@@ -189,7 +207,7 @@ def price_snapshots(
     """
     tables = Warehouse(spark, data_dir, out_dir)
     log_dir = f"{tables.out_dir}/logs/poll_snapshots"
-    rows = quotes.board_rows(tables["quote_board"])
+    rows = vendor_board(tables)
     if folders.exists(spark, log_dir):
         logged = files.read_files(spark, log_dir, snapshots.SNAPSHOT_SCHEMA, "csv")
         rows = lookup(rows, logged.select("polled_at").distinct(), "polled_at", "left_anti")
@@ -201,5 +219,5 @@ def price_snapshots(
 def snapshot_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per board poll, how many listed symbols and stored assets got a price."""
     tables = Warehouse(spark, data_dir, out_dir)
-    rows = quotes.board_rows(tables["quote_board"])
+    rows = vendor_board(tables)
     return snapshots.snapshot_coverage(rows, listed_symbols(tables["listings"]), tables["assets"])

@@ -4,6 +4,7 @@ from tickerloom.plans.common_sql import FIRST_LISTINGS, finite, strict_date
 
 _OHLCV = ("open", "high", "low", "close", "volume")
 _QUOTE = ("current_price", "ceiling", "floor", "vol")
+_JSON_STRING = r"""'"(?:[^"\\]|\\.)*"'"""
 
 
 def _json_numbers(document: str, names: tuple[str, ...]) -> str:
@@ -36,6 +37,7 @@ MESSAGES = f"""
 objects AS (
     SELECT msg_offset, published_at,
            CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT'
+                     AND NOT contains(regexp_replace(payload, {_JSON_STRING}, '', 'g'), 'I')
                 THEN TRY_CAST(payload AS JSON) END AS body
     FROM history_messages
 ),

@@ -1,26 +1,27 @@
-"""Jobs that check and book buy and sell orders, and the ledger run that ends in net worth."""
+"""Jobs that check and book orders and trades, and the ledger run that ends in net worth."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.cash.wallets import apply_cash_changes
+from tickerloom.operators.common.changes import shaped_like
 from tickerloom.operators.market.assets import new_asset_rows
-from tickerloom.operators.portfolio import orders, settlement
-from tickerloom.operators.portfolio.positions import positions_table, valued_positions
+from tickerloom.operators.portfolio import orders, positions, settlement
+from tickerloom.operators.portfolio.manual_trades import positions_after, validate_trade_forms
 from tickerloom.operators.portfolio.valuation import net_worth, portfolio_totals
 from tickerloom.plans.assets import ordered_assets
-from tickerloom.plans.defaults import AS_OF
+from tickerloom.plans.defaults import or_now
 from tickerloom.plans.deposits import CREDITS_TABLE, credit_deposits
-from tickerloom.plans.journals import unapplied_requests
+from tickerloom.plans.journals import unapplied_forms, unapplied_requests
 from tickerloom.schemas import TRADE_SIDES
 from tickerloom.session import checkpoint, side_by_side
-from tickerloom.sources.warehouse import Warehouse, append, replace
+from tickerloom.sources.warehouse import Warehouse, Write, append, replace, upsert
 
 SETTLED_TABLE = "settled_orders"
+FORMS_JOURNAL = "judged_trade_forms"
 
 
 def validate_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,12 +34,13 @@ def validate_orders(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def precheck_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each valid order alone against stored cash and holdings. Nothing is booked."""
     tables = Warehouse(spark, data_dir, out_dir)
-    funded = orders.with_opening_balances(_validated(tables), tables["app_users"], tables["trades"])
+    totals = positions.position_totals(tables["trades"])
+    funded = orders.with_opening_balances(_validated(tables), tables["app_users"], totals)
     return orders.precheck_orders(funded)
 
 
 def settle_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Book orders in sequence against each user's cash and holdings.
 
@@ -46,13 +48,13 @@ def settle_orders(
     order in the journal keeps its outcome and is never tried again. Returns the journal.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    _book_orders(tables, as_of)
+    book_orders(tables, or_now(as_of))
     journal = tables[SETTLED_TABLE]
     return journal.select("request_id", "user_id", "outcome", "cash_after", "holding_after")
 
 
 def ledger_end_to_end(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """The whole ledger flow: credit deposits, book orders, rebuild positions, report net worth.
 
@@ -60,8 +62,8 @@ def ledger_end_to_end(
     on the same `out_dir` after a failure at any point.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    credit_deposits(tables)
-    _book_orders(tables, as_of)
+    credit_deposits(tables, tables["web_requests"])
+    book_orders(tables, or_now(as_of), rebuild=True)
     return net_worth(
         tables["app_users"],
         portfolio_totals(tables["portfolios"], tables["positions"]),
@@ -70,31 +72,75 @@ def ledger_end_to_end(
     )
 
 
-def _validated(tables: Warehouse) -> DataFrame:
-    return orders.validate_orders(tables["web_requests"], tables["portfolios"], tables["assets"])
+def book_manual_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book the valid trades that were entered by hand, and update their positions.
 
+    Cash and holdings are not checked, and no cash moves. Each form is judged once, and the
+    journal `judged_trade_forms` is returned.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    trades, portfolios, assets = tables["trades"], tables["portfolios"], tables["assets"]
+    forms = unapplied_forms(tables, FORMS_JOURNAL, "trade_forms")
+    judged = checkpoint(validate_trade_forms(forms, tables["app_users"], portfolios, assets))
+    totals = checkpoint(positions.position_totals(trades))
+
+    booked = settlement.only_booked(judged)
+    new_trades = shaped_like(positions.with_trade_ids(booked, "form_id", totals), trades)
+    outcomes = judged.select("form_id", *positions.POSITION_KEY, "outcome")
+    outcomes = outcomes.join(positions_after(booked, totals), "form_id", "left")
+    tables.commit(
+        {
+            FORMS_JOURNAL: append(outcomes),
+            "trades": append(new_trades),
+            "positions": _moved_positions(tables, totals, new_trades, assets),
+        }
+    )
+    return tables[FORMS_JOURNAL]
 
-def _book_orders(tables: Warehouse, as_of: datetime) -> None:
+
+def book_orders(tables: Warehouse, as_of: datetime, rebuild: bool = False) -> None:
+    """Commit everything that `settle_orders` changes. The stored trades are read once."""
     users, trades, assets = tables["app_users"], tables["trades"], tables["assets"]
     requests = unapplied_requests(tables, SETTLED_TABLE, TRADE_SIDES)
     unsettled = orders.validate_orders(requests, tables["portfolios"], assets)
+    totals = checkpoint(positions.position_totals(trades))
     # Trades may name assets that no longer exist; a new asset must not inherit those.
-    new_assets = new_asset_rows(ordered_assets(tables), assets, as_of, trades.select("asset_id"))
+    traded_ids = totals.select("asset_id")
     settled, new_assets = side_by_side(
         tables.spark,
-        lambda: checkpoint(settlement.settle_orders(unsettled, users, trades)),
-        partial(checkpoint, new_assets),
+        lambda: checkpoint(settlement.settle_orders(unsettled, users, totals)),
+        lambda: checkpoint(new_asset_rows(ordered_assets(tables), assets, as_of, traded_ids)),
     )
-
     all_assets = assets.unionByName(new_assets)
-    new_trades = settlement.booked_trades(settled, trades, all_assets)
-    positions = valued_positions(trades.unionByName(new_trades), tables["portfolios"], all_assets)
+    new_trades = shaped_like(settlement.booked_trades(settled, totals, all_assets), trades)
+    wallets = apply_cash_changes(users, settlement.cash_changes(settled))
     tables.commit(
         {
             SETTLED_TABLE: append(settled),
             "assets": append(new_assets),
             "trades": append(new_trades),
-            "app_users": replace(apply_cash_changes(users, settlement.cash_changes(settled))),
-            "positions": replace(positions_table(positions)),
+            "app_users": upsert(wallets, "user_id"),
+            "positions": _moved_positions(tables, totals, new_trades, all_assets, rebuild),
         }
     )
+
+
+def _validated(tables: Warehouse) -> DataFrame:
+    return orders.validate_orders(tables["web_requests"], tables["portfolios"], tables["assets"])
+
+
+def _moved_positions(
+    tables: Warehouse,
+    totals: DataFrame,
+    new_trades: DataFrame,
+    assets: DataFrame,
+    rebuild: bool = False,
+) -> Write:
+    """Store the positions that the new trades move; all of them to `rebuild` or to begin."""
+    everything = rebuild or "positions" not in tables
+    if not everything:
+        totals = totals.join(new_trades, list(positions.POSITION_KEY), "left_semi")
+    moved = positions.as_positions(positions.add_trades(totals, new_trades))
+    valued = positions.with_owner(positions.mark_to_market(moved, assets), tables["portfolios"])
+    rows = positions.positions_table(valued)
+    return replace(rows) if everything else upsert(rows, positions.POSITION_KEY)

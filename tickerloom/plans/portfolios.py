@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import matching
-from tickerloom.operators.common.changes import delete_rows
-from tickerloom.operators.market.bars import daily_closes
+from tickerloom.functions.columns import matching, within
 from tickerloom.operators.market.studies import sell_alerts
-from tickerloom.operators.portfolio import edits, valuation
+from tickerloom.operators.portfolio import edits, risk, valuation
 from tickerloom.operators.portfolio.positions import (
     mark_to_market,
     net_positions,
+    only_open,
     positions_table,
     valued_positions,
 )
 from tickerloom.operators.portfolio.value_history import month_end_values
-from tickerloom.plans.defaults import AS_OF, RECENT
+from tickerloom.plans.defaults import RECENT, or_now
+from tickerloom.plans.inputs import vendor_closes
 from tickerloom.plans.journals import journal_entries, unapplied_requests
 from tickerloom.plans.state import symbol_summaries
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, append, replace
+from tickerloom.sources.warehouse import Warehouse, append, delete, replace, upsert
 
 CHANGES_JOURNAL = "applied_portfolio_requests"
+PORTFOLIO_CHILDREN = ("trades", "positions", "live_positions")
 
 
 def rebuild_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,12 +89,12 @@ def user_goal_progress(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def user_dashboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Every user's dashboard: total value, return, open positions, recent trading and cash."""
     tables = Warehouse(spark, data_dir, out_dir)
     users, portfolios, trades = tables["app_users"], tables["portfolios"], tables["trades"]
-    return valuation.dashboard(users, portfolios, _marked(tables), trades, as_of - RECENT)
+    return valuation.dashboard(users, portfolios, _marked(tables), trades, or_now(as_of) - RECENT)
 
 
 def portfolio_value_history(
@@ -102,17 +103,35 @@ def portfolio_value_history(
     out_dir: str | None = None,
     *,
     months: int = 12,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Each portfolio's cost and market value at the month ends before `as_of`."""
     tables = Warehouse(spark, data_dir, out_dir)
-    last_month_end = as_of.date().replace(day=1) - timedelta(days=1)
-    closes = daily_closes(tables["daily_bars"])
+    last_month_end = or_now(as_of).date().replace(day=1) - timedelta(days=1)
+    closes = vendor_closes(tables)
     return month_end_values(
         tables["trades"], tables["portfolios"], tables["assets"], closes, last_month_end, months
     )
 
 
+def portfolio_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Volatility and value at risk of every portfolio's holdings, beside its declared tolerance.
+
+    The daily price moves from `start` to `end` are replayed on today's open positions.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    returns = risk.daily_returns(vendor_closes(tables)).where(within("bar_date", start, end))
+    risks = risk.historical_risk(only_open(_positions(tables)), returns)
+    return tables["portfolios"].select("portfolio_id", "risk_tolerance").join(risks, "portfolio_id")
+
+
 def holding_signal_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -133,7 +152,7 @@ def validate_portfolios(
 def apply_portfolio_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge valid portfolio forms into the portfolios table; a delete takes the trades along.
+    """Merge valid portfolio forms into their table; a delete takes trades and positions along.
 
     Each form is handled once. Invalid ones go to `rejected_portfolio_changes` with their reason.
     """
@@ -142,12 +161,12 @@ def apply_portfolio_changes(
     requests = unapplied_requests(tables, CHANGES_JOURNAL, edits.ACTIONS)
     changes = checkpoint(_changes(tables, requests))
     merged = checkpoint(edits.merge_changes(portfolios, changes))
-    remaining = merged.where(F.col("action") != "deleted").select(*portfolios.columns)
-    rejected = _verdicts(changes).dropna(subset="reject_reason")
+    saved = merged.where(F.col("action").isin("inserted", "updated")).select(*portfolios.columns)
+    deleted, rejected = edits.deleted_ids(merged), _verdicts(changes).dropna(subset="reject_reason")
     tables.commit(
         {
-            "portfolios": replace(remaining),
-            "trades": replace(delete_rows(trades, edits.deleted_ids(merged))),
+            "portfolios": upsert(saved, "portfolio_id", removed=deleted),
+            **{child: delete(deleted) for child in PORTFOLIO_CHILDREN if child in tables},
             "rejected_portfolio_changes": append(rejected),
             CHANGES_JOURNAL: journal_entries(requests),
         }

@@ -6,7 +6,6 @@ from tickerloom.plans.common_sql import (
     dotted,
     half_even,
     local_time,
-    money,
     percent,
     stripped,
     total,
@@ -167,7 +166,8 @@ sums AS (
     FROM dated WHERE day <= month_end GROUP BY ALL
 ),
 priced AS (
-    SELECT s.*, {unit_price("spent", "bought")} AS average_price, {money("close")} AS price
+    SELECT s.*, {unit_price("spent", "bought")} AS average_price,
+           CAST(close::VARCHAR AS DECIMAL(19,2)) AS price
     FROM sums s ASOF LEFT JOIN (SELECT * FROM bars WHERE close IS NOT NULL) b
       ON s.symbol = b.symbol AND s.month_end >= b.bar_date
 )
@@ -207,3 +207,29 @@ SELECT portfolio_id,
 FROM portfolios p FULL JOIN applied a USING (portfolio_id) LEFT JOIN traded USING (portfolio_id)
 WHERE saved OR p.user_id IS NOT NULL
 """
+
+PORTFOLIO_RISK = f"""
+WITH {BARS}, {POSITIONS},
+moves AS (
+    SELECT symbol, bar_date,
+           close / lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) - 1 AS move
+    FROM bars WHERE close > 0
+    QUALIFY move IS NOT NULL AND bar_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30'
+),
+risks AS (
+    SELECT portfolio_id, count(*) AS days, stddev_samp(profit) AS volatility,
+           -min(profit) AS worst_loss,
+           -list_sort(list(profit))[(count(*) + 19) // 20] AS value_at_risk
+    FROM (SELECT portfolio_id, sum(value::DOUBLE * move) AS profit
+          FROM held JOIN moves USING (symbol) GROUP BY portfolio_id, bar_date)
+    GROUP BY portfolio_id
+),
+worth AS (
+    SELECT portfolio_id, {total("sum(value)")} AS value,
+           {total("sum(value) FILTER (symbol IN (SELECT symbol FROM moves))")} AS covered_value
+    FROM held GROUP BY portfolio_id
+)
+SELECT portfolio_id, risk_tolerance, value, covered_value, coalesce(days, 0) AS day_count,
+       volatility, worst_loss, value_at_risk
+FROM worth JOIN portfolios USING (portfolio_id) LEFT JOIN risks USING (portfolio_id)
+"""

@@ -9,8 +9,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.market import direction, indicators, studies
-from tickerloom.operators.market.bars import BAR_KEY, daily_closes
-from tickerloom.plans.defaults import AS_OF, RECENT
+from tickerloom.operators.market.backtest import backtest
+from tickerloom.operators.market.bars import BAR_KEY
+from tickerloom.plans.inputs import vendor_closes
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ def moving_averages(
     lengths: Sequence[int] = indicators.AVERAGE_LENGTHS,
 ) -> DataFrame:
     """Moving averages of the close for every symbol and day."""
-    closes = daily_closes(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+    closes = vendor_closes(Warehouse(spark, data_dir, out_dir))
     return indicators.with_moving_averages(closes, lengths)
 
 
@@ -36,7 +37,7 @@ def rsi(
     without_loss: float = 0.0,
 ) -> DataFrame:
     """Daily change, gain, loss and the relative strength index for every symbol."""
-    closes = daily_closes(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+    closes = vendor_closes(Warehouse(spark, data_dir, out_dir))
     return indicators.with_rsi(closes, period, without_loss).drop("close")
 
 
@@ -50,7 +51,7 @@ def macd(
     signal: int = 9,
 ) -> DataFrame:
     """Exponential averages and the MACD line, signal and histogram over each whole history."""
-    closes = daily_closes(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+    closes = vendor_closes(Warehouse(spark, data_dir, out_dir))
     return indicators.with_macd(closes, fast, slow, signal).drop("close")
 
 
@@ -69,10 +70,15 @@ def signal_forward_returns(
     horizons: Sequence[int] = (1, 5, 20),
 ) -> DataFrame:
     """Judge the trading rules by the price moves that followed each suggestion."""
-    closes = daily_closes(Warehouse(spark, data_dir, out_dir)["daily_bars"])
+    closes = vendor_closes(Warehouse(spark, data_dir, out_dir))
     return studies.forward_returns(closes, horizons)
 
 
+def backtest_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the suggestions through each symbol's history and compare with buying and holding."""
+    return backtest(_signals(Warehouse(spark, data_dir, out_dir)))
+
+
 def industry_signal_breadth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -94,7 +100,7 @@ def learned_direction_signal(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    test_from: date = (AS_OF - RECENT).date(),
+    test_from: date,
     horizon: int = 5,
 ) -> DataFrame:
     """Learn from the indicators the chance that a close is higher `horizon` bars later.
@@ -113,4 +119,4 @@ def learned_direction_signal(
 
 
 def _signals(tables: Warehouse) -> DataFrame:
-    return indicators.with_indicators(daily_closes(tables["daily_bars"]))
+    return indicators.with_indicators(vendor_closes(tables))

@@ -101,3 +101,32 @@ SELECT trade_id, t.symbol, bar_date AS signal_date, suggestion,
             ELSE 'against' END AS verdict
 FROM traded t ASOF LEFT JOIN signals s ON t.symbol = s.symbol AND t.day > s.bar_date
 """
+
+BACKTEST_SIGNALS = f"""
+WITH RECURSIVE {BARS}, {SIGNALS},
+days AS MATERIALIZED (
+    SELECT symbol, close, row_number() OVER by_day AS day,
+           lag(suggestion, 1, '') OVER by_day AS advice
+    FROM signals WHERE close > 0 WINDOW by_day AS (PARTITION BY symbol ORDER BY bar_date)
+),
+replay(symbol, day, close, bought, sold, paid, cash, shares) AS (
+    SELECT symbol, day, close, false, false, close, 1::DOUBLE, 0::DOUBLE FROM days WHERE day = 1
+    UNION ALL
+    SELECT d.symbol, d.day, d.close, shares = 0 AND advice IN ('BUY', 'WATCH/BUY') AS buys,
+           shares > 0 AND advice IN ('SELL/AVOID', 'HOLD/SELL') AS sells, if(buys, d.close, paid),
+           if(buys, 0, if(sells, shares * d.close, cash)),
+           if(sells, 0, if(buys, cash / d.close, shares))
+    FROM replay r JOIN days d ON d.symbol = r.symbol AND d.day = r.day + 1
+),
+valued AS (
+    SELECT *, cash + shares * close AS equity,
+           equity / max(equity) OVER (PARTITION BY symbol ORDER BY day) AS peak_ratio
+    FROM replay
+)
+SELECT symbol, count(*) AS bar_count, count(*) FILTER (bought) AS buys,
+       count(*) FILTER (sold) AS sells, count(*) FILTER (sold AND close > paid) AS wins,
+       arg_max(equity, day) AS final_equity,
+       arg_max(close, day) / arg_min(close, day) AS hold_equity,
+       min(peak_ratio) AS worst_peak_ratio
+FROM valued GROUP BY symbol
+"""

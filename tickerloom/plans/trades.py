@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import LOCAL_ZONE
 from tickerloom.operators.portfolio import positions, trade_lists, trade_stats
+from tickerloom.schemas import MONEY
 from tickerloom.sources.warehouse import Warehouse
 
-# The first and the last trading day of the half-year before the ledger export, at local midnight.
-HALF_YEAR_START = datetime(2024, 1, 2, tzinfo=ZoneInfo(LOCAL_ZONE))
-HALF_YEAR_END = datetime(2024, 6, 28, tzinfo=ZoneInfo(LOCAL_ZONE))
-
 
 def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quantity and average cost of the position after every trade."""
@@ -36,12 +32,12 @@ def trade_history_pages(
     out_dir: str | None = None,
     *,
     portfolio_id: int | None = None,
-    transaction_type: str | None = "buy",
-    start: datetime | None = HALF_YEAR_START,
-    end: datetime | None = HALF_YEAR_END,
+    transaction_type: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
     page: str | None = None,
 ) -> DataFrame:
-    """Every user's filtered trade history, newest first, in pages of ten. None lifts a filter."""
+    """Every user's trade history under the given filters, newest first, in pages of ten."""
     tables = Warehouse(spark, data_dir, out_dir)
     trades = trade_lists.enrich_trades(tables["trades"], tables["portfolios"], tables["assets"])
     chosen = trade_lists.filter_trades(trades, portfolio_id, transaction_type, start, end)
@@ -65,13 +61,23 @@ def facet_trades(
     transaction_type: str | None = None,
     asset_type: str | None = None,
 ) -> DataFrame:
-    """The trades behind a calendar facet, with their asset. `period` is a year, month or day."""
+    """The trades behind a calendar facet. `period` is `yyyy`, `yyyy-MM` or `yyyy-MM-dd`."""
     tables = Warehouse(spark, data_dir, out_dir)
-    trades = tables["trades"]
     facets = {"transaction_type": transaction_type, "asset_type": asset_type}
-    described = trade_lists.with_asset(trades, tables["assets"])
+    described = trade_lists.with_asset(tables["trades"], tables["assets"])
     chosen = trade_lists.drill_down(described, period, facets)
-    return chosen.select(*trades.columns, "symbol", "asset_type")
+    return chosen.join(tables["portfolios"], "portfolio_id", "left").select(
+        F.lit(period).cast("string").alias("period"),
+        "trade_id",
+        "transaction_type",
+        "symbol",
+        "asset_type",
+        F.col("name").alias("portfolio_name"),
+        "quantity",
+        "price",
+        F.col("total_amount").cast(MONEY),
+        "transaction_date",
+    )
 
 
 def approx_active_traders(

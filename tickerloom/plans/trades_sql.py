@@ -60,3 +60,13 @@ WINDOW alike AS (
 )
 QUALIFY copies > 0 AND trade_id = min(trade_id) OVER alike
 """
+
+FACET_TRADES = f"""
+SELECT period, trade_id, transaction_type, symbol, type AS asset_type,
+       portfolios.name AS portfolio_name, quantity, price, total_amount, transaction_date
+FROM trades JOIN assets USING (asset_id) LEFT JOIN portfolios USING (portfolio_id)
+JOIN (VALUES ('2023', 'sell', NULL), ('2024-05', NULL, 'bond'), ('2024-06-28', 'buy', 'stock'))
+    AS selections(period, side, kind)
+    ON starts_with(strftime({local_time("transaction_date")}, '%Y-%m-%d'), period)
+    AND coalesce(side = transaction_type, true) AND coalesce(kind = type, true)
+"""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.common.changes import delete_rows
 from tickerloom.operators.users import bank_accounts, identities
 from tickerloom.plans.journals import journal_entries, unapplied_requests
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, replace
+from tickerloom.sources.warehouse import Warehouse, Write, append, delete, replace, upsert
 
 ACCOUNTS_JOURNAL = "applied_account_requests"
+OWNERS_TABLE = "account_owners"
 
 
 def resolve_identities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,9 +20,10 @@ def resolve_identities(spark: SparkSession, data_dir: str, out_dir: str | None =
     users = tables["app_users"]
     logins = checkpoint(identities.match_logins(tables["web_requests"], users))
     signed_up = checkpoint(identities.sign_ups(logins, users))
-    linked = identities.link_external_ids(users, logins)
+    newly_linked = logins.where(F.col("outcome") == "by_email").select("user_id").distinct()
+    linked = identities.link_external_ids(users.join(newly_linked, "user_id"), logins)
     extended = linked.unionByName(identities.new_user_rows(signed_up, users))
-    tables.commit({"app_users": replace(extended)})
+    tables.commit({"app_users": upsert(extended, "user_id")})
     return identities.resolve_logins(logins, signed_up)
 
 
@@ -34,7 +35,8 @@ def refresh_user_profiles(
     users = tables["app_users"]
     logins = checkpoint(identities.match_logins(tables["web_requests"], users))
     refreshed = identities.refresh_profiles(users, logins)
-    tables.commit({"app_users": replace(refreshed.drop("login_count"))})
+    changed = refreshed.where(F.col("login_count") > 0).drop("login_count")
+    tables.commit({"app_users": upsert(changed, "user_id")})
     return refreshed.select(
         "user_id", "login_count", "email", *identities.PROFILE_FIELDS, "external_id", "last_login"
     )
@@ -60,16 +62,25 @@ def validate_bank_accounts(
 def default_bank_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay each user's account changes, once, to find their accounts and the one default."""
+    """Replay each user's account changes, once, to find their accounts and the one default.
+
+    `account_owners` remembers whose a saved id is, so that nobody takes it over after a delete.
+    """
     tables = Warehouse(spark, data_dir, out_dir)
     users, accounts, ledger = tables["app_users"], tables["bank_accounts"], tables["cash_txns"]
     requests = unapplied_requests(tables, ACCOUNTS_JOURNAL, bank_accounts.ACTIONS)
-    replayed = checkpoint(bank_accounts.replay_account_changes(requests, users, accounts, ledger))
+    owners = accounts.select(*bank_accounts.HOLDING)
+    if OWNERS_TABLE in tables:
+        owners = owners.unionByName(tables[OWNERS_TABLE])
+    forms = bank_accounts.validate_account_forms(requests, users, accounts)
+    saves = checkpoint(bank_accounts.owners_saves(forms, owners))
+    replayed = checkpoint(bank_accounts.replay_account_changes(requests, saves, accounts, ledger))
     deleted = accounts.select("bank_account_id").join(replayed, "bank_account_id", "left_anti")
     tables.commit(
         {
             "bank_accounts": replace(replayed),
-            "cash_txns": replace(bank_accounts.clear_references(ledger, deleted)),
+            "cash_txns": _cleared_references(tables, deleted),
+            OWNERS_TABLE: append(saves.select(*bank_accounts.HOLDING).distinct()),
             ACCOUNTS_JOURNAL: journal_entries(requests),
         }
     )
@@ -84,22 +95,18 @@ def delete_bank_accounts(
     accounts, ledger = tables["bank_accounts"], tables["cash_txns"]
     judged = checkpoint(bank_accounts.judge_deletions(tables["web_requests"], accounts, ledger))
     deleted = judged.where(F.col("outcome") == "deleted").select("bank_account_id")
-    tables.commit(
-        {
-            "bank_accounts": replace(delete_rows(accounts, deleted)),
-            "cash_txns": replace(bank_accounts.clear_references(ledger, deleted)),
-        }
-    )
+    cleared = _cleared_references(tables, deleted)
+    tables.commit({"bank_accounts": delete(deleted), "cash_txns": cleared})
     return judged
 
 
-def account_directory(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, display_names: bool = False
-) -> DataFrame:
-    """Every user's bank accounts, default first, with display label, owner name and picture.
-
-    Labels show the stored bank code unless `display_names` asks for the bank's name.
-    """
+def account_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user's bank accounts, default first, with display label, owner name and picture."""
     tables = Warehouse(spark, data_dir, out_dir)
-    accounts, users = tables["bank_accounts"], tables["app_users"]
-    return bank_accounts.account_directory(accounts, users, display_names)
+    return bank_accounts.account_directory(tables["bank_accounts"], tables["app_users"])
+
+
+def _cleared_references(tables: Warehouse, deleted_ids: DataFrame) -> Write:
+    """The write that puts null in the place of deleted accounts in the cash ledger."""
+    dangling = tables.rows_for("cash_txns", deleted_ids, "bank_account_id")
+    return upsert(dangling.withColumn("bank_account_id", F.lit(None).cast("bigint")), "cash_txn_id")

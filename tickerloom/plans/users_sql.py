@@ -1,5 +1,6 @@
 """What the jobs in `users` return, as DuckDB SQL. Account changes are tested by a plain replay."""
 
+from tickerloom.operators.users.bank_accounts import BANK_NAMES
 from tickerloom.plans.common_sql import REQUESTS, stripped
 
 _LOGINS = f"""{REQUESTS},
@@ -98,7 +99,8 @@ SELECT bank_account_id, user_id,
        (row_number() OVER (PARTITION BY user_id
                            ORDER BY is_default DESC, created_at DESC, bank_account_id DESC))::INT
            AS rank,
-       if(bank_name = 'other' AND other_bank_name <> '', other_bank_name, bank_name)
+       if(bank_name = 'other' AND other_bank_name <> '', other_bank_name,
+          coalesce((MAP {BANK_NAMES})[bank_name], bank_name))
            || ' - ' || account_number AS label,
        coalesce(nullif({stripped("first_name || ' ' || last_name")}, ''), username) AS owner_name,
        coalesce(nullif(profile_picture, ''), nullif(profile_picture_url, '')) AS picture

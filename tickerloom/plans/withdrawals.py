@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.cash import approvals, ledger_lists, withdrawals
-from tickerloom.operators.cash.wallets import apply_cash_changes, open_wallets
-from tickerloom.operators.common.changes import update_rows
-from tickerloom.plans.defaults import AS_OF
+from tickerloom.operators.cash.forms import ledger_rows
+from tickerloom.operators.cash.wallets import apply_cash_changes, has_status, open_wallets
+from tickerloom.operators.common.keyed import with_flag
+from tickerloom.plans.defaults import or_now
+from tickerloom.plans.journals import unapplied_requests
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, append, replace
+from tickerloom.sources.warehouse import Warehouse, Write, append, upsert
+
+REQUESTS_TABLE = "judged_withdrawals"
+DECISIONS_TABLE = "cash_decisions"
+NOTICES_TABLE = "withdrawal_notices"
 
 
 def withdrawal_fees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,22 +28,32 @@ def withdrawal_fees(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def post_withdrawals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate withdrawal requests, drop five-minute repeats, and queue the rest for approval."""
-    tables = Warehouse(spark, data_dir, out_dir)
+    """Validate withdrawal requests, drop five-minute repeats, and queue the rest for approval.
+
+    A request is judged once, and its outcome is kept in `judged_withdrawals`: money that arrives
+    later revives no refusal. Returns the requests that this run has judged.
+    """
+    return queue_withdrawals(Warehouse(spark, data_dir, out_dir))
+
+
+def queue_withdrawals(tables: Warehouse, reserved_ids: Sequence[int] = ()) -> DataFrame:
+    """Commit the outcomes and the cash rows of `post_withdrawals` together."""
     users, accounts, ledger = tables["app_users"], tables["bank_accounts"], tables["cash_txns"]
-    judged = checkpoint(
-        withdrawals.judge_withdrawals(tables["web_requests"], users, accounts, ledger)
-    )
+    requests = unapplied_requests(tables, REQUESTS_TABLE, "withdraw")
+    judged = checkpoint(withdrawals.judge_withdrawals(requests, users, accounts, ledger))
     queued = withdrawals.only_queued(judged)
     # Every cash row names a wallet, so a balance that was stored without one gets its id now.
-    owners = open_wallets(users, queued).drop("created")
+    owners = checkpoint(open_wallets(users, queued))
+    rows = ledger_rows(withdrawals.as_withdrawals(queued, ledger), owners, ledger, reserved_ids)
+    outcomes = judged.select("request_id", "user_id", "amount", "outcome", "fee", "net_amount")
     tables.commit(
         {
-            "cash_txns": append(withdrawals.withdrawal_rows(queued, owners, ledger)),
-            "app_users": replace(owners),
+            "cash_txns": append(rows),
+            "app_users": upsert(owners.where("created").drop("created"), "user_id"),
+            REQUESTS_TABLE: append(outcomes),
         }
     )
-    return judged.select("request_id", "user_id", "amount", "outcome", "fee", "net_amount")
+    return outcomes
 
 
 def pending_withdrawal_queue(
@@ -56,55 +73,76 @@ def pending_withdrawal_queue(
 
 
 def approve_pending(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Settle approved pending rows per wallet, failing withdrawals that it does not cover."""
     tables = Warehouse(spark, data_dir, out_dir)
-    users, ledger = tables["app_users"], tables["cash_txns"]
-    approved = approvals.decided_ids(tables["web_requests"], "approve")
-    settled = checkpoint(approvals.approve(ledger, approved, users, as_of))
+    return apply_approvals(tables, tables["web_requests"], or_now(as_of)).select(
+        "cash_txn_id", "user_id", "status", "notes", "balance_after", "completed_at"
+    )
+
+
+def apply_approvals(
+    tables: Warehouse,
+    requests: DataFrame,
+    as_of: datetime,
+    journal: Mapping[str, Write] | None = None,
+) -> DataFrame:
+    """Commit the cash rows and balances that these requests settle, with any `journal`."""
+    users, approved = tables["app_users"], approvals.decided_ids(requests, "approve")
+    named = checkpoint(tables.rows_for("cash_txns", approved, "cash_txn_id"))
+    settled = checkpoint(approvals.approve(named, users, as_of))
     changes = settled.select("cash_txn_id", "status", "notes", "completed_at", "updated_at")
+    outcome = F.when(has_status("completed"), "approved").otherwise("uncovered")
     tables.commit(
         {
-            "cash_txns": replace(update_rows(ledger, changes, "cash_txn_id")),
-            "app_users": replace(apply_cash_changes(users, settled)),
+            "cash_txns": tables.update("cash_txns", changes, "cash_txn_id"),
+            "app_users": upsert(apply_cash_changes(users, settled), "user_id"),
+            DECISIONS_TABLE: _decided(settled, outcome),
+            **(journal or {}),
         },
         {"approve_pending": approvals.approval_counts(settled)},
     )
-    return settled.select(
-        "cash_txn_id", "user_id", "status", "notes", "balance_after", "completed_at"
-    )
+    return settled
 
 
 def reject_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fail the pending cash rows that staff rejected, and return the ledger afterwards."""
     tables = Warehouse(spark, data_dir, out_dir)
-    ledger, refused = tables["cash_txns"], approvals.decided_ids(tables["web_requests"], "reject")
-    changes = checkpoint(approvals.rejections(ledger, refused))
-    after = update_rows(
-        ledger.withColumn("rejected", F.lit(False)),
-        changes.withColumn("rejected", F.lit(True)),
-        "cash_txn_id",
-    )
+    rejected = apply_rejections(tables, tables["web_requests"])
+    after = with_flag(tables["cash_txns"], rejected.select("cash_txn_id"), "rejected")
+    return after.select("cash_txn_id", "rejected", "status", "notes")
+
+
+def apply_rejections(tables: Warehouse, requests: DataFrame) -> DataFrame:
+    """Commit and return the cash rows that these requests fail."""
+    named = tables.rows_for("cash_txns", approvals.decided_ids(requests, "reject"), "cash_txn_id")
+    rejected = checkpoint(approvals.reject(named))
     tables.commit(
-        {"cash_txns": replace(after.drop("rejected"))},
-        {"reject_pending": changes.agg(F.count("*").alias("rejected"))},
+        {
+            "cash_txns": upsert(rejected, "cash_txn_id"),
+            DECISIONS_TABLE: _decided(rejected, F.lit("rejected")),
+        },
+        {"reject_pending": rejected.agg(F.count("*").alias("rejected"))},
     )
-    return after.select("cash_txn_id", "rejected", "status", "notes")
+    return rejected
 
 
 def send_withdrawal_notices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add notices about settled withdrawals to `withdrawal_notices` and mark them as reported."""
-    tables = Warehouse(spark, data_dir, out_dir)
-    ledger = tables["cash_txns"]
-    notices = checkpoint(withdrawals.due_notices(ledger))
+    return send_notices(Warehouse(spark, data_dir, out_dir))
+
+
+def send_notices(tables: Warehouse) -> DataFrame:
+    """Commit the notices and the marks of `send_withdrawal_notices` together."""
+    notices = checkpoint(withdrawals.due_notices(tables["cash_txns"]))
     marks = notices.select("cash_txn_id", F.col("new_notes").alias("notes"))
-    tables.commit(
-        {
-            "withdrawal_notices": append(notices),
-            "cash_txns": replace(update_rows(ledger, marks, "cash_txn_id")),
-        }
-    )
+    marked = tables.update("cash_txns", marks, "cash_txn_id")
+    tables.commit({NOTICES_TABLE: append(notices), "cash_txns": marked})
     return notices
+
+
+def _decided(rows: DataFrame, outcome: Column) -> Write:
+    return append(rows.select("cash_txn_id", "user_id", outcome.alias("outcome")))
