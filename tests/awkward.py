@@ -41,6 +41,9 @@ BROKEN_PAYLOADS = [
     '{"symbol": "AAA", "historical_data": [{"time": 1717718400}], "ceiling": "12", "floor": [1]}',
     '{"historical_data": [7, null, "x", [1], {"time": "2024-01-02", "open": "1", "close": 2}],'
     ' "symbol": "ODD", "vol": 5}',
+    *[f'{{"symbol": "J", "vol": {word}}}' for word in ("+INF", "-INF", "Infinity", '"Infinity"')],
+    json.dumps({"symbol": 'IN"F\\', "historical_data": [json.dumps({"time": "2024-01-01"})]}),
+    json.dumps({"symbol": "INF", "historical_data": [str({"time": "2024-01-01"})]}),
 ]
 # Instants around local and UTC midnights at which reports cut.
 INSTANTS = [
@@ -89,6 +92,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     draw.shuffle(tables["web_requests"])
     draw.shuffle(tables["daily_bars"])
+    tables["asset_forms"] = [draw.asset_form() for _ in range(150)]
+    tables["trade_forms"] = [draw.trade_form() for _ in range(400)]
     return tables
 
 
@@ -135,7 +140,8 @@ class _Draw(random.Random):
         self.shuffle(entries)
         quote = {name: self.choice(NUMBERS) for name in ("current_price", "ceiling", "vol")}
         symbol = self.maybe(self.choice(SYMBOLS[:6]))
-        return json.dumps({"symbol": symbol, **quote, "historical_data": self.maybe(entries)})
+        message = json.dumps({"symbol": symbol, **quote, "historical_data": self.maybe(entries)})
+        return message.replace("Infinity", "1e999")
 
     def board_row(self) -> dict:
         limits = {name: self.choice(NUMBERS) for name in ("ceiling", "floor", "ref_price")}
@@ -275,3 +281,23 @@ class _Draw(random.Random):
                 for name in ("given_name", "family_name", "picture")
             },
         }
+
+    def form(self, **fields: object) -> dict:
+        return {"sent_at": self.soon(), "user_id": self.maybe(self.some_id(22), 0.97), **fields}
+
+    def asset_form(self) -> dict:
+        asset = self.asset(self.choice([*SYMBOLS, "N1", "N2", "N3\xa0", "N3"]))
+        asset = {name: self.maybe(value, 0.97) for name, value in asset.items()}
+        return self.form(asset_id=self.some_id(12), asset=self.maybe(asset, 0.97))
+
+    def trade_form(self) -> dict:
+        trade = self.trade()
+        day = self.choice([*DATES[:-1], *["2024-03-10", "2023-12-31"] * 9])
+        time = self.choice(["T24:00", " 02:30", "T02:30:00", "T2:30", *["T02:30", "T23:59"] * 9])
+        huge = {"quantity": 2**31 - 1, "price": "5000"} if self.random() < 0.03 else {}
+        fields = {name: trade[name] for name in ("transaction_type", "quantity", "price", "notes")}
+        fields |= {"transaction_date": day + time, **huge}
+        return self.form(
+            **{name: self.maybe(trade[name], 0.97) for name in ("portfolio_id", "asset_id")},
+            trade=self.maybe({name: self.maybe(value, 0.97) for name, value in fields.items()}),
+        )

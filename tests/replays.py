@@ -91,9 +91,103 @@ class Ledger:
         return query(self.data_dir, sql).to_pylist()
 
 
+class CashDesk:
+    """The cash run, on plain lists."""
+
+    COUNTS = ("queued", "rejected", "approved", "uncovered", "notices", "cash_rows")
+
+    def __init__(self, data_dir: str) -> None:
+        self.cash = {user["user_id"]: user["balance"] or 0 for user in read(data_dir, "app_users")}
+        accounts = read(data_dir, "bank_accounts")
+        self.accounts = {(row["user_id"], row["bank_account_id"]) for row in accounts}
+        checked = query(data_dir, deposits_sql.POST_DEPOSITS).to_pylist()
+        faults = ("incomplete", "not_found", "mismatch")
+        self.paid_claims = {
+            row["request_id"]: row["code"] for row in checked if row["outcome"] not in faults
+        }
+        self.rows, self.done = [], defaultdict(Counter)
+
+    def run(self, requests: list[dict], delivered: list[dict]) -> None:
+        self.rows += delivered
+        decisions = {}
+        for request in requests:
+            if request["request_id"] in self.paid_claims:
+                self._credit(request)
+            elif request["action"] in ("approve", "reject"):
+                decisions.setdefault(request["cash_txn_id"], request["action"])
+        for request in requests:
+            if request["action"] == "withdraw" and request["cash"]:
+                self._queue(request)
+        decided = [row for row in self.rows if row.get("cash_txn_id", "new") in decisions]
+        for row in sorted(decided, key=lambda row: (row["created_at"], row["cash_txn_id"])):
+            if row["status"] == "pending" and row["user_id"] in self.cash:
+                self._decide(row, decisions[row["cash_txn_id"]])
+        self._notify()
+
+    def summary(self) -> list[dict]:
+        for row in self.rows:
+            is_due = (row["type"], row["status"]) == ("withdraw", "pending")
+            self.done[row["user_id"]].update(cash_rows=1, due=row["amount"] * is_due)
+        return [
+            {
+                "user_id": user,
+                "credited": _money(self.done[user]["credited"]),
+                **{name: self.done[user][name] for name in self.COUNTS},
+                "pending_withdraw_sum": _money(self.done[user]["due"]),
+                "balance": _money(balance),
+            }
+            for user, balance in self.cash.items()
+        ]
+
+    def _add(self, request: dict, **fields: object) -> None:
+        own = {"user_id": request["user_id"], "amount": request["cash"]["amount"], "notes": None}
+        self.rows.append({**own, "created_at": request["sent_at"], **fields})
+
+    def _credit(self, claim: dict) -> None:
+        code = self.paid_claims[claim["request_id"]]
+        if all(row.get("transaction_id") != code for row in self.rows):
+            self._add(claim, type="deposit", status="completed", transaction_id=code)
+            self.cash[claim["user_id"]] += claim["cash"]["amount"]
+            self.done[claim["user_id"]]["credited"] += claim["cash"]["amount"]
+
+    def _queue(self, request: dict) -> None:
+        user, amount = request["user_id"], request["cash"]["amount"] or 0
+        own_account = (user, request["bank_account_id"]) in self.accounts
+        payable = amount % 1 == 0 and 100_000 <= amount <= self.cash.get(user, 0) - 50_000
+        repeats = any(
+            (row["type"], row["user_id"], row["amount"]) == ("withdraw", user, amount)
+            and 0 <= (request["sent_at"] - row["created_at"]).total_seconds() <= 300
+            for row in self.rows
+        )
+        if own_account and request["cash"]["agree_terms"] and payable and not repeats:
+            self._add(request, type="withdraw", status="pending")
+            self.done[user]["queued"] += 1
+
+    def _decide(self, row: dict, decision: str) -> None:
+        user = row["user_id"]
+        change = {"deposit": row["net_amount"], "withdraw": -row["amount"]}.get(row["type"], 0)
+        covered = row["type"] != "withdraw" or self.cash[user] + change >= 0
+        outcome = "rejected" if decision == "reject" else "approved" if covered else "uncovered"
+        self.cash[user] += change * (outcome == "approved")
+        self.done[user][outcome] += 1
+        row.update(status="completed" if outcome == "approved" else "failed", completed_at="now")
+
+    def _notify(self) -> None:
+        due = defaultdict(list)
+        for row in self.rows:
+            settled = {"failed": True, "completed": row.get("completed_at")}.get(row["status"])
+            reported = "đã thông báo" in (row["notes"] or "").lower()
+            if row["type"] == "withdraw" and settled and not reported:
+                due[row["user_id"], row["status"]].append(row)
+        for (user, _), rows in due.items():
+            for row in rows[:5]:
+                row["notes"] = "đã thông báo"
+                self.done[user]["notices"] += 1
+
+
 def account_changes(data_dir: str) -> tuple[dict[int, set], dict[int, int | None]]:
     """Each user's accounts and default account after all their requests."""
-    held, default = defaultdict(set), {}
+    held, default, owner = defaultdict(set), {}, {}
     stored = read(data_dir, "bank_accounts")
     for account in sorted(stored, key=lambda row: (row["updated_at"], row["bank_account_id"])):
         held[account["user_id"]].add(account["bank_account_id"])
@@ -106,7 +200,7 @@ def account_changes(data_dir: str) -> tuple[dict[int, set], dict[int, int | None
 
     for request in requests_in_order(data_dir):
         user, account, action = request["user_id"], request["bank_account_id"], request["action"]
-        if request["request_id"] in valid_saves:
+        if request["request_id"] in valid_saves and owner.setdefault(account, user) == user:
             chosen = request["account"]["is_default"] or not held[user]
             held[user].add(account)
         elif action == "account_default" and account in held[user]:

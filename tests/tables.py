@@ -51,6 +51,8 @@ DEFAULTS = {
     },
     "bank_statement": {"fetched_at": START},
     "web_requests": {"sent_at": START, "user_id": 1},
+    "asset_forms": {"sent_at": START, "user_id": 1, "asset_id": 1},
+    "trade_forms": {"sent_at": START, "user_id": 1, "portfolio_id": 1, "asset_id": 1},
 }
 
 
@@ -101,6 +103,24 @@ def message(closes: list[float | None], symbol: str = "AAA", **fields: object) -
     return {"payload": json.dumps({"symbol": symbol, "historical_data": history}), **fields}
 
 
+def order(action: str, quantity: int, price: object, symbol: str = "NEW", **fields: object) -> dict:
+    """A request to buy or sell in the first portfolio."""
+    trade = {"symbol": symbol, "quantity": quantity, "price": price}
+    return {"action": action, "portfolio_id": 1, "trade": trade, **fields}
+
+
+def withdrawal(amount: int, at: float = 0, **fields: object) -> dict:
+    """A request to withdraw to the first bank account."""
+    form = {"bank_account_id": 1, "cash": {"amount": amount, "agree_terms": True}}
+    return {"action": "withdraw", "sent_at": minutes(at), **form, **fields}
+
+
+def claim(code: str | None, amount: object, user: int = 1, **fields: object) -> dict:
+    """A claim to have paid a deposit."""
+    cash = {"transaction_id": code, "amount": amount}
+    return {"action": "verify_deposit", "user_id": user, "cash": cash, **fields}
+
+
 @cache
 def _schema(name: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(TABLES[name]))

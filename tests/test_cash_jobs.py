@@ -3,21 +3,11 @@
 import re
 
 from tests.replays import requests_in_order
-from tests.tables import column, land, minutes, read, rows_of
+from tests.tables import claim, column, land, minutes, read, rows_of, withdrawal
 from tickerloom.plans import deposits, ledger, withdrawals
 from tickerloom.sources.warehouse import Warehouse
 
 
-def withdrawal(amount, at=0):
-    cash = {"amount": amount, "agree_terms": True}
-    return {"action": "withdraw", "sent_at": minutes(at), "bank_account_id": 1, "cash": cash}
-
-
-def claim(code, amount, user=1):
-    cash = {"transaction_id": code, "amount": amount}
-    return {"action": "verify_deposit", "user_id": user, "cash": cash}
-
-
 def test_a_code_is_credited_once_at_the_claimed_amount(spark, tmp_path, out_dir):
     lines = [{"description": "A x", "amount": 100_999}, {"description": "B", "amount": 101_000}]
     claims = [claim("A", 100_000), claim("A", 100_000), claim("A", 100_000, 2), claim("B", 100_000)]
@@ -53,6 +43,18 @@ def test_withdrawals_are_queued_once_and_reserve_nothing(spark, tmp_path, out_di
     }
 
 
+def test_money_that_arrives_later_revives_no_refused_withdrawal(spark, medium_dir, out_dir):
+    first = column(withdrawals.post_withdrawals(spark, medium_dir, out_dir), "outcome")
+    assert {"queued", "balance"} <= set(first)
+    deposits.post_deposits(spark, medium_dir, out_dir)
+    cash_rows = Warehouse(spark, medium_dir, out_dir)["cash_txns"].count()
+
+    assert withdrawals.post_withdrawals(spark, medium_dir, out_dir).isEmpty()
+    tables = Warehouse(spark, medium_dir, out_dir)
+    assert tables["cash_txns"].count() == cash_rows
+    assert column(tables[withdrawals.REQUESTS_TABLE], "outcome") == first
+
+
 def test_a_smaller_withdrawal_passes_after_an_uncovered_one(spark, tmp_path, out_dir):
     pending = [{"amount": 80}, {"amount": 50}, {"amount": 20}]
     pending += [{"type": "deposit", "amount": 9, "net_amount": 7}, {"amount": 1}]

@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, query
 from tests.tables import bars, column, land, message, rows_of
+from tickerloom import half_year
 from tickerloom.operators.market.messages import QUOTE_FIELDS
 from tickerloom.plans import signals, state, state_sql
 from tickerloom.plans.feed_sql import BARS
@@ -84,7 +85,9 @@ def log_loss(rows, chance=None):
 
 
 def test_the_learned_signal_holds_up_on_later_days(spark, medium_dir, out_dir):
-    scored = signals.learned_direction_signal(spark, medium_dir, out_dir)
+    scored = signals.learned_direction_signal(
+        spark, medium_dir, out_dir, test_from=date(2024, 6, 1)
+    )
     labels = f"""
         WITH {BARS}, {WINDOWED}
         SELECT a.symbol, a.bar_date, (b.close > a.close)::INT AS label,
@@ -112,7 +115,7 @@ def test_later_bars_change_no_learned_score(spark, tmp_path):
     draw = random.Random(5)
     closes = [draw.randint(90, 110) for _ in range(180)]
     kept, crashed = (
-        by_day(signals.learned_direction_signal(spark, land(folder, daily_bars=bars(c))), "p_up")
+        by_day(half_year.learned_direction_signal(spark, land(folder, daily_bars=bars(c))), "p_up")
         for folder, c in ((tmp_path / "a", closes), (tmp_path / "b", closes[:-5] + [1] * 5))
     )
     assert kept == pytest.approx(crashed)

@@ -2,13 +2,16 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import bars, column, land, message, minutes, read, rows_of
-from tickerloom.operators.market import quotes
-from tickerloom.plans import assets, feed, state, state_sql
+from tickerloom.half_year import CLOSED_AT
+from tickerloom.operators.market import quotes, snapshots
+from tickerloom.plans import assets, feed, state, state_sql, streams
 from tickerloom.sources.topics import FolderTopic
 from tickerloom.sources.warehouse import Warehouse
 
@@ -59,6 +62,48 @@ def test_a_flat_board_without_limits_skips_them(spark, tmp_path):
     assert column(assets.refresh_asset_prices(spark, landed), "new_price") == [12.5]
 
 
+def test_every_job_reads_a_flat_board(spark, tmp_path):
+    landed = land_with_board(spark, tmp_path, "ticker string, price double", ["AAA", 12.5])
+    quote = {"action": "quote", "message": "AAA"}
+    land(tmp_path, daily_bars=bars([1]), web_requests=[quote], portfolios=[{}], trades=[{}])
+    prices = {
+        assets.sync_assets: "current_price",
+        assets.quote_symbols: "price",
+        feed.publish_market_history: "current_price",
+        feed.price_snapshots: "price",
+        feed.listing_quotes: "price",
+        streams.stream_portfolio_values: "total_value",
+    }
+    for job, name in prices.items():
+        assert column(job(spark, landed), name) == [12.5]
+    assert column(feed.listing_quotes(spark, landed), "ref_price") == [None]
+
+
+def test_a_board_without_prices_resets_none(spark, tmp_path):
+    landed = land_with_board(spark, tmp_path, "ticker string, vol double", ["AAA", 1.0])
+    with pytest.raises(ValueError, match="no column"):
+        assets.sync_assets(spark, landed)
+
+
+def test_a_second_publish_returns_only_its_own_messages(spark, tmp_path, out_dir):
+    landed = land(tmp_path, listings=[{"ticker": "AAA"}], daily_bars=bars([1, 2]))
+    for _ in range(2):
+        published = feed.publish_market_history(spark, landed, out_dir)
+        assert column(published, "close", "bar_date") == [1, 2]
+
+
+def test_all_tasks_share_the_grid_of_polls_and_symbols(spark, configure):
+    configure("spark.sql.shuffle.partitions", 64)
+    symbols = spark.range(5000).selectExpr("string(id) AS symbol").distinct()
+    rows = spark.range(1000).selectExpr(
+        "timestamp_seconds(id) AS polled_at", "id AS row_seq", "'7' AS symbol", "1d AS match_price"
+    )
+    grid = snapshots.poll_snapshots(rows, symbols).withColumn("task", F.spark_partition_id())
+    shares = grid.groupBy("task").agg(F.count("*").alias("rows"), F.sum("price"))
+    sizes = column(shares, "rows")
+    assert sum(sizes) == 5_000_000 and max(sizes) < 1.5 * 5_000_000 / 64
+
+
 def test_the_listing_shows_the_change_where_the_board_has_it(spark, tmp_path):
     fields = "symbol string, price int, ref_price int, match_vol int, change_percent double"
     landed = land_with_board(spark, tmp_path, fields, ["AAA", 11, 10, 500, 10.0])
@@ -79,6 +124,7 @@ def test_ingest_takes_watch_list_dates_and_destinations(spark, tmp_path):
         end=date(2024, 1, 3),
         history_topic=f"{tmp_path}/history",
         snapshot_topic=f"{tmp_path}/prices",
+        as_of=CLOSED_AT,
     )
     assert column(published, "close", "position") == [2, 3]
     assert column(FolderTopic(f"{tmp_path}/history").read(spark), "key") == ["AAA"]
@@ -103,7 +149,8 @@ def test_the_snapshot_log_grows_by_new_polls_only(spark, tmp_path, out_dir):
 
 
 def test_sync_writes_what_it_reports_and_creates_nothing_twice(spark, medium_dir, out_dir):
-    plan = rows_of(assets.sync_assets(spark, medium_dir, out_dir))
+    sync = partial(assets.sync_assets, spark, medium_dir, out_dir, as_of=CLOSED_AT)
+    plan = rows_of(sync())
     stored = stored_assets(spark, medium_dir, out_dir)
     actions = [row.pop("action") for row in plan]
     for row in plan:
@@ -116,7 +163,7 @@ def test_sync_writes_what_it_reports_and_creates_nothing_twice(spark, medium_dir
         "errors": actions.count("error"),
         "total": created + updated,
     }
-    assert "created" not in column(assets.sync_assets(spark, medium_dir, out_dir), "action")
+    assert "created" not in column(sync(), "action")
     assert stored_assets(spark, medium_dir, out_dir) == stored
 
 

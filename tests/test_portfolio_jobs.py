@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 
 from tests import replays
 from tests.compare import assert_same_rows, query
-from tests.tables import column, land, read, rows_of
+from tests.tables import column, land, order, read, rows_of
+from tickerloom import half_year
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING
 from tickerloom.operators.portfolio import settlement, trade_stats
 from tickerloom.plans import orders, portfolios, trades
 from tickerloom.sources.warehouse import Warehouse
 
 
-def order(action, quantity, price, symbol="NEW"):
-    trade = {"symbol": symbol, "quantity": quantity, "price": price}
-    return {"action": action, "portfolio_id": 1, "trade": trade}
-
-
 def land_one_portfolio(folder, **tables):
     return land(folder, portfolios=[{}], assets=[{"symbol": "AAA"}], **tables)
 
@@ -96,12 +92,13 @@ def test_the_ledger_run_can_restart_between_stages(spark, sample_dir, out_dir, m
         assert_same_rows(rows_of(result), expected_net_worth(sample_dir))
 
 
-def test_a_deleted_portfolio_takes_its_trades_along(spark, tmp_path, out_dir):
+def test_a_deleted_portfolio_takes_its_trades_and_positions_along(spark, tmp_path, out_dir):
     form = {"name": " new one ", "target_value": 5}
     landed = land(
         tmp_path,
         app_users=[{}, {}],
         portfolios=[{}, {}],
+        assets=[{"symbol": "AAA"}],
         trades=[{"portfolio_id": 1}, {"portfolio_id": 2}],
         web_requests=[
             {"action": "portfolio_delete", "portfolio_id": 1},
@@ -109,11 +106,13 @@ def test_a_deleted_portfolio_takes_its_trades_along(spark, tmp_path, out_dir):
             {"action": "portfolio_save", "portfolio_id": 3, "portfolio": form},
         ],
     )
+    portfolios.rebuild_positions(spark, landed, out_dir)
     for _ in range(2):
         portfolios.apply_portfolio_changes(spark, landed, out_dir)
     tables = Warehouse(spark, landed, out_dir)
     assert column(tables["portfolios"], "name") == ["text", "new one"]
     assert rows_of(tables["trades"]) == read(landed, "trades")[1:]
+    assert column(tables["positions"], "portfolio_id") == [2]
     assert column(tables["rejected_portfolio_changes"], "reject_reason") == ["owner"]
 
 
@@ -125,13 +124,12 @@ def test_a_facet_lists_as_many_trades_as_it_counts(spark, awkward_dir, period):
     assert trades.facet_trades(spark, awkward_dir, **facet).count() == count
 
 
-def test_trade_history_filters_can_be_lifted(spark, tmp_path):
+def test_the_trade_history_is_filtered_only_on_request(spark, tmp_path):
     history = [{"transaction_type": "sell"}, {"transaction_date": datetime(2020, 1, 1, tzinfo=UTC)}]
     landed = land_one_portfolio(tmp_path, trades=history)
-    lifted = {"transaction_type": None, "start": None, "end": None}
-    assert trades.trade_history_pages(spark, landed).isEmpty()
-    assert trades.trade_history_pages(spark, landed, **lifted).count() == 2
-    assert trades.trade_history_pages(spark, landed, portfolio_id=2, **lifted).isEmpty()
+    assert half_year.trade_history_pages(spark, landed).isEmpty()
+    assert trades.trade_history_pages(spark, landed).count() == 2
+    assert trades.trade_history_pages(spark, landed, portfolio_id=2).isEmpty()
 
 
 def test_trader_estimates_are_close_to_the_exact_counts(spark, data_dir):

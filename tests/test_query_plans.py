@@ -43,6 +43,11 @@ def test_messages_are_parsed_in_one_place(plans_of):
     assert sum("from_json" in step for step in steps) == 1
 
 
+@pytest.mark.parametrize("name", ["settle_orders", "book_manual_trades"])
+def test_booking_reads_the_stored_trades_once(plans_of, name):
+    assert plans_of(name).count("/trades.parquet") == 1
+
+
 def test_the_ledger_run_forces_no_broadcast(plans_of):
     assert "Broadcast" not in plans_of("ledger_end_to_end")
 

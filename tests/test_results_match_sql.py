@@ -1,21 +1,24 @@
 """Every job that has a SQL statement returns what DuckDB computes from it."""
 
-import importlib
+import importlib.util
 import re
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tickerloom import half_year
 from tickerloom.jobs import all_jobs
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING
 
 # Products of tables, Python called row by row, and windows whose partitioning is empty.
 UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|definition\(\S+ (ASC|DESC) "
 
-JOBS = all_jobs()
+# Where a statement has dates or selections, they are those of the half-year reports.
+JOBS = {name: getattr(half_year, name, job) for name, job in all_jobs().items()}
 STATEMENTS = {
     name: statement
-    for name, job in JOBS.items()
+    for name, job in all_jobs().items()
+    if importlib.util.find_spec(f"{job.__module__}_sql")
     if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
@@ -30,6 +33,8 @@ def test_result(spark, data_dir, recorded_plans, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "apply_asset_changes",
+        "book_manual_trades",
         "cash_control_totals",
         "linked_user_groups",
         "market_overview",
@@ -50,6 +55,7 @@ def test_result_for_empty_tables(spark, empty_dir, name):
     [
         ("account_directory", 1),
         ("approve_pending", 6),
+        ("book_manual_trades", 2),
         ("filter_choices", 2),
         ("position_history", 8),
         ("post_withdrawals", 15),

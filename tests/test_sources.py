@@ -5,7 +5,6 @@ import math
 import os
 import uuid
 from datetime import UTC, date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,9 +16,9 @@ from tests.tables import bars, column, land, message, read, rows_of
 from tickerloom import session
 from tickerloom.operators.market.bars import current_bars
 from tickerloom.plans import feed, ledger, state
-from tickerloom.sources import files, parts, topics
+from tickerloom.sources import files, topics
 from tickerloom.sources.database import PASSWORD_VARIABLE, Database
-from tickerloom.sources.warehouse import Warehouse, append, replace, upsert
+from tickerloom.sources.warehouse import Warehouse, append, delete, replace, upsert
 
 
 @pytest.fixture
@@ -48,17 +47,64 @@ def test_a_stale_writer_cannot_commit(spark, tables):
     assert reopened(tables)["a"].count() == 1
 
 
-@pytest.mark.parametrize(("share", "left"), [(0, 3), (1000, 2)], ids=["into_table", "into_patch"])
-def test_upserts_read_the_same_after_they_are_merged(spark, tables, monkeypatch, share, left):
-    monkeypatch.setattr(parts, "MAX_PATCHES", 2)
-    monkeypatch.setattr(parts, "MAX_PATCH_SHARE", share)
+def test_upserts_deletes_and_appends_add_up(spark, tables):
     expected = {}
-    for number in range(6):
-        rows = spark.range(number, number + 3).withColumn("load", F.lit(number))
-        tables.commit({"t": upsert(rows, "id")})
-        expected |= dict(rows.collect())
+    for load in range(5):
+        rows = spark.range(load * 3000, load * 3000 + 12_000, 1000).withColumn("load", F.lit(load))
+        extra = spark.range(-load - 1, -load).withColumn("load", F.lit(load))
+        tables.commit({"t": upsert(rows, "id", removed=spark.range(-2, load * 500))})
+        tables.commit({"t": append(extra)})
+        expected = {key: old for key, old in expected.items() if not -2 <= key < load * 500}
+        expected |= dict(rows.collect() + extra.collect())
         assert sorted(reopened(tables)["t"].collect()) == sorted(expected.items())
-    assert len({Path(name).parent for name in tables["t"].inputFiles()}) == left
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)", "date_from_unix_date(int(id))"])
+def test_a_one_row_edit_reads_and_writes_one_partition(spark, tables, key):
+    rows = spark.range(40_000).selectExpr(f"{key} AS key", "id")
+    tables.commit({"t": upsert(rows, "key")})
+    before = set(tables["t"].inputFiles())
+    one = rows.where("id = 5").withColumn("id", F.lit(-1))
+    assert len(before) == 8 and len(tables.rows_for("t", one, "key").inputFiles()) == 1
+
+    tables.commit({"t": tables.update("t", one, "key")})
+    assert len(before - set(tables["t"].inputFiles())) == 1
+    assert tables["t"].agg(F.count("*"), F.min("id")).first() == (40_000, -1)
+
+
+def test_an_empty_edit_rewrites_nothing(spark, sample_dir, out_dir):
+    tables = Warehouse(spark, sample_dir, out_dir)
+    landed = tables["trades"]
+    tables.commit({"trades": delete(landed.select("portfolio_id").where("portfolio_id < -9"))})
+    assert reopened(tables)["trades"].inputFiles() == landed.inputFiles()
+
+
+def test_a_file_that_lands_during_or_after_a_rewrite_is_not_lost(spark, tmp_path, out_dir):
+    tables = Warehouse(spark, land(tmp_path / "a [b] c", trades=[{}, {}]), out_dir)
+    kept = tables["trades"].where("trade_id = 2")
+    land(tables.data_dir, trades=[{"trade_id": 3}])
+    tables.commit({"trades": replace(kept)})
+    land(tables.data_dir, trades=[{"trade_id": 4}])
+    assert column(reopened(tables)["trades"], "trade_id") == [2, 3, 4]
+
+
+def test_a_landed_file_may_not_change_once_it_is_taken_in(spark, tmp_path, out_dir):
+    tables = Warehouse(spark, land(tmp_path, trades=[{}]), out_dir)
+    tables.commit({"trades": replace(tables["trades"])})
+    land(tmp_path, trades=[{}, {}])
+    folder = tmp_path / "trades.parquet"
+    (folder / "part-0.parquet").write_bytes((folder / "part-1.parquet").read_bytes())
+    with pytest.raises(ValueError, match="changed after it was taken in"):
+        reopened(tables)["trades"]
+
+
+def test_a_warehouse_leaves_the_session_alone(spark, empty_dir):
+    plain = spark.newSession()
+    for name in session.SCALE_SETTINGS:
+        plain.conf.unset(name)
+    before = plain.conf.getAll
+    Warehouse(plain, empty_dir)["trades"].count()
+    assert plain.conf.getAll == before
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -72,10 +118,10 @@ def test_a_cluster_must_name_a_shared_folder():
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_values_pass_through_files_unchanged(spark, out_dir, file_format):
     texts = [None, "", " ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x"]
-    texts += ["text", "𝐀"]
+    texts += ["text", "𝐀", "\uffff"]
     numbers = [None, math.inf, -math.inf, 0.1 + 0.2, 1e-300, 1e22, -0.0]
     instant = datetime(2024, 3, 10, 5, 30, 0, 123456, tzinfo=UTC)
-    rows = [(text, number, instant) for text, number in zip(texts, numbers * 2)]
+    rows = [(text, number, instant) for text, number in zip(texts, numbers * 3)]
     frame = spark.createDataFrame(rows, "text string, number double, instant timestamp")
     assert_same_rows(rows_of(files.write_files(frame, out_dir, file_format)), rows_of(frame))
 
@@ -120,12 +166,17 @@ def test_the_banks_field_names_are_translated(spark, empty_dir, tmp_path):
     ]
 
 
-def test_folder_offsets_are_unique_and_rise_with_each_publish(spark, tmp_path):
-    topic = topics.open_topic(f"{tmp_path}/topic")
-    for key in "ab":
-        topic.publish(spark.range(0, 50, 1, 4).selectExpr(f"'{key}' AS key", "'x' AS payload"))
-    assert column(topic.read(spark), "key") == ["a"] * 50 + ["b"] * 50
-    assert len(set(column(topic.read(spark), "msg_offset"))) == 100
+def test_publishes_are_numbered_without_reading_the_topic(spark, tmp_path, monkeypatch):
+    land(tmp_path, history_messages=[message([1], msg_offset=40)])
+    topic = topics.open_topic(f"{tmp_path}/history_messages.parquet")
+    messages = spark.range(0, 50, 1, 4).selectExpr("string(id) AS key", "'x' AS payload")
+    topic.publish(messages)
+    with monkeypatch.context() as patch:
+        patch.delattr(topics.FolderTopic, "read")
+        is_new = topic.publish(messages)
+        topic.stream(spark, 10_000)
+    assert column(topic.read(spark), "msg_offset") == [40] + [41] * 50 + [42] * 50
+    assert column(topic.read(spark).where(is_new), "msg_offset") == [42] * 50
 
 
 def test_kafka_addresses_and_records(spark):

@@ -11,10 +11,10 @@ from tests.compare import assert_matches_sql
 from tests.tables import column, land, message, minutes, read, rows_of
 from tickerloom.plans import state, state_sql, streams, streams_sql
 from tickerloom.schemas import TABLES
-from tickerloom.sources.topics import FolderTopic
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.sources.topics import MESSAGES_PER_FILE, FolderTopic
+from tickerloom.sources.warehouse import Warehouse, append
 from tickerloom.streaming.increments import SEEN_KEY, SEEN_SCHEMA, first_deliveries
-from tickerloom.streaming.indicators import STATE_TABLE, start_indicator_stream
+from tickerloom.streaming.indicators import MAX_MESSAGES, STATE_TABLE, start_indicator_stream
 from tickerloom.streaming.runner import UNTIL_DRAINED, stop_between_batches
 
 STREAMS = [
@@ -101,17 +101,55 @@ def test_a_restart_reads_no_finished_batch_again(spark, topic, tmp_path, out_dir
     batches = []
     outlets = [lambda rows: batches.append(column(rows, "symbol"))]
     tables = Warehouse(spark, tmp_path, out_dir)
-    first = start_indicator_stream(tables, topic, outlets, {"processingTime": "30 days"}, 2)
+    two_files, rarely = 2 * MESSAGES_PER_FILE, {"processingTime": "30 days"}
+    first = start_indicator_stream(tables, topic, outlets, rarely, two_files)
     stop_between_batches(first)
     assert [len(batch) for batch in batches] == [2]
 
     tables = Warehouse(spark, tmp_path, out_dir)
-    second = start_indicator_stream(tables, topic, outlets, UNTIL_DRAINED, 2)
+    second = start_indicator_stream(tables, topic, outlets, UNTIL_DRAINED, two_files)
     second.awaitTermination()
     assert [progress["batchId"] for progress in second.recentProgress] == [1]
     assert sorted(sum(batches, [])) == column(tables[STATE_TABLE], "symbol") == ["A", "B", "C"]
 
 
+def test_a_large_file_is_applied_in_steps_even_if_it_lands_later(spark, topic, tmp_path, out_dir):
+    steps, tables = [], Warehouse(spark, tmp_path / "elsewhere", out_dir)
+    many = [message([number], f"S{number}", msg_offset=number + 9) for number in range(25_000)]
+    land(tables.data_dir, history_messages=many)
+    outlets = [lambda rows: steps.append(column(rows.select("msg_offset"), "msg_offset"))]
+    query = start_indicator_stream(tables, topic, outlets, {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        delivery = Path(tables.landed_path("history_messages"), "part-0.parquet")
+        Path(topic.path, "large.parquet").hardlink_to(delivery)
+        while len(steps) < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(steps) > 3 and max(map(len, steps)) <= MAX_MESSAGES
+    stored = column(tables[STATE_TABLE].select("msg_offset"), "msg_offset")
+    assert sum(steps, []) == stored == [0, 1, 2, *range(9, 25_009)]
+
+
+def test_a_stream_follows_another_folder_also_after_its_writer_crashed(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    landed, ledger_dir = land(tmp_path, trades=[{}]), f"{tmp_path}/ledger"
+
+    def counted():
+        live = streams.stream_positions(spark, landed, out_dir, ledger_dir=ledger_dir)
+        return column(live, "trade_count")
+
+    assert counted() == [1]
+    ledger = Warehouse(spark, landed, ledger_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "feed_changes", lambda _: None)
+        ledger.commit({"trades": append(ledger["trades"].replace(1, 2, "trade_id"))})
+    Warehouse(spark, landed, ledger_dir).commit({})
+    assert counted() == [2]
+
+
 def test_a_failed_outlet_leaves_the_state_readable(spark, topic, tmp_path, out_dir):
     def refuse(rows):
         raise OSError("the topic is down")

@@ -29,6 +29,17 @@ def test_account_changes_equal_a_replay(spark, data_dir, out_dir, any_group_size
     assert_same_rows(rows_of(users.default_bank_accounts(spark, data_dir, out_dir)), expected)
     stored = Warehouse(spark, data_dir, out_dir)["bank_accounts"]
     assert max(Counter(column(stored.where("is_default"), "user_id")).values()) == 1
+    assert max(Counter(column(stored, "bank_account_id")).values()) == 1
+
+
+def test_an_account_id_stays_with_its_first_owner_even_after_a_delete(spark, tmp_path, out_dir):
+    form = {"bank_name": "b", "account_name": "n", "account_number": "2"}
+    save = {"action": "account_save", "bank_account_id": 7, "account": form}
+    landed = land(tmp_path, app_users=[{}, {}], web_requests=[save, {**save, "user_id": 2}])
+    assert column(users.default_bank_accounts(spark, landed, out_dir), "account_count") == [1, 0]
+    delete = {"request_id": 3, "action": "account_delete", "bank_account_id": 7}
+    land(tmp_path, web_requests=[delete, {**save, "request_id": 4, "user_id": 2}])
+    assert column(users.default_bank_accounts(spark, landed, out_dir), "account_count") == [0, 0]
 
 
 def test_account_changes_are_not_replayed_twice(spark, tmp_path, out_dir):
@@ -94,10 +105,10 @@ def test_a_transfer_from_a_new_account_adds_it_once(spark, tmp_path, out_dir):
         assert len(set(column(stored, "bank_account_id"))) == 4
 
 
-def test_labels_can_show_the_banks_name(spark, tmp_path):
+def test_labels_show_the_banks_name(spark, tmp_path):
     stored = [{"bank_name": "mbbank"}, {"bank_name": "other", "other_bank_name": "Gamma"}, {}]
     landed = land(tmp_path, app_users=[{}], bank_accounts=stored)
-    labels = column(users.account_directory(spark, landed, display_names=True), "label")
+    labels = column(users.account_directory(spark, landed), "label")
     assert labels == ["MB Bank - 1", "Gamma - 1", "bank - 1"]
 
 
