@@ -23,10 +23,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import binary_column, bounds_of, byte_strings, flat, ranges
 from tickerloom.llm.columns import text_column, with_computed
 from tickerloom.llm.perfect_hash import MinimalPerfectHash
-from tickerloom.llm.tokenizing import ID_TYPE, WordCache
-
-# GPT-2's rule for cutting a text into pre-tokens.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from tickerloom.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, WordCache
 
 
 class ByteBpe:

@@ -9,9 +9,8 @@ still open when the partitions end is merged in a second, small step.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import batched, count
+from collections.abc import Iterable, Iterator
+from itertools import count
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -22,17 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer, pre_tokenizers
 
-from tickerloom.llm.arrays import binary_column, bounds_of, byte_lengths, byte_strings, portions
-from tickerloom.llm.columns import PORTION_BYTES, hide_names
+from tickerloom.llm.arrays import byte_strings
+from tickerloom.llm.columns import hide_names, text_portions
+from tickerloom.llm.tokenizer_files import word_encoder
 from tickerloom.llm.tokenizing import ID_BYTES, ID_TYPE, WordCache
 from tickerloom.session import checkpoint
 
 # Each partition numbers its sequences in a range of its own; a merge uses the upper half of one.
 _SEQUENCE_BITS = 36
 _PARTITIONS_PER_MERGE = 16
-_WORDS_PER_CALL = 2048
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -109,21 +107,16 @@ def pack_documents(
     """
     if min(sequence_length, open_windows) < 1:
         raise ValueError("sequence_length and open_windows must be positive.")
-    definition = _byte_level_definition(tokenizer_file)
+    cache = WordCache(word_encoder(tokenizer_file))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        cache = WordCache(partial(_encode_words, tokenizer))
         windows = OpenWindows(sequence_length, open_windows)
         numbers = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        for batch in batches:
-            for portion in portions(byte_lengths(batch["text"]), PORTION_BYTES):
-                doc_ids, texts = batch[portion].columns
-                encoded = (ids + ending for ids in byte_strings(cache.encode(texts)))
-                pieces = _cut(doc_ids.to_pylist(), encoded, sequence_length)
-                yield _rows(windows.place(pieces), numbers)
+        for batch in text_portions(batches):
+            encoded = (ids + ending for ids in byte_strings(cache.encode(batch["text"])))
+            pieces = _cut(batch["doc_id"].to_pylist(), encoded, sequence_length)
+            yield _rows(windows.place(pieces), numbers)
         yield _rows(windows.leftovers(), numbers, left_over=True)
 
     def merge(leftovers: pa.Table) -> pa.Table:
@@ -157,33 +150,6 @@ def assemble_sequences(
     return sequences.select("sequence_id", "n_tokens", offsets, ids.alias("token_ids"))
 
 
-def _byte_level_definition(tokenizer_file: str | Path) -> str:
-    """The tokenizer as JSON, once it is known to split texts the way `WordCache` relies on."""
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    splitter = tokenizer.pre_tokenizer
-    is_plain = (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-    if not is_plain:
-        raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer.")
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer.to_str()
-
-
-def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
-    encoded = []
-    for some in batched(words, _WORDS_PER_CALL):
-        result = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = bounds_of(np.bincount(result.word_ids, minlength=len(some)))
-        encoded.extend(byte_strings(binary_column(bounds, np.array(result.ids, ID_TYPE))))
-    return encoded
-
-
 def _cut(doc_ids: list[int | None], encoded: Iterable[bytes], length: int) -> Iterator[Piece]:
     for doc_id, ids in zip(doc_ids, encoded):
         size = len(ids) // ID_BYTES
