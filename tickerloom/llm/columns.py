@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,22 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.arrays import byte_lengths, portions
+from tickerloom.session import checkpoint
 
 # A task works on this much text at a time, however large the batches that Spark hands it.
 PORTION_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_column() -> Column:
     """The documents' text as a string, also where the column holds only untyped nulls."""
     return F.col("text").cast("string")
 
 
+def checkpoint_in_portions(rows: DataFrame) -> DataFrame:
+    """`checkpoint`, with Spark handing Python one portion at a time while it runs.
+
+    By default it sends up to 64 MB at once, and holds several copies of that outside its heap.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_SETTING, None):
+        return checkpoint(rows)
+    conf.set(_BATCH_BYTES_SETTING, PORTION_BYTES)
+    try:
+        return checkpoint(rows)
+    finally:
+        conf.unset(_BATCH_BYTES_SETTING)
+
+
+def releasing(items: Iterable) -> Iterator:
+    """The items. After each, Arrow gives back the memory that it would keep from NumPy."""
+    for item in items:
+        yield item
+        pa.default_memory_pool().release_unused()
+
+
 def text_portions(
     batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut into portions of at most `limit` bytes of `text`, or one row."""
     for batch in batches:
-        for portion in portions(byte_lengths(batch["text"]), limit):
+        for portion in releasing(portions(byte_lengths(batch["text"]), limit)):
             yield batch[portion]
 
 
@@ -38,7 +63,7 @@ def with_computed(
 
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for portion in portions(byte_lengths(values), PORTION_BYTES):
+            for portion in releasing(portions(byte_lengths(values), PORTION_BYTES)):
                 yield pa.StructArray.from_arrays(compute(values[portion]), names)
 
     computed = F.arrow_udf(by_portion, fields)(source)

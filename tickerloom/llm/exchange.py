@@ -19,7 +19,7 @@ MESSAGES = "block long, owner long, count long, quotients binary, remainders bin
 BITMAPS = "block long, owner long, count long, bitmap binary"
 
 # Owners are added with the data, so that each holds about this many fingerprints.
-HASHES_PER_OWNER = 2**20
+HASHES_PER_OWNER = 2**19
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,7 @@ def score_documents(
     word_classes: int = 8192,
     segment_tokens: int = 256,
     seed: int = 0,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = 2 * BLOCK_BYTES,
 ) -> DataFrame:
     """Train on the rows where `train_on` holds, and give every row its log10 probability.
 

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm.arrays import byte_strings
-from tickerloom.llm.columns import hide_names, text_portions
+from tickerloom.llm.columns import checkpoint_in_portions, hide_names, text_portions
 from tickerloom.llm.tokenizer_files import word_encoder
 from tickerloom.llm.tokenizing import ID_BYTES, ID_TYPE, WordCache
-from tickerloom.session import checkpoint
 
 # Each partition numbers its sequences in a range of its own; a merge uses the upper half of one.
 _SEQUENCE_BITS = 36
@@ -126,7 +125,8 @@ def pack_documents(
         return pa.table(_rows(_end_to_end(pieces, sequence_length), numbers))
 
     schema = from_arrow_schema(_PIECES)
-    placed = checkpoint(hide_names(docs).select("doc_id", "text").mapInArrow(pack, schema))
+    texts = hide_names(docs).select("doc_id", "text")
+    placed = checkpoint_in_portions(texts.mapInArrow(pack, schema))
     group = F.floor(F.shiftright("sequence_id", _SEQUENCE_BITS) / _PARTITIONS_PER_MERGE)
     merged = placed.where("left_over").groupBy(group).applyInArrow(merge, schema)
     return placed.where("not left_over").unionByName(merged).drop("left_over")

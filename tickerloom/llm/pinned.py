@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.arrays import byte_lengths, portions
+from tickerloom.llm.columns import checkpoint_in_portions, releasing
 from tickerloom.session import checkpoint
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 
 # A row's number is its partition, its block in the partition and its place in the block.
 _BLOCK_BITS, _PLACE_BITS = 17, 22
 _ROW_OVERHEAD_BYTES = 64
+_ENVELOPE = ("address", "notes")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,7 +64,7 @@ class PinnedCorpus:
         self.spark = rows.sparkSession
         self.schema = rows.schema.toNullable()
         stored = "block long, row_count long, text_bytes long, payload binary"
-        self._blocks = checkpoint(rows.mapInArrow(partial(_store, block_bytes), stored))
+        self._blocks = checkpoint_in_portions(rows.mapInArrow(partial(_store, block_bytes), stored))
         self._index = checkpoint(self._blocks.drop("payload"))
         totals = self._index.agg(F.count("*"), F.sum("row_count"), F.sum("text_bytes")).first()
         self.block_count, self.row_count, self.text_bytes = (total or 0 for total in totals)
@@ -71,9 +73,8 @@ class PinnedCorpus:
         """The rows that `visit` makes of each block."""
 
         def visit_all(batches: Batches) -> Batches:
-            for batch in batches:
-                for number, payload in zip(batch["block"], batch["payload"]):
-                    yield visit(_load(number, payload))
+            for number, payload in _cells(batches, "block", "payload"):
+                yield visit(_load(number, payload))
 
         return self._blocks.mapInArrow(visit_all, schema)
 
@@ -91,12 +92,10 @@ class PinnedCorpus:
             return self.spark.createDataFrame([], schema)
 
         def visit_all(batches: Batches) -> Batches:
-            for batch in batches:
-                if not batch["block"].equals(batch["address"]):
+            for number, payload, address, own in _cells(batches, "block", "payload", *_ENVELOPE):
+                if number != address:
                     raise RuntimeError("Notes are not in the order of their blocks.")
-                for number, payload, own in zip(batch["block"], batch["payload"], batch["notes"]):
-                    own_notes = pa.RecordBatch.from_struct_array(own.values)
-                    yield visit(_load(number, payload), own_notes)
+                yield visit(_load(number, payload), pa.RecordBatch.from_struct_array(own.values))
 
         partition = F.shiftright("block", _BLOCK_BITS).cast("int")
         one_row_per_block = (
@@ -105,8 +104,9 @@ class PinnedCorpus:
             .withColumn("partition", partition)
             .repartitionById(self._blocks.rdd.getNumPartitions(), "partition")
             .groupBy("partition", "block")
-            .agg(F.collect_list("note").alias("notes"))
-            .select(F.col("block").alias("address"), "notes")
+            .agg(F.collect_list("note"))
+            .drop("partition")
+            .toDF(*_ENVELOPE)
             .sortWithinPartitions("address")
         )
         return _zip_rows(self._blocks, one_row_per_block).mapInArrow(visit_all, schema)
@@ -169,6 +169,10 @@ def _regroup(batches: Batches, block_bytes: int) -> Batches:
         yield pa.concat_batches(held)
 
 
+def _cells(batches: Batches, *names: str) -> Iterator[tuple[pa.Scalar, ...]]:
+    return releasing(row for batch in batches for row in zip(*batch.select(names).columns))
+
+
 def _load(number: pa.Scalar, payload: pa.Scalar) -> Block:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     reader = pa.ipc.open_stream(payload.as_buffer(), options=options)
