@@ -97,7 +97,8 @@ def train_toxicity(
     `max_features` most telling. The fit then holds one byte per sampled text and feature.
 
     Labels with a null id or value are ignored, and an id labelled both ways is toxic. A null text
-    counts as empty, and copies of a text count once. Without examples every score is one half.
+    counts as empty. Copies of a text count once, and so does a repeated id, with its greatest text.
+    Without examples every score is one half.
     """
     examples = checkpoint(_examples(docs, labels, max_examples))
     telling = _telling_features(examples, max_features)
@@ -157,7 +158,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     sample = sample.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", F.coalesce(text_column(), F.lit("")).alias("text"))
     labelled = texts.join(broadcast_if_few(sample, max_examples), "doc_id")
-    return labelled.select("text", "toxic").distinct()
+    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return one_per_id.select("text", "toxic").distinct()
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
