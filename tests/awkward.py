@@ -41,6 +41,9 @@ BROKEN_PAYLOADS = [
     '{"symbol": "AAA", "historical_data": [{"time": 1717718400}], "ceiling": "12", "floor": [1]}',
     '{"historical_data": [7, null, "x", [1], {"time": "2024-01-02", "open": "1", "close": 2}],'
     ' "symbol": "ODD", "vol": 5}',
+]
+# Words that only lax parsers take for numbers, and strings that look like bars.
+MISLEADING_PAYLOADS = [
     *[f'{{"symbol": "J", "vol": {word}}}' for word in ("+INF", "-INF", "Infinity", '"Infinity"')],
     json.dumps({"symbol": 'IN"F\\', "historical_data": [json.dumps({"time": "2024-01-01"})]}),
     json.dumps({"symbol": "INF", "historical_data": [str({"time": "2024-01-01"})]}),
@@ -92,6 +95,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     draw.shuffle(tables["web_requests"])
     draw.shuffle(tables["daily_bars"])
+    tables["history_messages"] += [{"payload": payload} for payload in MISLEADING_PAYLOADS]
     tables["asset_forms"] = [draw.asset_form() for _ in range(150)]
     tables["trade_forms"] = [draw.trade_form() for _ in range(400)]
     return tables

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import bars, column, land, message, minutes, read, rows_of
-from tickerloom.half_year import CLOSED_AT
+from tickerloom.half_year import CLOSED_AT, LAST_LOAD_START
 from tickerloom.operators.market import quotes, snapshots
 from tickerloom.plans import assets, feed, state, state_sql, streams
 from tickerloom.sources.topics import FolderTopic
@@ -53,7 +53,7 @@ def land_with_board(spark, folder, fields, values):
     schema = f"row_seq bigint, polled_at timestamp, {fields}"
     board = spark.createDataFrame([(1, minutes(0), *values)], schema)
     board.write.parquet(f"{folder}/quote_board.parquet")
-    return land(folder, listings=[{"ticker": "AAA"}], assets=[{"symbol": "AAA"}])
+    return land(folder, listings=[{"ticker": "AAA", "organ_name": "A"}], assets=[{"symbol": "AAA"}])
 
 
 def test_a_flat_board_without_limits_skips_them(spark, tmp_path):
@@ -209,7 +209,7 @@ def test_ordered_assets_are_added_once(spark, awkward_dir, out_dir):
 def test_applying_a_load_again_changes_no_stored_value(spark, awkward_dir, out_dir):
     states = []
     for _ in range(2):
-        state.upsert_latest_state(spark, awkward_dir, out_dir)
+        state.upsert_latest_state(spark, awkward_dir, out_dir, load_start=LAST_LOAD_START)
         states.append(rows_of(Warehouse(spark, awkward_dir, out_dir)["symbol_state"]))
     assert_same_rows(*states)
 

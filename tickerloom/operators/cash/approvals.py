@@ -13,6 +13,7 @@ from tickerloom.functions.numbers import or_zero, total
 from tickerloom.functions.text import append_note
 from tickerloom.operators.cash.wallets import has_status
 from tickerloom.operators.common.folds import fold_in_order, split_at_first
+from tickerloom.operators.common.hot_groups import largest_group
 from tickerloom.operators.common.keyed import pick_first
 from tickerloom.operators.common.requests import SENT_ORDER, with_action
 from tickerloom.operators.common.running import sum_so_far, with_running
@@ -61,8 +62,8 @@ def approve(approved: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame
             pays_out.alias("needs_cover"),
         )
     )
-    order = ["created_at", "cash_txn_id"]
-    hoped = with_running(due, "user_id", order, moved=sum_so_far("change"))
+    order, largest = ["created_at", "cash_txn_id"], largest_group(approved, "user_id")
+    hoped = with_running(due, "user_id", order, largest=largest, moved=sum_so_far("change"))
     hoped = hoped.withColumn("hoped", total(F.col("opening") + F.col("moved")))
     final, contested = split_at_first(hoped, "user_id", order, pays_out & (F.col("hoped") < 0))
     walked = fold_in_order(
@@ -72,6 +73,7 @@ def approve(approved: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame
         step=_move_cash,
         inputs=["hoped", "change", "needs_cover"],
         outputs=f"covered boolean, balance_after {TOTAL}",
+        largest=largest,
     )
     final = final.withColumns({"covered": F.lit(True), "balance_after": F.col("hoped")})
     covered = F.col("covered")

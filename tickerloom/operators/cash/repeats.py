@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import ColumnOrName, as_column, is_true
 from tickerloom.functions.numbers import div
 from tickerloom.operators.common.folds import fold_in_order
+from tickerloom.operators.common.hot_groups import largest_group
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import SENT_ORDER
 from tickerloom.operators.common.running import max_so_far, with_running
@@ -61,7 +62,9 @@ def flag_repeats(requests: DataFrame) -> DataFrame:
     marked = checkpoint(_with_gaps(requests))
     alone = marked.where("alone").withColumn("duplicate_of", F.lit(None).cast("bigint"))
     start = max_so_far(F.when(F.col("opens_chain"), F.col("sent_micros")))
-    chained = with_running(marked.where(~F.col("alone")), "likeness", SENT_ORDER, start=start)
+    chained = marked.where(~F.col("alone"))
+    largest = largest_group(chained, "likeness")
+    chained = with_running(chained, "likeness", SENT_ORDER, largest=largest, start=start)
     walked = fold_in_order(
         chained.withColumn("chain", F.concat_ws("@", "likeness", "start")),
         key="chain",
@@ -69,6 +72,7 @@ def flag_repeats(requests: DataFrame) -> DataFrame:
         step=_judge,
         inputs=["request_id", "sent_micros"],
         outputs="duplicate_of bigint",
+        largest=largest,
     )
     judged = alone.unionByName(walked.drop("start", "chain"))
     return judged.select(*requests.columns, "duplicate_of")

@@ -11,6 +11,7 @@ Callers first decide in the JVM whatever cannot depend on a refusal, and walk on
 from __future__ import annotations
 
 import decimal
+import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
@@ -50,6 +51,7 @@ def fold_in_order(
     step: Step,
     inputs: Sequence[str],
     outputs: str,
+    largest: float = math.inf,
 ) -> DataFrame:
     """Add the columns declared by `outputs`, found by walking each key's rows along `order`.
 
@@ -66,7 +68,7 @@ def fold_in_order(
         ordered = part.repartition(reshuffled(key)).sortWithinPartitions(key, *state_first, *order)
         return ordered.mapInArrow(walker.walk, StructType([*part.schema, *added]))
 
-    slicing = plan_slices(rows, [key], order, SMALL_GROUP_ROWS)
+    slicing = plan_slices(rows, [key], order, SMALL_GROUP_ROWS, largest=largest)
     if slicing is None or not slicing.cut_count:
         return walk(rows)
     hot = _stored_by_slice(slicing.assign(slicing.hot_rows(rows)).drop(GROUP))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -58,22 +59,31 @@ class Slicing:
         return lookup(_with_group(rows, self._keys), hot, GROUP, how).drop(GROUP)
 
 
+def largest_group(rows: DataFrame, key: str) -> int:
+    """How many rows the commonest key has. One count can spare several steps their sample."""
+    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
 def plan_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     small_group: int,
     slices_at_limit: int = 2,
+    largest: float = math.inf,
 ) -> Slicing | None:
     """How to cut the hot groups of `rows` along `order`, or None if there are none.
 
     A group is hot when it has more rows than `small_group` and than an average shuffle partition,
     or than `spark.tickerloom.maxGroupRows` where that is set. A group of just that size is cut
-    into `slices_at_limit` slices, and a larger one into more of the same size.
+    into `slices_at_limit` slices, and a larger one into more of the same size. Pass `largest` if
+    you know that no group has more rows.
     """
     spark = rows.sparkSession
     fixed_limit = spark.conf.get(GROUP_ROWS_SETTING, None)
     smallest_limit = int(fixed_limit or small_group)
+    if largest <= smallest_limit:
+        return None
     limit = min(SAMPLES_AT_LIMIT, smallest_limit)
     places = _with_group(rows, keys).select(GROUP, *order)
     sample = checkpoint(places.sample(limit / smallest_limit, seed=1))

@@ -6,6 +6,7 @@ own window and adds what the slices before it amount to.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -59,12 +60,17 @@ def group_size() -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Keys, order: Sequence[str], descending: bool = False, **wanted: Running
+    rows: DataFrame,
+    keys: Keys,
+    order: Sequence[str],
+    descending: bool = False,
+    largest: float = math.inf,
+    **wanted: Running,
 ) -> DataFrame:
     """Add the `wanted` running aggregates per key along `order`, which must not tie."""
     keys, direction = key_list(keys), F.desc if descending else F.asc
     ordered = Window.orderBy(*map(direction, order))
-    slicing = plan_slices(rows, keys, order, SMALL_GROUP_ROWS, SLICES_AT_LIMIT)
+    slicing = plan_slices(rows, keys, order, SMALL_GROUP_ROWS, SLICES_AT_LIMIT, largest)
     if slicing is None:
         return _windowed(rows, ordered.partitionBy(*keys), wanted)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import LOCAL_ZONE, local_midnight
 from tickerloom.functions.numbers import total
 from tickerloom.operators.common.folds import fold_in_order, split_at_first
+from tickerloom.operators.common.hot_groups import largest_group
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import SENT_ORDER
 from tickerloom.operators.common.running import sum_so_far, with_running
@@ -36,8 +38,10 @@ def settle_orders(orders: DataFrame, users: DataFrame, totals: DataFrame) -> Dat
     shares = F.when(buys, F.col("quantity")).otherwise(-F.col("quantity"))
     valid = funded.where(is_valid).withColumns({"shares": shares, "cost": shares * F.col("price")})
 
-    hoped = with_running(valid, "user_id", SENT_ORDER, spent=sum_so_far("cost"))
-    hoped = with_running(hoped, ["user_id", *_HOLDING], SENT_ORDER, gained=sum_so_far("shares"))
+    largest = largest_group(valid, "user_id")
+    running = partial(with_running, order=SENT_ORDER, largest=largest)
+    hoped = running(valid, "user_id", spent=sum_so_far("cost"))
+    hoped = running(hoped, ["user_id", *_HOLDING], gained=sum_so_far("shares"))
     hoped = hoped.withColumns(
         {"cash": F.col("balance") - F.col("spent"), "holding": F.col("held") + F.col("gained")}
     )
@@ -56,6 +60,7 @@ def settle_orders(orders: DataFrame, users: DataFrame, totals: DataFrame) -> Dat
         step=_book,
         inputs=["cash", "holding", *_HOLDING, "shares", "cost"],
         outputs=f"outcome string, cash_after {TOTAL}, holding_after bigint",
+        largest=largest,
     )
     settled = final.withColumns(results).unionByName(walked).select(*_ORDER_FIELDS, *results)
     invalid = funded.where(~is_valid).select(*_ORDER_FIELDS, F.lit("invalid").alias("outcome"))

@@ -13,8 +13,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from posixpath import basename
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +77,19 @@ def delete(keys: DataFrame) -> Write:
     return upsert(keys.limit(0), keys.columns, removed=keys)
 
 
+class _Landing:
+    """A landed table at one moment, so that a job takes in exactly the files that it has read."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._path, self.rows = path, scan_parquet(spark, [path], schema)
+
+    @cached_property
+    def file_sizes(self) -> dict[str, int]:
+        read = {basename(unquote(address)) for address in self.rows.inputFiles()}
+        present = folders.file_sizes(self.rows.sparkSession, self._path)
+        return {file: size for file, size in present.items() if basename(file) in read}
+
+
 class Warehouse:
     """Reads tables by name and commits changes to several of them at once."""
 
@@ -86,7 +101,7 @@ class Warehouse:
         self.reports: dict[str, dict] = {}
         self._tables: dict[str, Table] = {}
         self._last_changes: dict[str, list[str]] = {}
-        self._landed: dict[str, dict[str, int]] = {}
+        self._landed: dict[str, _Landing] = {}
         if out_dir is not None:
             # Commits name folders, and must still find them from another working directory.
             self.out_dir = folders.absolute(spark, str(out_dir))
@@ -99,7 +114,10 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return scan_parquet(self.spark, self._paths(name), self._table(name).schema)
+        table = self._table(name)
+        if table.taken_in or name not in TABLES:
+            return scan_parquet(self.spark, self._paths(name), table.schema)
+        return reduce(DataFrame.union, self._written_rows(table), self._landing(name).rows)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in TABLES
@@ -118,9 +136,8 @@ class Warehouse:
 
     def as_delivered(self, name: str) -> list[DataFrame]:
         """For feeds whose layout varies: the landed rows as they are, then any loaded by jobs."""
-        table = self._table(name)
-        loaded = [scan_parquet(self.spark, table.folders, table.schema)] if table.folders else []
-        return [self.spark.read.parquet(self.landed_path(name)), *loaded]
+        landed = self.spark.read.parquet(self.landed_path(name))
+        return [landed, *self._written_rows(self._table(name))]
 
     def create_if_absent(self, schemas: Mapping[str, str]) -> None:
         """Commit an empty table for each of these names that has none yet."""
@@ -198,31 +215,37 @@ class Warehouse:
                 raise ValueError(f"{file} changed after it was taken in; land new files instead.")
         return [*table.folders, *[file for file in landed if file not in table.taken_in]]
 
+    def _written_rows(self, table: Table) -> list[DataFrame]:
+        return [scan_parquet(self.spark, table.folders, table.schema)] if table.folders else []
+
+    def _landing(self, name: str) -> _Landing:
+        """What had landed when the table was first read since the last commit."""
+        if name not in self._landed:
+            self._landed[name] = _Landing(self.spark, self.landed_path(name), TABLES[name])
+        return self._landed[name]
+
     def _landed_files(self, name: str) -> dict[str, int]:
-        """Listed once per commit, so that a job takes in exactly the files that it has read."""
-        if name in TABLES and name not in self._landed:
-            self._landed[name] = folders.file_sizes(self.spark, self.landed_path(name))
-        return self._landed.get(name, {})
+        return self._landing(name).file_sizes if name in TABLES else {}
 
     def _write(self, name: str, write: Write) -> tuple[Table, list[str]]:
         """The table's next version, and those of its folders that hold `write.rows`."""
         folder = self.new_folder(name, "tables")
-        table, paths = Table(ddl_of(write.rows), taken_in=self._landed_files(name)), []
         if write.keeps_older and name in self:
-            table, paths = self._table(name), self._paths(name)
-            stored = scan_parquet(self.spark, [], table.schema)
-            widest = stored.unionByName(write.rows, allowMissingColumns=True)
-            table = table._replace(schema=ddl_of(widest))
+            stored = scan_parquet(self.spark, [], self._table(name).schema)
             write = write._replace(rows=shaped_like(write.rows, stored))
+            table = self._table(name)._replace(schema=ddl_of(stored.union(write.rows)))
+        else:
+            table = Table(ddl_of(write.rows), taken_in=self._landed_files(name))
         if write.key:
-            return self._upsert(table, paths, self._landed_files(name), write, folder)
+            return self._upsert(name, table, write, folder)
         write.rows.write.parquet(folder)
         return table._replace(folders=[*table.folders, folder]), [folder]
 
     def _upsert(
-        self, table: Table, paths: list[str], landed: dict[str, int], write: Write, folder: str
+        self, name: str, table: Table, write: Write, folder: str
     ) -> tuple[Table, list[str]]:
         """Write the changes, then the other rows of their partitions and all not yet in one."""
+        paths, landed = self._paths(name) if name in self else [], self._landed_files(name)
         same_layout = write.key[0] in table.partitioning[:1]
         new_layout = Partitioning.by(self.spark, write.key[0])
         layout = Partitioning(*table.partitioning) if same_layout else new_layout
