@@ -3,7 +3,7 @@
 1. Every text is sketched by the k lowest hashes of its shingles. Equal sets go on as one.
 2. The retained values are inverted into lists. Linked sets share so many values that they must
    share one of their rarest, the *probes*; most sets have no probe in common with any other.
-3. The others fetch their full shingles and meet at *home*, the longest list they probe. A crowded
+3. The others meet at *home*, with the most typical set in any list that they probe. A crowded
    home is cut into blocks of bounded size, and its most typical set, the pivot, visits them all.
 4. Lists whose sets are still in several blocks and several components are finished exactly: the
    blocks that hold a list's strays meet its other blocks, two at a time.
@@ -57,13 +57,14 @@ def mark_near_duplicates(
     copies = checkpoint(lookup(sketches.drop("sketch"), firsts, "digest").drop("digest"))
     distinct = sketches.join(copies.where("row = set_id"), "row", "left_semi")
 
-    probing = checkpoint(_probes(distinct, rule))
-    members = checkpoint(_with_shingles(corpus, _at_home(probing, block_shingles), rule))
-    merges = _compare(_home_tiles(members), rule).toDF("row", "component")
-    members = members.join(checkpoint(merges), "row", "left").withColumn(
-        "component", F.coalesce("component", "row")
-    )
-    roots = component_roots(_compare(_stray_tiles(members, block_shingles), rule))
+    members = checkpoint(_at_home(checkpoint(_probes(distinct, rule)), block_shingles))
+    merges = _compare(_home_tiles(_with_shingles(corpus, members, rule)), rule)
+    members = members.join(merges.toDF("row", "merged"), "row", "left")
+    members = checkpoint(members.withColumn("component", F.coalesce("merged", "row")))
+
+    seats = checkpoint(_stray_seats(members, block_shingles))
+    seated = _with_shingles(corpus, members.join(seats.select("row").distinct(), "row"), rule)
+    roots = component_roots(_compare(lookup(seats, seated, "row", "inner"), rule))
 
     groups = lookup(members, roots.toDF("component", "root"), "component").select(
         F.col("row").alias("set_id"), F.coalesce("root", "component").alias("group")
@@ -90,8 +91,8 @@ def _sketch(rule: Resemblance, block: Block) -> pa.RecordBatch:
 def _probes(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The sets that share one of their rarest values, with those values, rarest first.
 
-    If two sketches have n values in common, the rarest of these is in neither among the last
-    n - 1. So the lists of widespread passages are probed only by texts that are little else.
+    If two sketches share n values, the rarest of those is not among the n - 1 commonest of either.
+    So the lists of widespread passages are probed only by texts that are little else.
     """
     postings = sets.select("row", "n_shingles", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
@@ -116,8 +117,12 @@ def _probes(sets: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _at_home(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Add each set's `home`, the number of blocks that it has, and its `pivot`."""
-    sets = sets.withColumn("home", F.element_at("probes", -1))
-    pivot = F.max_by("row", F.struct("typicality", "row")).alias("pivot")
+    precedence = F.struct("typicality", "row")
+    postings = sets.select("row", "typicality", F.explode("probes").alias("value"))
+    leaders = postings.groupBy("value").agg(F.max(precedence).alias("leader"))
+    home = F.max("leader")["row"].alias("home")
+    sets = checkpoint(sets.join(lookup(postings, leaders, "value").groupBy("row").agg(home), "row"))
+    pivot = F.max(precedence)["row"].alias("pivot")
     return lookup(sets, sets.groupBy("home").agg(_parts(block_shingles), pivot), "home")
 
 
@@ -148,8 +153,8 @@ def _home_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which all sets meet that share a probe but not yet a component or a home tile."""
+def _stray_seats(members: DataFrame, block_shingles: int) -> DataFrame:
+    """A `tile` for any two sets that share a probe, but not yet a component or a home tile."""
     postings = members.select(
         "row",
         "load",
@@ -171,13 +176,12 @@ def _stray_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
             F.when(~_differ("component"), F.min("component")).alias("only"),
         )
     )
-    seats = (
+    return (
         _meetings(cells)
         .groupBy("tile")
         .agg(F.array_distinct(F.flatten(F.collect_list("rows"))).alias("rows"))
         .select("tile", F.explode("rows").alias("row"))
     )
-    return lookup(seats, members, "row", "inner")
 
 
 def _meetings(cells: DataFrame) -> DataFrame:
