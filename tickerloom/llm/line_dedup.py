@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.columns import hide_names, id_order, restore_names
 from tickerloom.llm.words import WORD_PATTERN
 from tickerloom.operators.common.keyed import lookup
+from tickerloom.session import checkpoint
 
 _DOCUMENT = ["order", "version"]
 
@@ -40,12 +41,13 @@ def remove_repeated_chunks(docs: DataFrame, hash_lines: int = 2, radius: int = 1
     lines = F.split("text", "\n")
 
     hashed = _bind(lines, lambda own: _hashed_chunks(own, chunk_spans(own, hash_lines, radius)))
-    chunks = rows.select(*_DOCUMENT, F.inline_outer(hashed)).where("hash is not null").distinct()
+    chunks = rows.select(*_DOCUMENT, F.inline_outer(hashed)).where("hash is not null")
+    chunks = checkpoint(chunks.distinct())
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = _spans_by_document(lookup(chunks, repeated, "hash", "inner"))
+    suspects = _with_spans(rows, lookup(chunks, repeated, "hash", "inner"), "inner")
 
     spelled = _bind(lines, lambda own: F.transform("spans", lambda span: _spelled(own, span)))
-    contents = lookup(rows, suspects, _DOCUMENT, "inner").select(*_DOCUMENT, F.inline(spelled))
+    contents = suspects.select(*_DOCUMENT, F.inline(spelled))
     place = F.struct(*_DOCUMENT, "span")
     firsts = contents.groupBy("content").agg(F.min(place).alias("first"))
     copies = lookup(contents, firsts, "content", "inner").where(place != F.col("first"))
@@ -57,7 +59,7 @@ def remove_repeated_chunks(docs: DataFrame, hash_lines: int = 2, radius: int = 1
         "n_removed_lines": F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["length"]),
         "removed_chunks": spans,
     }
-    cut = lookup(rows, _spans_by_document(copies), _DOCUMENT).withColumns(results)
+    cut = _with_spans(rows, copies, "left").withColumns(results)
     return restore_names(cut, docs, "n_lines", "n_removed_lines", "removed_chunks")
 
 
@@ -115,8 +117,16 @@ def _spelled(lines: Column, span: Column) -> Column:
     return F.struct(span.alias("span"), F.array_join(_lines_of(lines, span), "\n").alias("content"))
 
 
-def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
+    """Join documents to the `spans` of their chunks.
+
+    A row travels as one value that column pruning cannot narrow, so that all these joins read
+    the same shuffle of the texts.
+    """
+    spans = chunks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    whole = rows.select(*_DOCUMENT, F.array(F.struct("*")).alias("whole"))
+    joined = lookup(whole, spans, _DOCUMENT, how)
+    return joined.select(F.element_at("whole", 1).alias("row"), "spans").select("row.*", "spans")
 
 
 def _without(lines: Column, spans: Column) -> Column:
