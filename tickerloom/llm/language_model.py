@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ PSEUDO_COUNT = 0.5
 
 _SYMBOL_TYPE = "<u2"
 _UNKNOWN = 0
+_BANDS_PER_DOUBLING = 8
 _ENCODED = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, word_weight double, "
     "symbols binary"
@@ -111,8 +113,8 @@ def _list_words(block: Block) -> pa.RecordBatch:
 
 
 def _with_symbols(counts: DataFrame, frequent_words: int, word_classes: int) -> DataFrame:
-    """Add each word's `symbol`: its rank if it is frequent, else a class by its spelling."""
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent_words).select("word").toArrow()
+    """Add each word's `symbol`: one of its own if it is frequent, else a class by its spelling."""
+    top = _most_frequent(counts, frequent_words)
     ranks = top.append_column("rank", pa.array(range(1, len(top) + 1), pa.int32()))
     ranked = counts.join(F.broadcast(counts.sparkSession.createDataFrame(ranks)), "word", "left")
     spelling = F.hash(F.substring("word", 1, 2), F.substring("word", -2, 2))
@@ -120,6 +122,15 @@ def _with_symbols(counts: DataFrame, frequent_words: int, word_classes: int) ->
     return ranked.select("word", "count", F.coalesce("rank", word_class).alias("symbol"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` words. A histogram finds the cut, so that no task ranks all others' best."""
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    histogram = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    bands = [own for (own, _), total in zip(histogram, totals) if total <= limit]
+    return counts.where(band.isin(bands)).select("word").toArrow().sort_by("word")
+
+
 def _symbol_totals(vocabulary: DataFrame, symbol_count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each symbol, the training tokens and the pseudo counts of its words."""
     totals = vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).toArrow()
