@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
 from tests.tables import rows_of
+from tickerloom.llm.pinned import PinnedCorpus
 from tickerloom.llm.substring_dedup import remove_repeated_passages, repeat_profile
 
 
@@ -42,6 +44,21 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
     assert cut == texts | {2: "\tx\n\ny \n z", 6: ""}
 
 
+def test_no_owner_carries_the_candidates_of_most_blocks(spark, monkeypatch):
+    sent, scan = [], PinnedCorpus.scan
+
+    def recording(*arguments):
+        sent.append(scan(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(PinnedCorpus, "scan", recording)
+    texts = {number: " ".join(prose(random.Random(number), 1000)) for number in range(60)}
+    remove_repeated_passages(documents(spark, texts), window=5, block_bytes=3000)
+    carried = sent[0].where(F.length("candidates") > 0).groupBy("owner").count()
+    blocks, most = carried.agg(F.sum("count"), F.max("count")).first()
+    assert blocks == 60 and most <= 6
+
+
 def test_doubling_stops_when_nothing_is_repeated(spark, recorded_plans):
     texts = {1: " ".join(map(str, range(2000)))}
     assert by_id(remove_repeated_passages(documents(spark, texts), window=1280), "text") == texts

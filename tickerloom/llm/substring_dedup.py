@@ -8,6 +8,7 @@ the corpus; the texts themselves are never shuffled.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -161,15 +162,19 @@ def _answered(level: _Level, messages: DataFrame) -> DataFrame:
 def _ask(
     level: _Level, below: _Level | None, block: Block, replies: pa.RecordBatch | None = None
 ) -> pa.RecordBatch:
-    """A block's messages. The first also holds the candidates' places, and brings them back."""
+    """A block's messages. One also holds the candidates' places, and brings them back.
+
+    Each block draws that message by its own number, so that no owner gets the places of all.
+    """
     words = Words.of(block.docs["text"])
     candidates = words.remaining() >= level.length
     if below:
         repeated = _flagged(below, words, replies)
         candidates &= repeated & np.roll(repeated, below.length - level.length)
     messages = level.ask(block, words, np.flatnonzero(candidates))
-    places = np.packbits(candidates)
-    bounds = np.minimum(np.arange(messages.num_rows + 1), 1) * len(places)
+    places = np.frombuffer(zlib.compress(np.packbits(candidates), level=1), np.uint8)
+    carrier = np.random.default_rng(block.number).integers(max(1, messages.num_rows))
+    bounds = (np.arange(messages.num_rows + 1) > carrier) * len(places)
     return messages.append_column("candidates", binary_column(bounds, places))
 
 
@@ -177,7 +182,8 @@ def _flagged(level: _Level, words: Words, replies: pa.RecordBatch) -> np.ndarray
     """For each word, whether the window that starts there was a candidate and is flagged."""
     flagged = np.zeros(len(words.codes), bool)
     if replies.num_rows:
-        starts = np.flatnonzero(np.unpackbits(flat(replies["candidates"])[1]))
+        places = np.frombuffer(zlib.decompress(flat(replies["candidates"])[1]), np.uint8)
+        starts = np.flatnonzero(np.unpackbits(places))
         flagged[starts] = level.flags(words, starts, replies)
     return flagged
 
