@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.columns import hide_names, id_order, restore_names
-from tickerloom.llm.exchange import BITMAPS, MESSAGES, Exchange
+from tickerloom.llm.exchange import Exchange, answered
 from tickerloom.llm.pinned import BLOCK_BYTES, Block, PinnedCorpus
 from tickerloom.llm.words import SPACE_PATTERN
 from tickerloom.operators.common.keyed import lookup
@@ -46,8 +46,8 @@ def mark_exact_duplicates(
     corpus = PinnedCorpus(rows, block_bytes)
     exchange = Exchange.sized(corpus.row_count, corpus.block_count, _SPARE_BITS)
 
-    messages = corpus.scan(partial(_ask, exchange), MESSAGES).groupBy("owner")
-    bitmaps = checkpoint(messages.applyInArrow(lambda own: exchange.answer(own), BITMAPS))
+    messages = corpus.scan(partial(_ask, exchange), exchange.message_schema)
+    bitmaps = checkpoint(answered(exchange, messages))
     numbered = StructType(list(corpus.schema)).add("row", "long")
     unique = corpus.deliver(bitmaps, partial(_select, exchange, False), numbered)
     suspects = checkpoint(corpus.deliver(bitmaps, partial(_select, exchange, True), numbered))

@@ -4,31 +4,51 @@ Every block sorts its distinct fingerprints and sends each owner of a fingerprin
 as Golomb-coded gaps. The owner answers with one bit per fingerprint. The method is from Sanders,
 Schlag and Müller, "Communication Efficient Algorithms for Fundamental Big Data Problems" (2013).
 A repeated hash is never missed; a few unique ones are reported too, and must be verified.
+
+Where there are too many owners for each block to write to all, messages go through relays. A relay
+merges one range of some senders and passes it on as if it were a block. So messages stay long
+enough to compress, and no task hears from every block, not even about a hash that all of them have.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.llm.arrays import binary_column, bounds_of, flat, ranges, row_sums
-
-MESSAGES = "block long, owner long, count long, quotients binary, remainders binary"
-BITMAPS = "block long, owner long, count long, bitmap binary"
+from tickerloom.session import checkpoint
 
 # Owners are added with the data, so that each holds about this many fingerprints.
 HASHES_PER_OWNER = 2**19
 
+# A sender may write to 2 ** MIN_HOP_BITS addresses, or to more that get 2 ** _MESSAGE_BITS hashes.
+MIN_HOP_BITS = 8
+_MESSAGE_BITS = 7
+
+LAST = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class Exchange:
-    """The code that senders and owners share. Its Golomb divisor is `256 ** remainder_bytes`."""
+    """The code that senders and receivers share. Its Golomb divisor is `256 ** remainder_bytes`.
+
+    A fingerprint's first `owner_bits` name its range. Without `relay_bits`, a range has one owner.
+    Otherwise `2 ** relay_bits` relays share it, and each cuts it by up to `hop_bits` more.
+    """
 
     bits: int
     owner_bits: int
     remainder_bytes: int
+    relay_bits: int
+    hop_bits: int
+
+    # The binary columns of a message that a reply replaces by its bitmap.
+    contents = ("quotients", "remainders")
 
     @classmethod
     def sized(cls, hashes: int, blocks: int, spare_bits: int) -> Exchange:
@@ -37,24 +57,56 @@ class Exchange:
         block_bits = max(1, hashes // blocks).bit_length()
         wanted_bytes = -(-(blocks.bit_length() + spare_bits) // 8)
         remainder_bytes = min(wanted_bytes, (64 - block_bits) // 8)
-        owner_bits = max(blocks, hashes // HASHES_PER_OWNER).bit_length()
-        return cls(block_bits + 8 * remainder_bytes, owner_bits, remainder_bytes)
+        all_bits = max(blocks, hashes // HASHES_PER_OWNER).bit_length()
+        hops = -(-all_bits // max(MIN_HOP_BITS, block_bits - _MESSAGE_BITS))
+        hop_bits = -(-all_bits // hops)
+        bits = block_bits + 8 * remainder_bytes
+        return cls(bits, hop_bits, remainder_bytes, all_bits - hop_bits, hop_bits)
+
+    @property
+    def message_schema(self) -> str:
+        """A message's sender, its range, its number of fingerprints, and its `contents`."""
+        contents = [f"{name} binary" for name in self.contents]
+        return ", ".join(["block long", "owner long", "count long", *contents])
+
+    @property
+    def onward(self) -> Exchange:
+        """The code in which this hop's relays send. A narrower range has smaller gaps."""
+        step = min(self.hop_bits, self.relay_bits)
+        return replace(
+            self,
+            owner_bits=self.owner_bits + step,
+            relay_bits=self.relay_bits - step,
+            remainder_bytes=max(1, self.remainder_bytes - self.hop_bits // 8),
+        )
 
     def fingerprints(self, hashes: np.ndarray) -> np.ndarray:
         """The leading bits of 64-bit hashes."""
         return hashes.view(np.uint64) >> (64 - self.bits)
 
     def ask(self, block: int, hashes: np.ndarray) -> pa.RecordBatch:
-        """A block's `MESSAGES`. However often it has a hash, it sends it once."""
+        """A block's messages. However often it has a hash, it sends it once."""
         ordered = np.sort(self.fingerprints(hashes))
         return self.encode(block, np.delete(ordered, np.flatnonzero(np.diff(ordered) == 0)))
 
-    def answer(self, messages: pa.Table) -> pa.Table:
-        """An owner's `BITMAPS`: which fingerprints came from more than one block."""
+    def merge(self, relay: int, messages: pa.Table) -> pa.RecordBatch:
+        """A relay's messages: one entry for each slot of `judge`, in their order."""
+        return self.onward.encode(relay, np.unique(self.decode(messages)))
+
+    def judge(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each fingerprint's slot among the distinct ones, and whether several senders have it."""
         _, slots, senders = np.unique(
             self.decode(messages), return_inverse=True, return_counts=True
         )
-        return reply(messages, senders[slots] > 1)
+        return slots, senders[slots] > 1
+
+    def answer(self, messages: pa.Table, bitmaps: pa.Table | None = None) -> pa.Table:
+        """The messages with one flag for each fingerprint. A relay adds the `bitmaps` it got."""
+        slots, flags = self.judge(messages)
+        if bitmaps is not None:
+            flags |= read_replies(bitmaps)[slots]
+        packed = pack_bits(flags, messages["count"].to_numpy())
+        return messages.drop_columns(list(self.contents)).append_column("bitmap", packed)
 
     def repeated(self, hashes: np.ndarray, bitmaps: pa.RecordBatch) -> np.ndarray:
         """Which of the hashes that a block asked about may occur again, in it or elsewhere."""
@@ -103,10 +155,72 @@ class Exchange:
         return sums + np.repeat(lowest - (sums - gaps)[firsts], counts)
 
 
-def reply(messages: pa.Table, flags: np.ndarray) -> pa.Table:
-    """Send messages back with one flag in the place of each fingerprint."""
-    bitmaps = pack_bits(flags, messages["count"].to_numpy())
-    return messages.drop_columns(["quotients", "remainders"]).append_column("bitmap", bitmaps)
+class OrderingExchange(Exchange):
+    """Tells senders which of their entries come after an equal one, by document id and block.
+
+    An entry is a fingerprint and a second hash, its check, and is equal where both are.
+    """
+
+    # What travels with each fingerprint.
+    claims = {"checks": "u8", "doc_ids": "i8", "origins": "i8"}
+    contents = (*Exchange.contents, *claims)
+
+    def claim(self, sender: int, ordered: np.ndarray, **claims: np.ndarray) -> pa.RecordBatch:
+        """The messages for distinct entries, sorted by fingerprint and check."""
+        messages = self.encode(sender, ordered)
+        bounds = bounds_of(messages["count"].to_numpy())
+        for name in self.claims:
+            messages = messages.append_column(name, binary_column(bounds, claims[name]))
+        return messages
+
+    def merge(self, relay: int, messages: pa.Table) -> pa.RecordBatch:
+        """A relay's messages: the first of all equal entries."""
+        slots, is_later = self.judge(messages)
+        firsts = np.flatnonzero(~is_later)[np.argsort(slots[~is_later])]
+        claims = {name: values[firsts] for name, values in self._claims(messages).items()}
+        return self.onward.claim(relay, self.decode(messages)[firsts], **claims)
+
+    def judge(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry's slot among the distinct ones, and whether another there comes first."""
+        checks, doc_ids, origins = self._claims(messages).values()
+        slots = rank_pairs(self.decode(messages), checks)
+        contenders = np.where(doc_ids == lowest(slots, doc_ids)[slots], origins, LAST)
+        return slots, origins != lowest(slots, contenders)[slots]
+
+    def _claims(self, messages: pa.Table) -> dict[str, np.ndarray]:
+        return {name: flat(messages[name], kind)[1] for name, kind in self.claims.items()}
+
+
+def answered(exchange: Exchange, messages: DataFrame) -> DataFrame:
+    """Each message with a `bitmap` in the place of its contents. Other columns come back."""
+    schema = StructType(list(messages.drop(*exchange.contents).schema)).add("bitmap", "binary")
+    if not exchange.relay_bits:
+        return messages.groupBy("owner").applyInArrow(lambda own: exchange.answer(own), schema)
+
+    def forward(own: pa.Table) -> pa.Table:
+        return pa.table(exchange.merge(own["relay"][0].as_py(), own))
+
+    def pass_back(own: pa.Table, bitmaps: pa.Table) -> pa.Table:
+        return exchange.answer(own.drop_columns("relay"), bitmaps)
+
+    per_range = 2**exchange.relay_bits
+    relay = F.col("owner") * per_range + F.pmod(F.xxhash64("block"), per_range)
+    relays = checkpoint(messages.withColumn("relay", relay)).groupBy("relay")
+    answers = answered(exchange.onward, relays.applyInArrow(forward, exchange.message_schema))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, schema)
+
+
+def rank_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The dense rank of each pair, by `first` and then `second`."""
+    major, minor = (np.unique(part, return_inverse=True)[1] for part in (first, second))
+    return np.unique(major * len(minor) + minor, return_inverse=True)[1]
+
+
+def lowest(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The lowest value in each slot."""
+    found = np.full(slots.max(initial=-1) + 1, LAST)
+    np.minimum.at(found, slots, values)
+    return found
 
 
 def read_replies(bitmaps: pa.RecordBatch) -> np.ndarray:

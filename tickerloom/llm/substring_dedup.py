@@ -23,14 +23,21 @@ from pyspark.sql.types import StructType
 
 from tickerloom.llm.arrays import binary_column, bounds_of, flat, row_sums, rows_of
 from tickerloom.llm.columns import hide_names, restore_names
-from tickerloom.llm.exchange import BITMAPS, MESSAGES, Exchange, read_replies, reply
+from tickerloom.llm.exchange import (
+    LAST,
+    Exchange,
+    OrderingExchange,
+    answered,
+    lowest,
+    rank_pairs,
+    read_replies,
+)
 from tickerloom.llm.pinned import BLOCK_BYTES, Block, PinnedCorpus
 from tickerloom.llm.words import Words, hash_windows, is_space
 from tickerloom.session import checkpoint
 
 _RESULTS = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
 _BYTES_PER_WORD = 6
-_LAST = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
@@ -58,7 +65,7 @@ def remove_repeated_passages(
 
     corpus = PinnedCorpus(hide_names(docs), block_bytes)
     levels = [_Level(length, _exchange(corpus, spare_bits=5)) for length in lengths[:-1]]
-    levels.append(_OrderingLevel(window, _exchange(corpus, spare_bits=64)))
+    levels.append(_OrderingLevel(window, _exchange(corpus, spare_bits=64, kind=OrderingExchange)))
     *_, (level, replies) = _climb(corpus, levels)
     results = StructType.fromDDL(_RESULTS)
     cut = corpus.deliver(replies, partial(_cut, level), StructType([*corpus.schema, *results]))
@@ -90,14 +97,10 @@ class _Level:
 
     length: int
     exchange: Exchange
-    message_schema = MESSAGES
 
     def ask(self, block: Block, words: Words, starts: np.ndarray) -> pa.RecordBatch:
         return self.exchange.ask(block.number, self.hashes(words, starts))
 
-    def answer(self, messages: pa.Table) -> pa.Table:
-        return self.exchange.answer(messages)
-
     def flags(self, words: Words, starts: np.ndarray, replies: pa.RecordBatch) -> np.ndarray:
         return self.exchange.repeated(self.hashes(words, starts), replies)
 
@@ -108,57 +111,47 @@ class _Level:
 class _OrderingLevel(_Level):
     """Flags the candidates that also start earlier. Sends a second hash and an id with each."""
 
-    message_schema = f"{MESSAGES}, checks binary, doc_ids binary"
+    exchange: OrderingExchange
 
     def ask(self, block: Block, words: Words, starts: np.ndarray) -> pa.RecordBatch:
         fingerprints, checks = self.identify(words, starts)
-        firsts = _lowest(_rank_pairs(fingerprints, checks), np.arange(len(starts)))
-        doc_ids = block.docs["doc_id"].fill_null(_LAST).to_numpy()
-        doc_ids = doc_ids[rows_of(words.bounds)[starts[firsts]]]
-        messages = self.exchange.encode(block.number, fingerprints[firsts])
-        bounds = bounds_of(messages["count"].to_numpy())
-        messages = messages.append_column("checks", binary_column(bounds, checks[firsts]))
-        return messages.append_column("doc_ids", binary_column(bounds, doc_ids))
-
-    def answer(self, messages: pa.Table) -> pa.Table:
-        slots = _rank_pairs(self.exchange.decode(messages), flat(messages["checks"], "u8")[1])
-        doc_ids = flat(messages["doc_ids"], "i8")[1]
-        blocks = np.repeat(messages["block"].to_numpy(), messages["count"].to_numpy())
-        contenders = np.where(doc_ids == _lowest(slots, doc_ids)[slots], blocks, _LAST)
-        is_later = blocks != _lowest(slots, contenders)[slots]
-        return reply(messages.drop_columns(["checks", "doc_ids"]), is_later)
+        firsts = lowest(rank_pairs(fingerprints, checks), np.arange(len(starts)))
+        doc_ids = block.docs["doc_id"].fill_null(LAST).to_numpy()
+        return self.exchange.claim(
+            block.number,
+            fingerprints[firsts],
+            checks=checks[firsts],
+            doc_ids=doc_ids[rows_of(words.bounds)[starts[firsts]]],
+            origins=np.full(len(firsts), block.number),
+        )
 
     def flags(self, words: Words, starts: np.ndarray, replies: pa.RecordBatch) -> np.ndarray:
-        slots = _rank_pairs(*self.identify(words, starts))
-        return read_replies(replies)[slots] | (starts > _lowest(slots, starts)[slots])
+        slots = rank_pairs(*self.identify(words, starts))
+        return read_replies(replies)[slots] | (starts > lowest(slots, starts)[slots])
 
     def identify(self, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         fingerprints = self.exchange.fingerprints(self.hashes(words, starts))
         return fingerprints, self.hashes(words, starts, seed=1)
 
 
-def _exchange(corpus: PinnedCorpus, spare_bits: int) -> Exchange:
-    return Exchange.sized(corpus.text_bytes // _BYTES_PER_WORD, corpus.block_count, spare_bits)
+def _exchange(corpus: PinnedCorpus, spare_bits: int, kind: type[Exchange] = Exchange) -> Exchange:
+    return kind.sized(corpus.text_bytes // _BYTES_PER_WORD, corpus.block_count, spare_bits)
 
 
 def _climb(corpus: PinnedCorpus, levels: Iterable[_Level]) -> Iterator[tuple[_Level, DataFrame]]:
     """Each level with its owners' replies, up to the first level that has no candidates."""
     below, replies = None, None
     for level in levels:
-        ask, schema = partial(_ask, level, below), f"{level.message_schema}, candidates binary"
+        ask = partial(_ask, level, below)
+        schema = f"{level.exchange.message_schema}, candidates binary"
         messages = corpus.deliver(replies, ask, schema) if below else corpus.scan(ask, schema)
-        replies = checkpoint(_answered(level, messages))
+        replies = checkpoint(answered(level.exchange, messages))
         yield level, replies
         if replies.isEmpty():
             return
         below = level
 
 
-def _answered(level: _Level, messages: DataFrame) -> DataFrame:
-    schema = f"{BITMAPS}, candidates binary"
-    return messages.groupBy("owner").applyInArrow(lambda own: level.answer(own), schema)
-
-
 def _ask(
     level: _Level, below: _Level | None, block: Block, replies: pa.RecordBatch | None = None
 ) -> pa.RecordBatch:
@@ -234,16 +227,3 @@ def _spans(words: Words, removed: np.ndarray) -> pa.Array:
     starts -= words.bounds[rows_of(bounds)]
     spans = pa.StructArray.from_arrays([starts, lengths], ["start", "length"])
     return pa.ListArray.from_arrays(bounds, spans)
-
-
-def _rank_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The dense rank of each pair, by `first` and then `second`."""
-    major, minor = (np.unique(part, return_inverse=True)[1] for part in (first, second))
-    return np.unique(major * len(minor) + minor, return_inverse=True)[1]
-
-
-def _lowest(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The lowest value in each slot."""
-    lowest = np.full(slots.max(initial=-1) + 1, _LAST)
-    np.minimum.at(lowest, slots, values)
-    return lowest
