@@ -83,12 +83,12 @@ def plan_sync(assets: DataFrame, listings: DataFrame, quotes: DataFrame) -> Data
     )
 
 
-def apply_sync(assets: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
-    """The assets table after a `plan_sync`. Stored assets keep their ids."""
+def synced_assets(assets: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
+    """The assets that a `plan_sync` updates or creates. Stored assets keep their ids."""
     action = F.col("action")
     updated = plan.where(action == "updated").withColumn("last_updated", F.lit(as_of))
     created = new_asset_rows(plan.where(action == "created"), assets, as_of)
-    return insert_rows(update_rows(assets, updated.drop("action"), "symbol"), created)
+    return insert_rows(_updated_assets(assets, updated.drop("action")), created)
 
 
 def sync_counts(plan: DataFrame) -> DataFrame:
@@ -145,8 +145,8 @@ def resolve_prices(
     )
 
 
-def apply_live_prices(assets: DataFrame, resolved: DataFrame, as_of: datetime) -> DataFrame:
-    """The assets table with the live prices of `resolve_prices`, new symbols added once."""
+def live_priced_assets(assets: DataFrame, resolved: DataFrame, as_of: datetime) -> DataFrame:
+    """The assets that get a live price from `resolve_prices`, new symbols among them once."""
     live = resolved.withColumn("current_price", to_money("price")).where(
         (F.col("source") == "live") & F.col("current_price").isNotNull()
     )
@@ -155,7 +155,7 @@ def apply_live_prices(assets: DataFrame, resolved: DataFrame, as_of: datetime) -
         {"name": F.col("asset_name"), "sector": F.lit(UNKNOWN_SECTOR)}
     )
     created = new_asset_rows(unknown, assets, as_of)
-    return insert_rows(update_rows(assets, repriced, "symbol"), created)
+    return insert_rows(_updated_assets(assets, repriced), created)
 
 
 def assets_to_create(
@@ -217,5 +217,9 @@ def company_names(symbols: DataFrame, listings: DataFrame, assets: DataFrame) ->
     )
 
 
+def _updated_assets(assets: DataFrame, changes: DataFrame) -> DataFrame:
+    return update_rows(assets.join(changes, "symbol", "left_semi"), changes, "symbol")
+
+
 def _company_name() -> Column:
     return F.coalesce("organ_name", F.concat(F.lit(PLACEHOLDER_NAME), "symbol"))

@@ -15,7 +15,7 @@ from tickerloom.plans.inputs import vendor_quotes
 from tickerloom.plans.journals import unapplied_forms
 from tickerloom.session import checkpoint
 from tickerloom.sources.files import write_files
-from tickerloom.sources.warehouse import Warehouse, append, replace, upsert
+from tickerloom.sources.warehouse import Warehouse, append, upsert
 
 FORMS_JOURNAL = "judged_asset_forms"
 
@@ -30,10 +30,8 @@ def sync_assets(
     tables = Warehouse(spark, data_dir, out_dir)
     stored, quotes = tables["assets"], vendor_quotes(tables)
     plan = checkpoint(assets.plan_sync(stored, tables["listings"], quotes))
-    tables.commit(
-        {"assets": replace(assets.apply_sync(stored, plan, or_now(as_of)))},
-        {"sync_assets": assets.sync_counts(plan)},
-    )
+    synced = assets.synced_assets(stored, plan, or_now(as_of))
+    tables.commit({"assets": upsert(synced, "asset_id")}, {"sync_assets": assets.sync_counts(plan)})
     return plan
 
 
@@ -46,8 +44,9 @@ def refresh_asset_prices(
     snapshot = checkpoint(live_snapshot(symbols, vendor_quotes(tables), or_now(as_of)))
     write_files(snapshot, f"{tables.out_dir}/logs/live_snapshots", "csv")
     refreshed = assets.refresh_prices(stored, snapshot)
+    repriced = refreshed.where(~F.col("current_price").eqNullSafe(F.col("old_price")))
     tables.commit(
-        {"assets": replace(refreshed.select(*stored.columns))},
+        {"assets": upsert(repriced, "asset_id")},
         {
             "live_snapshot": snapshot.agg(F.count("price").alias("prices")),
             "refresh_asset_prices": refreshed.agg(F.count_if("updated").alias("updated")),
@@ -68,7 +67,8 @@ def quote_symbols(
     stored, asked = tables["assets"], assets.price_requests(tables["web_requests"])
     symbols, quotes = asked.select("symbol").distinct(), vendor_quotes(tables)
     resolved = checkpoint(assets.resolve_prices(symbols, quotes, stored, tables["listings"]))
-    tables.commit({"assets": replace(assets.apply_live_prices(stored, resolved, or_now(as_of)))})
+    repriced = assets.live_priced_assets(stored, resolved, or_now(as_of))
+    tables.commit({"assets": upsert(repriced, "asset_id")})
     answers = lookup(asked, resolved, "symbol").fillna({"source": "not_found", "new_asset": False})
     return answers.select("request_id", *resolved.columns)
 

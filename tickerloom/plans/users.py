@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.users import bank_accounts, identities
 from tickerloom.plans.journals import journal_entries, unapplied_requests
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, Write, append, delete, replace, upsert
+from tickerloom.sources.warehouse import Warehouse, Write, append, delete, upsert
 
 ACCOUNTS_JOURNAL = "applied_account_requests"
 OWNERS_TABLE = "account_owners"
@@ -78,7 +78,7 @@ def default_bank_accounts(
     deleted = accounts.select("bank_account_id").join(replayed, "bank_account_id", "left_anti")
     tables.commit(
         {
-            "bank_accounts": replace(replayed),
+            "bank_accounts": upsert(replayed.subtract(accounts), "bank_account_id", deleted),
             "cash_txns": _cleared_references(tables, deleted),
             OWNERS_TABLE: append(saves.select(*bank_accounts.HOLDING).distinct()),
             ACCOUNTS_JOURNAL: journal_entries(requests),
