@@ -72,6 +72,21 @@ def test_a_block_is_found_however_far_it_is_shifted(spark):
         assert set(own[shift]) <= set(text.split("\n"))
 
 
+def test_a_copy_of_paragraphs_between_blank_lines_is_removed_whole(spark):
+    originals = [gap.join(["", *BLOCK, ""]) for gap in ("\n\n", "\r\n\r\n", "\n \n\t\n")]
+    cut = remove_repeated_chunks(documents(spark, dict(enumerate(originals * 2))))
+    assert by_id(cut, "text") == dict(enumerate([*originals, "", "", ""]))
+
+
+def test_no_paragraph_stays_in_the_middle_of_a_repeated_block(spark):
+    own = {shift: [f"line {n} of {shift}" for n in range(shift + 1)] for shift in range(6)}
+    texts = {shift: "\n\n".join([*lines[1:], *BLOCK, lines[0]]) for shift, lines in own.items()}
+    for shift, (text, _, _) in cut_texts(documents(spark, texts)).items():
+        kept = set(text.split("\n"))
+        assert kept.isdisjoint(BLOCK[6:-6]) if shift else text == texts[0]
+        assert set(own[shift]) <= kept
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     cut = remove_repeated_chunks(spark.read.parquet(f"{sample_dir}/documents.parquet"))

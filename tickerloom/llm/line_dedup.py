@@ -2,6 +2,7 @@
 
 A chunk ends after each line at which a rolling hash of the last few lines has a local minimum. The
 cuts depend on nearby lines alone, so a block is cut alike wherever in a document it stands.
+Blank lines have no say in the cuts and go with the line before them.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ def remove_repeated_chunks(docs: DataFrame, hash_lines: int = 2, radius: int = 1
 
     Earlier is in a document with a smaller `doc_id`, or further up in the same one. Lines end at
     line feeds. The rolling hash spans `hash_lines` lines and must be lower than at the `radius`
-    lines on either side, which makes chunks `2 * radius + 1` lines long on average. A chunk with
-    fewer than two lines that are not blank always stays. Adds `n_lines`, `n_removed_lines` and
-    `removed_chunks`, which count in the lines of the input.
+    lines on either side, which makes chunks `2 * radius + 1` lines long on average. Blank lines
+    do not count in this, and a text with fewer than two other lines always stays. Adds `n_lines`,
+    `n_removed_lines` and `removed_chunks`, which count in all lines of the input.
 
     Hashes are counted first, and only chunks with a repeated hash are compared as text. Both
     steps reduce in every task before they shuffle, so a chunk may be in any number of documents.
@@ -88,8 +89,22 @@ def chunk_spans(lines: Column, hash_lines: int = 2, radius: int = 1) -> Column:
 
         return F.transform(cuts, up_to)
 
-    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return _bind(_bind(_bind(line_hashes, rolling), ends), spans)
+    def ends_with_blanks(filled: Column) -> Column:
+        cuts = _bind(_bind(filled["hash"], rolling), ends)
+        next_starts = F.transform(cuts, lambda end: F.get(filled, end)["number"])
+        return F.array_append(F.array_compact(next_starts), F.size(lines))
+
+    return _bind(_bind(_filled_lines(lines), ends_with_blanks), spans)
+
+
+def _filled_lines(lines: Column) -> Column:
+    """The `number` and `hash` of each line that is not blank."""
+
+    def unless_blank(line: Column, number: Column) -> Column:
+        entry = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+        return F.when(line.rlike(WORD_PATTERN), entry)
+
+    return F.array_compact(F.transform(lines, unless_blank))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
