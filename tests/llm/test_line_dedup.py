@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -87,6 +88,17 @@ def test_no_paragraph_stays_in_the_middle_of_a_repeated_block(spark):
         assert set(own[shift]) <= kept
 
 
+@pytest.mark.parametrize("radius", [1, 2])
+def test_a_run_of_equal_lines_shrinks_to_a_few_however_long_it_is(spark, radius):
+    runs = [["a"] * 91, ["b"] * 5000, ["c", ""] * 60, ["d", "e"] * 60]
+    texts = {n: "\n".join([f"head {n}", *run, f"tail {n}"]) for n, run in enumerate(runs)}
+    cut = by_id(remove_repeated_chunks(documents(spark, texts), radius=radius), "text")
+    for doc_id, text in texts.items():
+        kept = cut[doc_id].split("\n")
+        assert set(kept) == set(text.split("\n"))
+        assert sum(map(bool, kept)) <= 10 * radius
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     cut = remove_repeated_chunks(spark.read.parquet(f"{sample_dir}/documents.parquet"))

@@ -2,7 +2,8 @@
 
 A chunk ends after each line at which a rolling hash of the last few lines has a local minimum. The
 cuts depend on nearby lines alone, so a block is cut alike wherever in a document it stands.
-Blank lines have no say in the cuts and go with the line before them.
+Blank lines have no say in the cuts and go with the line before them. A run of equal lines has no
+minimum, since its hashes tie, and is cut at even steps into chunks that repeat each other.
 """
 
 from __future__ import annotations
@@ -73,10 +74,12 @@ def chunk_spans(lines: Column, hash_lines: int = 2, radius: int = 1) -> Column:
 
         return F.transform(hashes, ending_at)
 
-    def ends(rolled: Column) -> Column:
+    def around(rolled: Column, line: Column) -> list[Column]:
+        return [F.get(rolled, line + step) for step in range(-radius, radius + 1) if step]
+
+    def ends_at_minima(rolled: Column) -> Column:
         def end_after(value: Column, line: Column) -> Column:
-            steps = [*range(-radius, 0), *range(1, radius + 1)]
-            is_lowest = value < F.least(*[F.get(rolled, line + step) for step in steps])
+            is_lowest = value < F.least(*around(rolled, line))
             leaves_room = line.between(radius, F.size(rolled) - radius - 2)
             return F.when((is_lowest & leaves_room) | (line == F.size(rolled) - 1), line + 1)
 
@@ -89,6 +92,20 @@ def chunk_spans(lines: Column, hash_lines: int = 2, radius: int = 1) -> Column:
 
         return F.transform(cuts, up_to)
 
+    def ends(rolled: Column) -> Column:
+        shortest = radius + 1
+
+        def follows_tie(cut: Column) -> Column:
+            return F.get(rolled, cut - 1).isin(around(rolled, cut - 1))
+
+        def ends_within(span: Column) -> Column:
+            start, end = span["start"], span["start"] + span["length"]
+            steps = F.sequence(start, end, F.lit(shortest))
+            inner = F.filter(steps, lambda cut: cut.between(start + shortest, end - shortest))
+            return F.array_append(F.filter(inner, follows_tie), end)
+
+        return F.flatten(F.transform(_bind(ends_at_minima(rolled), spans), ends_within))
+
     def ends_with_blanks(filled: Column) -> Column:
         cuts = _bind(_bind(filled["hash"], rolling), ends)
         next_starts = F.transform(cuts, lambda end: F.get(filled, end)["number"])
