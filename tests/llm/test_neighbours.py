@@ -29,6 +29,17 @@ def test_recall_against_brute_force_over_several_shards(spark):
     assert hits >= 0.9 * 1200
 
 
+@pytest.mark.parametrize("count", [32_768, 32_800])
+def test_recall_holds_where_the_trees_gain_a_level(count):
+    points, settings = np.random.default_rng(12).normal(size=(count, 64)), ForestSettings()
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest, hits = Forest(points, settings), 0
+    for query in points[:100]:
+        nearest = np.argsort(np.linalg.norm(points - query, axis=1))[1:11]
+        hits += np.isin(nearest, forest.candidates(query, settings.search_leaves)).sum()
+    assert hits >= 0.95 * 1000
+
+
 def test_a_search_reads_a_small_part_of_a_forest_that_holds_every_vector():
     points = np.random.default_rng(9).normal(size=(5000, 8))
     forest = Forest(points, ForestSettings(trees=4, leaf_size=10))

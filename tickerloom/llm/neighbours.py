@@ -30,7 +30,11 @@ _RUN = ["shard", "dimensions", "is_query"]
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A query reads `search_leaves` leaves per shard, which trades time for recall."""
+    """A query reads `search_leaves * leaf_size` entries per shard, which trades time for recall.
+
+    Leaves are from half to wholly full, depending on the size of the shard, so a fixed number of
+    them would make recall depend on it too.
+    """
 
     trees: int = 64
     leaf_size: int = 32
@@ -50,6 +54,7 @@ class Forest:
         count, dimensions = vectors.shape
         self._depth = min(((count - 1) // settings.leaf_size).bit_length(), count.bit_length() - 1)
         self._leaf_bounds = np.arange(2**self._depth + 1) * count >> self._depth
+        self._leaf_sizes, self._full_leaf = np.diff(self._leaf_bounds).tolist(), settings.leaf_size
         random = np.random.default_rng(settings.seed)
         self._directions = np.stack(
             [_directions(random, self._depth, dimensions) for _ in range(settings.trees)]
@@ -58,17 +63,19 @@ class Forest:
         self._members = np.concatenate(orders)
 
     def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The distinct vectors in the `leaves` nearest leaves of all trees."""
+        """The distinct vectors in the nearest leaves of all trees, worth `leaves` full ones."""
         projections = (self._directions @ query).tolist()
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
-        reached = []
-        while queue and len(reached) < leaves:
+        reached, entries_left = [], leaves * self._full_leaf
+        while queue and entries_left > 0:
             distance, tree, node = heappop(queue)
             for projection in projections[tree][node.bit_length() - 1 :]:
                 margin = projection - self._medians[tree][node]
                 node = 2 * node + (margin > 0)
                 heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            reached.append((tree, node - 2**self._depth))
+            leaf = node - 2**self._depth
+            reached.append((tree, leaf))
+            entries_left -= self._leaf_sizes[leaf]
 
         trees, reached_leaves = np.array(reached).T
         count = self._leaf_bounds[-1]
