@@ -1,6 +1,7 @@
 """The toxicity classifier. All sentences, the insulting ones included, are made up."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,17 @@ def test_insults_are_found_anywhere_in_any_form(spark, model):
     assert 0 < scores[6] == scores[5] == min(scores.values())
 
 
+def test_every_insult_of_a_wide_vocabulary_is_learned(spark):
+    # Made-up insults with six features each, none of them shared.
+    insults = ["".join(letters) + "zzlek" for letters in product("bdfgkpt", repeat=3)]
+    words = insults * 8 + ["fine"] * 24 * len(insults)
+    docs = documents(spark, {n: f"{word} message{n}" for n, word in enumerate(words)})
+    marks = [(n, int(word != "fine")) for n, word in enumerate(words)]
+    model = train_toxicity(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
+    assert (model.scores(pa.array(insults)) >= 0.7).sum() == len(insults)
+    assert model.scores(pa.array(["fine"]))[0] < 0.1
+
+
 def test_terms_are_swapped_within_their_kind_and_sentence(spark):
     docs = documents(spark, {1: "Amen. Two Men, young men!\nNothing here", 2: None})
     pairs = toxicity.counterfactual_pairs(docs, [("men", "women"), ("young", "old", "ageless")])

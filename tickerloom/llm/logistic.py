@@ -3,22 +3,56 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+from tickerloom.llm.arrays import bounds_of
+
 _MAX_SWEEPS = 100
 _TOLERANCE = 1e-3
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix as the `rows`, `columns` and `values` of its cells that are not 0, row by row."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], len(self))
+
+    def __sub__(self, other: SparseMatrix) -> SparseMatrix:
+        places = [own.rows.astype(np.int64) << 32 | own.columns for own in (self, other)]
+        cells, slots = np.unique(np.concatenate(places), return_inverse=True)
+        sums = np.bincount(slots, np.concatenate([self.values, -other.values]))
+        cells, values = cells[sums != 0], sums[sums != 0].astype(self.values.dtype)
+        return SparseMatrix(self.shape, cells >> 32, cells.astype(np.int32), values)
+
+    def by_column(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The rows and values of each column's cells."""
+        bounds = bounds_of(np.bincount(self.columns, minlength=self.shape[1]))
+        order = np.argsort(self.columns, kind="stable")
+        rows, values = self.rows[order], self.values[order].astype(np.float32)
+        return [(rows[start:stop], values[start:stop]) for start, stop in pairwise(bounds)]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The chances that logits stand for."""
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
 def fit_logistic(
-    examples: np.ndarray,
+    examples: SparseMatrix,
     labels: np.ndarray,
-    changes: np.ndarray,
+    changes: SparseMatrix,
     lasso: np.ndarray,
     ridge: float,
     pairing: float,
@@ -33,7 +67,7 @@ def fit_logistic(
     weights, gaps = np.zeros(examples.shape[1]), np.zeros(len(changes))
     intercept = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     logits = np.full(len(labels), intercept)
-    columns = list(zip(map(_entries, examples.T), map(_entries, changes.T)))
+    columns = list(zip(examples.by_column(), changes.by_column()))
     for _ in range(_MAX_SWEEPS):
         before = np.append(weights, intercept)
         for feature, ((rows, values), (pairs, shifts)) in enumerate(columns):
@@ -55,11 +89,6 @@ def fit_logistic(
     return weights, float(intercept)
 
 
-def _entries(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.flatnonzero(column).astype(np.int32)
-    return rows, column[rows].astype(np.float32)
-
-
 def _newton_step(slope: float, curve: float) -> float:
     """At most 1 long, since the log loss is far from quadratic over longer steps."""
     return -slope / max(curve, abs(slope), 1e-12)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import arrays
 from tickerloom.llm.columns import text_column, text_portions, with_computed
-from tickerloom.llm.logistic import fit_logistic, sigmoid
+from tickerloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from tickerloom.llm.words import Words
 from tickerloom.operators.common.keyed import broadcast_if_few
 from tickerloom.session import checkpoint
@@ -53,6 +53,9 @@ _MAX_COUNT = 2
 # Counting every feature takes much more memory per byte of text than finding a few.
 _COUNTING_BYTES = 2 * 2**20
 
+# One feature of one text, as it travels to the fit.
+_CELL = np.dtype([("column", "<i4"), ("value", "i1")])
+
 
 @dataclass(frozen=True)
 class Penalties:
@@ -88,13 +91,14 @@ def train_toxicity(
     penalties: Penalties = Penalties(),
     max_examples: int = 20_000,
     max_pairs: int = 20_000,
-    max_features: int = 1024,
+    max_features: int | None = None,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels` marks by `doc_id` with `toxic`, 0 or 1.
 
     Training takes a sample of at most `max_examples` labelled documents, whole, and of `max_pairs`
-    swapped sentences, both chosen by hash. Spark counts all their features and selects the
-    `max_features` most telling. The fit then holds one byte per sampled text and feature.
+    swapped sentences, both chosen by hash. Spark counts all their features and keeps every one that
+    is clearly commoner in toxic texts, unless `max_features` asks for the most telling only. The
+    fit then holds, for each sampled text, just the kept features that occur in it.
 
     Labels with a null id or value are ignored, and an id labelled both ways is toxic. A null text
     counts as empty. Copies of a text count once, and so does a repeated id, with its greatest text.
@@ -162,8 +166,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return one_per_id.select("text", "toxic").distinct()
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
-    """The features that are most clearly commoner in toxic texts, by the G test."""
+def _telling_features(examples: DataFrame, max_features: int | None) -> pa.Table:
+    """The features that are clearly commoner in toxic texts by the G test, the clearest first."""
     all_texts, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = (
         examples.mapInArrow(_count_features, "feature string, texts long, toxic long")
@@ -175,13 +179,12 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
     evidence = 2 * (apart - _log_likelihood(F.lit(all_toxic), F.lit(max(1, all_texts))))
     # More texts bring more features, and so more that look telling by chance.
     is_clear = evidence >= 2 * math.log(all_texts + 1)
-    return (
+    telling = (
         counts.where((toxic * all_texts > texts * all_toxic) & is_clear)
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
-        .toArrow()
     )
+    return (telling if max_features is None else telling.limit(max_features)).toArrow()
 
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -196,27 +199,34 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
 
 
-def _fetch_features(sample: DataFrame, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _fetch_features(sample: DataFrame, features: pa.Array) -> tuple[SparseMatrix, np.ndarray]:
     """For a bounded sample: the features of `text` less those of `baseline`, and the labels."""
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             own, other = (_feature_matrix(batch[name], features) for name in ("text", "baseline"))
-            bounds = len(features) * np.arange(batch.num_rows + 1)
-            rows = arrays.binary_column(bounds, (own - other).ravel())
-            yield pa.record_batch({"features": rows, "toxic": batch["toxic"]})
+            yield pa.record_batch({"features": _packed(own - other), "toxic": batch["toxic"]})
 
     fetched = sample.mapInArrow(differences, "features binary, toxic int").toArrow()
     fetched = fetched.sort_by([("features", "ascending"), ("toxic", "ascending")])
-    matrix = arrays.flat(fetched["features"], "i1")[1].reshape(len(fetched), len(features))
+    bounds, cells = arrays.flat(fetched["features"], _CELL)
+    shape = len(fetched), len(features)
+    matrix = SparseMatrix(shape, arrays.rows_of(bounds), cells["column"], cells["value"])
     return matrix, fetched["toxic"].to_numpy()
 
 
-def _feature_matrix(texts: pa.Array, features: pa.Array) -> np.ndarray:
+def _packed(matrix: SparseMatrix) -> pa.Array:
+    """Each row's cells as one binary value."""
+    cells = np.empty(len(matrix.values), _CELL)
+    cells["column"], cells["value"] = matrix.columns, matrix.values
+    bounds = arrays.bounds_of(np.bincount(matrix.rows, minlength=len(matrix)))
+    return arrays.binary_column(bounds, cells)
+
+
+def _feature_matrix(texts: pa.Array, features: pa.Array) -> SparseMatrix:
     _, rows, columns, counts = _occurrences(texts, features)
-    matrix = np.zeros((len(texts), len(features)), np.int8)
-    matrix[rows, columns] = np.minimum(counts, _MAX_COUNT)
-    return matrix
+    values = np.minimum(counts, _MAX_COUNT).astype(np.int8)
+    return SparseMatrix((len(texts), len(features)), rows, columns, values)
 
 
 def _occurrences(
