@@ -76,3 +76,57 @@ def unigram_scores(texts: Texts, training: set[int]) -> dict[int, tuple[int, int
         )
         for doc_id, own in tokens.items()
     }
+
+
+def phrase_counts(texts: list[str | None], max_words: int) -> Counter:
+    counts = Counter()
+    for text in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text or ""):
+            own = lower_words(piece)
+            for size in range(1, max_words + 1):
+                counts.update(" ".join(own[at : at + size]) for at in range(len(own) - size + 1))
+    return counts
+
+
+def collocations(
+    texts: list[str | None], max_words: int, min_count: int, absorbed_percent: int
+) -> list[tuple[str, int, int, int, int, int]]:
+    """Phrase, a, l, r, n and score, the best first."""
+    counts = phrase_counts(texts, max_words)
+    total = sum(count for phrase, count in counts.items() if " " not in phrase)
+    candidates = {phrase: a for phrase, a in counts.items() if " " in phrase and a >= min_count}
+    found = []
+    for phrase, a in candidates.items():
+        around = (other for other in candidates.keys() - {phrase} if f" {phrase} " in f" {other} ")
+        if any(100 * counts[other] >= absorbed_percent * a for other in around):
+            continue
+        own = phrase.split(" ")
+        cuts = [(counts[" ".join(own[:k])], counts[" ".join(own[k:])]) for k in range(1, len(own))]
+        scores = [1000 * a * total // (left * right) for left, right in cuts]
+        found.append((phrase, a, *cuts[scores.index(min(scores))], total, min(scores)))
+    return sorted(found, key=lambda row: (-row[5], -row[1], row[0].encode()))
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+
+def best_matches(texts: Texts, items: Texts, k: int) -> list[tuple[int, int, int, int]]:
+    """Item, rank, document and score, from scoring every document for every item."""
+    bags = {doc_id: bag for doc_id, text in texts.items() if (bag := Counter(terms(text)))}
+    holders = Counter(term for bag in bags.values() for term in bag)
+    length = sum(bag.total() for bag in bags.values())
+
+    def score(asked: set[str], bag: Counter) -> int:
+        norm = 10 + 90 * bag.total() * len(bags) // length
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + 8 * norm))
+            for term in asked
+        )
+
+    found = []
+    for item, text in items.items():
+        ranked = sorted((-score(set(terms(text)), bag), doc_id) for doc_id, bag in bags.items())
+        found += [(item, at + 1, doc, -low) for at, (low, doc) in enumerate(ranked[:k]) if low]
+    return sorted(found)

@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents
 from tests.tables import rows_of
 from tickerloom.llm import byte_bpe
 from tickerloom.llm.exact_dedup import mark_exact_duplicates
+from tickerloom.llm.fingerprints import digests, fingerprint_documents
 from tickerloom.llm.language_model import score_documents
 from tickerloom.llm.line_dedup import remove_repeated_chunks
 from tickerloom.llm.near_dedup import mark_near_duplicates
@@ -59,6 +60,7 @@ OPERATORS = {
         "n_known",
         [61] * 3,
     ),
+    "fingerprints": (fingerprint_documents, "fingerprint", digests(pa.array([TEXT] * 3)).tolist()),
 }
 
 

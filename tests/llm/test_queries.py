@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 from tests.tables import read, rows_of
-from tickerloom.llm import digests_sql, queries
+from tickerloom.llm import digests_sql, queries, rankings_sql
 
 
 def texts_in(data_dir):
@@ -38,6 +38,24 @@ def test_result_matches_sql(spark, sample_dir, query, sql):
     assert_same_rows(rows_of(query(spark, sample_dir)), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.collocations, rankings_sql.TOP_COLLOCATIONS),
+        (queries.lexical_search, rankings_sql.BEST_MATCHING_DOCUMENTS),
+    ],
+    ids=["collocations", "lexical_search"],
+)
+def test_ranking_matches_sql(spark, medium_dir, query, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(sql).to_arrow_table()
+    found = query(spark, medium_dir).toArrow()
+    assert found.schema.types == expected.schema.types and len(expected) > 10
+    assert_same_rows(found.to_pylist(), expected.to_pylist())
+
+
 def test_near_duplicates_equal_those_of_all_pairs(spark, medium_dir):
     expected = brute_force.near_duplicate_components(texts_in(medium_dir), size=4, percent=80)
     assert by_id(queries.near_dedup(spark, medium_dir), "component_id") == expected

@@ -135,7 +135,7 @@ def _zip_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _store(block_bytes: int, batches: Batches) -> Batches:
     partition = TaskContext.get().partitionId()
-    for serial, docs in enumerate(_regroup(batches, block_bytes)):
+    for serial, docs in enumerate(in_blocks(batches, block_bytes)):
         if serial >> _BLOCK_BITS:
             raise ValueError("A partition has too many blocks; raise block_bytes.")
         docs = docs.take(pc.sort_indices(docs["doc_id"]))
@@ -153,7 +153,7 @@ def _store(block_bytes: int, batches: Batches) -> Batches:
         )
 
 
-def _regroup(batches: Batches, block_bytes: int) -> Batches:
+def in_blocks(batches: Batches, block_bytes: int) -> Batches:
     """Batches of `block_bytes` each, give or take an eighth or one long row."""
     held, held_bytes = [], 0
     for batch in batches:

@@ -1,6 +1,7 @@
 """The operators applied to whole tables, with digests in the place of bulky results.
 
-Each query takes a session and the folder with `documents`, `labels` and `embeddings` as Parquet.
+Each query takes a session and the folder that holds its tables as Parquet: `documents`, `labels`,
+`benchmark` or `embeddings`.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.byte_bpe import ByteBpe, round_trip
+from tickerloom.llm.collocations import mine_collocations
 from tickerloom.llm.exact_dedup import mark_exact_duplicates, without_white_space
 from tickerloom.llm.language_model import score_documents
+from tickerloom.llm.lexical_search import Bm25, search_documents
 from tickerloom.llm.line_dedup import remove_repeated_chunks
 from tickerloom.llm.near_dedup import mark_near_duplicates
 from tickerloom.llm.neighbours import nearest_neighbours
@@ -114,6 +117,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out, *counts, "base_score", "score", "perplexity")
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words."""
+    docs = _table(spark, data_dir, "documents")
+    return mine_collocations(docs, max_words=5, min_count=100, absorbed_percent=100, top=2000)
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items, scoring = _table(spark, data_dir, "benchmark"), Bm25(k1_tenths=8, b_percent=90)
+    return search_documents(_texts(spark, data_dir), items, k=10, scoring=scoring)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is in the one of `folds` stable parts that models must not learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 1
