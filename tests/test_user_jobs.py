@@ -147,7 +147,7 @@ def test_search_words_may_match_different_fields_but_not_span_them(spark, tmp_pa
 
 def test_a_misspelled_search_field_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="user_name"):
-        search.search_trades(spark, empty_dir, fields=["user_name"])
+        search.search_trades(spark, empty_dir, searches=["any"], fields=["user_name"])
 
 
 def test_mentions_carry_the_figures_of_their_symbol(spark, data_dir):
