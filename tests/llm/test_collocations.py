@@ -80,7 +80,8 @@ def test_no_owner_gets_all_that_follows_a_very_common_pair(spark, monkeypatch):
     texts = [" of the ".join(prose(draw, 100, vocabulary=10**6)) for _ in range(300)]
     monkeypatch.setattr(phrase_counts, "_count_owned", edges_received)
     docs = in_languages(spark, [("en", text) for text in texts])
-    loads = [row["count"] for row in count_phrases(docs, F.col("lang")).phrases.collect()]
+    owners = count_phrases(docs, F.col("lang"), owner_edges=2048).phrases
+    loads = [row["count"] for row in owners.collect()]
     assert len(loads) > 20 and max(loads) < 2 * np.median(loads)
 
 

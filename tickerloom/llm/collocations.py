@@ -67,7 +67,7 @@ def score_phrases(counts: PhraseCounts, absorbed_percent: int = 100) -> DataFram
             F.array_join(F.slice(words, cut + 1, size), " ").alias("right"),
         )
     )
-    parts = broadcast_if_small(counts.phrases.select("lang", "phrase", "count"))
+    parts = counts.phrases.select("lang", "phrase", "count")
     for part, count in (("left", "l"), ("right", "r")):
         cuts = lookup(cuts, parts.toDF("lang", part, count), ["lang", part], "inner")
 

@@ -26,7 +26,7 @@ from tickerloom.llm.de_bruijn import CompactGraph, Edges
 from tickerloom.llm.pinned import BLOCK_BYTES, Batches, in_blocks
 from tickerloom.llm.words import Words, hash_bytes, hash_pairs
 from tickerloom.operators.common.keyed import broadcast_if_small, lookup
-from tickerloom.session import checkpoint, shuffle_partitions
+from tickerloom.session import checkpoint
 
 # What ends a piece: punctuation, line feed, vertical tab, form feed and carriage return.
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -80,10 +80,6 @@ def count_phrases(
     sums = [F.sum(name).alias(name) for name in ("n", "edges")]
     totals = checkpoint(graphs.groupBy("lang").agg(*sums))
 
-    # A small corpus gets smaller owners, so that all tasks have some.
-    edge_count = totals.agg(F.sum("edges")).first()[0] or 0
-    even_share = edge_count // (4 * shuffle_partitions(docs.sparkSession))
-    owner_edges = min(owner_edges, max(even_share, 1024))
     owners = totals.select("lang", F.ceil(F.col("edges") / owner_edges).alias("owners"))
     route = partial(_route, max_words, _common_prefixes(graphs, max_words, owner_edges))
 
@@ -144,13 +140,13 @@ def _common_prefixes(graphs: DataFrame, order: int, owner_edges: int) -> pa.Arra
     def sample(batches: Batches) -> Batches:
         for row, graph in _loaded(batches, order):
             edges = graph.edges(slice(int(_salt(row)[0]) % stride, None, stride))
-            hashes = _prefix_hashes(row["lang"], edges)
-            yield pa.record_batch({"prefix": np.concatenate(hashes).view(np.int64)})
+            prefixes, counts = np.unique(_prefix_hashes(row["lang"], edges), return_counts=True)
+            yield pa.record_batch({"prefix": prefixes.view(np.int64), "count": counts})
 
     common = (
-        graphs.mapInArrow(sample, "prefix long")
+        graphs.mapInArrow(sample, "prefix long, count long")
         .groupBy("prefix")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") * stride > owner_edges // 4)
     )
     common = checkpoint_in_portions(common)
