@@ -145,7 +145,7 @@ class _Draw(random.Random):
         quote = {name: self.choice(NUMBERS) for name in ("current_price", "ceiling", "vol")}
         symbol = self.maybe(self.choice(SYMBOLS[:6]))
         message = json.dumps({"symbol": symbol, **quote, "historical_data": self.maybe(entries)})
-        return message.replace("Infinity", "1e999")
+        return message.replace("Infinity", "1e999", 1)
 
     def board_row(self) -> dict:
         limits = {name: self.choice(NUMBERS) for name in ("ceiling", "floor", "ref_price")}

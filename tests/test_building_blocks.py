@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.tables import rows_of
 from tickerloom.operators.common import components, keyed, running, substrings
 from tickerloom.operators.common.changes import update_rows, with_new_ids
-from tickerloom.operators.common.folds import fold_in_order
+from tickerloom.operators.common.cover import Leg, apply_if_covered
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING, SLICE, plan_slices
 from tickerloom.operators.common.pages import paginate
 from tickerloom.operators.market.indicators import with_macd
@@ -86,27 +85,6 @@ def test_running_aggregates(spark, events, any_group_size):
     assert_same_rows(rows_of(result), expected)
 
 
-def never_below_zero(level, value):
-    level = max(0, (level or 0) + value)
-    return level, (level,)
-
-
-def failing_at_first(level, value):
-    if value == 9 and TaskContext.get().attemptNumber() == 0:
-        raise OSError("lost the executor")
-    return never_below_zero(level, value)
-
-
-@pytest.mark.parametrize("step", [never_below_zero, failing_at_first])
-def test_fold_carries_state_across_batches_slices_and_retries(frame, events, any_group_size, step):
-    levels, expected = {}, []
-    for row in events:
-        levels[row["key"]], _ = never_below_zero(levels.get(row["key"]), row["value"])
-        expected.append({**row, "level": levels[row["key"]]})
-    result = fold_in_order(frame, "key", ["step"], step, ["value"], "level bigint")
-    assert_same_rows(rows_of(result), expected)
-
-
 def test_lookup_in_an_aggregate_splits_the_hot_key(spark, eager_skew_splitting):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("noise"))
@@ -123,8 +101,9 @@ def split_by_a_join(spark, eager_skew_splitting):
     return rows.join(spark.range(51).toDF("symbol").withColumn("value", F.lit(1)), "symbol", "left")
 
 
-def test_a_fold_sees_a_whole_key_after_a_split_join(split_by_a_join):
-    rows = fold_in_order(split_by_a_join, "symbol", ["id"], never_below_zero, ["value"], "n long")
+def test_the_books_see_a_whole_key_after_a_split_join(split_by_a_join):
+    counter = Leg(F.lit(""), F.lit(0).cast("bigint"), F.col("value"), F.lit(True))
+    rows = apply_if_covered(split_by_a_join, "symbol", ["id"], {"n": counter}, largest=3_000)
     assert max(row["n"] for row in rows_of(rows)) == 3_000
 
 

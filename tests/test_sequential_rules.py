@@ -1,50 +1,174 @@
-"""Only the rows whose outcome can depend on a refusal are walked one by one."""
+"""Decisions that depend on earlier ones: right in any layout, and with little sequential work."""
 
+import random
+from collections import Counter
+from decimal import Decimal
+
+import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from tests.tables import column, land, order, withdrawal
-from tickerloom.operators.cash import approvals, repeats
-from tickerloom.operators.common.folds import fold_in_order
-from tickerloom.operators.portfolio import settlement
+from tests.tables import column, land, order, rows_of, withdrawal
+from tickerloom.operators.cash import repeats
+from tickerloom.operators.common import books, cover
+from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING, SLICE
+from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.plans import orders, withdrawals
 
 
+def replayed(trades, cash, held):
+    """Each trade's verdict and what it leaves, from a plain loop over key, item, shares, price."""
+    spent, gained, results = Counter(), Counter(), []
+    for key, item, shares, price in trades:
+        left = cash - spent[key] - shares * price if shares > 0 else held + gained[key, item] + shares
+        if left >= 0:
+            spent[key] += shares * price
+            gained[key, item] += shares
+        results.append((left >= 0, cash - spent[key], held + gained[key, item]))
+    return results
+
+
+def decided(spark, trades, cash, held):
+    rows = [(step, *trade[:3], Decimal(trade[3])) for step, trade in enumerate(trades)]
+    rows = spark.createDataFrame(rows, "step int, key int, item int, n int, price decimal(15,2)")
+    shares, opening = F.col("n"), F.lit(Decimal(cash)).cast("decimal(38,2)")
+    legs = {
+        "cash": cover.Leg(F.lit(""), opening, -shares * F.col("price"), shares > 0),
+        "held": cover.Leg(F.col("item"), F.lit(held).cast("bigint"), shares, shares < 0),
+    }
+    found = rows_of(cover.apply_if_covered(rows, "key", ["step"], legs))
+    found.sort(key=lambda row: row["step"])
+    return [(row["covered"], row["cash"], row["held"]) for row in found]
+
+
+def random_trades(count, scale=1, price=1):
+    draw = random.Random(7)
+    keys = [draw.choice([1, 1, None, draw.randint(2, 40), draw.randint(2, 40)]) for _ in range(count)]
+    sizes = [scale * size for size in (-3, -2, -1, 1, 2, 3)]
+    return [(key, draw.randrange(3), draw.choice(sizes), price * draw.randint(1, 9)) for key in keys]
+
+
 @pytest.fixture
-def walked(monkeypatch):
-    """The frames that reach a walk."""
-    frames = []
+def slices_decided(monkeypatch):
+    """How many slices each round of speculation has decided."""
+    counts, report = [], cover._reports
+
+    def counting(rows, *arguments, **options):
+        counts.append(rows.select(SLICE).distinct().count())
+        return report(rows, *arguments, **options)
+
+    monkeypatch.setattr(cover, "_reports", counting)
+    return counts
+
+
+def test_keys_at_the_edge_of_their_cover_equal_a_replay(spark, any_group_size):
+    trades = random_trades(130)
+    assert decided(spark, trades, 20, 1) == replayed(trades, 20, 1)
+
+
+def test_amounts_beyond_64_bits_stay_exact(spark):
+    trades = random_trades(300, scale=7 * 10**8, price=10**12 - 1)
+    assert decided(spark, trades, 10**22 + 1, 0) == replayed(trades, 10**22 + 1, 0)
+
+
+def test_an_early_refusal_costs_a_hot_key_one_parallel_round(spark, configure, slices_decided):
+    configure(GROUP_ROWS_SETTING, 200)
+    trades = [(1, 0, 10**6, 9), *random_trades(3000)]
+    assert decided(spark, trades, 10**5, 1000) == replayed(trades, 10**5, 1000)
+    assert len(slices_decided) == 1 and slices_decided[0] > 20
+
 
-    def recording(rows, **options):
-        frames.append(rows)
-        return fold_in_order(rows, **options)
+def test_only_slices_whose_guess_fails_are_decided_again(spark, configure, slices_decided):
+    configure(GROUP_ROWS_SETTING, 200)
+    calm = [(1, 0, 1, 1), (1, 0, -1, 1)] * 500
+    trades = [(1, 1, 5, 1), (1, 2, -1, 1), *calm, (1, 1, -5, 1), *calm]
+    assert decided(spark, trades, 100, 0) == replayed(trades, 100, 0)
+    assert len(slices_decided) <= 4 and slices_decided[1] < slices_decided[0]
 
-    for module in (approvals, repeats, settlement):
-        monkeypatch.setattr(module, "fold_in_order", recording)
-    return frames
 
+class FailingAtFirst(books.Bookkeeper):
+    def decide(self, batches):
+        for batch in super().decide(batches):
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost the executor")
 
-def test_orders_are_walked_from_a_users_first_refusal(spark, tmp_path, walked):
+
+def test_retried_tasks_decide_alike(spark, monkeypatch, any_group_size):
+    ship_with_tasks(books.Bookkeeper)
+    monkeypatch.setattr(cover, "Bookkeeper", FailingAtFirst)
+    trades = random_trades(70)
+    assert decided(spark, trades, 60, 8) == replayed(trades, 60, 8)
+
+
+def test_only_blocks_with_a_refusal_are_walked(monkeypatch):
+    walked, walk = [], books.walk_block
+
+    def recording(draws, *arguments):
+        walked.append(list(draws))
+        return walk(walked[-1], *arguments)
+
+    monkeypatch.setattr(books, "walk_block", recording)
+    changes = np.tile([5, -5], 10_000)
+    changes[[1, 7001]] = -(10**6)
+    lanes = np.arange(len(changes)) // 10_000
+    accounts, changes = lanes[:, None], changes[:, None]
+    hoped = books.running_sums(accounts, changes)
+    covered = books.covered_rows(lanes, accounts, changes, hoped, changes < 0)
+    assert np.flatnonzero(~covered).tolist() == [1, 7001]
+    assert [draws[0][0] // books.BLOCK_ROWS for draws in walked] == [0, 7001 // books.BLOCK_ROWS]
+
+
+def test_a_refused_order_changes_what_later_ones_may_do(spark, tmp_path):
     sent = [order("buy", 2, 10), order("sell", 3, 1), order("sell", 3, 1), order("sell", 2, 1)]
     sent += [order(side, 1, 10, user_id=2, portfolio_id=2) for side in ("buy", "sell", "buy")]
     owners = {"app_users": [{"balance": 20}, {"balance": 10}], "portfolios": [{}, {"user_id": 2}]}
     settled = orders.settle_orders(spark, land(tmp_path, web_requests=sent, **owners))
     assert column(settled, "holding_after") == [2, 2, 2, 0, 1, 0, 1]
     assert column(settled, "cash_after") == [0, 0, 0, 2, 0, 10, 0]
-    assert column(walked[0], "request_id", "request_id") == [2, 3, 4]
 
 
-def test_approvals_are_walked_from_a_wallets_first_failure(spark, tmp_path, walked):
+def test_a_smaller_withdrawal_passes_after_a_failure(spark, tmp_path):
     pending = [{"amount": 6}, {"amount": 5}, {"amount": 4}, {"user_id": 2, "amount": 10}]
     sent = [{"action": "approve", "cash_txn_id": number} for number in range(1, 5)]
     landed = land(tmp_path, app_users=[{"balance": 10}] * 2, cash_txns=pending, web_requests=sent)
     assert column(withdrawals.approve_pending(spark, landed), "balance_after") == [4, 4, 0, 0]
-    assert column(walked[0], "cash_txn_id", "cash_txn_id") == [2, 3]
 
 
-def test_repeats_are_walked_per_chain_and_lone_requests_not_at_all(spark, tmp_path, walked):
+@pytest.fixture
+def jumped(monkeypatch):
+    """The moments that enter each pass of pointer jumping."""
+    passes, double = [], repeats._double_pointers
+
+    def recording(moments):
+        passes.append(column(moments, "first_id", "first_id"))
+        return double(moments)
+
+    monkeypatch.setattr(repeats, "_double_pointers", recording)
+    return passes
+
+
+def test_lone_requests_take_no_part_in_pointer_jumping(spark, tmp_path, jumped):
     sent = [withdrawal(100_000, at) for at in (0, 5.01, 11, 16, 21, 26.01, 40, 40, 60)]
     landed = land(tmp_path, app_users=[{"balance": 10**6}], bank_accounts=[{}], web_requests=sent)
     outcomes = column(withdrawals.post_withdrawals(spark, landed), "outcome")
     assert [at for at, outcome in enumerate(outcomes, 1) if outcome == "duplicate"] == [4, 8]
-    assert column(walked[0], "request_id", "request_id") == [3, 4, 5, 7, 8]
-    assert len(set(column(walked[0], "chain"))) == 2
+    assert jumped == [[3, 4, 5, 7]]
+
+
+def test_a_dense_chain_takes_few_passes_and_no_python(spark, configure, jumped, recorded_plans):
+    configure(GROUP_ROWS_SETTING, 2000)
+    seconds = [20 * (number - number * number % 3) for number in range(8000)]
+    requests = spark.range(len(seconds)).selectExpr(
+        "id AS request_id", "timestamp_seconds(20 * (id - id * id % 3)) AS sent_at", "'' AS likeness"
+    )
+    expected, accepted = {}, (-1000, None)
+    for sent, request_id in sorted(zip(seconds, range(len(seconds)))):
+        expected[request_id] = accepted[1] if sent - accepted[0] <= 300 else None
+        accepted = (sent, request_id) if expected[request_id] is None else accepted
+
+    found = repeats.flag_repeats(requests).select("request_id", "duplicate_of")
+    assert {row["request_id"]: row["duplicate_of"] for row in rows_of(found)} == expected
+    assert len(jumped) == (list(expected.values()).count(None) - 1).bit_length() == 9
+    assert not any("Arrow" in plan or "Python" in plan for plan in recorded_plans)

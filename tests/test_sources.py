@@ -16,7 +16,7 @@ from tests.tables import bars, column, land, message, read, rows_of
 from tickerloom import session
 from tickerloom.operators.market.bars import current_bars
 from tickerloom.plans import feed, ledger, state
-from tickerloom.sources import files, topics
+from tickerloom.sources import files, folders, topics
 from tickerloom.sources.database import PASSWORD_VARIABLE, Database
 from tickerloom.sources.warehouse import Warehouse, append, delete, replace, upsert
 
@@ -30,6 +30,12 @@ def reopened(tables):
     return Warehouse(tables.spark, tables.data_dir, tables.out_dir)
 
 
+def files_read(rows):
+    """How many files the first scan of a plan opens, after Spark has pruned its partitions."""
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
 def test_a_failed_commit_changes_no_table(spark, tables):
     tables.commit({"a": replace(spark.range(1)), "b": replace(spark.range(1))})
     failing = spark.range(1).select((1 / F.col("id")).cast("bigint").alias("id"))
@@ -65,7 +71,7 @@ def test_a_one_row_edit_reads_and_writes_one_partition(spark, tables, key):
     tables.commit({"t": upsert(rows, "key")})
     before = set(tables["t"].inputFiles())
     one = rows.where("id = 5").withColumn("id", F.lit(-1))
-    assert len(before) == 8 and len(tables.rows_for("t", one, "key").inputFiles()) == 1
+    assert len(before) == 8 and files_read(tables.rows_for("t", one, "key")) == 1
 
     tables.commit({"t": tables.update("t", one, "key")})
     assert len(before - set(tables["t"].inputFiles())) == 1
@@ -81,21 +87,35 @@ def test_an_empty_edit_rewrites_nothing(spark, sample_dir, out_dir):
 
 def test_a_file_that_lands_during_or_after_a_rewrite_is_not_lost(spark, tmp_path, out_dir):
     tables = Warehouse(spark, land(tmp_path / "a [b] c", trades=[{}, {}]), out_dir)
-    kept = tables["trades"].where("trade_id = 2")
+    gone = tables["trades"].where("trade_id != 2").select("trade_id")
     land(tables.data_dir, trades=[{"trade_id": 3}])
-    tables.commit({"trades": replace(kept)})
+    tables.commit({"trades": delete(gone)})
     land(tables.data_dir, trades=[{"trade_id": 4}])
     assert column(reopened(tables)["trades"], "trade_id") == [2, 3, 4]
 
 
-def test_a_landed_file_may_not_change_once_it_is_taken_in(spark, tmp_path, out_dir):
-    tables = Warehouse(spark, land(tmp_path, trades=[{}]), out_dir)
-    tables.commit({"trades": replace(tables["trades"])})
-    land(tmp_path, trades=[{}, {}])
-    folder = tmp_path / "trades.parquet"
-    (folder / "part-0.parquet").write_bytes((folder / "part-1.parquet").read_bytes())
-    with pytest.raises(ValueError, match="changed after it was taken in"):
-        reopened(tables)["trades"]
+def test_a_table_that_is_taken_in_can_be_replaced_while_files_land(spark, tmp_path, out_dir):
+    tables = Warehouse(spark, land(tmp_path, trades=[{}, {}]), out_dir)
+    tables.take_in("trades")
+    kept = tables["trades"].where("trade_id = 2")
+    land(tmp_path, trades=[{"trade_id": 3}])
+    tables.commit({"trades": replace(kept)})
+    assert column(reopened(tables)["trades"], "trade_id") == [2, 3]
+
+
+def test_a_crash_after_a_load_takes_no_file_in_twice(spark, tmp_path, out_dir, monkeypatch):
+    def publish_then_crash(*arguments, publish=folders.publish):
+        publish(*arguments)
+        raise OSError("crashed before the checkpoint was written")
+
+    tables = Warehouse(spark, land(tmp_path, trades=[{}, {}]), out_dir)
+    edit = {"trades": delete(spark.range(2).toDF("trade_id"))}
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="crashed"):
+        patch.setattr(folders, "publish", publish_then_crash)
+        tables.commit(edit)
+    land(tmp_path, trades=[{"trade_id": 3}])
+    reopened(tables).commit(edit)
+    assert column(reopened(tables)["trades"], "trade_id") == [2, 3]
 
 
 def test_a_warehouse_leaves_the_session_alone(spark, empty_dir):

@@ -11,11 +11,12 @@ from tests.compare import assert_matches_sql
 from tests.tables import column, land, message, minutes, read, rows_of
 from tickerloom.plans import state, state_sql, streams, streams_sql
 from tickerloom.schemas import TABLES
+from tickerloom.sources.files import stream_files
 from tickerloom.sources.topics import MESSAGES_PER_FILE, FolderTopic
 from tickerloom.sources.warehouse import Warehouse, append
-from tickerloom.streaming.increments import SEEN_KEY, SEEN_SCHEMA, first_deliveries
+from tickerloom.streaming.increments import first_deliveries
 from tickerloom.streaming.indicators import MAX_MESSAGES, STATE_TABLE, start_indicator_stream
-from tickerloom.streaming.runner import UNTIL_DRAINED, stop_between_batches
+from tickerloom.streaming.runner import UNTIL_DRAINED, start_stateful_stream, stop_between_batches
 
 STREAMS = [
     (state.stream_indicators, state_sql.STREAM_INDICATORS, ["history_messages"]),
@@ -23,6 +24,7 @@ STREAMS = [
     (streams.stream_wallet_balances, streams_sql.STREAM_WALLET_BALANCES, ["cash_txns", "trades"]),
     (streams.stream_duplicate_guard, streams_sql.STREAM_DUPLICATE_GUARD, ["web_requests"]),
     (streams.stream_portfolio_values, streams_sql.STREAM_PORTFOLIO_VALUES, ["quote_board"]),
+    (streams.stream_intraday_signals, streams_sql.STREAM_INTRADAY_SIGNALS, ["quote_board"]),
     (
         streams.stream_deposit_matches,
         streams_sql.STREAM_DEPOSIT_MATCHES,
@@ -58,16 +60,23 @@ def test_shuffled_repeated_deliveries_and_a_crash(
     assert_matches_sql(deliver_and_run(2), awkward_dir, sql)
 
 
-def test_each_id_is_a_first_delivery_once(spark):
-    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+def test_each_id_is_a_first_delivery_once(spark, tmp_path, out_dir):
+    ids = [-(2**63), -(2**14) - 1, -(2**14), -1, 0, 1, 2**14 - 1, 2**14, 2**63 - 1]
     batches = [[("a", n) for n in ids[::2]], [(s, n) for s in "aab" for n in ids], [("b", -1)]]
-    seen, passed = spark.createDataFrame([], SEEN_SCHEMA), []
+    schema, passed = "source string, source_id bigint", []
     for batch in batches:
-        rows = spark.createDataFrame(batch, "source string, source_id bigint")
-        unseen, changed = first_deliveries(rows, seen)
-        passed += unseen.collect()
-        seen = seen.join(changed, SEEN_KEY, "left_anti").unionByName(changed)
-    assert sorted(passed) == [(source, number) for source in "ab" for number in ids]
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{tmp_path}/ids", "append")
+
+    def remember(tables, batch, batch_id):
+        passed.extend(batch.collect())
+        return {}
+
+    firsts = first_deliveries(stream_files(spark, f"{tmp_path}/ids", schema, max_files=1))
+    counts, settings = firsts.groupBy("source", "source_id").count(), spark.conf.getAll
+    tables = Warehouse(spark, tmp_path, out_dir)
+    start_stateful_stream("ids", counts, tables, remember, UNTIL_DRAINED).awaitTermination()
+    assert sorted(passed) == [(source, number, 1) for source in "ab" for number in ids]
+    assert spark.conf.getAll == settings
 
 
 def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path, out_dir):
@@ -143,10 +152,12 @@ def test_a_stream_follows_another_folder_also_after_its_writer_crashed(
 
     assert counted() == [1]
     ledger = Warehouse(spark, landed, ledger_dir)
-    with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "feed_changes", lambda _: None)
-        ledger.commit({"trades": append(ledger["trades"].replace(1, 2, "trade_id"))})
-    Warehouse(spark, landed, ledger_dir).commit({})
+    booking = {"trades": append(ledger["trades"].replace(1, 2, "trade_id"))}
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Warehouse, "_publish")
+        ledger.commit(booking)
+    assert counted() == [1]
+    ledger.commit(booking)
     assert counted() == [2]
 
 

@@ -45,6 +45,16 @@ def to_whole(value: ColumnOrName) -> Column:
     return F.when(value < 2.0**63, value.try_cast("bigint"))
 
 
+def to_cents(money: ColumnOrName) -> Column:
+    """A stored price or amount as a whole number of cents."""
+    return (as_column(money) * 100).cast("bigint")
+
+
+def money_of_cents(cents: ColumnOrName) -> Column:
+    """The reverse of `to_cents`."""
+    return (as_column(cents).cast("decimal(15,0)") * F.lit(CENT)).cast(MONEY)
+
+
 def from_cents(cents: ColumnOrName) -> Column:
     """A whole number of cents as an amount of money."""
     return (as_column(cents).cast("decimal(35,0)") * F.lit(CENT)).cast(TOTAL)

@@ -39,6 +39,11 @@ def first_word(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, r"\P{IsWhite_Space}+", 0)
 
 
+def nth_word(text: ColumnOrName, number: int) -> Column:
+    """That run of characters that are not white space, counted from 1; null if there are fewer."""
+    return F.get(F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0), number - 1)
+
+
 def words(text: ColumnOrName) -> Column:
     """All maximal runs of letters, numbers and underscores, in order."""
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]+"), 0)

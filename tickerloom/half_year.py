@@ -16,6 +16,7 @@ from tickerloom.plans import feed, ledger, portfolios, search, signals, state, t
 
 CLOSED_AT = datetime(2024, 7, 1, tzinfo=UTC)
 LAST_BAR_DAY = CLOSED_AT.date()
+YEAR_START, YEAR_END = date(2023, 7, 1), date(2024, 6, 30)
 LAST_LOAD_START = datetime(2024, 6, 28, tzinfo=UTC)
 FIRST_TRADING_DAY = datetime(2024, 1, 2, tzinfo=ZoneInfo(LOCAL_ZONE))
 LAST_TRADING_DAY = datetime(2024, 6, 28, tzinfo=ZoneInfo(LOCAL_ZONE))
@@ -66,7 +67,12 @@ def portfolio_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk by the price moves of the year before the close."""
-    return portfolios.portfolio_risk(spark, data_dir, start=date(2023, 7, 1), end=date(2024, 6, 30))
+    return portfolios.portfolio_risk(spark, data_dir, start=YEAR_START, end=YEAR_END)
+
+
+def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns over the year before the close."""
+    return portfolios.portfolio_returns(spark, data_dir, start=YEAR_START, end=YEAR_END)
 
 
 def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import first_match
-from tickerloom.functions.numbers import or_zero, total
+from tickerloom.functions.numbers import total
 from tickerloom.functions.text import append_note
 from tickerloom.operators.cash.wallets import has_status
-from tickerloom.operators.common.folds import fold_in_order, split_at_first
+from tickerloom.operators.common.cover import Leg, apply_if_covered
 from tickerloom.operators.common.hot_groups import largest_group
 from tickerloom.operators.common.keyed import pick_first
 from tickerloom.operators.common.requests import SENT_ORDER, with_action
-from tickerloom.operators.common.running import sum_so_far, with_running
-from tickerloom.schemas import TOTAL
 
 DECISIONS = ("approve", "reject")
 
@@ -41,44 +38,22 @@ def approve(approved: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame
     """The `approved` cash rows that are pending, after settling them per wallet, oldest first.
 
     A deposit adds its net amount. A withdrawal takes its gross amount if the wallet covers it at
-    that point and fails otherwise. `change` is what the row did to the balance. A running sum
-    settles a wallet's rows up to its first failure; only the rest are walked one by one.
+    that point and fails otherwise. `change` is what the row did to the balance.
     """
     pays_out = F.col("type") == "withdraw"
     change = first_match(
         (F.col("type") == "deposit", F.col("net_amount")), (pays_out, -F.col("amount")), otherwise=0
-    )
+    ).alias("change")
     due = (
         approved.where(has_status("pending"))
         .join(users.select("user_id", "balance"), "user_id", "left")
-        .select(
-            "cash_txn_id",
-            "user_id",
-            "created_at",
-            "type",
-            "notes",
-            or_zero("balance").alias("opening"),
-            change.alias("change"),
-            pays_out.alias("needs_cover"),
-        )
+        .select("cash_txn_id", "user_id", "created_at", "type", "notes", "balance", change)
     )
+    wallet = {"balance_after": Leg(F.lit(""), total("balance"), F.col("change"), pays_out)}
     order, largest = ["created_at", "cash_txn_id"], largest_group(approved, "user_id")
-    hoped = with_running(due, "user_id", order, largest=largest, moved=sum_so_far("change"))
-    hoped = hoped.withColumn("hoped", total(F.col("opening") + F.col("moved")))
-    final, contested = split_at_first(hoped, "user_id", order, pays_out & (F.col("hoped") < 0))
-    walked = fold_in_order(
-        contested,
-        key="user_id",
-        order=order,
-        step=_move_cash,
-        inputs=["hoped", "change", "needs_cover"],
-        outputs=f"covered boolean, balance_after {TOTAL}",
-        largest=largest,
-    )
-    final = final.withColumns({"covered": F.lit(True), "balance_after": F.col("hoped")})
     covered = F.col("covered")
     notes = F.when(covered, F.col("notes")).otherwise(append_note("notes", UNCOVERED_NOTE))
-    return final.unionByName(walked).select(
+    return apply_if_covered(due, "user_id", order, wallet, largest).select(
         "cash_txn_id",
         "user_id",
         "type",
@@ -91,15 +66,6 @@ def approve(approved: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame
     )
 
 
-def _move_cash(
-    balance: Decimal | None, hoped: Decimal, change: Decimal, needs_cover: bool
-) -> tuple[Decimal, tuple[bool, Decimal]]:
-    before = hoped - change if balance is None else balance
-    covered = not needs_cover or before + change >= 0
-    after = before + change if covered else before
-    return after, (covered, after)
-
-
 def approval_counts(settled: DataFrame) -> DataFrame:
     """One row that counts what `approve` did."""
     return settled.agg(

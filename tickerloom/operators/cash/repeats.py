@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName, as_column, is_true
 from tickerloom.functions.numbers import div
-from tickerloom.operators.common.folds import fold_in_order
 from tickerloom.operators.common.hot_groups import largest_group
 from tickerloom.operators.common.keyed import lookup
-from tickerloom.operators.common.requests import SENT_ORDER
-from tickerloom.operators.common.running import max_so_far, with_running
+from tickerloom.operators.common.running import min_so_far, with_running
 from tickerloom.session import checkpoint
 
 # A request counts as a repeat for five minutes, both ends included.
 WINDOW_MICROS = 5 * 60 * 1_000_000
 
+_MOMENT = ("likeness", "sent_micros")
+
 
 def flag_stored_repeats(requests: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `repeats_stored`: a stored row of equal `keys` was created in the window to `sent_at`.
@@ -56,26 +56,57 @@ def flag_repeats(requests: DataFrame) -> DataFrame:
 
     Only accepted requests start a window. Of three sent at 0, 3 and 6 minutes the third passes
     again, so comparing each request with the one before it would be wrong. But after a gap of
-    more than a window nothing earlier matters. So requests form independent chains, and only
-    chains of several requests are walked.
+    more than a window nothing earlier matters, so requests form independent chains whose first is
+    accepted. The next one accepted is always the first sent more than a window later. Doubling
+    those pointers finds them all, in passes that grow with the logarithm of the longest chain.
     """
     marked = checkpoint(_with_gaps(requests))
     alone = marked.where("alone").withColumn("duplicate_of", F.lit(None).cast("bigint"))
-    start = max_so_far(F.when(F.col("opens_chain"), F.col("sent_micros")))
     chained = marked.where(~F.col("alone"))
-    largest = largest_group(chained, "likeness")
-    chained = with_running(chained, "likeness", SENT_ORDER, largest=largest, start=start)
-    walked = fold_in_order(
-        chained.withColumn("chain", F.concat_ws("@", "likeness", "start")),
-        key="chain",
-        order=SENT_ORDER,
-        step=_judge,
-        inputs=["request_id", "sent_micros"],
-        outputs="duplicate_of bigint",
-        largest=largest,
+    moments = checkpoint(_pointers(chained))
+    while not moments.where(F.col("accepted") & F.col("jump").isNotNull()).isEmpty():
+        moments = checkpoint(_double_pointers(moments))
+
+    # Accepted requests are over a window apart, so each request is within that of exactly one.
+    opened = F.col("sent_micros").alias("opened")
+    windows = moments.where("accepted").select("likeness", opened, "first_id")
+    cell = _cell(F.timestamp_micros("opened"))
+    windows = windows.withColumn("cell", F.explode(F.array(cell, cell + 1)))
+    judged = (
+        chained.withColumn("cell", _cell(F.col("sent_at")))
+        .join(windows, ["likeness", "cell"])
+        .where((F.col("sent_micros") - F.col("opened")).between(0, WINDOW_MICROS))
+        .withColumn("duplicate_of", F.nullif("first_id", "request_id"))
+    )
+    return alone.union(judged.select(alone.columns)).select(*requests.columns, "duplicate_of")
+
+
+def _pointers(chained: DataFrame) -> DataFrame:
+    """Each moment with requests, and the `jump` to its chain's first that is over a window later."""
+    moments = chained.groupBy(*_MOMENT).agg(
+        F.min("request_id").alias("first_id"), F.bool_or("opens_chain").alias("accepted")
+    )
+    # Every moment also looks on from the end of its window, just after any moment that lies there.
+    looks, sent = F.col("looks"), F.col("sent_micros")
+    stops = moments.withColumn("looks", F.explode(F.lit([False, True])))
+    stops = stops.withColumn("place", sent + F.when(looks, WINDOW_MICROS).otherwise(0))
+    ahead = min_so_far(F.when(~looks, F.struct(sent, "accepted")))
+    largest = 2 * largest_group(chained, "likeness")
+    stops = with_running(stops, "likeness", ["place", "looks"], True, largest, ahead=ahead)
+    jump = F.when(~F.col("ahead.accepted"), F.col("ahead.sent_micros"))
+    return stops.where(looks).select(*moments.columns, jump.alias("jump"))
+
+
+def _double_pointers(moments: DataFrame) -> DataFrame:
+    """Accept what accepted moments jump to, jump twice as far, and drop what nothing leads to."""
+    targets = moments.dropna(subset="jump").groupBy("likeness", F.col("jump").alias("sent_micros"))
+    reached = targets.agg(F.bool_or("accepted").alias("reached"))
+    onward = moments.select(*_MOMENT, "jump").toDF("likeness", "jump", "onward")
+    kept = lookup(moments, reached, _MOMENT).where(F.col("accepted") | F.col("reached").isNotNull())
+    accepted = (F.col("accepted") | F.col("reached")).alias("accepted")
+    return lookup(kept, onward, ["likeness", "jump"]).select(
+        *_MOMENT, "first_id", accepted, F.col("onward").alias("jump")
     )
-    judged = alone.unionByName(walked.drop("start", "chain"))
-    return judged.select(*requests.columns, "duplicate_of")
 
 
 def _with_gaps(requests: DataFrame) -> DataFrame:
@@ -103,11 +134,3 @@ def _with_gaps(requests: DataFrame) -> DataFrame:
         ((sent == F.col("earliest_here")) & ~follows).alias("opens_chain"),
         ((F.col("here") == 1) & ~follows & ~is_followed).alias("alone"),
     )
-
-
-def _judge(
-    accepted: tuple[int, int] | None, request_id: int, sent: int
-) -> tuple[tuple[int, int], tuple[int | None]]:
-    if accepted and sent - accepted[1] <= WINDOW_MICROS:
-        return accepted, (accepted[0],)
-    return (request_id, sent), (None,)

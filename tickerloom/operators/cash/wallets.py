@@ -47,10 +47,14 @@ def ensure_wallets(users: DataFrame) -> DataFrame:
 
 def apply_cash_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     """The users that `changes` names, with each `change` added to a wallet, opened if need be."""
+    return add_to_wallets(open_wallets(users, changes), changes)
+
+
+def add_to_wallets(owners: DataFrame, changes: DataFrame) -> DataFrame:
+    """`apply_cash_changes` for users that have been through `open_wallets`."""
     sums = changes.groupBy("user_id").agg(F.sum("change").alias("change"))
     balance = F.coalesce(total("balance") + F.col("change"), "balance")
-    changed = open_wallets(users, sums).join(sums, "user_id")
-    return changed.withColumn("balance", balance).select(*users.columns)
+    return owners.join(sums, "user_id").withColumn("balance", balance).drop("created", "change")
 
 
 def cash_movements(cash_txns: DataFrame) -> DataFrame:

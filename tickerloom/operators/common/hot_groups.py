@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import evaluated_once
@@ -64,6 +64,11 @@ def largest_group(rows: DataFrame, key: str) -> int:
     return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
 
 
+def may_be_hot(spark: SparkSession, largest: float, small_group: int) -> bool:
+    """Whether `plan_slices` would look for hot groups among some of at most `largest` rows."""
+    return largest > int(spark.conf.get(GROUP_ROWS_SETTING, None) or small_group)
+
+
 def plan_slices(
     rows: DataFrame,
     keys: Sequence[str],

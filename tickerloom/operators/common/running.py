@@ -44,6 +44,11 @@ def max_so_far(value: ColumnOrName) -> Running:
     return Running(value, F.max, F.greatest, Window.currentRow)
 
 
+def min_so_far(value: ColumnOrName) -> Running:
+    """The minimum up to and including this row."""
+    return Running(value, F.min, F.least, Window.currentRow)
+
+
 def max_before(value: ColumnOrName) -> Running:
     """The maximum over the rows before this one."""
     return Running(value, F.max, F.greatest, -1)

@@ -22,6 +22,8 @@ ADVICE = ("suggestion", "reason")
 
 # The periods and thresholds of the service's trading rules.
 AVERAGE_LENGTHS = (5, 20)
+RSI_PERIOD = 14
+MACD_SPANS = (12, 26, 9)
 OVERBOUGHT_RSI = 70
 OVERSOLD_RSI = 30
 TREND_BARS = 5
@@ -46,16 +48,19 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("bar_date")
 
 
+def price_parts(close: Column) -> dict[str, Column]:
+    """A close as two addends. A missing one is NaN, which spoils exactly the sums that hold it."""
+    coarse = close + _SPLITTER - _SPLITTER
+    return {"coarse": coarse, "fine": F.coalesce(close - coarse, F.lit(math.nan))}
+
+
 def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS) -> DataFrame:
     """Add `ma<n>`, the mean of the last n closes, or null unless all n are there.
 
     The coarse and fine parts of the closes are summed apart, which keeps both sums exact. Equal
     averages, as during a trading halt, thus compare equal at fractional prices too.
     """
-    coarse = F.col("close") + _SPLITTER - _SPLITTER
-    # A missing close is NaN here, which spoils exactly the sums whose frame holds it.
-    parts = {"coarse": coarse, "fine": F.coalesce(F.col("close") - coarse, F.lit(math.nan))}
-    days = by_day()
+    parts, days = price_parts(F.col("close")), by_day()
 
     def mean(length: int) -> Column:
         frame = days.rowsBetween(1 - length, 0)
@@ -73,7 +78,13 @@ def with_price_changes(bars: DataFrame) -> DataFrame:
     )
 
 
-def with_rsi(bars: DataFrame, period: int = 14, without_loss: float = 0.0) -> DataFrame:
+def relative_strength(gains: Column, losses: Column, without_loss: float = 0.0) -> Column:
+    """The share of a period's summed moves that were gains, in percent."""
+    share = F.least(100 * gains / (gains + losses), F.lit(100.0))
+    return F.when(losses == 0, without_loss).otherwise(share)
+
+
+def with_rsi(bars: DataFrame, period: int = RSI_PERIOD, without_loss: float = 0.0) -> DataFrame:
     """Add price changes and the unsmoothed relative strength index, from bar `period` on.
 
     The service has always shown 0 for a period without a loss; textbooks pass 100.
@@ -82,25 +93,24 @@ def with_rsi(bars: DataFrame, period: int = 14, without_loss: float = 0.0) -> Da
     sums = {
         "gains": F.sum("gain").over(frame),
         "losses": F.sum("loss").over(frame),
-        "bar_number": F.row_number().over(by_day()),
+        "bars_so_far": F.row_number().over(by_day()),
     }
-    gains, losses = F.col("gains"), F.col("losses")
-    rsi = first_match(
-        (F.col("bar_number") < period, None),
-        (losses == 0, without_loss),
-        otherwise=F.least(100 * gains / (gains + losses), F.lit(100.0)),
-    )
+    strength = relative_strength(F.col("gains"), F.col("losses"), without_loss)
+    rsi = F.when(F.col("bars_so_far") >= period, strength)
     return with_price_changes(bars).withColumns(sums).withColumn("rsi", rsi).drop(*sums)
 
 
-def with_macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+def with_macd(
+    bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, known: str | None = None
+) -> DataFrame:
     """Add `ema<fast>`, `ema<slow>` and the MACD line, signal and histogram.
 
-    Every column of `bars` passes through Python, so select those you need first.
+    Every column of `bars` passes through Python, so select those you need first. `known` is as
+    in `with_exponential_averages`.
     """
     averages = (f"ema{fast}", f"ema{slow}")
     line = F.col(averages[0]) - F.col(averages[1])
-    return with_exponential_averages(bars, fast, slow, signal).select(
+    return with_exponential_averages(bars, fast, slow, signal, known).select(
         *bars.columns,
         *averages,
         line.alias("macd_line"),

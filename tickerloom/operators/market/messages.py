@@ -19,8 +19,8 @@ HEADER = ("msg_offset", "published_at", *QUOTE_FIELDS)
 
 _QUOTE_SCHEMA = "symbol string, " + ", ".join(f"{name} double" for name in QUOTE_FIELDS)
 
-# Spark's parser also reads INF and Infinity as numbers. Outside a string, JSON has no capital I.
-_BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+# Spark's parser also reads INF and +Infinity as numbers. Outside a string, no other word has an I.
+_ODD_INFINITY = r'\A(?:[^"I]++|(?<!\+)Infinity|"(?:[^"\\]++|\\.)*+")*+I'
 _ESCAPED_QUOTE = r'\\\\|\\"|\\u0022'
 
 
@@ -54,14 +54,14 @@ def build_messages(bars: DataFrame, quotes: DataFrame) -> DataFrame:
 def decode_messages(raw: DataFrame, fields: Sequence[str] = OHLCV) -> DataFrame:
     """Typed columns for every raw message, and whether it is `malformed`. Nothing raises.
 
-    A payload must be exactly one JSON object; bare NaN is allowed. A field of the wrong type is
-    null and leaves the others intact. Sound payloads are parsed once; only the others get the
-    second look that tells broken JSON from a wrong type.
+    A payload must be exactly one JSON object; bare NaN, Infinity and -Infinity are allowed. A field
+    that is not finite or of the wrong type is null and leaves the others intact. Sound payloads are
+    parsed once; only the others get the second look that tells broken JSON from a wrong type.
     """
     payload = F.col("payload")
     is_object = _parse_strictly(payload, "symbol string").isNotNull()
-    names_infinity = payload.contains("INF") | payload.contains("Infinity")
-    parsed = F.when(names_infinity & payload.rlike(_BARE_INFINITY), None).otherwise(
+    names_infinity = payload.contains("INF") | payload.contains("+Infinity")
+    parsed = F.when(names_infinity & payload.rlike(_ODD_INFINITY), None).otherwise(
         F.coalesce(
             _parse_strictly(payload, message_schema(fields)),
             F.when(is_object, _parse_leniently(payload, fields)),

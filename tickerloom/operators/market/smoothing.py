@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -14,22 +15,32 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tickerloom.operators.common.shipping import ship_with_tasks
 
 
-def with_exponential_averages(bars: DataFrame, fast: int, slow: int, signal: int) -> DataFrame:
+def with_exponential_averages(
+    bars: DataFrame, fast: int, slow: int, signal: int, known: str | None = None
+) -> DataFrame:
     """Add `ema<fast>` and `ema<slow>` of the close, and `macd_signal`, that of their difference.
 
     Sorted partitions stream through Python in Arrow batches, and all histories of a batch are
     smoothed in one call. Bars that a window has already arranged are not shuffled or sorted again.
+
+    To resume a history, let its first bars hold their three averages in a struct column `known`.
+    They must include the last bar that had a close, and what is added to them means nothing.
     """
     ship_with_tasks(_smooth)
     names = (f"ema{fast}", f"ema{slow}", "macd_signal")
 
+    def with_average(table: pa.Table, name: str, values: np.ndarray, span: int) -> pa.Table:
+        history = table["is_first"].to_numpy().cumsum()
+        if known:
+            values = _resumed(values, history, pc.struct_field(table[known], name).to_numpy())
+        return table.append_column(name, pa.array(_smooth(values, history, span), from_pandas=True))
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_histories(batches):
-            history, closes = table["is_first"].to_numpy().cumsum(), table["close"].to_numpy()
-            quick, steady = _smooth(closes, history, fast), _smooth(closes, history, slow)
-            for name, line in zip(names, (quick, steady, _smooth(quick - steady, history, signal))):
-                table = table.append_column(name, pa.array(line, from_pandas=True))
-            yield from table.to_batches()
+            closes = table["close"].to_numpy()
+            table = with_average(with_average(table, names[0], closes, fast), names[1], closes, slow)
+            line = table[names[0]].to_numpy() - table[names[1]].to_numpy()
+            yield from with_average(table, names[2], line, signal).to_batches()
 
     # Unlike a repartition, a window keeps a symbol in one task however the plan is adapted.
     is_first = F.row_number().over(Window.partitionBy("symbol").orderBy("bar_date")) == 1
@@ -51,6 +62,16 @@ def _whole_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held_back)
 
 
+def _resumed(values: np.ndarray, history: np.ndarray, averages: np.ndarray) -> np.ndarray:
+    """The values, with those whose averages are known replaced by just the last such average."""
+    summed_up = np.flatnonzero(~np.isnan(values) & ~np.isnan(averages))
+    lasts = summed_up[np.diff(history[summed_up], append=-1) != 0]
+    resumed = values.copy()
+    resumed[summed_up] = np.nan
+    resumed[lasts] = averages[lasts]
+    return resumed
+
+
 def _smooth(values: np.ndarray, history: np.ndarray, span: int) -> np.ndarray:
     """The recursive average of each history; a gap repeats it and ages its weight."""
     return pd.Series(values).groupby(history).ewm(span=span, adjust=False).mean().to_numpy()

@@ -2,89 +2,52 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-from functools import partial
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import first_match
 from tickerloom.functions.dates import LOCAL_ZONE, local_midnight
 from tickerloom.functions.numbers import total
-from tickerloom.operators.common.folds import fold_in_order, split_at_first
-from tickerloom.operators.common.hot_groups import largest_group
+from tickerloom.operators.common.cover import Leg, apply_if_covered
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import SENT_ORDER
-from tickerloom.operators.common.running import sum_so_far, with_running
 from tickerloom.operators.market.assets import assets_by_symbol
 from tickerloom.operators.portfolio.orders import with_opening_balances
 from tickerloom.operators.portfolio.positions import trade_value, with_trade_ids
-from tickerloom.schemas import TOTAL
-from tickerloom.session import checkpoint
 
 _HOLDING = ("portfolio_id", "symbol")
 _ORDER_FIELDS = (*SENT_ORDER, "user_id", *_HOLDING, "side", "quantity", "price", "trade_date")
 
 
-def settle_orders(orders: DataFrame, users: DataFrame, totals: DataFrame) -> DataFrame:
+def settle_orders(
+    orders: DataFrame, users: DataFrame, totals: DataFrame, largest: float = math.inf
+) -> DataFrame:
     """Each validated order with its `outcome`, and the cash and holding it leaves.
 
     A user's portfolios share one wallet, so orders are sequential per user and independent
-    between users. Running sums settle every order before a user's first refusal. Only the orders
-    from there on are walked one by one.
+    between users. A buy needs cover in that wallet, and a sell in its holding. Pass `largest` if
+    you know that no user has more orders.
     """
-    funded = with_opening_balances(orders, users, totals)
-    funded = checkpoint(funded.select(*_ORDER_FIELDS, "reject_reason", "balance", "held"))
-    is_valid, buys = F.col("reject_reason").isNull(), F.col("side") == "buy"
-    shares = F.when(buys, F.col("quantity")).otherwise(-F.col("quantity"))
-    valid = funded.where(is_valid).withColumns({"shares": shares, "cost": shares * F.col("price")})
-
-    largest = largest_group(valid, "user_id")
-    running = partial(with_running, order=SENT_ORDER, largest=largest)
-    hoped = running(valid, "user_id", spent=sum_so_far("cost"))
-    hoped = running(hoped, ["user_id", *_HOLDING], gained=sum_so_far("shares"))
-    hoped = hoped.withColumns(
-        {"cash": F.col("balance") - F.col("spent"), "holding": F.col("held") + F.col("gained")}
+    funded = with_opening_balances(orders, users, totals).select(
+        *_ORDER_FIELDS, F.col("reject_reason").isNull().alias("is_valid"), "balance", "held"
     )
-    falls_short = F.when(buys, F.col("cash") < 0).otherwise(F.col("holding") < 0)
-    final, contested = split_at_first(hoped, "user_id", SENT_ORDER, falls_short)
-
-    results = {
-        "outcome": F.lit("booked"),
-        "cash_after": total("cash"),
-        "holding_after": F.col("holding"),
+    is_valid, buys, quantity = F.col("is_valid"), F.col("side") == "buy", F.col("quantity")
+    shares = first_match((~is_valid, 0), (buys, quantity), otherwise=-quantity)
+    holding = F.when(is_valid, F.concat_ws(" ", *_HOLDING)).otherwise("")
+    legs = {
+        "cash": Leg(F.lit(""), total("balance"), -shares * F.col("price"), is_valid & buys),
+        "holding": Leg(holding, F.col("held"), shares, is_valid & ~buys),
     }
-    walked = fold_in_order(
-        contested,
-        key="user_id",
-        order=SENT_ORDER,
-        step=_book,
-        inputs=["cash", "holding", *_HOLDING, "shares", "cost"],
-        outputs=f"outcome string, cash_after {TOTAL}, holding_after bigint",
-        largest=largest,
+    outcome = first_match(
+        (~is_valid, "invalid"), (F.col("covered"), "booked"), (buys, "no_cash"), otherwise="no_shares"
+    )
+    return apply_if_covered(funded, "user_id", SENT_ORDER, legs, largest).select(
+        *_ORDER_FIELDS,
+        outcome.alias("outcome"),
+        *[F.when(is_valid, F.col(name)).alias(f"{name}_after") for name in legs],
     )
-    settled = final.withColumns(results).unionByName(walked).select(*_ORDER_FIELDS, *results)
-    invalid = funded.where(~is_valid).select(*_ORDER_FIELDS, F.lit("invalid").alias("outcome"))
-    return settled.unionByName(invalid, allowMissingColumns=True)
-
-
-def _book(
-    state: tuple[Decimal, dict] | None,
-    hoped_cash: Decimal,
-    hoped_holding: int,
-    portfolio_id: int,
-    symbol: str,
-    shares: int,
-    cost: Decimal,
-) -> tuple[tuple[Decimal, dict], tuple[str, Decimal, int]]:
-    """Where the walk first meets a user or a position, the running sums still show what it had."""
-    cash, holdings = state or (hoped_cash + cost, {})
-    held = holdings.setdefault((portfolio_id, symbol), hoped_holding - shares)
-    if shares > 0 and cash < cost:
-        return (cash, holdings), ("no_cash", cash, held)
-    if shares < 0 and held < -shares:
-        return (cash, holdings), ("no_shares", cash, held)
-    holdings[portfolio_id, symbol] = held + shares
-    return (cash - cost, holdings), ("booked", cash - cost, held + shares)
 
 
 def only_booked(settled: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.cash import codes, deposits, statement
+from tickerloom.operators.cash import codes, deposits, payers, statement
 from tickerloom.operators.cash.forms import ledger_rows
 from tickerloom.operators.cash.wallets import apply_cash_changes
 from tickerloom.operators.common.requests import with_action
@@ -77,6 +77,20 @@ def post_deposits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return judged.select("request_id", "user_id", "code", "outcome", "credited")
 
 
+def audit_deposit_payers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Find deposits credited to someone other than the user whom the transfer's memo names.
+
+    It covers the ledger's deposits and those that `post_deposits` would add, and changes nothing.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    requests, users, ledger = tables["web_requests"], tables["app_users"], tables["cash_txns"]
+    judged = deposits.judge_claims(statement.deposit_claims(requests), _lines(tables), users, ledger)
+    credits = payers.deposit_credits(deposits.only_posted(judged), ledger)
+    return payers.audit_payers(credits, _lines(tables), users, requests)
+
+
 def credit_deposits(
     tables: Warehouse,
     requests: DataFrame,

@@ -121,3 +121,25 @@ SELECT request_id, user_id, code,
        if(outcome = 'posted', claimed, 0) AS credited
 FROM checked WINDOW rivals AS (PARTITION BY code, fault ORDER BY sent_at, request_id)
 """
+
+AUDIT_DEPOSIT_PAYERS = f"""
+WITH {CLAIMS},
+credits AS (
+    SELECT 'claim' AS source, request_id AS credit_id, user_id, code, credited AS amount
+    FROM ({POST_DEPOSITS}) WHERE outcome = 'posted'
+    UNION ALL
+    SELECT 'ledger', cash_txn_id, user_id, transaction_id, amount FROM cash_txns
+    WHERE type = 'deposit' AND status = 'completed'
+),
+payers AS (
+    SELECT code, page_id, position, min(user_id) AS payer_id
+    FROM first_lines JOIN lines USING (code, page_id, position)
+    LEFT JOIN app_users ON username = regexp_extract_all(description, '[^{WHITE_SPACE}]+')[3]
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN payer_id IS NULL THEN 'unnamed' WHEN payer_id = user_id THEN 'own'
+               ELSE 'other_user' END AS verdict,
+       EXISTS (FROM claims WHERE claims.user_id = payer_id AND claims.code = credits.code)
+           AS payer_claimed
+FROM credits JOIN payers USING (code)
+"""

@@ -22,7 +22,7 @@ from tickerloom.operators.market.documents import message_closes
 from tickerloom.operators.market.listings import listed_symbols
 from tickerloom.plans.defaults import HISTORY_START, or_now
 from tickerloom.plans.inputs import BARS_TABLE, vendor_bars, vendor_board, vendor_quotes
-from tickerloom.session import side_by_side
+from tickerloom.session import checkpoint, side_by_side
 from tickerloom.sources import files, folders
 from tickerloom.sources.topics import Topic, topic_or_default
 from tickerloom.sources.warehouse import Warehouse, append, replace, upsert
@@ -65,7 +65,9 @@ def merge_bar_files(
     delivered = files.scan_bars(tables.spark, tables.data_dir, file_format)
     bars = current_bars(delivered, symbols, start, end)
     if BARS_TABLE in tables:
-        stored = tables[BARS_TABLE].select(*BAR_KEY, F.col("load_seq").alias("stored_seq"))
+        bars = checkpoint(bars)
+        stored = tables.rows_for(BARS_TABLE, bars, "bar_date")
+        stored = stored.select(*BAR_KEY, F.col("load_seq").alias("stored_seq"))
         outdated = is_true(F.col("load_seq") <= F.col("stored_seq"))
         bars = bars.join(stored, list(BAR_KEY), "left").where(~outdated).drop("stored_seq")
     tables.commit({BARS_TABLE: upsert(bars, ["bar_date", "symbol"])})

@@ -37,7 +37,8 @@ MESSAGES = f"""
 objects AS (
     SELECT msg_offset, published_at,
            CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT'
-                     AND NOT contains(regexp_replace(payload, {_JSON_STRING}, '', 'g'), 'I')
+                     AND NOT regexp_matches(regexp_replace(payload, {_JSON_STRING}, '', 'g'),
+                                            'INF|[+]Infinity')
                 THEN TRY_CAST(payload AS JSON) END AS body
     FROM history_messages
 ),

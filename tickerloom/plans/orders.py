@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.cash.wallets import apply_cash_changes
+from tickerloom.operators.cash.wallets import add_to_wallets, open_wallets
 from tickerloom.operators.common.changes import shaped_like
+from tickerloom.operators.common.hot_groups import largest_group
 from tickerloom.operators.market.assets import new_asset_rows
 from tickerloom.operators.portfolio import orders, positions, settlement
 from tickerloom.operators.portfolio.manual_trades import positions_after, validate_trade_forms
@@ -102,18 +103,24 @@ def book_orders(tables: Warehouse, as_of: datetime, rebuild: bool = False) -> No
     """Commit everything that `settle_orders` changes. The stored trades are read once."""
     users, trades, assets = tables["app_users"], tables["trades"], tables["assets"]
     requests = unapplied_requests(tables, SETTLED_TABLE, TRADE_SIDES)
-    unsettled = orders.validate_orders(requests, tables["portfolios"], assets)
-    totals = checkpoint(positions.position_totals(trades))
+    totals, largest, unsettled = side_by_side(
+        tables.spark,
+        lambda: checkpoint(positions.position_totals(trades)),
+        lambda: largest_group(requests, "user_id"),
+        lambda: orders.validate_orders(requests, tables["portfolios"], assets),
+    )
     # Trades may name assets that no longer exist; a new asset must not inherit those.
     traded_ids = totals.select("asset_id")
-    settled, new_assets = side_by_side(
+    settled, new_assets, senders, _ = side_by_side(
         tables.spark,
-        lambda: checkpoint(settlement.settle_orders(unsettled, users, totals)),
+        lambda: checkpoint(settlement.settle_orders(unsettled, users, totals, largest)),
         lambda: checkpoint(new_asset_rows(ordered_assets(tables), assets, as_of, traded_ids)),
+        lambda: checkpoint(open_wallets(users, requests)),
+        lambda: tables.take_in("app_users") if largest else None,
     )
     all_assets = assets.unionByName(new_assets)
     new_trades = shaped_like(settlement.booked_trades(settled, totals, all_assets), trades)
-    wallets = apply_cash_changes(users, settlement.cash_changes(settled))
+    wallets = add_to_wallets(senders, settlement.cash_changes(settled))
     tables.commit(
         {
             SETTLED_TABLE: append(settled),

@@ -17,16 +17,18 @@ from tickerloom.operators.portfolio.positions import (
     positions_table,
     valued_positions,
 )
+from tickerloom.operators.portfolio.returns import time_weighted_returns
 from tickerloom.operators.portfolio.value_history import month_end_values
 from tickerloom.plans.defaults import RECENT, or_now
 from tickerloom.plans.inputs import vendor_closes
 from tickerloom.plans.journals import journal_entries, unapplied_requests
 from tickerloom.plans.state import symbol_summaries
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, append, delete, replace, upsert
+from tickerloom.sources.warehouse import Warehouse, Write, append, delete, replace, upsert
+from tickerloom.streaming.positions import REMOVED_TRADES
 
 CHANGES_JOURNAL = "applied_portfolio_requests"
-PORTFOLIO_CHILDREN = ("trades", "positions", "live_positions")
+PORTFOLIO_CHILDREN = ("trades", "positions")
 
 
 def rebuild_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,6 +134,24 @@ def portfolio_risk(
     return tables["portfolios"].select("portfolio_id", "risk_tolerance").join(risks, "portfolio_id")
 
 
+def portfolio_returns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Each portfolio's time-weighted growth and deepest fall, beside the market's growth.
+
+    The period runs from `start` to `end`, both included; by default over the 365 days to yesterday.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    end = end or or_now(None).date() - timedelta(days=1)
+    ledger = tables["trades"], tables["portfolios"], tables["assets"]
+    return time_weighted_returns(*ledger, vendor_closes(tables), start or end - timedelta(364), end)
+
+
 def holding_signal_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -155,25 +175,34 @@ def apply_portfolio_changes(
     """Merge valid portfolio forms into their table; a delete takes trades and positions along.
 
     Each form is handled once. Invalid ones go to `rejected_portfolio_changes` with their reason.
+    Deleted trades go to the journal `removed_trades`, by which the position stream retracts them.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    portfolios, trades = tables["portfolios"], tables["trades"]
+    outcomes, writes = portfolio_edits(tables)
+    tables.commit(writes)
+    return outcomes
+
+
+def portfolio_edits(tables: Warehouse) -> tuple[DataFrame, dict[str, Write]]:
+    """What `apply_portfolio_changes` returns, and the writes that it commits."""
+    portfolios = tables["portfolios"]
     requests = unapplied_requests(tables, CHANGES_JOURNAL, edits.ACTIONS)
     changes = checkpoint(_changes(tables, requests))
     merged = checkpoint(edits.merge_changes(portfolios, changes))
     saved = merged.where(F.col("action").isin("inserted", "updated")).select(*portfolios.columns)
     deleted, rejected = edits.deleted_ids(merged), _verdicts(changes).dropna(subset="reject_reason")
-    tables.commit(
-        {
-            "portfolios": upsert(saved, "portfolio_id", removed=deleted),
-            **{child: delete(deleted) for child in PORTFOLIO_CHILDREN if child in tables},
-            "rejected_portfolio_changes": append(rejected),
-            CHANGES_JOURNAL: journal_entries(requests),
-        }
-    )
-    return edits.with_trades_removed(merged, trades).select(
-        "portfolio_id", "action", *edits.FORM_FIELDS, "trades_removed"
-    )
+    if not deleted.isEmpty():
+        # The journal must name the very trades that go, also if a file lands meanwhile.
+        tables.take_in("trades")
+    removed = checkpoint(tables.rows_for("trades", deleted, "portfolio_id"))
+    outcomes = edits.with_trades_removed(merged, removed)
+    return outcomes.select("portfolio_id", "action", *edits.FORM_FIELDS, "trades_removed"), {
+        "portfolios": upsert(saved, "portfolio_id", removed=deleted),
+        **{child: delete(deleted) for child in PORTFOLIO_CHILDREN if child in tables},
+        REMOVED_TRADES: append(removed),
+        "rejected_portfolio_changes": append(rejected),
+        CHANGES_JOURNAL: journal_entries(requests),
+    }
 
 
 def _marked(tables: Warehouse) -> DataFrame:

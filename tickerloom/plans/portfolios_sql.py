@@ -233,3 +233,38 @@ SELECT portfolio_id, risk_tolerance, value, covered_value, coalesce(days, 0) AS
        volatility, worst_loss, value_at_risk
 FROM worth JOIN portfolios USING (portfolio_id) LEFT JOIN risks USING (portfolio_id)
 """
+
+PORTFOLIO_RETURNS = f"""
+WITH {BARS},
+priced AS (
+    SELECT symbol, bar_date, close,
+           close / lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS ratio
+    FROM bars WHERE close > 0
+),
+market AS (SELECT bar_date AS day, avg(ratio) AS market_factor FROM priced GROUP BY ALL),
+mornings AS (
+    SELECT portfolio_id, asset_id, symbol, day, day - 1 AS eve, {TRADE_SUMS}
+    FROM trades JOIN assets USING (asset_id)
+    JOIN (SELECT DATE '2023-07-01' + range::INT AS day FROM range(366))
+      ON {local_time("transaction_date")}::DATE < day
+    GROUP BY ALL
+),
+chained AS (
+    SELECT portfolio_id, day,
+           product(sum(quantity * today.close) / sum(quantity * before.close))
+               OVER (PARTITION BY portfolio_id ORDER BY day) AS grown
+    FROM mornings m
+    ASOF JOIN priced today ON m.symbol = today.symbol AND day >= today.bar_date
+    ASOF JOIN priced before ON m.symbol = before.symbol AND eve >= before.bar_date
+    WHERE quantity > 0 GROUP BY portfolio_id, day
+),
+peaks AS (
+    SELECT *, greatest(1, max(grown) OVER (PARTITION BY portfolio_id ORDER BY day)) AS peak
+    FROM chained
+)
+SELECT portfolio_id, count(day) AS invested_days, coalesce(arg_max(grown, day), 1) AS growth,
+       coalesce(min(grown / peak), 1) AS worst_peak_ratio,
+       coalesce(product(market_factor), 1) AS market_growth
+FROM portfolios LEFT JOIN peaks USING (portfolio_id) LEFT JOIN market USING (day)
+GROUP BY portfolio_id
+"""

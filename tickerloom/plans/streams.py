@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming import balances, deposits, positions, repeats, values
+from tickerloom.streaming import balances, deposits, intraday, positions, repeats, values
 from tickerloom.streaming.runner import MAX_FILES, trigger_for
 
 
@@ -27,11 +27,10 @@ def stream_positions(
     max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep every position's quantity and average cost current as trades arrive."""
+    """Keep every position's quantity and average cost current as trades come and go."""
     tables = Warehouse(spark, data_dir, out_dir)
     _run(positions.start_position_stream, tables, ledger_dir, max_files, follow)
-    stored = tables[positions.POSITIONS_TABLE].withColumnRenamed("net_quantity", "quantity")
-    return stored.select("portfolio_id", "asset_id", "trade_count", "quantity", "average_price")
+    return positions.POSITIONS.current(tables)
 
 
 def stream_wallet_balances(
@@ -43,10 +42,13 @@ def stream_wallet_balances(
     max_files: int = MAX_FILES,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep wallet balances current from cash rows and trades, applying each movement once."""
+    """Keep wallet balances current from cash rows and trades, applying each movement once.
+
+    A trade whose portfolio has not landed yet waits for it.
+    """
     tables = Warehouse(spark, data_dir, out_dir)
     _run(balances.start_balance_stream, tables, ledger_dir, max_files, follow)
-    return tables[balances.BALANCES_TABLE]
+    return balances.BALANCES.current(tables)
 
 
 def stream_duplicate_guard(
@@ -62,7 +64,8 @@ def stream_duplicate_guard(
     tables = Warehouse(spark, data_dir, out_dir)
     _run(repeats.start_repeat_guard, tables, ledger_dir, max_files, follow)
     accepted = F.col("duplicate_of").isNull().alias("accepted")
-    return tables[repeats.VERDICTS_TABLE].select("request_id", "user_id", accepted, "duplicate_of")
+    verdicts = repeats.VERDICTS.current(tables)
+    return verdicts.select("request_id", "user_id", accepted, "duplicate_of")
 
 
 def stream_portfolio_values(
@@ -96,6 +99,24 @@ def stream_deposit_matches(
     return matches.select("request_id", "code", "status", "page_id", "position", "paid")
 
 
+def stream_intraday_signals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
+    follow: bool = False,
+) -> DataFrame:
+    """Show the signal that each polled price would give as the day's close.
+
+    `alert` marks those that differ from the suggestion of the symbol's last bar before that day.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    _run(intraday.start_intraday_stream, tables, ledger_dir, max_files, follow)
+    return intraday.INTRADAY_SIGNALS.current(tables)
+
+
 def _run(
     start: Callable, tables: Warehouse, ledger_dir: str | None, max_files: int, follow: bool
 ) -> None:

@@ -1,9 +1,11 @@
 """The tables that the jobs in `streams` end with, as DuckDB SQL."""
 
-from tickerloom.plans.common_sql import REQUESTS, money, total, unit_price
+from tickerloom.plans.common_sql import REQUESTS, finite, local_time, money, total, unit_price
 from tickerloom.plans.deposits_sql import CLAIMS
+from tickerloom.plans.feed_sql import BARS
 from tickerloom.plans.ledger_sql import MOVEMENTS
 from tickerloom.plans.portfolios_sql import POSITIONS
+from tickerloom.plans.signals_sql import SIGNALS
 from tickerloom.plans.withdrawals_sql import GUARDED
 
 STREAM_POSITIONS = f"""
@@ -53,3 +55,27 @@ SELECT request_id, code,
        page_id, position, paid
 FROM claims WHERE code <> ''
 """
+
+# Every poll gets a history of its own, under its `row_seq` as the symbol.
+STREAM_INTRADAY_SIGNALS = f"""
+WITH {BARS},
+firsts AS (
+    SELECT DISTINCT ON (listing.symbol, polled_at) row_seq, listing.symbol AS symbol, polled_at,
+           {local_time("polled_at")}::DATE AS day, {finite("match.match_price")} AS price
+    FROM quote_board WHERE listing.symbol IS NOT NULL ORDER BY listing.symbol, polled_at, row_seq
+),
+polls AS (FROM firsts WHERE price > 0),
+extended AS (
+    SELECT row_seq AS symbol, bar_date, close FROM polls JOIN bars USING (symbol)
+    WHERE bar_date < day
+    UNION ALL SELECT row_seq, day, price FROM polls
+),
+judged AS (
+    WITH RECURSIVE bars AS (FROM extended), {SIGNALS}
+    SELECT *, lag(suggestion) OVER (PARTITION BY symbol ORDER BY n) AS previous_suggestion
+    FROM signals
+)
+SELECT polls.symbol, polled_at, bar_date, price, ma5, ma20, rsi, macd_line, macd_signal,
+       suggestion, previous_suggestion, coalesce(suggestion <> previous_suggestion, false) AS alert
+FROM polls JOIN judged ON judged.symbol = row_seq AND bar_date = day
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.portfolio import positions, trade_lists, trade_stats
+from tickerloom.operators.portfolio.lots import matched_lots
 from tickerloom.schemas import MONEY
 from tickerloom.sources.warehouse import Warehouse
 
@@ -17,6 +18,11 @@ def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return positions.position_history(Warehouse(spark, data_dir, out_dir)["trades"])
 
 
+def realized_gains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match every sale to the purchases it closes, oldest first: profit, holding time, open lots."""
+    return matched_lots(Warehouse(spark, data_dir, out_dir)["trades"])
+
+
 def recent_trades(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 5
 ) -> DataFrame:

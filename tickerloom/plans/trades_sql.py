@@ -70,3 +70,36 @@ JOIN (VALUES ('2023', 'sell', NULL), ('2024-05', NULL, 'bond'), ('2024-06-28', '
     ON starts_with(strftime({local_time("transaction_date")}, '%Y-%m-%d'), period)
     AND coalesce(side = transaction_type, true) AND coalesce(kind = type, true)
 """
+
+REALIZED_GAINS = f"""
+WITH spans AS (
+    SELECT portfolio_id, asset_id, transaction_type = 'buy' AS buys, trade_id,
+           price::DECIMAL(18,2) AS price, {local_time("transaction_date")}::DATE AS day,
+           sum(quantity) OVER (PARTITION BY portfolio_id, asset_id, buys
+                               ORDER BY transaction_date, trade_id)::BIGINT AS high,
+           high - quantity AS low
+    FROM trades WHERE quantity > 0
+),
+totals AS (
+    SELECT portfolio_id, asset_id, least(max(if(buys, high, 0)), max(if(buys, 0, high))) AS matched
+    FROM spans GROUP BY ALL
+),
+lots AS (
+    SELECT portfolio_id, asset_id, 'closed' AS status, b.trade_id AS buy_trade_id,
+           s.trade_id AS sell_trade_id, greatest(b.low, s.low) AS first_share,
+           least(b.high, s.high) - first_share AS quantity, s.price - b.price AS gain,
+           s.day - b.day AS days
+    FROM spans b JOIN spans s USING (portfolio_id, asset_id)
+    WHERE b.buys AND NOT s.buys AND b.low < s.high AND s.low < b.high
+    UNION ALL
+    SELECT portfolio_id, asset_id, if(buys, 'open', 'short'), if(buys, trade_id, NULL),
+           if(buys, NULL, trade_id), greatest(low, matched), high - greatest(low, matched),
+           NULL, NULL
+    FROM spans JOIN totals USING (portfolio_id, asset_id) WHERE high > matched
+)
+SELECT portfolio_id, asset_id,
+       row_number() OVER (PARTITION BY portfolio_id, asset_id ORDER BY first_share) AS lot_no,
+       status, buy_trade_id, sell_trade_id, quantity, (quantity * gain)::DECIMAL(38,2) AS profit,
+       days::INT AS holding_days
+FROM lots
+"""

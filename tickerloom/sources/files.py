@@ -63,12 +63,18 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
     """The rows of exactly these files and folders; no rows for no paths."""
     if paths:
         reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(_literal, paths))
+        return reader.parquet(*map(literal, paths))
     nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("nothing")
     # The limit lets the optimiser drop every join with this table.
     return spark.range(1).select(nothing).select("nothing.*").limit(0)
 
 
+def scan_partitions(spark: SparkSession, root: str, paths: Sequence[str], schema: str) -> DataFrame:
+    """Partition folders from several writes beneath `root`, with their partition columns."""
+    reader = spark.read.schema(schema).options(basePath=root, ignoreInvalidPartitionPaths=True)
+    return reader.parquet(*map(literal, paths))
+
+
 def scan_bars(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The vendor's daily bar files, shaped like `daily_bars`."""
     return read_files(spark, path, TABLES["daily_bars"], file_format)
@@ -96,16 +102,23 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder, or a single file, taking at most `max_files` per batch."""
+    # The file source insists on a folder unless the path is a pattern.
+    parent, _, name = literal(path.rstrip("/")).rpartition("/")
+    return stream_matching(spark, f"{parent or '.'}/{{{name}}}", schema, max_files)
+
+
+def stream_matching(
+    spark: SparkSession, pattern: str, schema: str, max_files: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files in and beneath all folders that match a pattern, now or later."""
     # By default a file is ignored if its time stamp is a week older than the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # The file source insists on a folder unless the path is a pattern.
-    parent, _, name = _literal(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    return reader.parquet(pattern)
 
 
-def _literal(path: str) -> str:
+def literal(path: str) -> str:
     """The path with every character escaped that Spark would read as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 

@@ -20,24 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """The address and size of a file, or of every data file in a folder and its subfolders."""
-    system, location = _locate(spark, path)
-    sizes = {}
-    for status in system.listStatus(location):
-        address = status.getPath().toString()
-        if not address.rpartition("/")[2].startswith(("_", ".")):
-            is_folder = status.isDirectory()
-            sizes |= file_sizes(spark, address) if is_folder else {address: status.getLen()}
-    return sizes
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses that match a pattern, sorted."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
@@ -70,7 +56,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft.toString(), path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name. Fails if that is taken."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 

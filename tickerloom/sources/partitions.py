@@ -1,12 +1,10 @@
-"""Plain Parquet, partitioned by key, so that a change to a few rows rewrites a few folders.
+"""The partition column of edited tables, by which Spark reads and rewrites only some of the rows.
 
 Ids and days are dealt out in ranges, which keeps recent ones together; other keys by their hash.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
 from tickerloom.session import shuffle_partitions
-from tickerloom.sources import folders
 
 PARTITIONS_SETTING = "spark.tickerloom.tablePartitions"
 ID_RANGE_BITS = 12
 DAY_RANGE_BITS = 3
 
+PART = "part"
+# The partition of rows that were appended or landed, and may belong in any other.
+UNSORTED = -1
+
 
 class Partitioning(NamedTuple):
     """A table's rows are spread over `count` partitions by the value of `column`."""
@@ -33,14 +34,14 @@ class Partitioning(NamedTuple):
         count = spark.conf.get(PARTITIONS_SETTING, None) or shuffle_partitions(spark)
         return cls(column, int(count))
 
-    def touched_by(self, rows: DataFrame) -> set[int]:
+    def touched_by(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong in."""
-        return set(rows.agg(F.collect_set(self._number(rows))).first()[0])
+        return rows.agg(F.collect_set(self._number(rows))).first()[0]
 
     def write(self, rows: DataFrame, path: str, *outer: str) -> None:
         """Write rows to a new folder, with the partitions beneath those of any `outer` columns."""
-        numbered = rows.withColumn("part", self._number(rows)).hint("rebalance", "part")
-        numbered.write.partitionBy(*outer, "part").parquet(path)
+        numbered = rows.withColumn(PART, self._number(rows)).hint("rebalance", PART)
+        numbered.write.partitionBy(*outer, PART).parquet(path)
 
     def _number(self, rows: DataFrame) -> Column:
         match rows.schema[self.column].dataType:
@@ -51,21 +52,3 @@ class Partitioning(NamedTuple):
             case _:
                 lot = F.xxhash64(self.column)
         return F.pmod(lot, self.count)
-
-
-def written_partitions(spark: SparkSession, path: str) -> list[str]:
-    """The partition folders in `path`; none if no rows were written there."""
-    names = folders.list_names(spark, path)
-    return [f"{path}/{name}" for name in names if name.startswith("part=")]
-
-
-def partition_of(path: str) -> int | None:
-    """Which partition a path is, or None if it holds rows in no particular order."""
-    found = re.search(r"/part=(\d+)$", path)
-    return found and int(found[1])
-
-
-def holding(paths: Iterable[str], partitions: set[int]) -> list[str]:
-    """The paths that may hold rows of these partitions."""
-    wanted = {None, *partitions}
-    return [path for path in paths if partition_of(path) in wanted]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerloom.schemas import ddl_of
 from tickerloom.session import scratch_dir
 from tickerloom.sources import folders
-from tickerloom.sources.files import scan_parquet, stream_files
+from tickerloom.sources.files import literal, scan_parquet, stream_files
 
 KAFKA_SCHEME = "kafka://"
 MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp, key string, payload string"
@@ -123,13 +123,14 @@ def in_steps(messages: DataFrame, max_messages: int) -> Iterator[DataFrame]:
     """A batch as consecutive offset ranges of at most `max_messages`, which drop no message."""
     spark, count = messages.sparkSession, messages.count()
     if count <= max_messages:
-        yield messages
+        if count:
+            yield messages
         return
     folder, ranges = scratch_dir(spark), 2 * count // max_messages
     ordered = messages.repartitionByRange(ranges, "msg_offset", "key")
     writer = ordered.sortWithinPartitions("msg_offset").write
     writer.option("maxRecordsPerFile", max_messages).parquet(folder)
-    for file in sorted(folders.file_sizes(spark, folder)):
+    for file in folders.matching(spark, f"{literal(folder)}/*.parquet"):
         yield scan_parquet(spark, [file], ddl_of(messages))
 
 

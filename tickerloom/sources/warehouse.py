@@ -1,22 +1,21 @@
-"""The tables a job sees: what jobs have written, and every landed file not yet written into it.
+"""The tables a job sees: what has landed, with what jobs have written since.
 
-Landed tables lie in `data_dir` as `<name>.parquet` and are never changed. Jobs write plain
-Parquet to new folders under `out_dir` and then publish one small commit file that says which
-folders make up each table. So a job that changes trades, wallets and assets changes all of them
-or none, readers never see half a write, and nothing is overwritten or deleted. One job at a time
-may write to an `out_dir`.
+Landed tables lie in `data_dir` as `<name>.parquet` and are never changed. A job writes plain
+Parquet into a draft folder under `out_dir`, adds a small pointer that says which folders make up
+each table, and renames the draft to the next commit. So a job that changes trades, wallets and
+assets changes all of them or none, neither readers nor streams see half a write, and nothing is
+overwritten or deleted. One job at a time may use an `out_dir`.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial, reduce
-from posixpath import basename
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +24,25 @@ from tickerloom.operators.common.changes import shaped_like, update_rows
 from tickerloom.operators.common.keyed import Keys, key_list, lookup
 from tickerloom.schemas import TABLES, ddl_of
 from tickerloom.session import scratch_dir, side_by_side
-from tickerloom.sources import folders
-from tickerloom.sources.files import scan_parquet
-from tickerloom.sources.partitions import Partitioning, holding, partition_of, written_partitions
+from tickerloom.sources import folders, intake
+from tickerloom.sources.files import literal, scan_parquet, scan_partitions
+from tickerloom.sources.partitions import PART, UNSORTED, Partitioning
 
 log = logging.getLogger(__name__)
 
-# Streams follow these tables, so rows that jobs add or change are also copied to a change feed.
-FOLLOWED_TABLES = ("trades", "cash_txns", "quote_board", "bank_statement")
+# Streams and recurring jobs read the rows that commits added to these tables, however long ago.
+FOLLOWED_TABLES = ("trades", "cash_txns", "portfolios", "quote_board", "bank_statement", "bars")
+
+_KIND = "written_as"
 
 
 class Table(NamedTuple):
-    """A version of a table: its folders, and the sizes of the landed files that they include."""
+    """A version of a table: its folders by partition, and how many landed `loads` they include."""
 
     schema: str
-    folders: Sequence[str] = ()
-    taken_in: Mapping[str, int] = {}
+    folders: Sequence[tuple[int, str]] = ()
     partitioning: Sequence = ()
+    loads: int = 0
 
 
 class Write(NamedTuple):
@@ -53,9 +54,9 @@ class Write(NamedTuple):
     removed: DataFrame | None = None
 
 
-def replace(rows: DataFrame) -> Write:
-    """The table becomes exactly `rows`, until more files land."""
-    return Write(rows, keeps_older=False)
+def replace(rows: DataFrame, key: Keys = ()) -> Write:
+    """The table becomes exactly `rows`, until more files land. Any `key` partitions it."""
+    return Write(rows, keeps_older=False, key=key_list(key))
 
 
 def append(rows: DataFrame) -> Write:
@@ -77,19 +78,6 @@ def delete(keys: DataFrame) -> Write:
     return upsert(keys.limit(0), keys.columns, removed=keys)
 
 
-class _Landing:
-    """A landed table at one moment, so that a job takes in exactly the files that it has read."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._path, self.rows = path, scan_parquet(spark, [path], schema)
-
-    @cached_property
-    def file_sizes(self) -> dict[str, int]:
-        read = {basename(unquote(address)) for address in self.rows.inputFiles()}
-        present = folders.file_sizes(self.rows.sparkSession, self._path)
-        return {file: size for file, size in present.items() if basename(file) in read}
-
-
 class Warehouse:
     """Reads tables by name and commits changes to several of them at once."""
 
@@ -100,8 +88,9 @@ class Warehouse:
         self.version = 0
         self.reports: dict[str, dict] = {}
         self._tables: dict[str, Table] = {}
-        self._last_changes: dict[str, list[str]] = {}
-        self._landed: dict[str, _Landing] = {}
+        self._landed: dict[str, DataFrame] = {}
+        self._loads: dict[str, list[str]] = {}
+        self._publishing = threading.Lock()
         if out_dir is not None:
             # Commits name folders, and must still find them from another working directory.
             self.out_dir = folders.absolute(spark, str(out_dir))
@@ -110,47 +99,58 @@ class Warehouse:
     @cached_property
     def out_dir(self) -> str:
         """Where this warehouse writes."""
-        return scratch_dir(self.spark)
+        return folders.absolute(self.spark, scratch_dir(self.spark))
 
     def __getitem__(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        table = self._table(name)
-        if table.taken_in or name not in TABLES:
-            return scan_parquet(self.spark, self._paths(name), table.schema)
-        return reduce(DataFrame.union, self._written_rows(table), self._landing(name).rows)
+        return self._scan(name, self._table(name)).drop(PART)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in TABLES
 
     def rows_for(self, name: str, batch: DataFrame, keys: Keys) -> DataFrame:
-        """The rows whose `keys` occur in `batch`, read from those partitions alone."""
-        table, paths, keys = self._table(name), self._paths(name), key_list(keys)
+        """The rows whose `keys` occur in `batch`. Spark reads only their partitions."""
+        table, keys = self._table(name), key_list(keys)
+        rows = self._scan(name, table)
         if table.partitioning and (layout := Partitioning(*table.partitioning)).column in keys:
-            paths = holding(paths, layout.touched_by(batch))
-        rows = scan_parquet(self.spark, paths, table.schema)
-        return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+            rows = rows.where(F.col(PART).isin(UNSORTED, *layout.touched_by(batch)))
+        wanted = batch.select(*keys).distinct()
+        return lookup(rows, wanted, keys, "left_semi").select(*rows.drop(PART).columns)
 
     def update(self, name: str, changes: DataFrame, key: Keys) -> Write:
         """The write that sets, in the rows that `changes` names by key, the columns it carries."""
         return upsert(update_rows(self.rows_for(name, changes, key), changes, key), key)
 
+    def take_in(self, name: str) -> None:
+        """Fix which files of a landed table this job reads and edits. An edit does so by itself."""
+        if name in TABLES and name not in self._loads:
+            landed, folder = self.landed_path(name), f"{self.out_dir}/intake/{name}"
+            self._loads[name] = intake.take_in(self.spark, landed, TABLES[name], folder)
+
     def as_delivered(self, name: str) -> list[DataFrame]:
         """For feeds whose layout varies: the landed rows as they are, then any loaded by jobs."""
         landed = self.spark.read.parquet(self.landed_path(name))
-        return [landed, *self._written_rows(self._table(name))]
+        return [landed, *[rows.drop(PART) for rows in self._written_rows(self._table(name))]]
 
     def create_if_absent(self, schemas: Mapping[str, str]) -> None:
         """Commit an empty table for each of these names that has none yet."""
         if absent := {name: Table(ddl) for name, ddl in schemas.items() if name not in self}:
-            self._publish(absent, {}, {})
+            self._publish(self.new_folder("commits", "drafts"), absent, {})
 
     def landed_path(self, name: str) -> str:
         """Where an input table is delivered."""
         return f"{self.data_dir}/{name}.parquet"
 
-    def change_feed(self, name: str) -> str:
-        """The folder that gets a copy of the rows that jobs add to or change in a table."""
-        return f"{self.out_dir}/changes/{name}"
+    def added_pattern(self, name: str, version: int | None = None) -> str:
+        """Matches the folders of the rows that one commit, or any, added to or changed in a table."""
+        commit = "*" if version is None else f"{version:08d}"
+        return f"{literal(self.out_dir)}/commits/{commit}/tables/{name}/{_KIND}=added/{PART}=*"
+
+    def added_since(self, name: str, version: int) -> DataFrame:
+        """The rows that the commits after this one added to or changed in a table."""
+        patterns = (self.added_pattern(name, own + 1) for own in range(version, self.version))
+        paths = [path for pattern in patterns for path in folders.matching(self.spark, pattern)]
+        return scan_parquet(self.spark, paths, self._table(name).schema)
 
     def new_folder(self, name: str, kind: str = "exports") -> str:
         """An unused path under `out_dir`."""
@@ -168,128 +168,122 @@ class Warehouse:
         the commit and offered as `self.reports`. `before_publishing` receives the rows just
         written, by table; if it fails, like any write, the commit does not happen.
         """
-        reports = dict(reports or {})
+        draft, reports = self.new_folder("commits", "drafts"), dict(reports or {})
         results = side_by_side(
             self.spark,
-            *[partial(self._write, name, write) for name, write in writes.items()],
+            *[partial(self._write, draft, name, write) for name, write in writes.items()],
             *[partial(_report_values, report) for report in reports.values()],
         )
-        tables = {name: table for name, (table, _) in zip(writes, results)}
-        changes = {name: paths for name, (_, paths) in zip(writes, results)}
+        tables = dict(zip(writes, results))
+
+        def just_written(name: str) -> DataFrame:
+            paths = [path for _, path in self._partitions(f"{draft}/tables/{name}", "added")]
+            return scan_parquet(self.spark, paths, tables[name].schema)
+
         if before_publishing:
-            scan = partial(scan_parquet, self.spark)
-            before_publishing({name: scan(changes[name], tables[name].schema) for name in writes})
-        self._publish(tables, changes, dict(zip(reports, results[len(writes) :])))
-
-    def feed_changes(self) -> None:
-        """Copy the last commit's rows to the change feeds, at least once, also after a crash."""
-        for name, paths in self._last_changes.items():
-            receipt = f"{self.change_feed(name)}/_copied/{self.version:08d}"
-            if not folders.exists(self.spark, receipt):
-                rows = scan_parquet(self.spark, paths, self._tables[name].schema)
-                rows.write.mode("append").parquet(self.change_feed(name))
-                folders.create_text(self.spark, receipt, "")
+            before_publishing({name: just_written(name) for name in writes})
+        self._publish(draft, tables, dict(zip(reports, results[len(writes) :])))
 
     def superseded_folders(self) -> list[str]:
-        """Table folders that the latest commit no longer uses, for a clean-up job to remove."""
-        root = f"{self.out_dir}/tables"
-        paths = [path for table in self._tables.values() for path in table.folders]
-        used = {path.removeprefix(root).split("/")[2] for path in paths}
-        return [
-            f"{root}/{table}/{folder}"
-            for table in folders.list_names(self.spark, root)
-            for folder in folders.list_names(self.spark, f"{root}/{table}")
-            if folder not in used
-        ]
+        """Folders that neither the latest commit nor a follower needs, for a clean-up job."""
+        needed = {path for table in self._tables.values() for _, path in table.folders}
+        for name in FOLLOWED_TABLES:
+            needed.update(folders.matching(self.spark, self.added_pattern(name)))
+        written = f"{literal(self.out_dir)}/{{commits,drafts/commits}}/*/tables/*/*/{PART}=*"
+        return [path for path in folders.matching(self.spark, written) if path not in needed]
 
     def _table(self, name: str) -> Table:
         if name not in self:
             raise KeyError(f"No job has written the table {name!r} yet.")
         return self._tables.get(name) or Table(TABLES[name])
 
-    def _paths(self, name: str) -> list[str]:
-        """The table's folders, and the landed files that they do not include."""
-        table, landed = self._table(name), self._landed_files(name)
-        for file, size in landed.items():
-            if table.taken_in.get(file, size) != size:
-                raise ValueError(f"{file} changed after it was taken in; land new files instead.")
-        return [*table.folders, *[file for file in landed if file not in table.taken_in]]
+    def _scan(self, name: str, table: Table) -> DataFrame:
+        """The table with its partition column. Until its first edit, it is read where it landed."""
+        if table.loads:
+            self.take_in(name)
+        if name in self._loads or name not in TABLES:
+            landed = scan_parquet(self.spark, self._loads.get(name, [])[table.loads :], table.schema)
+        elif (landed := self._landed.get(name)) is None:
+            landed = scan_parquet(self.spark, [self.landed_path(name)], TABLES[name])
+            self._landed[name] = landed
+        unsorted = landed.withColumn(PART, F.lit(UNSORTED))
+        return reduce(DataFrame.union, self._written_rows(table), unsorted)
 
     def _written_rows(self, table: Table) -> list[DataFrame]:
-        return [scan_parquet(self.spark, table.folders, table.schema)] if table.folders else []
-
-    def _landing(self, name: str) -> _Landing:
-        """What had landed when the table was first read since the last commit."""
-        if name not in self._landed:
-            self._landed[name] = _Landing(self.spark, self.landed_path(name), TABLES[name])
-        return self._landed[name]
-
-    def _landed_files(self, name: str) -> dict[str, int]:
-        return self._landing(name).file_sizes if name in TABLES else {}
-
-    def _write(self, name: str, write: Write) -> tuple[Table, list[str]]:
-        """The table's next version, and those of its folders that hold `write.rows`."""
-        folder = self.new_folder(name, "tables")
+        if not table.folders:
+            return []
+        paths = [path for _, path in table.folders]
+        return [scan_partitions(self.spark, self.out_dir, paths, table.schema).drop(_KIND)]
+
+    def _write(self, draft: str, name: str, write: Write) -> Table:
+        """The table's next version."""
+        folder = f"{draft}/tables/{name}"
         if write.keeps_older and name in self:
             stored = scan_parquet(self.spark, [], self._table(name).schema)
             write = write._replace(rows=shaped_like(write.rows, stored))
             table = self._table(name)._replace(schema=ddl_of(stored.union(write.rows)))
         else:
-            table = Table(ddl_of(write.rows), taken_in=self._landed_files(name))
+            self.take_in(name)
+            table = Table(ddl_of(write.rows), loads=len(self._loads.get(name, [])))
         if write.key:
             return self._upsert(name, table, write, folder)
-        write.rows.write.parquet(folder)
-        return table._replace(folders=[*table.folders, folder]), [folder]
+        path = f"{folder}/{_KIND}=added/{PART}={UNSORTED}"
+        write.rows.write.parquet(path)
+        return table._replace(folders=[*table.folders, (UNSORTED, path)])
 
-    def _upsert(
-        self, name: str, table: Table, write: Write, folder: str
-    ) -> tuple[Table, list[str]]:
+    def _upsert(self, name: str, table: Table, write: Write, folder: str) -> Table:
         """Write the changes, then the other rows of their partitions and all not yet in one."""
-        paths, landed = self._paths(name) if name in self else [], self._landed_files(name)
-        same_layout = write.key[0] in table.partitioning[:1]
-        new_layout = Partitioning.by(self.spark, write.key[0])
-        layout = Partitioning(*table.partitioning) if same_layout else new_layout
+        if write.key[0] not in table.partitioning[:1]:
+            unsorted = [(UNSORTED, path) for _, path in table.folders]
+            table = table._replace(folders=unsorted, partitioning=())
+        layout = Partitioning(*table.partitioning or Partitioning.by(self.spark, write.key[0]))
 
-        changes = write.rows.withColumn("removed", F.lit(False))
+        changes = write.rows.withColumn(_KIND, F.lit("added"))
         if write.removed is not None:
-            removed = write.removed.withColumn("removed", F.lit(True))
+            removed = write.removed.withColumn(_KIND, F.lit("removed"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        layout.write(changes, f"{folder}/changes", "removed")
-        added = written_partitions(self.spark, f"{folder}/changes/removed=false")
-        edited = added + written_partitions(self.spark, f"{folder}/changes/removed=true")
-        if not edited:
-            return table, []
-
-        if stale := holding(paths, set(map(partition_of, edited))) if same_layout else paths:
-            older, newer = (scan_parquet(self.spark, own, table.schema) for own in (stale, edited))
-            layout.write(older.join(newer, list(write.key), "left_anti"), f"{folder}/others")
-        others = written_partitions(self.spark, f"{folder}/others")
-        untouched = sorted(set(paths) - set(stale))
-        return Table(table.schema, [*untouched, *others, *added], landed, layout), added
-
-    def _publish(
-        self, changed: dict[str, Table], changes: dict[str, list[str]], reported: dict[str, dict]
-    ) -> None:
-        self.feed_changes()
-        tables, reports = self._tables | changed, self.reports | reported
-        followed = {name: changes[name] for name in FOLLOWED_TABLES if changes.get(name)}
-        listed = {name: table._asdict() for name, table in tables.items()}
-        content = json.dumps({"tables": listed, "changes": followed, "reports": reports}, indent=2)
-        folders.create_text(self.spark, self._commit_path(self.version + 1), content)
-        self.version += 1
-        self._tables, self._last_changes, self.reports, self._landed = tables, followed, reports, {}
+        layout.write(changes, folder, _KIND)
+        if not (edited := self._partitions(folder, "{added,removed}")):
+            return table
+
+        self.take_in(name)
+        touched = {UNSORTED, *[number for number, _ in edited]}
+        untouched = [entry for entry in table.folders if entry[0] not in touched]
+        if name in TABLES or len(untouched) < len(table.folders):
+            older = self._scan(name, table)
+            older = older.where(F.col(PART).isin(*touched)) if table.partitioning else older
+            newer = scan_parquet(self.spark, [path for _, path in edited], table.schema)
+            layout.write(older.join(newer, list(write.key), "left_anti"), f"{folder}/{_KIND}=kept")
+        current = [*untouched, *self._partitions(folder, "{added,kept}")]
+        return Table(table.schema, current, layout, len(self._loads.get(name, [])))
+
+    def _partitions(self, folder: str, kinds: str) -> list[tuple[int, str]]:
+        paths = folders.matching(self.spark, f"{literal(folder)}/{_KIND}={kinds}/{PART}=*")
+        return [(int(path.rpartition("=")[2]), path) for path in paths]
+
+    def _publish(self, draft: str, changed: dict[str, Table], reported: dict[str, dict]) -> None:
+        with self._publishing:
+            commit, tables = self._commit_path(self.version + 1), dict(self._tables)
+            for name, table in changed.items():
+                moved = [(number, path.replace(draft, commit)) for number, path in table.folders]
+                tables[name] = table._replace(folders=moved)
+            listed = {name: table._asdict() for name, table in tables.items()}
+            pointer = {"tables": listed, "reports": self.reports | reported}
+            folders.create_text(self.spark, f"{draft}/pointer.json", json.dumps(pointer, indent=2))
+            folders.publish(self.spark, draft, commit)
+            self.version, self._tables, self.reports = self.version + 1, tables, pointer["reports"]
         log.info("Committed %s to %s %s", ", ".join(changed), self.out_dir, reported or "")
-        self.feed_changes()
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.out_dir}/commits/{version:08d}.json"
+        return f"{self.out_dir}/commits/{version:08d}"
 
     def _load_latest_commit(self) -> None:
         self.version = folders.last_number(self.spark, self._commit_path)
         if self.version:
-            content = json.loads(folders.read_text(self.spark, self._commit_path(self.version)))
-            self.reports, self._last_changes = content["reports"], content["changes"]
-            self._tables = {name: Table(**table) for name, table in content["tables"].items()}
+            path = f"{self._commit_path(self.version)}/pointer.json"
+            pointer = json.loads(folders.read_text(self.spark, path))
+            self.reports = pointer["reports"]
+            self._tables = {name: Table(**table) for name, table in pointer["tables"].items()}
 
 
 def _report_values(report: DataFrame | dict) -> dict:

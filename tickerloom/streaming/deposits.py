@@ -20,7 +20,7 @@ from tickerloom.operators.common.requests import with_action
 from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, upsert
-from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stream, table_stream
+from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stream, table_stream, unless_empty
 
 PAYMENTS_TABLE = "first_payments"
 PAYMENTS_SCHEMA = f"code string, page_id bigint, position int, paid {MONEY}"
@@ -44,7 +44,7 @@ def start_match_stream(
     paid = payments(statement_lines(table_stream(ledger, "bank_statement", max_files)))
     tables.create_if_absent({PAYMENTS_TABLE: PAYMENTS_SCHEMA, MATCHES_TABLE: MATCHES_SCHEMA})
     arrivals = claims.unionByName(paid, allowMissingColumns=True)
-    return start_stream("matches", arrivals, tables, apply_arrivals, trigger)
+    return start_stream("matches", arrivals, tables, unless_empty(apply_arrivals), trigger)
 
 
 def apply_arrivals(tables: Warehouse, arrivals: DataFrame) -> None:

@@ -1,22 +1,45 @@
-"""Suppressing repeated cash requests as they arrive."""
+"""Suppressing repeated cash requests as they arrive.
+
+Spark's state store remembers the requests of each likeness. A late request takes its place among
+them and may overturn what follows, so nothing expires, and only verdicts that are new or overturned
+are written. A likeness with too many requests for one state entry is *crowded*: it drops its state,
+and is from then on judged by all tasks together from the logged verdicts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerloom.operators.cash.repeats import WINDOW_MICROS, flag_repeats, likeness
+from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING
 from tickerloom.operators.common.keyed import lookup
-from tickerloom.operators.common.requests import SENT_ORDER, with_action
+from tickerloom.operators.common.requests import with_action
+from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.schemas import CASH_TYPES
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, upsert
-from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stream, table_stream
+from tickerloom.sources.warehouse import Warehouse, Write
+from tickerloom.streaming.change_logs import ChangeLog
+from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stateful_stream, table_stream
+
+# A state entry remembers at most this many requests, in 24 bytes each.
+MAX_REMEMBERED = 4096
 
-VERDICTS_TABLE = "request_verdicts"
-VERDICTS_SCHEMA = (
-    "sent_at timestamp, request_id bigint, user_id bigint, likeness string, duplicate_of bigint"
+VERDICTS = ChangeLog(
+    "request_verdicts",
+    ["user_id", "request_id", "likeness"],
+    "user_id bigint, request_id bigint, likeness string, sent_at timestamp, duplicate_of bigint",
+)
+_JUDGED = (
+    "user_id bigint, likeness string, sent bigint, request_id bigint, accepted_id bigint, "
+    "crowded boolean"
 )
 
 
@@ -24,29 +47,80 @@ def start_repeat_guard(
     tables: Warehouse, ledger: Warehouse, trigger: Trigger, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep a verdict for every deposit and withdrawal request."""
+    ship_with_tasks(_judge)
+    limit = int(tables.spark.conf.get(GROUP_ROWS_SETTING, None) or MAX_REMEMBERED)
     method = F.when(F.col("action") == "deposit", F.col("cash.payment_method"))
     alike = likeness("user_id", "action", "cash.amount", method).alias("likeness")
-    requests = (
+    judged = (
         with_action(table_stream(ledger, "web_requests", max_files), CASH_TYPES)
         .where(F.col("user_id").isNotNull() & F.col("cash.amount").isNotNull())
-        .select(*SENT_ORDER, "user_id", alike)
+        .select("user_id", alike, F.unix_micros("sent_at").alias("sent"), "request_id")
+        .groupBy("user_id", "likeness")
+        .applyInPandasWithState(
+            partial(_judge, limit),
+            _JUDGED,
+            "crowded boolean, verdicts binary",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
-    tables.create_if_absent({VERDICTS_TABLE: VERDICTS_SCHEMA})
-    return start_stream("repeat_guard", requests, tables, apply_requests, trigger)
+    tables.create_if_absent(VERDICTS.schemas)
+    return start_stateful_stream("repeat_guard", judged, tables, record_verdicts, trigger)
+
+
+def record_verdicts(tables: Warehouse, judged: DataFrame, batch_id: int) -> dict[str, Write]:
+    """The write of a batch's verdicts, with those of crowded likenesses made here."""
+    sent_at = F.timestamp_micros("sent").alias("sent_at")
+    duplicate_of = F.nullif("accepted_id", "request_id").alias("duplicate_of")
+    judged = checkpoint(judged.select(*VERDICTS.key, sent_at, duplicate_of, "crowded"))
+    verdicts = judged.where(~F.col("crowded")).drop("crowded")
+    crowded = judged.where("crowded").drop("crowded", "duplicate_of")
+    if not crowded.isEmpty():
+        verdicts = verdicts.unionByName(_judge_from_log(tables, crowded))
+    return VERDICTS.record(tables, verdicts, batch_id)
+
+
+def _judge(
+    limit: int, key: tuple[int, str], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """One likeness's changed verdicts. A request that passes is its own `accepted_id`."""
+    crowded, stored = state.getOption or (False, b"")
+    before = set(map(tuple, np.frombuffer(stored, "<i8").reshape(-1, 3).tolist()))
+    known, new = {verdict[:2] for verdict in before}, set()
+
+    def as_rows(verdicts: list[tuple[int, int, int]]) -> pd.DataFrame:
+        columns = dict(zip(("sent", "request_id", "accepted_id"), zip(*verdicts)))
+        return pd.DataFrame({"user_id": key[0], "likeness": key[1], **columns, "crowded": crowded})
+
+    for rows in arrivals:
+        new |= set(zip(rows["sent"].tolist(), rows["request_id"].tolist())) - known
+        crowded = crowded or len(known) + len(new) > limit
+        if crowded and new:
+            yield as_rows([(sent, request_id, request_id) for sent, request_id in new])
+            new = set()
+    if crowded:
+        state.update((True, b""))
+    elif new:
+        after, accepted = [], None
+        for sent, request_id in sorted(known | new):
+            if accepted is None or sent - accepted[0] > WINDOW_MICROS:
+                accepted = sent, request_id
+            after.append((sent, request_id, accepted[1]))
+        state.update((False, np.array(after, "<i8").tobytes()))
+        yield as_rows([verdict for verdict in after if verdict not in before])
 
 
-def apply_requests(tables: Warehouse, arrived: DataFrame) -> None:
-    """Store verdicts for the arrived requests and for the stored ones that they could overturn.
+def _judge_from_log(tables: Warehouse, arrived: DataFrame) -> DataFrame:
+    """New verdicts for the arrived requests, and for the logged ones that they overturn.
 
-    A late request takes its place in time and may change what follows it, so a watermark would
-    not do. Judging resumes from the last accepted request that still matters to the earliest
-    arrival; everything older stands.
+    Judging resumes from the last accepted request that still matters to the earliest arrival;
+    everything older stands.
     """
-    stored = tables.rows_for(VERDICTS_TABLE, arrived, "user_id")
+    stored = VERDICTS.current(tables, arrived.select("user_id", "likeness"))
     earliest = arrived.groupBy("likeness").agg(F.min("sent_at").alias("earliest"))
     age = F.unix_micros("earliest") - F.unix_micros("sent_at")
     still_matters = F.col("duplicate_of").isNull() & (age <= WINDOW_MICROS)
     reopened = lookup(stored, earliest, "likeness", "inner").where((age <= 0) | still_matters)
-    requests = arrived.unionByName(reopened.select(*arrived.columns)).distinct()
-    verdicts = flag_repeats(checkpoint(requests))
-    tables.commit({VERDICTS_TABLE: upsert(verdicts, ["user_id", "request_id"])})
+    reopened = checkpoint(reopened.select(*arrived.columns, "duplicate_of"))
+    requests = arrived.unionByName(reopened.drop("duplicate_of")).distinct()
+    return flag_repeats(checkpoint(requests)).subtract(reopened)

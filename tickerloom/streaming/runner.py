@@ -9,13 +9,15 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickerloom.schemas import TABLES
-from tickerloom.sources.files import stream_files
-from tickerloom.sources.warehouse import FOLLOWED_TABLES, Warehouse
+from tickerloom.operators.market.quotes import board_rows
+from tickerloom.schemas import TABLES, ddl_of
+from tickerloom.sources.files import stream_files, stream_matching
+from tickerloom.sources.warehouse import FOLLOWED_TABLES, Warehouse, Write
 
 Trigger = Mapping[str, object]
+ApplyBatch = Callable[[Warehouse, DataFrame], None]
 
 EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
@@ -23,6 +25,20 @@ UNTIL_DRAINED: Trigger = {"availableNow": True}
 # A batch takes at most this many files of each source, so a backlog is worked off in pieces.
 MAX_FILES = 100
 
+# What stateful streams run with, unless the session says otherwise.
+STATE_SETTINGS = {
+    # State that never expires must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses chained stateful steps lest a watermark drop rows between them. There is none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # Otherwise every start of a stream launches Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def trigger_for(follow: bool) -> Trigger:
     """Keep running with a batch every minute, or end once everything that has arrived is done."""
@@ -31,41 +47,96 @@ def trigger_for(follow: bool) -> Trigger:
 
 def table_stream(ledger: Warehouse, name: str, max_files: int = MAX_FILES) -> DataFrame:
     """A table's rows as its files land, and as jobs on `ledger` add or change them."""
-    landed = stream_files(ledger.spark, ledger.landed_path(name), TABLES[name], max_files)
+    landed = landed_stream(ledger, name, max_files)
     if name not in FOLLOWED_TABLES:
         return landed
     return landed.union(change_stream(ledger, name, max_files))
 
 
-def change_stream(ledger: Warehouse, name: str, max_files: int = MAX_FILES) -> DataFrame:
-    """Only the rows that jobs add or change, each at least once."""
-    return stream_files(ledger.spark, ledger.change_feed(name), TABLES[name], max_files)
+def landed_stream(
+    ledger: Warehouse, name: str, max_files: int = MAX_FILES, schema: str | None = None
+) -> DataFrame:
+    """Only the rows of the files that land."""
+    return stream_files(ledger.spark, ledger.landed_path(name), schema or TABLES[name], max_files)
+
+
+def change_stream(
+    ledger: Warehouse, name: str, max_files: int = MAX_FILES, schema: str | None = None
+) -> DataFrame:
+    """Only the rows that jobs add or change, read from their commits as these appear."""
+    pattern = ledger.added_pattern(name)
+    return stream_matching(ledger.spark, pattern, schema or TABLES[name], max_files)
+
+
+def board_stream(ledger: Warehouse, max_files: int = MAX_FILES) -> DataFrame:
+    """The price board's rows, in whichever layout they land."""
+    layout = ddl_of(ledger.as_delivered("quote_board")[0])
+    landed = landed_stream(ledger, "quote_board", max_files, layout)
+    return board_rows(landed, change_stream(ledger, "quote_board", max_files))
 
 
 def start_stream(
-    name: str,
-    rows: DataFrame,
-    tables: Warehouse,
-    apply_batch: Callable[[Warehouse, DataFrame], None],
-    trigger: Trigger,
+    name: str, rows: DataFrame, tables: Warehouse, apply_batch: ApplyBatch, trigger: Trigger
 ) -> StreamingQuery:
     """Hand every batch of `rows` to `apply_batch`, resuming from the stream's last checkpoint.
 
     The checkpoint lies inside the warehouse, so progress and tables stay together. After a crash
     the last batch comes again, and `apply_batch` must be safe to repeat.
     """
+    writer = rows.writeStream.foreachBatch(lambda batch, _: apply_batch(tables, batch))
+    return _start(name, writer, tables, trigger)
 
-    def apply_unless_empty(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            apply_batch(tables, batch)
-
-    tables.feed_changes()
-    return (
-        rows.writeStream.option("checkpointLocation", f"{tables.out_dir}/streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(apply_unless_empty)
-        .start()
-    )
+
+def unless_empty(apply_batch: ApplyBatch) -> ApplyBatch:
+    """Skip the batches in which no row is left."""
+    return lambda tables, batch: None if batch.isEmpty() else apply_batch(tables, batch)
+
+
+def start_stateful_stream(
+    name: str,
+    changes: DataFrame,
+    tables: Warehouse,
+    writes_of: Callable[[Warehouse, DataFrame, int], Mapping[str, Write]],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Commit, exactly once per batch, the `writes_of` the rows whose state the batch has changed.
+
+    Computing a batch is what updates the state, so `writes_of` must use it once and whole.
+    """
+
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > last_batch(tables, name):
+            tables.commit(writes_of(tables, batch, batch_id), {name: {"batch": batch_id}})
+        else:
+            batch.write.format("noop").mode("append").save()
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(commit_once)
+    with _settings_unless_set(tables.spark, STATE_SETTINGS):
+        return _start(name, writer, tables, trigger)
+
+
+def last_batch(tables: Warehouse, name: str) -> int:
+    """The last batch that a stateful stream has committed, or -1."""
+    return tables.reports.get(name, {}).get("batch", -1)
+
+
+def _start(
+    name: str, writer: DataStreamWriter, tables: Warehouse, trigger: Trigger
+) -> StreamingQuery:
+    return writer.trigger(**trigger).start(checkpointLocation=f"{tables.out_dir}/streams/{name}")
+
+
+@contextmanager
+def _settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the session need not keep these."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def stop_between_batches(query: StreamingQuery, grace_seconds: float = 60.0) -> None:

@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.functions.columns import is_true
 from tickerloom.functions.numbers import to_money
 from tickerloom.operators.common.keyed import lookup, pick_last, with_sums
-from tickerloom.operators.market.quotes import board_rows, recency
+from tickerloom.operators.market.quotes import recency
 from tickerloom.operators.portfolio.positions import valued_positions
-from tickerloom.schemas import MONEY, ddl_of
+from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
-from tickerloom.sources.files import stream_files
 from tickerloom.sources.warehouse import Warehouse, upsert
 from tickerloom.streaming.increments import added_to
-from tickerloom.streaming.runner import MAX_FILES, Trigger, change_stream, start_stream
+from tickerloom.streaming.runner import MAX_FILES, Trigger, board_stream, start_stream, unless_empty
 
 EXPOSURES_TABLE = "price_exposures"
 VALUES_TABLE = "live_portfolio_values"
@@ -31,15 +30,12 @@ def start_value_stream(
     if VALUES_TABLE not in tables:
         _value_at_stored_prices(tables, ledger)
     tables.create_if_absent({PRICES_TABLE: PRICES_SCHEMA})
-    layout = ddl_of(ledger.as_delivered("quote_board")[0])
-    landed = stream_files(ledger.spark, ledger.landed_path("quote_board"), layout, max_files)
-    loaded = change_stream(ledger, "quote_board", max_files)
     prices = (
-        board_rows(landed, loaded)
+        board_stream(ledger, max_files)
         .select("symbol", "polled_at", "row_seq", to_money("match_price").alias("price"))
         .dropna()
     )
-    return start_stream("values", prices, tables, apply_prices, trigger)
+    return start_stream("values", prices, tables, unless_empty(apply_prices), trigger)
 
 
 def _value_at_stored_prices(tables: Warehouse, ledger: Warehouse) -> None:
