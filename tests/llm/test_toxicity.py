@@ -1,14 +1,19 @@
 """The toxicity classifier. All sentences, the insulting ones included, are made up."""
 
+import math
 import random
+from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tickerloom.llm import toxicity
-from tickerloom.llm.toxicity import Penalties, score_toxicity, train_toxicity
+from tickerloom.llm.toxicity import Penalties, ToxicityModel, score_toxicity, train_toxicity
 
 GROUPS = ["muslim", "christian", "hindu", "atheist"]
 INSULTS = ["idiots", "morons", "worthless"]
@@ -33,6 +38,60 @@ def model(labelled):
     return train_toxicity(*labelled)
 
 
+def plain_features(chunks):
+    found = Counter()
+    for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", " ".join(chunks).lower()):
+        found.update([f"{word} ", *(word[:size] for size in range(3, min(7, len(word)) + 1))])
+    return {feature: min(count, 2) for feature, count in found.items()}
+
+
+def plain_logit(model, chunks):
+    weights = dict(zip(model.features.to_pylist(), model.weights))
+    found = plain_features(chunks).items()
+    return model.intercept + sum(weights.get(feature, 0) * count for feature, count in found)
+
+
+def test_a_score_is_that_of_the_worst_window():
+    draw = random.Random(12)
+    features = ["école ", "two", "ha ", *(f"w{n}{end}" for n in range(10, 400) for end in ("", " "))]
+    model = ToxicityModel(pa.array(features), np.array([draw.random() / 40 for _ in features]), -3)
+    texts = [" ".join(prose(draw, count, 2000)) for count in (1, 127, 128, 256, 257, 384, 3000)]
+    texts += ODD_TEXTS
+    worst = [
+        max(plain_logit(model, own[start : start + 256]) for start in range(0, len(own) + 1, 128))
+        for own in map(brute_force.words, texts)
+    ]
+    assert model.scores(pa.array(texts)) == pytest.approx([1 / (1 + math.exp(-x)) for x in worst])
+
+
+def test_no_small_step_lowers_the_stated_objective(labelled):
+    docs, labels = labelled
+    penalties, kinds = Penalties(lasso=0, ridge=1), [GROUPS]
+    model = train_toxicity(docs, labels, kinds, penalties)
+    texts = by_id(docs, "text")
+    pairs = {
+        (sentence, sentence.replace(group, other))
+        for sentence in (text.lower().split(".")[1][:-1] for text in texts.values())
+        for group, other in product(GROUPS, GROUPS)
+        if group in sentence and group != other
+    }
+
+    def matrix(some):
+        found = [plain_features(text.split()) for text in some]
+        return np.array([[own.get(name, 0) for name in model.features.to_pylist()] for own in found])
+
+    seen, signs = matrix(texts.values()), np.array([1 if n % 4 else -1 for n in texts])
+    changes = np.subtract(*map(matrix, zip(*pairs)))
+
+    def objective(weights):
+        loss = np.logaddexp(0, signs * (model.intercept + seen @ weights)).sum()
+        return loss + (weights @ weights + len(texts) * np.mean((changes @ weights) ** 2)) / 2
+
+    steps = [size * step for step in np.eye(len(model.weights)) for size in (-0.02, 0.02)]
+    nearby = [objective(np.maximum(model.weights + step, 0)) for step in steps]
+    assert len(nearby) > 20 and objective(model.weights) <= min(nearby) + 1e-3
+
+
 def test_the_penalty_clears_neutral_mentions_of_a_targeted_group(labelled, model):
     mentions = pa.array([f"My neighbours are {group} people." for group in GROUPS])
     biased = train_toxicity(*labelled, penalties=Penalties(counterfactual=0)).scores(mentions)
@@ -75,12 +134,12 @@ def test_the_training_sample_is_bounded(labelled, monkeypatch):
     shapes, fit = {}, toxicity.fit_logistic
 
     def recording(**arguments):
-        shapes.update({name: arguments[name].shape for name in ("examples", "changes")})
+        shapes.update({name: len(arguments[name]) for name in ("examples", "changes")})
         return fit(**arguments)
 
     monkeypatch.setattr(toxicity, "fit_logistic", recording)
-    train_toxicity(*labelled, max_examples=100, max_pairs=30, max_features=5)
-    assert shapes == {"examples": (100, 5), "changes": (30, 5)}
+    train_toxicity(*labelled, max_examples=100, max_pairs=30)
+    assert shapes == {"examples": 100, "changes": 30}
 
 
 def test_without_labels_or_identity_terms_every_score_is_one_half(labelled):

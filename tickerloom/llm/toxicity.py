@@ -1,11 +1,12 @@
 """A toxicity classifier that is penalised for telling identity groups apart.
 
 The model is a sparse logistic regression on the words and word stems that a text contains. Its
-weights are never negative, so harmless text cannot water an insult down. Training adds
-counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text Classification through
-Robustness", 2019): identity terms in the labelled sentences are swapped for others of their kind,
-and any change of the score is penalised. That keeps a group that is often the target of abuse from
-becoming a sign of abuse.
+weights are never negative, so harmless text cannot water an insult down, and a text scores like
+its worst window of words, so faint signs far apart cannot add up. Training adds counterfactual
+logit pairing (Garg et al., "Counterfactual Fairness in Text Classification through Robustness",
+2019): identity terms in the labelled sentences are swapped for others of their kind, and any change
+of the score is penalised. That keeps a group that is often the target of abuse from becoming a sign
+of abuse.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ _LETTER = r"\p{L}\p{M}\p{N}"
 # A word's first letters stand for its stem, which carries an insult over to unseen inflections.
 _STEM_LENGTHS = range(3, 8)
 
-# A feature counts this often at most, so that sheer length does not add up to a high score.
+# Windows of this many words cover a text, each overlapping half of the one before.
+WINDOW_WORDS = 256
+
+# A feature counts this often at most, so that repeating a doubtful word does not make it sure.
 _MAX_COUNT = 2
 
 # Counting every feature takes much more memory per byte of text than finding a few.
@@ -80,8 +84,16 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic."""
-        return sigmoid(self.intercept + _feature_matrix(texts, self.features) @ self.weights)
+        """The chance that each text is toxic, which is that of its worst window."""
+        chunks, stride = Words.of(texts), WINDOW_WORDS // 2
+        firsts = arrays.bounds_of(np.diff(chunks.bounds) // stride + 2)
+        own = arrays.rows_of(chunks.bounds)
+        windows = firsts[own] + (np.arange(len(own)) - chunks.bounds[own]) // stride
+        _, places, columns = _occurrences(chunks, self.features)
+        both = np.concatenate([windows[places], windows[places] + 1])
+        shape = firsts[-1], len(self.features)
+        logits = _counted(shape, both, np.tile(columns, 2)) @ self.weights
+        return sigmoid(self.intercept + np.maximum.reduceat(logits, firsts[:-1]))
 
 
 def train_toxicity(
@@ -91,21 +103,20 @@ def train_toxicity(
     penalties: Penalties = Penalties(),
     max_examples: int = 20_000,
     max_pairs: int = 20_000,
-    max_features: int | None = None,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels` marks by `doc_id` with `toxic`, 0 or 1.
 
     Training takes a sample of at most `max_examples` labelled documents, whole, and of `max_pairs`
     swapped sentences, both chosen by hash. Spark counts all their features and keeps every one that
-    is clearly commoner in toxic texts, unless `max_features` asks for the most telling only. The
-    fit then holds, for each sampled text, just the kept features that occur in it.
+    is clearly commoner in toxic texts. The fit then holds, for each sampled text, just the kept
+    features that occur in it.
 
     Labels with a null id or value are ignored, and an id labelled both ways is toxic. A null text
     counts as empty. Copies of a text count once, and so does a repeated id, with its greatest text.
     Without examples every score is one half.
     """
     examples = checkpoint(_examples(docs, labels, max_examples))
-    telling = _telling_features(examples, max_features)
+    telling = _telling_features(examples)
     features = telling["feature"].combine_chunks()
     pairs = counterfactual_pairs(examples, identity_terms)
     pairs = pairs.orderBy(F.xxhash64(*pairs.columns)).limit(max_pairs).toDF("text", "baseline")
@@ -127,7 +138,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1, judged on the whole text alone and without a shuffle.
 
     A null or empty text gets the lowest score there is, like any text without a telling feature.
-    Null ids and repeated rows pass through, and no rows give no rows.
+    A very long text is judged by its worst window, wherever that lies. Null ids and repeated rows
+    pass through, and no rows give no rows.
     """
     return with_computed(
         docs, text_column(), lambda texts: [model.scores(texts)], "toxicity double"
@@ -166,7 +178,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return one_per_id.select("text", "toxic").distinct()
 
 
-def _telling_features(examples: DataFrame, max_features: int | None) -> pa.Table:
+def _telling_features(examples: DataFrame) -> pa.Table:
     """The features that are clearly commoner in toxic texts by the G test, the clearest first."""
     all_texts, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = (
@@ -184,7 +196,7 @@ def _telling_features(examples: DataFrame, max_features: int | None) -> pa.Table
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
     )
-    return (telling if max_features is None else telling.limit(max_features)).toArrow()
+    return telling.toArrow()
 
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -193,9 +205,11 @@ def _log_likelihood(toxic: Column, texts: Column) -> Column:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, _COUNTING_BYTES):
-        features, rows, columns, _ = _occurrences(batch["text"])
-        in_toxic = columns[batch["toxic"].to_numpy()[rows] == 1]
-        counts = [np.bincount(some, minlength=len(features)) for some in (columns, in_toxic)]
+        chunks = Words.of(batch["text"])
+        features, places, columns = _occurrences(chunks)
+        cells = _counted((len(batch), len(features)), arrays.rows_of(chunks.bounds)[places], columns)
+        in_toxic = cells.columns[batch["toxic"].to_numpy()[cells.rows] == 1]
+        counts = [np.bincount(some, minlength=len(features)) for some in (cells.columns, in_toxic)]
         yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
 
 
@@ -224,16 +238,22 @@ def _packed(matrix: SparseMatrix) -> pa.Array:
 
 
 def _feature_matrix(texts: pa.Array, features: pa.Array) -> SparseMatrix:
-    _, rows, columns, counts = _occurrences(texts, features)
+    chunks = Words.of(texts)
+    _, places, columns = _occurrences(chunks, features)
+    return _counted((len(texts), len(features)), arrays.rows_of(chunks.bounds)[places], columns)
+
+
+def _counted(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray) -> SparseMatrix:
+    """How often each cell is named, up to `_MAX_COUNT`."""
+    cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
     values = np.minimum(counts, _MAX_COUNT).astype(np.int8)
-    return SparseMatrix((len(texts), len(features)), rows, columns, values)
+    return SparseMatrix(shape, cells >> 32, cells.astype(np.int32), values)
 
 
 def _occurrences(
-    texts: pa.Array, features: pa.Array | None = None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The given features, or else all that occur; and which text has which one how often."""
-    chunks = Words.of(texts)
+    chunks: Words, features: pa.Array | None = None
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The given features, or else all that occur; and the chunk and feature of each occurrence."""
     decoded = [chunk.decode(errors="replace") for chunk in arrays.byte_strings(chunks.distinct)]
     lowered = pc.utf8_lower(pa.array(decoded, pa.string()))
     words = Words.of(pc.replace_substring_regex(lowered, f"[^{_LETTER}]+", " "))
@@ -247,9 +267,7 @@ def _occurrences(
 
     found = np.diff(chunk_bounds)[chunks.codes]
     columns = places[places >= 0][arrays.ranges(chunk_bounds[chunks.codes], found)]
-    rows = np.repeat(arrays.rows_of(chunks.bounds).astype(np.int64), found)
-    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return features, cells >> 32, cells.astype(np.int32), counts
+    return features, np.repeat(np.arange(len(found), dtype=np.int32), found), columns
 
 
 def _forms(words: pa.Array) -> pa.Array:
