@@ -3,14 +3,17 @@
 import itertools
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
 from tests.tables import rows_of
+from tickerloom.llm import language_model
 from tickerloom.llm.arrays import bounds_of
 from tickerloom.llm.hmm import HiddenMarkovModel
 from tickerloom.llm.language_model import score_documents
@@ -34,12 +37,14 @@ def path_chances(model, sequence):
     }
 
 
-def test_the_likelihood_is_the_sum_over_all_paths(model):
+@pytest.mark.parametrize("segment", range(1, 7))
+def test_the_likelihood_is_the_sum_over_all_paths(model, segment):
     expected = [math.log10(sum(path_chances(model, own).values())) for own in SEQUENCES]
-    assert model.log10_likelihoods(BOUNDS, SYMBOLS) == pytest.approx(expected)
+    assert model.log10_likelihoods(BOUNDS, SYMBOLS, segment) == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_all_paths(model):
+@pytest.mark.parametrize("segment", range(1, 7))
+def test_expected_counts_weigh_all_paths(model, segment):
     expected = np.zeros((3, 1 + 3 + 4))
     for sequence in SEQUENCES:
         chances = path_chances(model, sequence)
@@ -48,11 +53,47 @@ def test_expected_counts_weigh_all_paths(model):
             emitted = [(state, 4 + symbol) for state, symbol in zip(path, sequence)]
             for event in [(path[0], 0), *moves, *emitted]:
                 expected[event] += chance / sum(chances.values())
-    assert model.expected_counts(BOUNDS, SYMBOLS, segment=5) == pytest.approx(expected)
-
-    in_segments = model.expected_counts(BOUNDS, SYMBOLS, segment=2).sum(axis=0)
-    assert in_segments[0] == pytest.approx(len(SEQUENCES))
-    assert in_segments[4:] == pytest.approx(np.bincount(SYMBOLS))
+    assert model.expected_counts(BOUNDS, SYMBOLS, segment) == pytest.approx(expected)
+
+
+def test_cuts_change_nothing_in_long_sequences(model):
+    bounds = bounds_of([4000, 1, 77, 2500])
+    symbols = np.random.default_rng(1).integers(4, size=bounds[-1])
+    for measure in (model.expected_counts, model.log10_likelihoods):
+        for segment in (7, 1024):
+            assert measure(bounds, symbols, segment) == pytest.approx(measure(bounds, symbols, 4000))
+
+
+@pytest.mark.parametrize(("limit", "tied"), [(2048, 2047), (1, 0), (5000, 3000)])
+def test_equally_common_words_fill_the_symbols_that_are_left(spark, limit, tied):
+    words = [b"w%04d" % number for number in range(3000)]
+    counts = spark.createDataFrame(pa.table({"word": [*words, b"z"], "count": [5] * 3000 + [99]}))
+    assert language_model._most_frequent(counts, limit)["word"].to_pylist() == [*words[:tied], b"z"]
+
+
+def test_a_score_with_several_states_equals_a_plain_forward_pass(spark, monkeypatch):
+    models, estimate = [], HiddenMarkovModel.estimated
+
+    def remembering(*arguments):
+        models.append(estimate(*arguments))
+        return models[-1]
+
+    draw = random.Random(15)
+    texts = numbered([" ".join(prose(draw, count, 20)) for count in (0, 5, 40, 3000)])
+    factory = SimpleNamespace(random=HiddenMarkovModel.random, estimated=remembering)
+    with monkeypatch.context() as patch:
+        patch.setattr(language_model, "HiddenMarkovModel", factory)
+        scored = score_documents(documents(spark, texts), F.lit(True), states=3, iterations=2)
+
+    # Every word has a symbol of its own here, in byte order after that of the unknown word.
+    model, words = models[-1], [None, "", *sorted(f"w{number}" for number in range(20))]
+    for doc_id, score in by_id(scored, "score").items():
+        chances, expected = model.initial, 0
+        for word in [*texts[doc_id].split(), ""]:
+            chances = chances * model.emissions[:, words.index(word)]
+            expected += math.log10(chances.sum())
+            chances = chances / chances.sum() @ model.transitions
+        assert score == pytest.approx(expected)
 
 
 def test_counts_are_exact_and_one_state_is_the_unigram_model(spark):

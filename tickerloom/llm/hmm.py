@@ -1,22 +1,46 @@
 """The arithmetic of a hidden Markov model, on many symbol sequences in lock-step.
 
-The scaled recursions are those of Rabiner, "A Tutorial on Hidden Markov Models" (1989).
+The scaled recursions are those of Rabiner, "A Tutorial on Hidden Markov Models" (1989). Long
+sequences are cut into segments that run side by side. Each segment's transfer matrix carries the
+forward and backward vectors across the cuts, so results do not depend on where those are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from tickerloom.llm.arrays import ranges
+from tickerloom.llm.arrays import portions, ranges
 
-# The backward pass needs every forward step, so training holds this many segments at a time.
-_SEGMENTS_AT_ONCE = 1024
+SEGMENT_SYMBOLS = 2048
+
+# The backward pass needs every forward step, so training holds this many symbols at a time.
+_SYMBOLS_AT_ONCE = 2**18
+_TRANSFERS_AT_ONCE = 256
+# So few factors cannot underflow.
+_STEPS_UNSCALED = 4
 _STAY_AT_FIRST = 0.98
 
 
+class _Segments(NamedTuple):
+    """One row per segment, longest first.
+
+    `behind` is the distribution of its first state, given all earlier symbols. `ahead` is in
+    proportion to the chance of all later symbols, given the state after its last.
+    """
+
+    sequences: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    opens: np.ndarray
+    goes_on: np.ndarray
+    behind: np.ndarray
+    ahead: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Distributions of the first state, of each state's successor, and of its symbol."""
@@ -41,36 +65,64 @@ class HiddenMarkovModel:
         emissions = _normalised(symbols + np.outer(shares, pseudo_counts))
         return cls(_normalised(starts[:, 0] + 1), _normalised(moves + 1 / states), emissions)
 
-    def log10_likelihoods(self, bounds: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, bounds: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT_SYMBOLS
+    ) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        longest_first = np.argsort(-np.diff(bounds))
-        starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-        first = np.repeat(self.initial[:, None], len(starts), axis=1)
-        totals = np.zeros(len(starts))
-        for *_, scale in self._forward(symbols, starts, lengths, first):
+        cut = self._segments(bounds, symbols, segment)
+        totals = np.zeros(len(cut.starts))
+        for *_, scale in self._forward(symbols, cut.starts, cut.lengths, cut.behind.T):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(longest_first)]
-
-    def expected_counts(self, bounds: np.ndarray, symbols: np.ndarray, segment: int) -> np.ndarray:
-        """Per state: how often it starts a sequence, moves to each state, and emits each symbol.
-
-        All symbols count. To bound memory, sequences are cut into segments of at most `segment`
-        symbols, of which all but the first may begin in any state.
-        """
-        cuts = -(-np.diff(bounds) // segment)
-        offsets = segment * ranges(np.zeros_like(cuts), cuts)
-        starts = np.repeat(bounds[:-1], cuts) + offsets
-        lengths = np.minimum(np.repeat(bounds[1:], cuts) - starts, segment)
-        longest_first = np.argsort(-lengths)
+        return np.bincount(cut.sequences, totals, len(bounds) - 1)
 
-        states = len(self.initial)
+    def expected_counts(
+        self, bounds: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT_SYMBOLS
+    ) -> np.ndarray:
+        """Per state: how often it starts a sequence, moves to each state, and emits each symbol."""
+        cut, states = self._segments(bounds, symbols, segment), len(self.initial)
         counts = np.zeros((states, 1 + states + self.emissions.shape[1]))
-        for at in range(0, len(starts), _SEGMENTS_AT_ONCE):
-            some = longest_first[at : at + _SEGMENTS_AT_ONCE]
-            opening = offsets[some] == 0
-            counts += self._forward_backward(symbols, starts[some], lengths[some], opening)
+        for some in portions(cut.lengths, _SYMBOLS_AT_ONCE):
+            counts += self._forward_backward(symbols, _Segments(*(field[some] for field in cut)))
         return counts
 
+    def _segments(self, bounds: np.ndarray, symbols: np.ndarray, segment: int) -> _Segments:
+        """Cut the sequences, and carry the forward and backward vectors across every cut."""
+        pieces = -(-np.diff(bounds) // segment)
+        sequences = np.repeat(np.arange(len(pieces)), pieces)
+        starts = bounds[sequences] + segment * ranges(np.zeros_like(pieces), pieces)
+        left = bounds[sequences + 1] - starts
+        lengths, opens, goes_on = np.minimum(left, segment), starts == bounds[sequences], left > segment
+        longest_first = np.argsort(-lengths, kind="stable")
+
+        linked = longest_first[(goes_on | ~opens)[longest_first]]
+        transfers = dict(zip(linked, self._transfers(symbols, starts[linked], lengths[linked])))
+        behind = np.tile(self.initial, (len(starts), 1))
+        ahead = np.ones_like(behind)
+        for own in np.flatnonzero(goes_on):
+            behind[own + 1] = _normalised(behind[own] @ transfers[own])
+        for own in np.flatnonzero(goes_on)[::-1]:
+            ahead[own] = _normalised(transfers[own + 1] @ ahead[own + 1])
+        fields = sequences, starts, lengths, opens, goes_on, behind, ahead
+        return _Segments(*(field[longest_first] for field in fields))
+
+    def _transfers(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Per segment, up to a factor: from its first state, the chance of it and the next state."""
+        states = len(self.initial)
+        for at in range(0, len(starts), _TRANSFERS_AT_ONCE):
+            own, sizes = (some[at : at + _TRANSFERS_AT_ONCE] for some in (starts, lengths))
+            products = finished = np.repeat(np.eye(states)[:, :, None], len(own), axis=2)
+            for step, count in enumerate(_running(sizes)):
+                if count < products.shape[2]:
+                    finished[:, :, count : products.shape[2]] = products[:, :, count:]
+                emitted = self.emissions.take(symbols[own[:count] + step], axis=1)
+                if step % _STEPS_UNSCALED == 0:
+                    emitted /= products[:, :, :count].sum(axis=(0, 1))
+                products = self.transitions.T @ (products[:, :, :count] * emitted)
+            finished[:, :, : products.shape[2]] = products
+            yield from finished.transpose(2, 0, 1)
+
     def _forward(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, predicted: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -78,8 +130,7 @@ class HiddenMarkovModel:
 
         Sequences are columns, longest first, so that those still running are the first ones.
         """
-        running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        for step, count in enumerate(running):
+        for step, count in enumerate(_running(lengths)):
             seen = symbols[starts[:count] + step]
             alpha = self.emissions.take(seen, axis=1)
             alpha *= predicted[:, :count]
@@ -88,25 +139,32 @@ class HiddenMarkovModel:
             yield seen, alpha, scale
             predicted = self.transitions.T @ alpha
 
-    def _forward_backward(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opening: np.ndarray
-    ) -> np.ndarray:
+    def _forward_backward(self, symbols: np.ndarray, cut: _Segments) -> np.ndarray:
         states, symbol_count = self.emissions.shape
-        first = np.where(opening, self.initial[:, None], 1 / states)
-        steps = list(self._forward(symbols, starts, lengths, first))
-        moves, onward = np.zeros((states, states)), np.empty((states, 0))
+        steps = list(self._forward(symbols, cut.starts, cut.lengths, cut.behind.T))
+        lasts = np.column_stack([steps[size - 1][1][:, own] for own, size in enumerate(cut.lengths)])
+        ahead = cut.ahead.T / (lasts * (self.transitions @ cut.ahead.T)).sum(axis=0)
+        moves, closing = lasts @ (ahead * cut.goes_on).T, self.transitions @ ahead
+
+        onward = np.empty((states, 0))
         for seen, alpha, scale in reversed(steps):
             continuing = onward.shape[1]
             moves += alpha[:, :continuing] @ onward.T
-            beta = np.ones_like(alpha)
-            beta[:, :continuing] = self.transitions @ onward
+            beta = self.transitions @ onward
+            if continuing < len(seen):
+                beta = np.concatenate([beta, closing[:, continuing : len(seen)]], axis=1)
             onward = self.emissions.take(seen, axis=1) * beta / scale
             alpha *= beta
 
         seen, posteriors, _ = zip(*steps)
         all_seen = np.concatenate(seen, dtype=np.intp)
         emitted = [np.bincount(all_seen, row, symbol_count) for row in np.hstack(posteriors)]
-        return np.column_stack([posteriors[0] @ opening, moves * self.transitions, emitted])
+        return np.column_stack([posteriors[0] @ cut.opens, moves * self.transitions, emitted])
+
+
+def _running(lengths: np.ndarray) -> list[int]:
+    """For each step, how many of the segments, longest first, have not ended."""
+    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import binary_column, flat, row_sums, rows_of
 from tickerloom.llm.columns import hide_names
-from tickerloom.llm.hmm import HiddenMarkovModel
+from tickerloom.llm.hmm import SEGMENT_SYMBOLS, HiddenMarkovModel
 from tickerloom.llm.pinned import BLOCK_BYTES, Block, PinnedCorpus
 from tickerloom.llm.words import Words
 from tickerloom.operators.common.keyed import lookup
@@ -48,7 +47,7 @@ def score_documents(
     iterations: int = 6,
     frequent_words: int = 2048,
     word_classes: int = 8192,
-    segment_tokens: int = 256,
+    segment_tokens: int = SEGMENT_SYMBOLS,
     seed: int = 0,
     block_bytes: int = 2 * BLOCK_BYTES,
 ) -> DataFrame:
@@ -58,7 +57,7 @@ def score_documents(
     All words that training did not see count as one more word. Returns `doc_id`, `trained_on`,
     `n_tokens`, `n_known`, `train_tokens`, `score`, its `perplexity` per token, and for comparison
     `base_score`, the probability under word counts alone. Other columns are not passed on.
-    Training looks at `segment_tokens` at a time; scoring runs through the whole text.
+    Training and scoring are exact for texts of any length; `segment_tokens` only affects speed.
 
     A null or blank text is just the end token, and a null `train_on` is false. Null ids and
     repeated rows are counted and scored like any row. Without training rows every token is the
@@ -123,12 +122,20 @@ def _with_symbols(counts: DataFrame, frequent_words: int, word_classes: int) ->
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words. A histogram finds the cut, so that no task ranks all others' best."""
+    """The `limit` commonest words; of equally common ones, the first in byte order.
+
+    A histogram of counts finds the cut, so that only the band in which it lies is ranked.
+    """
     band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
-    histogram = sorted(counts.groupBy(band).count().collect(), reverse=True)
-    totals = accumulate(words for _, words in histogram)
-    bands = [own for (own, _), total in zip(histogram, totals) if total <= limit]
-    return counts.where(band.isin(bands)).select("word").toArrow().sort_by("word")
+    cut, room = -1, limit
+    for own, words in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if words > room:
+            cut = own
+            break
+        room -= words
+    fillers = counts.where(band == cut).orderBy(F.desc("count"), "word").limit(room)
+    chosen = (some.select("word").toArrow() for some in (counts.where(band > cut), fillers))
+    return pa.concat_tables(chosen).sort_by("word")
 
 
 def _symbol_totals(vocabulary: DataFrame, symbol_count: int) -> tuple[np.ndarray, np.ndarray]:
