@@ -55,14 +55,31 @@ def test_a_pair_right_on_the_threshold_is_linked(spark):
     assert by_id(marked, "component_id") == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5}
 
 
-def test_a_crowd_of_near_copies_is_compared_in_small_tiles_and_once(spark, monkeypatch):
-    seats, compare = [], near_dedup._compare
+@pytest.fixture
+def seats(monkeypatch):
+    """The size of every tile that is compared."""
+    sizes, compare = [], near_dedup._compare
 
     def counting(tiles, rule):
-        seats.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return compare(tiles, rule)
 
     monkeypatch.setattr(near_dedup, "_compare", counting)
+    return sizes
+
+
+def test_texts_on_one_template_take_few_seats_and_lose_no_link(spark, seats):
+    draw = random.Random(5)
+    template = prose(draw, 150)
+    filled = [template + prose(draw, 30) for _ in range(600)]
+    filled += [edited(draw, text, 1) for text in filled[:3]] + [template[:70], template + ["x"] * 7]
+    texts = numbered([*map(" ".join, filled)])
+    marked = mark_near_duplicates(documents(spark, texts), block_shingles=20 * 256)
+    assert by_id(marked, "component_id") == brute_force.near_duplicate_components(texts, 5, 80)
+    assert sum(seats) < 5 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_compared_in_small_tiles_and_once(spark, seats):
     draw = random.Random(4)
     base = prose(draw, 200)
     texts = {doc_id: " ".join(edited(draw, base, 1)) for doc_id in range(2000)}

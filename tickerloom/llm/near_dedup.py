@@ -11,6 +11,10 @@
 Wherever sets meet, `sketches.Tile` estimates their resemblance from the union sketch and verifies
 it on the full sets. Tasks emit merges of components, never pairs, so a group of near copies costs
 in proportion to its size. Only sets that are alike without being linked take step 4.
+
+Shingles that no other set has bound a set's resemblance to any. The smaller set of a link is
+therefore always a *hub*: one that shares enough to link to a set of its own size. Sets that are not
+hubs never meet each other, so texts that fill in one template cost in proportion to their number.
 """
 
 from __future__ import annotations
@@ -35,6 +39,9 @@ _SKETCHES = "row long, doc_id long, n_shingles long, digest binary, sketch array
 # Short sets weigh this much in a block, which bounds its number of members too.
 _LEAST_LOAD = 256
 
+# A home's blocks cost only one more copy of the pivot each, so they can be smaller than others.
+_HOME_BLOCK_SETS = 256
+
 
 def mark_near_duplicates(
     docs: DataFrame,
@@ -46,7 +53,7 @@ def mark_near_duplicates(
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words
     than a shingle is one shingle. About `block_shingles` shingles, twice that in the last step,
-    are compared in one task.
+    are compared in one task; a very long text is shingled whole, and may fill a block alone.
 
     A null or blank text has no shingles and is linked to nothing. A null `doc_id` comes after all
     others. Exactly one row of a component is `kept`, also if it is repeated. No rows give no rows.
@@ -62,7 +69,8 @@ def mark_near_duplicates(
     members = members.join(merges.toDF("row", "merged"), "row", "left")
     members = checkpoint(members.withColumn("component", F.coalesce("merged", "row")))
 
-    seats = checkpoint(_stray_seats(members, block_shingles))
+    postings = _with_hubs(corpus, _open_postings(members), rule, block_shingles)
+    seats = checkpoint(_stray_seats(postings, block_shingles))
     seated = _with_shingles(corpus, members.join(seats.select("row").distinct(), "row"), rule)
     roots = component_roots(_compare(lookup(seats, seated, "row", "inner"), rule))
 
@@ -123,7 +131,8 @@ def _at_home(sets: DataFrame, block_shingles: int) -> DataFrame:
     home = F.max("leader")["row"].alias("home")
     sets = checkpoint(sets.join(lookup(postings, leaders, "value").groupBy("row").agg(home), "row"))
     pivot = F.max(precedence)["row"].alias("pivot")
-    return lookup(sets, sets.groupBy("home").agg(_parts(block_shingles), pivot), "home")
+    parts = F.greatest(_parts(block_shingles), F.ceil(F.count("*") / _HOME_BLOCK_SETS))
+    return lookup(sets, sets.groupBy("home").agg(parts.alias("parts"), pivot), "home")
 
 
 def _parts(block_shingles: int) -> Column:
@@ -153,8 +162,8 @@ def _home_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_seats(members: DataFrame, block_shingles: int) -> DataFrame:
-    """A `tile` for any two sets that share a probe, but not yet a component or a home tile."""
+def _open_postings(members: DataFrame) -> DataFrame:
+    """The entries of the lists whose sets do not all share a component or a home tile."""
     postings = members.select(
         "row",
         "load",
@@ -164,13 +173,49 @@ def _stray_seats(members: DataFrame, block_shingles: int) -> DataFrame:
         F.explode("probes").alias("value"),
     )
     unsettled = postings.groupBy("value").agg((_differ("component") & _differ("met")).alias("open"))
-    postings = checkpoint(lookup(postings, unsettled.where("open"), "value", "inner"))
+    return checkpoint(lookup(postings, unsettled.where("open"), "value", "inner"))
+
+
+def _with_hubs(
+    corpus: PinnedCorpus, postings: DataFrame, rule: Resemblance, block_shingles: int
+) -> DataFrame:
+    """Add whether each set may be a `hub`. Shingles are counted only for lists beyond a block."""
+    is_long = (F.sum("load") > block_shingles).alias("is_long")
+    postings = lookup(postings, postings.groupBy("value").agg(is_long), "value")
+    counted = checkpoint(postings.where("is_long").select("row").distinct())
+    if counted.isEmpty():
+        return postings.withColumn("hub", F.lit(True))
+
+    def holders(block: Block, wanted: pa.RecordBatch) -> pa.RecordBatch:
+        sets = rule.shingle_sets(block.docs["text"].take(block.places(wanted["row"])))
+        sizes = np.array([len(own) for own in sets], np.int64)
+        every = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+        shingles, firsts, counts = np.unique(every, return_index=True, return_counts=True)
+        rows, sizes = (np.repeat(own, sizes)[firsts] for own in (wanted["row"].to_numpy(), sizes))
+        return pa.record_batch({"shingle": shingles, "sets": counts, "row": rows, "size": sizes})
+
+    schema, size = "shingle long, sets long, row long, size long", F.col("size")
+    hubs = (
+        corpus.deliver(counted.withColumn("block", block_of("row")), holders, schema)
+        .groupBy("shingle")
+        .agg(F.sum("sets").alias("sets"), F.min("row").alias("row"), F.min(size).alias("size"))
+        .where("sets = 1")
+        .groupBy("row", "size")
+        .agg(rule.allows(size - F.count("*"), size, size).alias("hub"))
+    )
+    hub = F.coalesce(F.col("hub") | ~F.col("is_long"), F.lit(True))
+    return lookup(postings, checkpoint(hubs.drop("size")), "row").withColumn("hub", hub)
+
 
-    # New blocks keep a home's strays apart from its pivot's component, so that they fill few.
+def _stray_seats(postings: DataFrame, block_shingles: int) -> DataFrame:
+    """A `tile` for any two sets of a list that differ in component, if one of them is a hub."""
+    # New blocks keep a home's strays apart from its pivot's component, and hubs apart from the
+    # others, so that they fill few.
+    postings = postings.withColumn("camp", F.xxhash64("camp", "hub"))
     camps = postings.select("camp", "row", "load").distinct().groupBy("camp")
     cells = checkpoint(
         lookup(postings, camps.agg(_parts(block_shingles)), "camp")
-        .groupBy("value", F.xxhash64("camp", _part()).alias("block"))
+        .groupBy("value", "hub", F.xxhash64("camp", _part()).alias("block"))
         .agg(
             F.collect_list("row").alias("rows"),
             F.when(~_differ("component"), F.min("component")).alias("only"),
@@ -188,14 +233,16 @@ def _meetings(cells: DataFrame) -> DataFrame:
     """Pair each list's stray cells with all its cells, as the `rows` that a `tile` must hold.
 
     A cell is a list's part of a block. It strays unless its `only` component is the list's main.
+    Of two cells that meet, at least one holds hubs.
     """
     main = F.max_by("only", F.when(F.col("only").isNotNull(), F.size("rows"))).alias("main")
     cells = lookup(cells, cells.groupBy("value").agg(main), "value").withColumn(
         "strays", F.coalesce(F.col("only") != F.col("main"), F.lit(True))
     )
     cell = F.struct("block", "rows", "only", "strays")
-    strays = cells.where("strays").select("value", cell.alias("a"))
-    pairs = lookup(cells.select("value", cell.alias("b")), strays, "value", "inner")
+    partners = F.explode(F.when(F.col("hub"), F.lit([True, False])).otherwise(F.lit([True])))
+    strays = cells.where("strays").select("value", partners.alias("hub"), cell.alias("a"))
+    pairs = lookup(cells.select("value", "hub", cell.alias("b")), strays, ["value", "hub"], "inner")
     once = ~F.col("b.strays") | (F.col("a.block") <= F.col("b.block"))
     apart = F.coalesce(F.col("a.only") != F.col("b.only"), F.lit(True))
     tile = F.xxhash64(F.least("a.block", "b.block"), F.greatest("a.block", "b.block"))

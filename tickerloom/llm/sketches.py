@@ -9,10 +9,13 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tickerloom.llm.arrays import bounds_of, flat, ranges, row_sums, rows_of
 from tickerloom.llm.words import Words, hash_windows
 
+Number = np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -37,6 +40,10 @@ class Resemblance:
         chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size))
         return sum(total <= self.miss_rate for total in accumulate(chances))
 
+    def allows(self, shared: Number, size: Number, other_size: Number) -> Number:
+        """Whether a set can link to one of `other_size` if only `shared` shingles are in others."""
+        return (100 + self.percent) * shared >= self.percent * (size + other_size)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, which begin with its sketch."""
         words = Words.of(pc.ascii_lower(texts))
@@ -59,7 +66,8 @@ class Tile:
 
         # Shingles become their ranks in the tile, which keeps their order and indexes tables.
         bounds, shingles = flat(members["shingles"], "u8")
-        universe, ranks = np.unique(shingles, return_inverse=True)
+        universe, ranks, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        self._shared = row_sums(bounds, holders[ranks] > 1)
         self._sets, self._sizes = np.split(ranks.astype(np.int32), bounds[1:-1]), np.diff(bounds)
         self._places = np.zeros(len(universe) + 1, np.int32)
         self._sketches = np.full((len(members), rule.sketch_size), len(universe), np.int32)
@@ -81,18 +89,25 @@ class Tile:
         no look, so a group of mutual near copies takes one verification per member.
         """
         for member in range(1, len(self._sets)):
-            partners = self._likely(member, self._overlapping(member))
-            self._link(member, partners[:1])
-            self._link(member, partners[1:])
+            if (possible := self._possible(member)).any():
+                partners = self._likely(member, np.flatnonzero(possible & self._overlapping(member)))
+                self._link(member, partners[:1])
+                self._link(member, partners[1:])
         return self._components
 
+    def _possible(self, member: int) -> np.ndarray:
+        """Which earlier members of other components have, like it, few enough shingles alone."""
+        shared = np.minimum(self._shared[:member], self._shared[member])
+        fits = self._rule.allows(shared, self._sizes[:member], self._sizes[member])
+        return fits & (self._components[:member] != self._components[member])
+
     def _overlapping(self, member: int) -> np.ndarray:
-        """The earlier members of other components that are in one of its inverted lists."""
+        """Which earlier members are in one of its inverted lists."""
         own = slice(*self._probe_bounds[member : member + 2])
         lists = [self._listed[a:b] for a, b in zip(self._list_starts[own], self._list_places[own])]
         overlaps = np.zeros(member, bool)
         overlaps[np.concatenate(lists)] = True
-        return np.flatnonzero(overlaps & (self._components[:member] != self._components[member]))
+        return overlaps
 
     def _likely(self, member: int, others: np.ndarray) -> np.ndarray:
         """Those whose union sketch with the member has enough common values, most first."""
