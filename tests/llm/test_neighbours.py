@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tickerloom.llm.neighbours import Forest, ForestSettings, nearest_neighbours
+from tickerloom.llm.forests import Forest, ForestSettings
+from tickerloom.llm.neighbours import assign_shards, nearest_neighbours
 
 
 def vectors(spark, rows):
@@ -29,6 +31,43 @@ def test_recall_against_brute_force_over_several_shards(spark):
     assert hits >= 0.9 * 1200
 
 
+def table_of(spark, points):
+    columns = {"vec_id": np.arange(len(points)), "embedding": list(points)}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def recall_of(found, points):
+    nearest = {
+        (query, other)
+        for query in range(0, len(points), 100)
+        for other in np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11]
+    }
+    return len(nearest & set(found.select("query_id", "vec_id").collect())) / len(nearest)
+
+
+def test_a_query_visits_a_shrinking_share_of_the_shards(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    random, shares = np.random.default_rng(10), []
+    for count in (1000, 4000, 16_000):
+        topics = random.normal(size=(count // 40, 32))
+        points = random.choice(topics, count) + 0.4 * random.normal(size=(count, 32))
+        rows, settings = table_of(spark, points), ForestSettings(trees=8, shard_rows=250)
+        queries = rows.where("vec_id % 100 = 0")
+        _, visiting, shards = assign_shards(rows, queries, 10, settings)
+        shares.append(visiting.count() / (count // 100) / shards)
+    assert shards >= 64 and shares[0] > shares[1] > shares[2] and shares[2] < 0.35
+    assert recall_of(nearest_neighbours(rows, queries, 10, settings), points) >= 0.9
+
+
+def test_the_search_widens_until_recall_holds_in_many_dimensions(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    points = np.random.default_rng(11).normal(size=(8000, 256))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows, settings = table_of(spark, points), ForestSettings(search_leaves=10, shard_rows=1000)
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), 10, settings)
+    assert recall_of(found, points) >= 0.9
+
+
 @pytest.mark.parametrize("count", [32_768, 32_800])
 def test_recall_holds_where_the_trees_gain_a_level(count):
     points, settings = np.random.default_rng(12).normal(size=(count, 64)), ForestSettings()

@@ -1,18 +1,17 @@
 """Approximate nearest neighbours, from forests of random-projection trees.
 
-The vectors are dealt into shards of bounded size, and each shard is indexed by a forest of its
-own. Queries stream past every shard in batches. A query descends all trees of a forest through
-one priority queue, always into the branch that lies nearest, and the vectors in the leaves that it
-reaches are ranked by their exact distance. The shards' best are merged at the end.
+The trees of the forest share their top levels, which cut the vectors into shards of bounded size;
+below those, each tree goes its own way. A query always descends into the branch that lies nearest,
+by one priority queue: first to choose its shards, then through all trees of each. The vectors in
+the leaves that it reaches are ranked by their exact distance, and the shards' best are merged. How
+far to search is measured against brute force, so recall holds whatever the vectors are like.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from heapq import heappop, heappush
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -21,79 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import bounds_of, ranges, rows_of
+from tickerloom.llm.arrays import bounds_of, ranges
+from tickerloom.llm.forests import Forest, ForestSettings
+from tickerloom.llm.routing import Router
 from tickerloom.operators.common.keyed import top_per_key
 from tickerloom.session import checkpoint
 
 _RUN = ["shard", "dimensions", "is_query"]
 
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """A query reads `search_leaves * leaf_size` entries per shard, which trades time for recall.
-
-    Leaves are from half to wholly full, depending on the size of the shard, so a fixed number of
-    them would make recall depend on it too.
-    """
-
-    trees: int = 64
-    leaf_size: int = 32
-    search_leaves: int = 480
-    shard_rows: int = 32_768
-    seed: int = 0
-
-
-class Forest:
-    """Balanced trees that halve the vectors at the median, along one random direction per level.
-
-    Nodes are numbered from 1 as in a binary heap. A tree's directions are orthogonal, so the
-    squared margins by which a path leaves the query's side add up to a bound on the distance.
-    """
-
-    def __init__(self, vectors: np.ndarray, settings: ForestSettings) -> None:
-        count, dimensions = vectors.shape
-        self._depth = min(((count - 1) // settings.leaf_size).bit_length(), count.bit_length() - 1)
-        self._leaf_bounds = np.arange(2**self._depth + 1) * count >> self._depth
-        self._leaf_sizes, self._full_leaf = np.diff(self._leaf_bounds).tolist(), settings.leaf_size
-        random = np.random.default_rng(settings.seed)
-        self._directions = np.stack(
-            [_directions(random, self._depth, dimensions) for _ in range(settings.trees)]
-        )
-        orders, self._medians = zip(*(self._grow(own @ vectors.T) for own in self._directions))
-        self._members = np.concatenate(orders)
-
-    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The distinct vectors in the nearest leaves of all trees, worth `leaves` full ones."""
-        projections = (self._directions @ query).tolist()
-        queue = [(0.0, tree, 1) for tree in range(len(projections))]
-        reached, entries_left = [], leaves * self._full_leaf
-        while queue and entries_left > 0:
-            distance, tree, node = heappop(queue)
-            for projection in projections[tree][node.bit_length() - 1 :]:
-                margin = projection - self._medians[tree][node]
-                node = 2 * node + (margin > 0)
-                heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            leaf = node - 2**self._depth
-            reached.append((tree, leaf))
-            entries_left -= self._leaf_sizes[leaf]
-
-        trees, reached_leaves = np.array(reached).T
-        count = self._leaf_bounds[-1]
-        starts, stops = self._leaf_bounds[reached_leaves], self._leaf_bounds[reached_leaves + 1]
-        found = np.zeros(count, bool)
-        found[self._members[ranges(trees * count + starts, stops - starts)]] = True
-        return np.flatnonzero(found)
-
-    def _grow(self, projections: np.ndarray) -> tuple[np.ndarray, list[float]]:
-        """One tree: its vectors in the order of their leaves, and the median of each node."""
-        order, medians = np.arange(projections.shape[1], dtype=np.int32), [math.nan]
-        for level, along in enumerate(projections):
-            halves = self._leaf_bounds[:: 2 ** (self._depth - level - 1)]
-            by_value = np.argsort(along[order])
-            order = order[by_value[np.argsort(rows_of(halves[::2])[by_value], kind="stable")]]
-            middles = halves[1::2]
-            medians += ((along[order[middles - 1]] + along[order[middles]]) / 2).tolist()
-        return order, medians
+# Cells are only about even, so one is split when it has this many times the rows of a shard.
+_OVERFULL = 1.5
 
 
 def nearest_neighbours(
@@ -103,7 +39,7 @@ def nearest_neighbours(
 
     Both inputs have an integer `vec_id` and an array `embedding`; other columns are ignored.
     Distances are Euclidean, exact in double precision, and ties go to the smaller `vec_id`. A
-    query is compared with all vectors of its own length but those with its own id.
+    query can find any vector of its own length but those with its own id.
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or has a null or
     non-finite component. An id that is repeated counts once, at its smallest distance. Without
@@ -111,14 +47,10 @@ def nearest_neighbours(
     """
     if min(k, settings.trees, settings.leaf_size, settings.search_leaves, settings.shard_rows) < 1:
         raise ValueError("k and the sizes of the forest must be positive.")
-    indexed = checkpoint(_usable(vectors))
-    shards = max(1, math.ceil(indexed.count() / settings.shard_rows))
-    own_shard = F.pmod(F.hash("vec_id", "embedding"), shards)
-    indexed = indexed.withColumns({"shard": own_shard, "is_query": F.lit(False)})
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    visiting = _usable(queries).withColumns({"shard": every_shard, "is_query": F.lit(True)})
+    indexed, visiting, shards = assign_shards(_usable(vectors), _usable(queries), k, settings)
     found = (
-        indexed.unionByName(visiting)
+        indexed.withColumn("is_query", F.lit(False))
+        .unionByName(visiting.withColumn("is_query", F.lit(True)))
         .withColumn("dimensions", F.size("embedding"))
         .repartitionById(shards, "shard")
         .sortWithinPartitions(*_RUN)
@@ -129,15 +61,49 @@ def nearest_neighbours(
     return best.select("query_id", "rank", "vec_id", "distance")
 
 
+def assign_shards(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each vector with its `shard`, each query with every one it visits, and their number."""
+    vectors = checkpoint(vectors)
+    if (count := vectors.count()) <= settings.shard_rows:
+        return vectors.withColumn("shard", F.lit(0)), queries.withColumn("shard", F.lit(0)), 1
+
+    router = Router(vectors, count, settings)
+    placed = vectors.withColumn("cell", router.own_cell())
+    cells = placed.groupBy("cell").count().toArrow().sort_by("cell")
+    parts = np.ceil(cells["count"].to_numpy() / (_OVERFULL * settings.shard_rows)).astype(np.int64)
+    layout = pa.table({"cell": cells["cell"], "first": bounds_of(parts)[:-1], "parts": parts})
+    # One row per cell, of which there are at most 65,536.
+    layout = F.broadcast(vectors.sparkSession.createDataFrame(layout))
+
+    first, shard = F.col("first"), F.col("shard").cast("int")
+    # Rounding may differ on a second descent, which can then end in a cell that was counted empty.
+    own = F.coalesce(first + F.pmod(F.hash("vec_id", "embedding"), "parts"), F.lit(0))
+    indexed = placed.join(layout, "cell", "left").withColumn("shard", own)
+    route = router.nearest_cells(router.visits_needed(placed, queries, k))
+    visiting = queries.withColumn("cell", F.explode(route)).join(layout, "cell")
+    visiting = visiting.withColumn("shard", F.explode(F.sequence(first, first + F.col("parts") - 1)))
+    return *(own.select("vec_id", "embedding", shard) for own in (indexed, visiting)), int(parts.sum())
+
+
 class _Shard:
     """A forest over a shard's distinct vectors, so that copies of one cannot crowd its leaves."""
 
-    def __init__(self, rows: pa.RecordBatch, settings: ForestSettings) -> None:
-        ids, self._leaves = rows["vec_id"].to_numpy(), settings.search_leaves
+    def __init__(self, rows: pa.RecordBatch, k: int, settings: ForestSettings) -> None:
+        ids = rows["vec_id"].to_numpy()
         self._vectors, slots = np.unique(_matrix(rows), axis=0, return_inverse=True)
         self._ids, self._id_bounds = ids[np.lexsort((ids, slots))], bounds_of(np.bincount(slots))
         self._most_per_id = np.unique(ids, return_counts=True)[1].max()
         self._forest = Forest(self._vectors, settings)
+        probes = np.random.default_rng(settings.seed).permutation(len(self._vectors))
+        efforts = [self._efforts(self._vectors[own], k) for own in probes[: settings.probes]]
+        self._leaves = max(settings.search_leaves, settings.enough(np.concatenate(efforts)))
+
+    def _efforts(self, probe: np.ndarray, k: int) -> list[int]:
+        """The leaves that it takes to find each true neighbour of one of the shard's vectors."""
+        nearest = np.argsort(np.square(self._vectors - probe).sum(axis=1))[: k + 1]
+        return self._forest.leaves_to_find(probe, set(nearest.tolist()))[-k:]
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> pa.RecordBatch:
         """The `k` nearest other ids among the forest's candidates."""
@@ -172,7 +138,8 @@ def _search(
     shard, indexed = None, None
     for (*place, is_query), run in groupby(_runs(batches), itemgetter(0)):
         if not is_query:
-            shard, indexed = _Shard(pa.concat_batches([rows for _, rows in run]), settings), place
+            vectors = pa.concat_batches([rows for _, rows in run])
+            shard, indexed = _Shard(vectors, k, settings), place
         elif place == indexed:
             for _, rows in run:
                 queries = zip(rows["vec_id"].to_numpy(), _matrix(rows))
@@ -190,9 +157,3 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Rec
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return rows["embedding"].flatten().to_numpy().reshape(rows.num_rows, -1)
-
-
-def _directions(random: np.random.Generator, count: int, dimensions: int) -> np.ndarray:
-    """Random unit vectors, orthogonal as far as the dimensions allow."""
-    basis = np.linalg.qr(random.normal(size=(dimensions, max(1, min(count, dimensions))))).Q.T
-    return basis[np.arange(count) % len(basis)]
