@@ -2,11 +2,13 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the `documents` and `labels`
 tables. All but the last return the columns of `docs`. Null texts, null ids, repeated rows and
-empty tables are treated as each stage's operator describes; other columns pass through.
+empty tables are treated as each stage's operator describes; other columns pass through. Every stage
+reads very long texts whole, and none drops a text for its length.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from tickerloom.llm.tokenizing import vocabulary_file
 from tickerloom.llm.toxicity import score_toxicity
 from tickerloom.llm.words import WORD_PATTERN
 from tickerloom.session import scratch_dir
+from tickerloom.sources import folders
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +67,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`. Each writes a new Parquet folder, which the next reads.
 
-    The folders are made in `out_dir`, by default a new one in the shared checkpoint folder.
+    The folders are made in `out_dir`, by default a new one in the shared checkpoint folder. Each
+    gets its stage's name once it is complete, and another run on that `out_dir` goes on from there.
     """
     out_dir = out_dir or scratch_dir(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
+        if not folders.exists(spark, f"{out_dir}/{name}"):
+            draft = f"{out_dir}/drafts/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            folders.publish(spark, draft, f"{out_dir}/{name}")
         docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
 
