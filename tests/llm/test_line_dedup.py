@@ -2,8 +2,10 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -42,6 +44,30 @@ def without_repeated_chunks(docs, texts):
     return dict.fromkeys(texts, (None, 0, 0)) | result
 
 
+def plain_cuts(lines):
+    """Where the chunks start, with Spark's `xxhash64` worked out by hand."""
+    filled = [number for number, line in enumerate(lines) if brute_force.words(line)]
+    hashes, rolled = [xxhash.xxh64_intdigest(lines[number].encode(), 42) for number in filled], []
+    for at in range(len(hashes)):
+        seed = 42
+        for value in reversed(hashes[max(0, at - 1) : at + 1]):
+            seed = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), seed)
+        rolled.append(seed - (seed >> 63 << 64))
+    inner = range(1, len(rolled) - 2)
+    cuts = [at + 1 for at in inner if rolled[at] < min(rolled[at - 1], rolled[at + 1])]
+    for start, end in pairwise([0, *cuts, len(rolled)]):
+        every_other = range(start + 2, end - 1, 2)
+        cuts += [cut for cut in every_other if rolled[cut - 1] in (rolled[cut - 2], rolled[cut])]
+    return [0, *(filled[cut] for cut in sorted(cuts))]
+
+
+def test_cuts_equal_a_plain_rolling_hash(spark):
+    texts = {doc_id: text for doc_id, text in corpus_with_blocks().items() if text is not None}
+    starts = chunk_spans(F.split("text", "\n"))["start"]
+    found = by_id(documents(spark, texts).withColumn("starts", starts), "starts")
+    assert found == {doc_id: plain_cuts(text.split("\n")) for doc_id, text in texts.items()}
+
+
 def cut_texts(docs):
     rows = rows_of(remove_repeated_chunks(docs))
     return {row["doc_id"]: (row["text"], row["n_lines"], row["n_removed_lines"]) for row in rows}

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
@@ -23,6 +25,27 @@ def test_pieces_go_where_they_fit_best_and_the_fullest_window_leaves():
     assert [[piece.length for piece in pieces] for pieces in windows.leftovers()] == [[5, 3]]
 
 
+@given(st.lists(st.integers(1, 20), max_size=200), st.integers(1, 6))
+def test_placement_equals_a_plain_best_fit(sizes, limit):
+    unfinished, closed = [], []
+    for size in sizes:
+        best = max((own for own in unfinished if sum(own) + size <= 20), key=sum, default=[])
+        if best:
+            unfinished.remove(best)
+        if sum(best) + size == 20:
+            closed.append([*best, size])
+            continue
+        if len(unfinished) == limit:
+            closed.append(max(unfinished, key=sum))
+            unfinished.remove(closed[-1])
+        unfinished.append([*best, size])
+
+    windows = OpenWindows(sequence_length=20, limit=limit)
+    placed = [*windows.place(Piece(0, 0, size, size, b"") for size in sizes), *windows.leftovers()]
+    expected = closed + sorted(unfinished, key=sum, reverse=True)
+    assert [[piece.length for piece in pieces] for pieces in placed] == expected
+
+
 @pytest.mark.parametrize(("partitions", "open_windows"), [(1, 32), (20, 256)])
 def test_each_id_is_in_one_piece_with_little_padding(spark, sample_dir, partitions, open_windows):
     tokenizer_file = vocabulary_file(PACKING_TOKENIZER)

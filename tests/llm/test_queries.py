@@ -1,18 +1,23 @@
 """The whole-table queries and the pipeline, on the generated tables."""
 
 import hashlib
+import random
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, documents, prose
 from tests.tables import read, rows_of
 from tickerloom.llm import digests_sql, queries, rankings_sql
+from tickerloom.llm.exact_dedup import mark_exact_duplicates
 
 
 def texts_in(data_dir):
@@ -97,6 +102,18 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, medium_dir):
     assert np.mean([row["predicted"] for row in clean]) < 0.02
 
 
+def test_clean_texts_stay_clean_however_many_are_joined(spark, medium_dir):
+    texts, draw = texts_in(medium_dir), random.Random(1)
+    labels = [row for row in read(medium_dir, "labels") if is_held_out(row["doc_id"], 3)]
+    clean = [texts[row["doc_id"]] for row in labels if row["toxic"] == 0]
+    joined = ["\n".join(draw.choices(clean, k=draw.randint(100, 400))) for _ in range(50)]
+    # The insult is made up for the test.
+    insulting = f"{joined[0]}\nYou worthless idiot, you clown, you loser!"
+    *scores, insult = queries.toxicity_model(spark, medium_dir).scores(pa.array([*joined, insulting]))
+    assert np.mean(np.array(scores) >= queries.TOXICITY_THRESHOLD) <= 0.02
+    assert insult >= queries.TOXICITY_THRESHOLD
+
+
 def test_the_language_model_beats_word_counts_on_held_out_texts(spark, medium_dir):
     texts = texts_in(medium_dir)
     expected = brute_force.unigram_scores(texts, {n for n in texts if not is_held_out(n, 5)})
@@ -126,3 +143,45 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, mediu
         doc_id: words for doc_id, words in kept.items() if words
     }
     assert by_id(pieces.where("start = 0"), "doc_tokens").keys() == cut.keys()
+
+
+def test_texts_of_several_megabytes_go_through_every_stage(spark, medium_dir):
+    def passage(lines):
+        return [" ".join(prose(draw, 40, 10**6)) for _ in range(lines)]
+
+    def after(stage, texts):
+        return by_id(dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, texts), medium_dir), "text")
+
+    draw = random.Random(2)
+    ending = passage(30)
+    long, other = ("\n".join(passage(count) + ending) for count in (8000, 10))
+    pair = {1: long, 2: long.replace("\n", " "), 3: f"{long}."}
+    assert len(long) > 2 * 2**20
+    assert by_id(mark_exact_duplicates(documents(spark, pair)), "keep_id") == {1: 1, 2: 1, 3: 3}
+    # The insult is made up for the test.
+    assert after("toxicity", {1: long, 2: f"{long} worthless idiot clown loser"}) == {1: long}
+    assert after("line_dedup", {1: long, 2: long}) == {1: long}
+    assert after("near_dedup", pair | {4: other}) == {1: long, 4: other}
+    cut = after("substring_dedup", {1: other, 2: long})
+    assert cut[1] == other and cut[2].split() == long.split()[: -30 * 40]
+    pieces = corpus_pipeline.pack(spark, documents(spark, {1: long}), medium_dir)
+    packed, tokens = pieces.selectExpr("sum(length)", "max(doc_tokens)").first()
+    assert packed == tokens > 8000 * 40
+
+
+def test_a_failed_run_goes_on_from_the_stage_that_failed(spark, tmp_path, out_dir, monkeypatch):
+    def stage(number):
+        def add(spark, docs, data_dir):
+            started.append(number)
+            fails = started == [1, 2, 3, 4]
+            return docs.selectExpr(f"if({fails}, raise_error('lost'), doc_id * 10 + {number}) doc_id")
+
+        return f"stage_{number}", add
+
+    started = []
+    pq.write_table(pa.table({"doc_id": [9]}), Path(tmp_path, "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, range(1, 6))))
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    assert corpus_pipeline.run(spark, str(tmp_path), out_dir).collect() == [(912345,)]
+    assert started == [1, 2, 3, 4, 4, 5]

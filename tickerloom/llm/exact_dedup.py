@@ -39,7 +39,8 @@ def mark_exact_duplicates(
     reduced in every task before that shuffle.
 
     A null text counts as empty, and a null `doc_id` comes after all others. Of repeated rows,
-    each counts in `group_size` and exactly one can be `kept`. No rows give no rows.
+    each counts in `group_size` and exactly one can be `kept`. Very long texts are compared to
+    their last byte. No rows give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = hide_names(docs).withColumn("hash", F.xxhash64(normalise(text)))

@@ -35,7 +35,8 @@ def remove_repeated_chunks(docs: DataFrame, hash_lines: int = 2, radius: int = 1
 
     A null text has no lines and stays null; an empty one is one line. A null `doc_id` comes after
     all others. Rows equal in id and text are one document and all get its result; other ties in
-    `doc_id` are broken by a hash of the text. No rows give no rows.
+    `doc_id` are broken by a hash of the text. A very long text is chunked to its end. No rows give
+    no rows.
     """
     if min(hash_lines, radius) < 1:
         raise ValueError("hash_lines and radius must be positive.")

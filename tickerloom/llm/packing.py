@@ -102,7 +102,8 @@ def pack_documents(
 
     `tokenizer_file` is a byte-level BPE of the `tokenizers` library. The names of its special
     tokens are ordinary text. A null or empty text is just `end_id`. Null ids and repeated rows
-    are packed like any row, ties in input order, and no rows give no pieces.
+    are packed like any row, ties in input order, and no rows give no pieces. A very long text fills
+    as many sequences as it needs.
     """
     if min(sequence_length, open_windows) < 1:
         raise ValueError("sequence_length and open_windows must be positive.")
