@@ -36,11 +36,11 @@ from tickerloom.session import checkpoint
 
 _SKETCHES = "row long, doc_id long, n_shingles long, digest binary, sketch array<long>"
 
-# Short sets weigh this much in a block, which bounds its number of members too.
+# Short sets weigh this much in a block, for their sketches and lists.
 _LEAST_LOAD = 256
 
-# A home's blocks cost only one more copy of the pivot each, so they can be smaller than others.
-_HOME_BLOCK_SETS = 256
+# A block has about this many sets at most, however short they are.
+_BLOCK_SETS = 256
 
 
 def mark_near_duplicates(
@@ -131,13 +131,13 @@ def _at_home(sets: DataFrame, block_shingles: int) -> DataFrame:
     home = F.max("leader")["row"].alias("home")
     sets = checkpoint(sets.join(lookup(postings, leaders, "value").groupBy("row").agg(home), "row"))
     pivot = F.max(precedence)["row"].alias("pivot")
-    parts = F.greatest(_parts(block_shingles), F.ceil(F.count("*") / _HOME_BLOCK_SETS))
-    return lookup(sets, sets.groupBy("home").agg(parts.alias("parts"), pivot), "home")
+    return lookup(sets, sets.groupBy("home").agg(_parts(block_shingles), pivot), "home")
 
 
 def _parts(block_shingles: int) -> Column:
     """Into how many blocks a group of sets must be cut."""
-    return F.least(F.ceil(F.sum("load") / block_shingles), F.count("*")).alias("parts")
+    needed = F.greatest(F.sum("load") / block_shingles, F.count("*") / _BLOCK_SETS)
+    return F.least(F.ceil(needed), F.count("*")).alias("parts")
 
 
 def _part() -> Column:
