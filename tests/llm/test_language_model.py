@@ -61,7 +61,8 @@ def test_cuts_change_nothing_in_long_sequences(model):
     symbols = np.random.default_rng(1).integers(4, size=bounds[-1])
     for measure in (model.expected_counts, model.log10_likelihoods):
         for segment in (7, 1024):
-            assert measure(bounds, symbols, segment) == pytest.approx(measure(bounds, symbols, 4000))
+            uncut = measure(bounds, symbols, 4000)
+            assert measure(bounds, symbols, segment) == pytest.approx(uncut)
 
 
 @pytest.mark.parametrize(("limit", "tied"), [(2048, 2047), (1, 0), (5000, 3000)])

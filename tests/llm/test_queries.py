@@ -109,7 +109,8 @@ def test_clean_texts_stay_clean_however_many_are_joined(spark, medium_dir):
     joined = ["\n".join(draw.choices(clean, k=draw.randint(100, 400))) for _ in range(50)]
     # The insult is made up for the test.
     insulting = f"{joined[0]}\nYou worthless idiot, you clown, you loser!"
-    *scores, insult = queries.toxicity_model(spark, medium_dir).scores(pa.array([*joined, insulting]))
+    model = queries.toxicity_model(spark, medium_dir)
+    *scores, insult = model.scores(pa.array([*joined, insulting]))
     assert np.mean(np.array(scores) >= queries.TOXICITY_THRESHOLD) <= 0.02
     assert insult >= queries.TOXICITY_THRESHOLD
 
@@ -150,7 +151,8 @@ def test_texts_of_several_megabytes_go_through_every_stage(spark, medium_dir):
         return [" ".join(prose(draw, 40, 10**6)) for _ in range(lines)]
 
     def after(stage, texts):
-        return by_id(dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, texts), medium_dir), "text")
+        apply = dict(corpus_pipeline.STAGES)[stage]
+        return by_id(apply(spark, documents(spark, texts), medium_dir), "text")
 
     draw = random.Random(2)
     ending = passage(30)
@@ -174,7 +176,8 @@ def test_a_failed_run_goes_on_from_the_stage_that_failed(spark, tmp_path, out_di
         def add(spark, docs, data_dir):
             started.append(number)
             fails = started == [1, 2, 3, 4]
-            return docs.selectExpr(f"if({fails}, raise_error('lost'), doc_id * 10 + {number}) doc_id")
+            marked = f"if({fails}, raise_error('lost'), doc_id * 10 + {number})"
+            return docs.selectExpr(f"{marked} AS doc_id")
 
         return f"stage_{number}", add
 

@@ -53,7 +53,8 @@ def plain_logit(model, chunks):
 
 def test_a_score_is_that_of_the_worst_window():
     draw = random.Random(12)
-    features = ["école ", "two", "ha ", *(f"w{n}{end}" for n in range(10, 400) for end in ("", " "))]
+    features = [f"w{n}{end}" for n in range(10, 400) for end in ("", " ")]
+    features += ["école ", "two", "ha "]
     model = ToxicityModel(pa.array(features), np.array([draw.random() / 40 for _ in features]), -3)
     texts = [" ".join(prose(draw, count, 2000)) for count in (1, 127, 128, 256, 257, 384, 3000)]
     texts += ODD_TEXTS
@@ -78,7 +79,8 @@ def test_no_small_step_lowers_the_stated_objective(labelled):
 
     def matrix(some):
         found = [plain_features(text.split()) for text in some]
-        return np.array([[own.get(name, 0) for name in model.features.to_pylist()] for own in found])
+        names = model.features.to_pylist()
+        return np.array([[own.get(name, 0) for name in names] for own in found])
 
     seen, signs = matrix(texts.values()), np.array([1 if n % 4 else -1 for n in texts])
     changes = np.subtract(*map(matrix, zip(*pairs)))

@@ -91,7 +91,8 @@ class HiddenMarkovModel:
         sequences = np.repeat(np.arange(len(pieces)), pieces)
         starts = bounds[sequences] + segment * ranges(np.zeros_like(pieces), pieces)
         left = bounds[sequences + 1] - starts
-        lengths, opens, goes_on = np.minimum(left, segment), starts == bounds[sequences], left > segment
+        lengths, goes_on = np.minimum(left, segment), left > segment
+        opens = starts == bounds[sequences]
         longest_first = np.argsort(-lengths, kind="stable")
 
         linked = longest_first[(goes_on | ~opens)[longest_first]]
@@ -108,7 +109,7 @@ class HiddenMarkovModel:
     def _transfers(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """Per segment, up to a factor: from its first state, the chance of it and the next state."""
+        """Per segment, up to a factor: by first state, the chance of it and of the next state."""
         states = len(self.initial)
         for at in range(0, len(starts), _TRANSFERS_AT_ONCE):
             own, sizes = (some[at : at + _TRANSFERS_AT_ONCE] for some in (starts, lengths))
@@ -142,7 +143,7 @@ class HiddenMarkovModel:
     def _forward_backward(self, symbols: np.ndarray, cut: _Segments) -> np.ndarray:
         states, symbol_count = self.emissions.shape
         steps = list(self._forward(symbols, cut.starts, cut.lengths, cut.behind.T))
-        lasts = np.column_stack([steps[size - 1][1][:, own] for own, size in enumerate(cut.lengths)])
+        lasts = np.array([steps[size - 1][1][:, own] for own, size in enumerate(cut.lengths)]).T
         ahead = cut.ahead.T / (lasts * (self.transitions @ cut.ahead.T)).sum(axis=0)
         moves, closing = lasts @ (ahead * cut.goes_on).T, self.transitions @ ahead
 

@@ -83,8 +83,9 @@ def assign_shards(
     indexed = placed.join(layout, "cell", "left").withColumn("shard", own)
     route = router.nearest_cells(router.visits_needed(placed, queries, k))
     visiting = queries.withColumn("cell", F.explode(route)).join(layout, "cell")
-    visiting = visiting.withColumn("shard", F.explode(F.sequence(first, first + F.col("parts") - 1)))
-    return *(own.select("vec_id", "embedding", shard) for own in (indexed, visiting)), int(parts.sum())
+    every_part = F.explode(F.sequence(first, first + F.col("parts") - 1))
+    visiting = visiting.withColumn("shard", every_part).select("vec_id", "embedding", shard)
+    return indexed.select("vec_id", "embedding", shard), visiting, int(parts.sum())
 
 
 class _Shard:

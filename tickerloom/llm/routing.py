@@ -41,7 +41,8 @@ class Router:
         sample = vectors.where(F.xxhash64("vec_id", "embedding") % stride == 0)
         sample = sample.select(F.arrow_udf(project, "array<double>")("embedding")).toArrow()
         points = sample[0].combine_chunks().flatten().to_numpy().reshape(-1, self._levels)
-        self._tree = Forest(points, replace(settings, trees=1, leaf_size=-(-len(points) // self.cells)))
+        per_cell = -(-len(points) // self.cells)
+        self._tree = Forest(points, replace(settings, trees=1, leaf_size=per_cell))
 
     def own_cell(self) -> Column:
         """The cell of a row's `embedding`."""
@@ -69,7 +70,7 @@ class Router:
         nearest = top_per_key(nearest, "probe", ["distance", "vec_id"], k)
         homes = nearest.groupBy("probe").agg(F.collect_list("cell")).collect()
         points = self._project(probes["embedding"].combine_chunks())
-        ranks = [np.argsort(self._route(points[probe], self.cells))[cells] for probe, cells in homes]
+        ranks = [np.argsort(self._route(points[own], self.cells))[cells] for own, cells in homes]
         return self._settings.enough(np.concatenate(ranks)) + 1 if ranks else self.cells
 
     def _route(self, point: np.ndarray, visits: int) -> list[int]:
@@ -105,7 +106,8 @@ def _brute_force(
                     distances = np.square(matrix - query).sum(axis=1)
                     best = np.lexsort((ids, distances))
                     best = best[ids[best] != own_id][:k]
-                    found.append((np.full(len(best), probe), ids[best], cells[best], distances[best]))
+                    numbers = np.full(len(best), probe)
+                    found.append((numbers, ids[best], cells[best], distances[best]))
             if found:
                 columns = list(map(np.concatenate, zip(*found)))
                 yield pa.record_batch(columns, ["probe", "vec_id", "cell", "distance"])

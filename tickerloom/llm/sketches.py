@@ -90,7 +90,8 @@ class Tile:
         """
         for member in range(1, len(self._sets)):
             if (possible := self._possible(member)).any():
-                partners = self._likely(member, np.flatnonzero(possible & self._overlapping(member)))
+                others = np.flatnonzero(possible & self._overlapping(member))
+                partners = self._likely(member, others)
                 self._link(member, partners[:1])
                 self._link(member, partners[1:])
         return self._components

@@ -55,8 +55,8 @@ def remove_repeated_passages(
     120 bits of hash, so false alarms of the shorter levels remove nothing.
 
     A null text has no words and stays null. A null `doc_id` comes after all others. Rows with the
-    same id count in their input order, so a repeated row loses its text. A very long text is a block
-    of its own, and all its windows count. No rows give no rows.
+    same id count in their input order, so a repeated row loses its text. A very long text is a
+    block of its own, and all its windows count. No rows give no rows.
     """
     if min(window, first_window) < 1:
         raise ValueError("Windows need at least one word.")

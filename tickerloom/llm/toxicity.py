@@ -207,7 +207,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_portions(batches, _COUNTING_BYTES):
         chunks = Words.of(batch["text"])
         features, places, columns = _occurrences(chunks)
-        cells = _counted((len(batch), len(features)), arrays.rows_of(chunks.bounds)[places], columns)
+        rows = arrays.rows_of(chunks.bounds)[places]
+        cells = _counted((len(batch), len(features)), rows, columns)
         in_toxic = cells.columns[batch["toxic"].to_numpy()[cells.rows] == 1]
         counts = [np.bincount(some, minlength=len(features)) for some in (cells.columns, in_toxic)]
         yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
