@@ -34,7 +34,8 @@ def test_returns_follow_the_prices_of_what_was_held_each_morning(spark, tmp_path
         daily_bars=bars([50, 100, 120, None, 60, 90, 900]) + bars([10, 10, 10], "BBB"),
         trades=[trade("buy", 1, 1, 2), trade("buy", 99, 1, 4), trade("sell", 100, 1, 6)],
     )
-    found = portfolios.portfolio_returns(spark, landed, start=date(2024, 1, 1), end=date(2024, 1, 9))
+    period = {"start": date(2024, 1, 1), "end": date(2024, 1, 9)}
+    found = portfolios.portfolio_returns(spark, landed, **period)
     invested, idle = sorted(map(tuple, found.collect()))
     assert invested == pytest.approx((1, 4, 0.9, 0.5, 1.1 * 0.5 * 1.5))
     assert idle == (2, 0, 1, 1, 1)
@@ -52,7 +53,8 @@ def test_a_code_claimed_by_someone_else_is_traced_to_its_payer(spark, tmp_path):
         cash_txns=booked,
     )
     audit = deposits.audit_deposit_payers(spark, landed)
-    assert sorted(audit.select("code", "source", "payer_id", "verdict", "payer_claimed").collect()) == [
+    audit = audit.select("code", "source", "payer_id", "verdict", "payer_claimed")
+    assert sorted(audit.collect()) == [
         ("A", "claim", 2, "other_user", True),
         ("B", "claim", 1, "own", True),
         ("C", "ledger", None, "unnamed", False),

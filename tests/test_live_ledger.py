@@ -34,7 +34,7 @@ def test_positions_equal_a_rebuild_after_deletes_and_after_a_replay(spark, sampl
         assert_same_rows(rows_of(live.select(*figures)), rebuilt)
 
 
-def test_a_delete_survives_a_crash_and_trades_delivered_again(spark, tmp_path, out_dir, monkeypatch):
+def test_a_delete_survives_a_crash_and_redelivered_trades(spark, tmp_path, out_dir, monkeypatch):
     trades = [{"quantity": 2}, {"transaction_type": "sell", "asset_id": 2}, {"portfolio_id": 2}]
     owners = {"app_users": [{}], "portfolios": [{}, {}]}
     landed = land(tmp_path, trades=trades, web_requests=[deletion(1)], **owners)
@@ -78,10 +78,11 @@ def test_trades_and_their_portfolio_may_land_in_either_order(spark, tmp_path, ou
     sale = {"transaction_type": "SELL", "price": 30.5}
     rows = {"trades": [{"quantity": 2}, sale, {"portfolio_id": 9}], "portfolios": [{"user_id": 7}]}
     first, second = (
-        streams.stream_wallet_balances(spark, land(tmp_path, **{name: rows[name]}), out_dir).collect()
-        for name in arrival
+        rows_of(streams.stream_wallet_balances(spark, landed, out_dir))
+        for landed in (land(tmp_path, **{name: rows[name]}) for name in arrival)
     )
-    assert first == [] and second == [(7, 2, Decimal("-169.50"))]
+    assert first == []
+    assert second == [{"user_id": 7, "movement_count": 2, "balance": Decimal("-169.50")}]
 
 
 def test_a_reused_portfolio_id_pays_from_its_new_owners_wallet(spark, tmp_path, out_dir):
@@ -123,7 +124,7 @@ def test_the_guard_writes_only_new_and_overturned_verdicts(
     spark, tmp_path, out_dir, configure, remembered
 ):
     def written_after(*sent):
-        forms = [{"request_id": at, "sent_at": minutes(at), "cash": {"amount": n}} for at, n in sent]
+        forms = [{"request_id": t, "sent_at": minutes(t), "cash": {"amount": n}} for t, n in sent]
         landed = land(tmp_path, web_requests=[form | {"action": "withdraw"} for form in forms])
         streams.stream_duplicate_guard(spark, landed, out_dir)
         written = last_written(spark, landed, out_dir, "request_verdicts")

@@ -39,9 +39,13 @@ def test_result(spark, data_dir, recorded_plans, name):
         "linked_user_groups",
         "market_overview",
         "market_signals_end_to_end",
+        "portfolio_lifecycle_end_to_end",
+        "portfolio_returns",
         "post_withdrawals",
         "price_snapshots",
+        "realized_gains",
         "search_symbols",
+        "stream_intraday_signals",
         "stream_positions",
         "wallet_statement",
     ],
@@ -59,6 +63,7 @@ def test_result_for_empty_tables(spark, empty_dir, name):
         ("filter_choices", 2),
         ("position_history", 8),
         ("post_withdrawals", 15),
+        ("realized_gains", 8),
         ("stream_duplicate_guard", 15),
         ("trade_history_pages", 8),
         ("wallet_balance_history", 15),

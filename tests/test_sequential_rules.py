@@ -21,7 +21,9 @@ def replayed(trades, cash, held):
     """Each trade's verdict and what it leaves, from a plain loop over key, item, shares, price."""
     spent, gained, results = Counter(), Counter(), []
     for key, item, shares, price in trades:
-        left = cash - spent[key] - shares * price if shares > 0 else held + gained[key, item] + shares
+        left = cash - spent[key] - shares * price
+        if shares < 0:
+            left = held + gained[key, item] + shares
         if left >= 0:
             spent[key] += shares * price
             gained[key, item] += shares
@@ -44,9 +46,10 @@ def decided(spark, trades, cash, held):
 
 def random_trades(count, scale=1, price=1):
     draw = random.Random(7)
-    keys = [draw.choice([1, 1, None, draw.randint(2, 40), draw.randint(2, 40)]) for _ in range(count)]
+    keys = [draw.choice([1, 1, None, *draw.sample(range(2, 40), 2)]) for _ in range(count)]
     sizes = [scale * size for size in (-3, -2, -1, 1, 2, 3)]
-    return [(key, draw.randrange(3), draw.choice(sizes), price * draw.randint(1, 9)) for key in keys]
+    prices = range(price, 10 * price, price)
+    return [(key, draw.randrange(3), draw.choice(sizes), draw.choice(prices)) for key in keys]
 
 
 @pytest.fixture
@@ -161,7 +164,9 @@ def test_a_dense_chain_takes_few_passes_and_no_python(spark, configure, jumped,
     configure(GROUP_ROWS_SETTING, 2000)
     seconds = [20 * (number - number * number % 3) for number in range(8000)]
     requests = spark.range(len(seconds)).selectExpr(
-        "id AS request_id", "timestamp_seconds(20 * (id - id * id % 3)) AS sent_at", "'' AS likeness"
+        "id AS request_id",
+        "timestamp_seconds(20 * (id - id * id % 3)) AS sent_at",
+        "'' AS likeness",
     )
     expected, accepted = {}, (-1000, None)
     for sent, request_id in sorted(zip(seconds, range(len(seconds)))):

@@ -82,7 +82,7 @@ def flag_repeats(requests: DataFrame) -> DataFrame:
 
 
 def _pointers(chained: DataFrame) -> DataFrame:
-    """Each moment with requests, and the `jump` to its chain's first that is over a window later."""
+    """Each moment with requests, and the `jump` to its chain's first one over a window later."""
     moments = chained.groupBy(*_MOMENT).agg(
         F.min("request_id").alias("first_id"), F.bool_or("opens_chain").alias("accepted")
     )

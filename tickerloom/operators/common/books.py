@@ -37,7 +37,8 @@ class Bookkeeper:
                     starts[account] = balances.get(names[account], starts[account])
             # Python's own integers take over where a sum could pass 64 bits.
             fits = np.abs(starts.astype(float)).max() + np.abs(changes.astype(float)).sum() < 2**62
-            starts, changes = (own.astype(np.int64 if fits else object) for own in (starts, changes))
+            whole = np.int64 if fits else object
+            starts, changes = starts.astype(whole), changes.astype(whole)
 
             guarded = np.column_stack([batch[leg].field("needs_cover") for leg in self._legs])
             hoped = starts[accounts] + running_sums(accounts, changes)
@@ -61,7 +62,8 @@ class Bookkeeper:
         accounts, names = [], []
         for leg in self._legs:
             named = batch[leg].field("account").dictionary_encode()
-            distinct, numbers = np.unique(lanes << 32 | named.indices.to_numpy(), return_inverse=True)
+            in_lanes = lanes << 32 | named.indices.to_numpy()
+            distinct, numbers = np.unique(in_lanes, return_inverse=True)
             accounts.append(numbers + len(names))
             spelled = named.dictionary.to_numpy(zero_copy_only=False)[distinct & 0xFFFFFFFF]
             names += zip([leg] * len(spelled), spelled)

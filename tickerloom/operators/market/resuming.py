@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import first_match
 from tickerloom.functions.numbers import or_zero
 from tickerloom.operators.common.keyed import broadcast_if_few, lookup
 from tickerloom.operators.market.indicators import (
@@ -96,7 +95,8 @@ def carried_into(days: DataFrame, closes: DataFrame) -> DataFrame:
             carried[f"{name}{length}"] = sum_of_last(part, length - 1)
 
     bars = closes.join(days.select("symbol").distinct(), "symbol", "left_semi")
-    bars = with_rsi(with_moving_averages(bars)).withColumn("bar_number", F.row_number().over(history))
+    bars = with_rsi(with_moving_averages(bars))
+    bars = bars.withColumn("bar_number", F.row_number().over(history))
     bars = with_signal(with_macd(bars.withColumns(carried))).select(
         F.col("symbol").alias("of_symbol"),
         F.col("bar_date").alias("last_date"),

@@ -38,7 +38,8 @@ def with_exponential_averages(
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_histories(batches):
             closes = table["close"].to_numpy()
-            table = with_average(with_average(table, names[0], closes, fast), names[1], closes, slow)
+            for name, span in zip(names, (fast, slow)):
+                table = with_average(table, name, closes, span)
             line = table[names[0]].to_numpy() - table[names[1]].to_numpy()
             yield from with_average(table, names[2], line, signal).to_batches()
 

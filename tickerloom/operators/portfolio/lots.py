@@ -36,7 +36,8 @@ def matched_lots(trades: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
     buys, quantity, mark = F.col("buys"), F.col("quantity"), F.col("mark")
     largest = largest_group(trades, "portfolio_id") + 1
-    sums = {"bought": sum_so_far(F.when(buys, quantity)), "sold": sum_so_far(F.when(~buys, quantity))}
+    sides = {"bought": buys, "sold": ~buys}
+    sums = {name: sum_so_far(F.when(side, quantity)) for name, side in sides.items()}
     counted = with_running(trades, POSITION_KEY, TRADE_ORDER, largest=largest, **sums)
 
     end = F.when(buys, F.col("bought")).otherwise(F.col("sold"))
@@ -50,7 +51,8 @@ def matched_lots(trades: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
     if may_be_hot(trades.sparkSession, largest, SMALL_GROUP_ROWS):
         marks = checkpoint(marks)
-    so_far = {"buy": max_so_far("new_buy"), "sell": max_so_far("new_sell"), "lot_no": rank_in_group()}
+    so_far = {side: max_so_far(f"new_{side}") for side in ("buy", "sell")}
+    so_far["lot_no"] = rank_in_group()
     lots = with_running(marks, POSITION_KEY, ["mark"], largest=largest, **so_far)
 
     buy, sell = (F.when(mark < F.col(side)["end"], F.col(side)) for side in ("buy", "sell"))

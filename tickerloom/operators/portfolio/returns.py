@@ -46,9 +46,10 @@ def time_weighted_returns(
     # One row per day of the period.
     market = F.broadcast(closes.groupBy("day").agg(F.avg("ratio").alias("market_factor")))
 
-    held_from = F.greatest(day_number(F.date_add(local_date("transaction_date", zone), 1)), F.lit(1))
+    held_from = day_number(local_date("transaction_date", zone)) + 1
     holdings = _holdings(trades.withColumn("day", held_from).where(F.col("day") <= days), days)
-    prices = checkpoint(assets.join(_daily_prices(closes, days), "symbol").select("asset_id", "prices"))
+    prices = assets.join(_daily_prices(closes, days), "symbol")
+    prices = checkpoint(prices.select("asset_id", "prices"))
     factors = _daily_factors(lookup(holdings, prices, "asset_id", "inner"))
 
     so_far = Window.partitionBy("portfolio_id").orderBy("day")
@@ -67,7 +68,8 @@ def time_weighted_returns(
     )
     idle = {"invested_days": 0, "growth": 1.0, "worst_peak_ratio": 1.0, "market_growth": 1.0}
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in idle.items()}
-    return portfolios.select("portfolio_id").join(returns, "portfolio_id", "left").withColumns(filled)
+    ids = portfolios.select("portfolio_id")
+    return ids.join(returns, "portfolio_id", "left").withColumns(filled)
 
 
 def _holdings(trades: DataFrame, days: int) -> DataFrame:

@@ -41,7 +41,10 @@ def settle_orders(
         "holding": Leg(holding, F.col("held"), shares, is_valid & ~buys),
     }
     outcome = first_match(
-        (~is_valid, "invalid"), (F.col("covered"), "booked"), (buys, "no_cash"), otherwise="no_shares"
+        (~is_valid, "invalid"),
+        (F.col("covered"), "booked"),
+        (buys, "no_cash"),
+        otherwise="no_shares",
     )
     return apply_if_covered(funded, "user_id", SENT_ORDER, legs, largest).select(
         *_ORDER_FIELDS,

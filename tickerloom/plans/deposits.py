@@ -86,7 +86,8 @@ def audit_deposit_payers(
     """
     tables = Warehouse(spark, data_dir, out_dir)
     requests, users, ledger = tables["web_requests"], tables["app_users"], tables["cash_txns"]
-    judged = deposits.judge_claims(statement.deposit_claims(requests), _lines(tables), users, ledger)
+    claims = statement.deposit_claims(requests)
+    judged = deposits.judge_claims(claims, _lines(tables), users, ledger)
     credits = payers.deposit_credits(deposits.only_posted(judged), ledger)
     return payers.audit_payers(credits, _lines(tables), users, requests)
 

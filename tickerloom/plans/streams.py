@@ -9,10 +9,12 @@ a batch a minute, until it is stopped. On the same `out_dir` it resumes from its
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.plans.inputs import vendor_closes
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import balances, deposits, intraday, positions, repeats, values
 from tickerloom.streaming.runner import MAX_FILES, trigger_for
@@ -113,7 +115,8 @@ def stream_intraday_signals(
     `alert` marks those that differ from the suggestion of the symbol's last bar before that day.
     """
     tables = Warehouse(spark, data_dir, out_dir)
-    _run(intraday.start_intraday_stream, tables, ledger_dir, max_files, follow)
+    start = partial(intraday.start_intraday_stream, vendor_closes)
+    _run(start, tables, ledger_dir, max_files, follow)
     return intraday.INTRADAY_SIGNALS.current(tables)
 
 

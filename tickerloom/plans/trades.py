@@ -19,7 +19,7 @@ def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def realized_gains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match every sale to the purchases it closes, oldest first: profit, holding time, open lots."""
+    """Match sales to the purchases they close, oldest first: profit, holding time, open lots."""
     return matched_lots(Warehouse(spark, data_dir, out_dir)["trades"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +14,25 @@ from tickerloom.sources.files import stream_files
 def take_in(spark: SparkSession, landed_path: str, schema: str, folder: str) -> list[str]:
     """Copy the files that have landed since the last call as one more load. Returns all loads."""
 
-    def load_path(number: int) -> str:
-        return f"{folder}/loads/{number:08d}"
-
     def copy(rows: DataFrame, batch_id: int) -> None:
-        if not folders.exists(spark, load_path(batch_id + 1)):
+        if not folders.exists(spark, _load_path(folder, batch_id + 1)):
             draft = f"{folder}/drafts/{uuid.uuid4().hex}"
-            rows.write.parquet(draft)
-            folders.publish(spark, draft, load_path(batch_id + 1))
+            rows.write.parquet(f"{draft}/rows")
+            folders.publish(spark, draft, _load_path(folder, batch_id + 1))
 
     copying = stream_files(spark, landed_path, schema).writeStream.trigger(availableNow=True)
     copying.foreachBatch(copy).start(checkpointLocation=f"{folder}/progress").awaitTermination()
-    return [load_path(number + 1) for number in range(folders.last_number(spark, load_path))]
+    return _loaded_rows(folder, folders.last_number(spark, partial(_load_path, folder)))
+
+
+def first_loads(spark: SparkSession, folder: str, count: int) -> list[str]:
+    """Those of the first loads that are still there. Once a table includes them, they may go."""
+    return [path for path in _loaded_rows(folder, count) if folders.exists(spark, path)]
+
+
+def _loaded_rows(folder: str, count: int) -> list[str]:
+    return [f"{_load_path(folder, number + 1)}/rows" for number in range(count)]
+
+
+def _load_path(folder: str, number: int) -> str:
+    return f"{folder}/loads/{number:08d}"

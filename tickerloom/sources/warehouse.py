@@ -124,7 +124,7 @@ class Warehouse:
     def take_in(self, name: str) -> None:
         """Fix which files of a landed table this job reads and edits. An edit does so by itself."""
         if name in TABLES and name not in self._loads:
-            landed, folder = self.landed_path(name), f"{self.out_dir}/intake/{name}"
+            landed, folder = self.landed_path(name), self._intake_path(name)
             self._loads[name] = intake.take_in(self.spark, landed, TABLES[name], folder)
 
     def as_delivered(self, name: str) -> list[DataFrame]:
@@ -142,7 +142,7 @@ class Warehouse:
         return f"{self.data_dir}/{name}.parquet"
 
     def added_pattern(self, name: str, version: int | None = None) -> str:
-        """Matches the folders of the rows that one commit, or any, added to or changed in a table."""
+        """Matches the folders of the rows that one commit, or any, added or changed."""
         commit = "*" if version is None else f"{version:08d}"
         return f"{literal(self.out_dir)}/commits/{commit}/tables/{name}/{_KIND}=added/{PART}=*"
 
@@ -189,8 +189,11 @@ class Warehouse:
         needed = {path for table in self._tables.values() for _, path in table.folders}
         for name in FOLLOWED_TABLES:
             needed.update(folders.matching(self.spark, self.added_pattern(name)))
-        written = f"{literal(self.out_dir)}/{{commits,drafts/commits}}/*/tables/*/*/{PART}=*"
-        return [path for path in folders.matching(self.spark, written) if path not in needed]
+        pattern = f"{literal(self.out_dir)}/{{commits,drafts/commits}}/*/tables/*/*/{PART}=*"
+        written = folders.matching(self.spark, pattern)
+        for name, table in self._tables.items():
+            written += intake.first_loads(self.spark, self._intake_path(name), table.loads)
+        return [path for path in written if path not in needed]
 
     def _table(self, name: str) -> Table:
         if name not in self:
@@ -202,7 +205,8 @@ class Warehouse:
         if table.loads:
             self.take_in(name)
         if name in self._loads or name not in TABLES:
-            landed = scan_parquet(self.spark, self._loads.get(name, [])[table.loads :], table.schema)
+            newer_loads = self._loads.get(name, [])[table.loads :]
+            landed = scan_parquet(self.spark, newer_loads, table.schema)
         elif (landed := self._landed.get(name)) is None:
             landed = scan_parquet(self.spark, [self.landed_path(name)], TABLES[name])
             self._landed[name] = landed
@@ -233,10 +237,9 @@ class Warehouse:
 
     def _upsert(self, name: str, table: Table, write: Write, folder: str) -> Table:
         """Write the changes, then the other rows of their partitions and all not yet in one."""
-        if write.key[0] not in table.partitioning[:1]:
-            unsorted = [(UNSORTED, path) for _, path in table.folders]
-            table = table._replace(folders=unsorted, partitioning=())
-        layout = Partitioning(*table.partitioning or Partitioning.by(self.spark, write.key[0]))
+        same_layout = write.key[0] in table.partitioning[:1]
+        new_layout = Partitioning.by(self.spark, write.key[0])
+        layout = Partitioning(*table.partitioning) if same_layout else new_layout
 
         changes = write.rows.withColumn(_KIND, F.lit("added"))
         if write.removed is not None:
@@ -248,10 +251,10 @@ class Warehouse:
 
         self.take_in(name)
         touched = {UNSORTED, *[number for number, _ in edited]}
-        untouched = [entry for entry in table.folders if entry[0] not in touched]
+        untouched = [entry for entry in table.folders if same_layout and entry[0] not in touched]
         if name in TABLES or len(untouched) < len(table.folders):
             older = self._scan(name, table)
-            older = older.where(F.col(PART).isin(*touched)) if table.partitioning else older
+            older = older.where(F.col(PART).isin(*touched)) if same_layout else older
             newer = scan_parquet(self.spark, [path for _, path in edited], table.schema)
             layout.write(older.join(newer, list(write.key), "left_anti"), f"{folder}/{_KIND}=kept")
         current = [*untouched, *self._partitions(folder, "{added,kept}")]
@@ -277,6 +280,9 @@ class Warehouse:
     def _commit_path(self, version: int) -> str:
         return f"{self.out_dir}/commits/{version:08d}"
 
+    def _intake_path(self, name: str) -> str:
+        return f"{self.out_dir}/intake/{name}"
+
     def _load_latest_commit(self) -> None:
         self.version = folders.last_number(self.spark, self._commit_path)
         if self.version:

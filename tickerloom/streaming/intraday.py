@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from tickerloom.functions.columns import is_true
 from tickerloom.functions.dates import local_date
 from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.market.resuming import carried_into, with_next_bar
-from tickerloom.plans.inputs import vendor_closes
 from tickerloom.session import checkpoint
 from tickerloom.sources.warehouse import Warehouse, Write, upsert
 from tickerloom.streaming.change_logs import ChangeLog
@@ -33,9 +33,17 @@ _DAY = ["bar_date", "symbol"]
 
 
 def start_intraday_stream(
-    tables: Warehouse, ledger: Warehouse, trigger: Trigger, max_files: int = MAX_FILES
+    closes_of: Callable[[Warehouse], DataFrame],
+    tables: Warehouse,
+    ledger: Warehouse,
+    trigger: Trigger,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Keep a signal for each symbol's first row in every poll, however late that row arrives."""
+
+    def latest_closes() -> DataFrame:
+        return closes_of(Warehouse(ledger.spark, ledger.data_dir, ledger.out_dir))
+
     polls = (
         board_stream(ledger, max_files)
         .dropna(subset="symbol")
@@ -43,11 +51,12 @@ def start_intraday_stream(
         .agg(F.min_by("match_price", "row_seq").alias("price"))
     )
     tables.create_if_absent(INTRADAY_SIGNALS.schemas)
-    return start_stateful_stream("intraday", polls, tables, partial(signal_polls, ledger), trigger)
+    writes_of = partial(signal_polls, latest_closes)
+    return start_stateful_stream("intraday", polls, tables, writes_of, trigger)
 
 
 def signal_polls(
-    ledger: Warehouse, tables: Warehouse, polls: DataFrame, batch_id: int
+    closes: Callable[[], DataFrame], tables: Warehouse, polls: DataFrame, batch_id: int
 ) -> dict[str, Write]:
     """The writes of a batch's signals. A symbol's history is read for its first poll of a day."""
     polls = checkpoint(polls.withColumn("bar_date", local_date("polled_at")))
@@ -57,8 +66,7 @@ def signal_polls(
         days = days.join(carries, _DAY, "left_anti")
     days = checkpoint(days)
     if carries is None or not days.isEmpty():
-        closes = vendor_closes(Warehouse(ledger.spark, ledger.data_dir, ledger.out_dir))
-        new = checkpoint(carried_into(days, closes))
+        new = checkpoint(carried_into(days, closes()))
         carries = new if carries is None else carries.unionByName(new)
         writes[CARRIES_TABLE] = upsert(new, _DAY)
 
