@@ -14,7 +14,7 @@ its cover throughout takes a round per slice, since each decision then does depe
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -37,8 +37,8 @@ SLICES_AT_LIMIT = 4
 class Leg:
     """What a row does to one of its key's accounts. None of the values may be null.
 
-    `opening` is the account's balance before the key's first row, a bigint or a decimal of two
-    places. Where `needs_cover` holds, the row is refused if it would leave the account below zero.
+    `opening` is the account's balance before the key's first row, a bigint or a `TOTAL`.
+    Where `needs_cover` holds, the row is refused if it would leave the account below zero.
     """
 
     account: Column
@@ -64,18 +64,29 @@ def apply_if_covered(
     if may_be_hot(rows.sparkSession, largest, SMALL_GROUP_ROWS):
         rows = checkpoint(rows)
         slicing = plan_slices(rows, [key], order, SMALL_GROUP_ROWS, SLICES_AT_LIMIT)
+    names = list(legs)
     if slicing is None:
-        return _with_balances(_decide(rows, [key], order, list(legs)), list(legs))
+        return _with_balances(_decide(rows, [key], order, names), names)
 
-    hot = slicing.assign(slicing.hot_rows(rows)).select(GROUP, SLICE, key, *order, *legs)
-    carries = _speculate(_stored_by_slice(hot), key, order, list(legs))
-    opened = _with_carries(slicing.assign(rows), carries, list(legs)).drop(GROUP)
-    return _with_balances(_decide(opened, [key, SLICE], order, list(legs)), list(legs)).drop(SLICE)
+    def decide(slices: DataFrame) -> DataFrame:
+        undecided = slices.drop(GROUP, "covered", *[f"{name}_after" for name in names])
+        return _decide(undecided, [key, SLICE], order, names).withColumn(GROUP, F.struct(key))
+
+    # The first guess is that a slice opens like its key.
+    guessed = checkpoint(decide(slicing.assign(rows)))
+    hot = slicing.hot_rows(guessed).withColumn(GROUP, F.struct(key))
+    carries, missed = _speculate(hot, decide, names)
+    opened, is_missed = _with_carries(guessed, carries, names), F.col(SLICE).isin(missed)
+    shifted = {f"{name}_after": F.col(f"{name}_after") + F.col(name)["carried"] for name in names}
+    standing = opened.where(~is_missed).withColumns(shifted)
+    decided = standing.unionByName(decide(opened.where(is_missed))) if missed else standing
+    return _with_balances(decided, names).drop(GROUP, SLICE)
 
 
 def _as_struct(rows: DataFrame, leg: Leg) -> Column:
     kind = rows.select(leg.opening).schema[0].dataType
     fields = vars(leg) | {"account": leg.account.cast("string"), "change": leg.change.cast(kind)}
+    fields["carried"] = F.lit(0)
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
@@ -98,27 +109,31 @@ def _stored_by_slice(hot: DataFrame) -> DataFrame:
     return hot.sparkSession.read.schema(hot.schema).parquet(folder)
 
 
-def _speculate(hot: DataFrame, key: str, order: Sequence[str], legs: list[str]) -> DataFrame:
-    """For every account of every slice, what the slices before it have `carried` into it."""
+def _speculate(
+    hot: DataFrame, decide: Callable[[DataFrame], DataFrame], legs: list[str]
+) -> tuple[DataFrame, list[int]]:
+    """What is truly `carried` into each slice's accounts, and the slices that ever missed it."""
     earlier = Window.partitionBy(GROUP, "leg", "account").orderBy(SLICE)
     carried = total(F.sum("net").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     misses = (F.col("carried") < F.col("least")) | (F.col("carried") >= F.col("beyond"))
+    missing_slices = F.collect_set(F.when(misses, F.col(SLICE)))
 
-    reports = _reports(_decide(hot, [key, SLICE], order, legs), legs, guessed=False)
+    reports, missed = _reports(hot, legs), set()
     for round_number in count(1):
         carries = checkpoint(reports.withColumn("carried", carried))
-        missed = F.collect_set(F.when(misses, F.col(SLICE)))
         # Hot keys and their slices number a few per shuffle partition at most.
-        by_key = carries.groupBy(GROUP).agg(missed, F.count("*")).collect()
+        by_key = carries.groupBy(GROUP).agg(missing_slices, F.count("*")).collect()
         guesses = broadcast_if_few(carries, sum(accounts for *_, accounts in by_key))
         if not (stale := [sorted(slices) for _, slices, _ in by_key if slices]):
-            return guesses
+            return guesses, sorted(missed)
 
         # Guessing ever more rarely bounds the work that is wasted where no guess holds.
         reach = None if round_number.bit_count() == 1 else 1
-        is_due = F.col(SLICE).isin([number for slices in stale for number in slices[:reach]])
-        again = _decide(_with_carries(hot.where(is_due), guesses, legs), [key, SLICE], order, legs)
-        reports = carries.where(~is_due).drop("carried").union(_reports(again, legs, guessed=True))
+        due = [number for slices in stale for number in slices[:reach]]
+        hot, is_due = hot if missed else _stored_by_slice(hot), F.col(SLICE).isin(due)
+        again = decide(_with_carries(hot.where(is_due), guesses, legs))
+        reports = carries.where(~is_due).drop("carried").union(_reports(again, legs))
+        missed.update(due)
 
 
 def _with_carries(rows: DataFrame, carries: DataFrame, legs: list[str]) -> DataFrame:
@@ -127,20 +142,20 @@ def _with_carries(rows: DataFrame, carries: DataFrame, legs: list[str]) -> DataF
     for leg in legs:
         own = carries.where(F.col("leg") == leg).select(GROUP, SLICE, "account", "carried")
         named = rows.withColumn("account", F.col(leg)["account"])
-        kind = rows.schema[leg].dataType["opening"].dataType
-        opening = (F.col(leg)["opening"] + or_zero("carried")).cast(kind)
-        raised = F.col(leg).withField("opening", opening).withField("carried", total("carried"))
+        carried = or_zero("carried").cast(rows.schema[leg].dataType["opening"].dataType)
+        opening = F.col(leg)["opening"] + carried
+        raised = F.col(leg).withField("opening", opening).withField("carried", carried)
         rows = lookup(named, own, [GROUP, SLICE, "account"]).withColumn(leg, raised).select(columns)
     return rows
 
 
-def _reports(decided: DataFrame, legs: list[str], guessed: bool) -> DataFrame:
+def _reports(decided: DataFrame, legs: list[str]) -> DataFrame:
     """Per slice and account: the `net` change, and the carries from `least` to `beyond` it fits."""
 
     def entry(name: str) -> Column:
         leg, covered = F.col(name), F.col("covered")
         left = F.col(f"{name}_after") + F.when(covered, 0).otherwise(leg["change"])
-        needed = total((leg["carried"] if guessed else 0) - left)
+        needed = total(leg["carried"] - left)
         return F.struct(
             F.lit(name).alias("leg"),
             leg["account"].alias("account"),

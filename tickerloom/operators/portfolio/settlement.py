@@ -31,14 +31,17 @@ def settle_orders(
     you know that no user has more orders.
     """
     funded = with_opening_balances(orders, users, totals).select(
-        *_ORDER_FIELDS, F.col("reject_reason").isNull().alias("is_valid"), "balance", "held"
+        *_ORDER_FIELDS,
+        F.col("reject_reason").isNull().alias("is_valid"),
+        total("balance").alias("cash"),
+        F.col("held").alias("holding"),
     )
     is_valid, buys, quantity = F.col("is_valid"), F.col("side") == "buy", F.col("quantity")
     shares = first_match((~is_valid, 0), (buys, quantity), otherwise=-quantity)
-    holding = F.when(is_valid, F.concat_ws(" ", *_HOLDING)).otherwise("")
+    position = F.when(is_valid, F.concat_ws(" ", *_HOLDING)).otherwise("")
     legs = {
-        "cash": Leg(F.lit(""), total("balance"), -shares * F.col("price"), is_valid & buys),
-        "holding": Leg(holding, F.col("held"), shares, is_valid & ~buys),
+        "cash": Leg(F.lit(""), F.col("cash"), -shares * F.col("price"), is_valid & buys),
+        "holding": Leg(position, F.col("holding"), shares, is_valid & ~buys),
     }
     outcome = first_match(
         (~is_valid, "invalid"),
