@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tickerloom.llm.arrays import portions, ranges
+from tickerloom.llm.arrays import bounds_of, portions, ranges, rows_of
 
 SEGMENT_SYMBOLS = 2048
 
 # The backward pass needs every forward step, so training holds this many symbols at a time.
 _SYMBOLS_AT_ONCE = 2**18
 _TRANSFERS_AT_ONCE = 256
+_ROWS_IN_CACHE = 2048
 # So few factors cannot underflow.
 _STEPS_UNSCALED = 4
 _STAY_AT_FIRST = 0.98
@@ -43,7 +45,10 @@ class _Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Distributions of the first state, of each state's successor, and of its symbol."""
+    """Distributions of the first state, of each state's successor, and of its symbol.
+
+    Every transition must be possible, as it is in the models made here.
+    """
 
     initial: np.ndarray
     transitions: np.ndarray
@@ -71,8 +76,10 @@ class HiddenMarkovModel:
         """The exact probability of each sequence, summed over all paths of states."""
         cut = self._segments(bounds, symbols, segment)
         totals = np.zeros(len(cut.starts))
-        for *_, scale in self._forward(symbols, cut.starts, cut.lengths, cut.behind.T):
-            totals[: len(scale)] += np.log10(scale)
+        for some in portions(cut.lengths, _SYMBOLS_AT_ONCE):
+            steps, *_, scales = self._forward(symbols, _Segments(*(field[some] for field in cut)))
+            running = np.array([step.stop - step.start for step in steps])
+            totals[some] = np.bincount(ranges(np.zeros_like(running), running), np.log10(scales))
         return np.bincount(cut.sequences, totals, len(bounds) - 1)
 
     def expected_counts(
@@ -113,54 +120,67 @@ class HiddenMarkovModel:
         states = len(self.initial)
         for at in range(0, len(starts), _TRANSFERS_AT_ONCE):
             own, sizes = (some[at : at + _TRANSFERS_AT_ONCE] for some in (starts, lengths))
-            products = finished = np.repeat(np.eye(states)[:, :, None], len(own), axis=2)
+            # The axes are the present state, the first state and the segment.
+            finished = np.repeat(np.eye(states)[:, :, None], len(own), axis=2)
+            products = finished.copy()
             for step, count in enumerate(_running(sizes)):
-                if count < products.shape[2]:
-                    finished[:, :, count : products.shape[2]] = products[:, :, count:]
-                emitted = self.emissions.take(symbols[own[:count] + step], axis=1)
+                if count < len(own):
+                    finished[:, :, count : len(own)] = products[:, :, count:]
+                    own, products = own[:count], products[:, :, :count].copy()
+                emitted = self.emissions.take(symbols[own + step], axis=1)
                 if step % _STEPS_UNSCALED == 0:
-                    emitted /= products[:, :, :count].sum(axis=(0, 1))
-                products = self.transitions.T @ (products[:, :, :count] * emitted)
-            finished[:, :, : products.shape[2]] = products
-            yield from finished.transpose(2, 0, 1)
+                    emitted /= products[:, 0].sum(axis=0)
+                products *= emitted[:, None]
+                products = self.transitions.T.dot(products.reshape(states, -1))
+                products = products.reshape(states, states, count)
+            finished[:, :, : len(own)] = products
+            yield from finished.T
 
     def _forward(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, predicted: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step, for the sequences that are still running: symbols, scaled alphas and scales.
+        self, symbols: np.ndarray, cut: _Segments
+    ) -> tuple[list[slice], np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of each step, and for every row its symbol, scaled alphas and scale.
 
-        Sequences are columns, longest first, so that those still running are the first ones.
+        A step has a row for each segment that is still running, and those are the first ones.
         """
-        for step, count in enumerate(_running(lengths)):
-            seen = symbols[starts[:count] + step]
-            alpha = self.emissions.take(seen, axis=1)
-            alpha *= predicted[:, :count]
-            scale = alpha.sum(axis=0)
-            alpha /= scale
-            yield seen, alpha, scale
-            predicted = self.transitions.T @ alpha
+        running = np.array(_running(cut.lengths))
+        steps = [slice(*ends) for ends in pairwise(bounds_of(running).tolist())]
+        segments = ranges(np.zeros_like(running), running)
+        seen = symbols[cut.starts[segments] + rows_of(bounds_of(running))].astype(np.intp)
+        alphas = np.ascontiguousarray(self.emissions.T).take(seen, axis=0)
+        scales, ones = np.empty((len(seen), 1)), np.ones((len(self.initial), 1))
+        predicted = cut.behind
+        for step in steps:
+            alpha = alphas[step]
+            alpha *= predicted[: len(alpha)]
+            alpha /= alpha.dot(ones, scales[step])
+            predicted = alpha.dot(self.transitions)
+        return steps, seen, alphas, scales[:, 0]
 
     def _forward_backward(self, symbols: np.ndarray, cut: _Segments) -> np.ndarray:
+        """Going back, each state's posterior over its prediction stands in for the betas."""
         states, symbol_count = self.emissions.shape
-        steps = list(self._forward(symbols, cut.starts, cut.lengths, cut.behind.T))
-        lasts = np.array([steps[size - 1][1][:, own] for own, size in enumerate(cut.lengths)]).T
-        ahead = cut.ahead.T / (lasts * (self.transitions @ cut.ahead.T)).sum(axis=0)
-        moves, closing = lasts @ (ahead * cut.goes_on).T, self.transitions @ ahead
-
-        onward = np.empty((states, 0))
-        for seen, alpha, scale in reversed(steps):
-            continuing = onward.shape[1]
-            moves += alpha[:, :continuing] @ onward.T
-            beta = self.transitions @ onward
-            if continuing < len(seen):
-                beta = np.concatenate([beta, closing[:, continuing : len(seen)]], axis=1)
-            onward = self.emissions.take(seen, axis=1) * beta / scale
-            alpha *= beta
-
-        seen, posteriors, _ = zip(*steps)
-        all_seen = np.concatenate(seen, dtype=np.intp)
-        emitted = [np.bincount(all_seen, row, symbol_count) for row in np.hstack(posteriors)]
-        return np.column_stack([posteriors[0] @ cut.opens, moves * self.transitions, emitted])
+        steps, seen, chances, _ = self._forward(symbols, cut)
+        last_rows = np.array([step.start for step in steps])[cut.lengths - 1]
+        last_rows += np.arange(len(last_rows))
+        lasts, closing = chances[last_rows], cut.ahead @ self.transitions.T
+        lasts /= (lasts * closing).sum(axis=1, keepdims=True)
+        moves, chances[last_rows] = lasts[cut.goes_on].T @ cut.ahead[cut.goes_on], lasts * closing
+
+        backwards = np.ascontiguousarray(self.transitions.T)
+        for later, step in pairwise(reversed(steps)):
+            alpha = chances[step.start : step.start + later.stop - later.start]
+            onward = chances[later] / alpha.dot(self.transitions)
+            moves += alpha.T.dot(onward)
+            alpha *= onward.dot(backwards)
+
+        emitted = np.zeros(symbol_count * states)
+        for at in range(0, len(seen), _ROWS_IN_CACHE):
+            some = slice(at, at + _ROWS_IN_CACHE)
+            cells = seen[some, None] * states + np.arange(states)
+            np.add.at(emitted, cells.ravel(), chances[some].ravel())
+        starts = cut.opens @ chances[steps[0]]
+        return np.column_stack([starts, moves * self.transitions, emitted.reshape(-1, states).T])
 
 
 def _running(lengths: np.ndarray) -> list[int]:
