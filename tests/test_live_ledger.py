@@ -1,6 +1,7 @@
 """Deletes, late portfolios and small batches in the live positions and balances."""
 
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 
@@ -11,6 +12,8 @@ from tickerloom.plans import cycles, orders, portfolios, streams
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import change_logs
 
+BOOKING_JOBS = (orders.settle_orders, orders.book_manual_trades)
+
 
 def deletion(portfolio_id):
     return {"action": "portfolio_delete", "portfolio_id": portfolio_id}
@@ -52,6 +55,21 @@ def test_a_delete_survives_a_crash_and_redelivered_trades(spark, tmp_path, out_d
     assert column(live, "portfolio_id") == [2]
 
 
+@pytest.mark.parametrize("jobs", list(permutations(BOOKING_JOBS)))
+def test_no_trade_gets_the_id_of_a_deleted_one(spark, tmp_path, out_dir, jobs):
+    ordered_in = 1 + jobs.index(orders.settle_orders)
+    sent = [order("buy", 3, 7, portfolio_id=ordered_in), deletion(1)]
+    entered = {"transaction_type": "buy", "quantity": 3, "price": 7}
+    entered |= {"transaction_date": "2024-06-10T10:00"}
+    forms = [{"portfolio_id": 3 - ordered_in, "trade": entered}]
+    assets = [{"symbol": sent[0]["trade"]["symbol"]}]
+    stored = {"app_users": [{"balance": 50}], "portfolios": [{}, {}], "assets": assets}
+    landed = land(tmp_path, web_requests=sent, trade_forms=forms, **stored)
+    for job in (jobs[0], portfolios.apply_portfolio_changes, jobs[1]):
+        job(spark, landed, out_dir)
+    assert streams.stream_positions(spark, landed, out_dir).collect() == [(2, 1, 1, 3, 7)]
+
+
 def test_a_small_batch_writes_only_its_own_positions(spark, sample_dir, tmp_path, out_dir):
     stored = read(sample_dir, "trades")
     landed = land(tmp_path, trades=stored)

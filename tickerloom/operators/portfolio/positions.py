@@ -77,9 +77,11 @@ def net_positions(trades: DataFrame) -> DataFrame:
     return as_positions(position_totals(trades))
 
 
-def with_trade_ids(rows: DataFrame, identity: str, totals: DataFrame) -> DataFrame:
-    """Give each row a `trade_id` that none of the trades behind `totals` has."""
-    return with_new_ids(rows, "trade_id", identity, totals.select(F.explode("used_ids")))
+def with_trade_ids(
+    rows: DataFrame, identity: str, totals: DataFrame, *retired: DataFrame
+) -> DataFrame:
+    """Give each row a `trade_id` that no trade behind `totals` has, and none that is `retired`."""
+    return with_new_ids(rows, "trade_id", identity, totals.select(F.explode("used_ids")), *retired)
 
 
 def with_owner(rows: DataFrame, portfolios: DataFrame) -> DataFrame:

@@ -62,11 +62,15 @@ def only_booked(settled: DataFrame) -> DataFrame:
 
 
 def booked_trades(
-    settled: DataFrame, totals: DataFrame, assets: DataFrame, zone: str = LOCAL_ZONE
+    settled: DataFrame,
+    totals: DataFrame,
+    assets: DataFrame,
+    *retired_ids: DataFrame,
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """The booked orders with the fields of a trade, dated at local midnight of their trade date."""
     booked = lookup(only_booked(settled), assets_by_symbol(assets, "asset_id"), "symbol")
-    return with_trade_ids(booked, "request_id", totals).withColumns(
+    return with_trade_ids(booked, "request_id", totals, *retired_ids).withColumns(
         {
             "transaction_type": F.col("side"),
             "total_amount": trade_value(),

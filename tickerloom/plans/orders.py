@@ -20,6 +20,7 @@ from tickerloom.plans.journals import unapplied_forms, unapplied_requests
 from tickerloom.schemas import TRADE_SIDES
 from tickerloom.session import checkpoint, side_by_side
 from tickerloom.sources.warehouse import Warehouse, Write, append, replace, upsert
+from tickerloom.streaming.positions import REMOVED_TRADES
 
 SETTLED_TABLE = "settled_orders"
 FORMS_JOURNAL = "judged_trade_forms"
@@ -86,7 +87,8 @@ def book_manual_trades(spark: SparkSession, data_dir: str, out_dir: str | None =
     totals = checkpoint(positions.position_totals(trades))
 
     booked = settlement.only_booked(judged)
-    new_trades = shaped_like(positions.with_trade_ids(booked, "form_id", totals), trades)
+    numbered = positions.with_trade_ids(booked, "form_id", totals, *_retired_ids(tables))
+    new_trades = shaped_like(numbered, trades)
     outcomes = judged.select("form_id", *positions.POSITION_KEY, "outcome")
     outcomes = outcomes.join(positions_after(booked, totals), "form_id", "left")
     tables.commit(
@@ -119,7 +121,8 @@ def book_orders(tables: Warehouse, as_of: datetime, rebuild: bool = False) -> No
         lambda: tables.take_in("app_users") if largest else None,
     )
     all_assets = assets.unionByName(new_assets)
-    new_trades = shaped_like(settlement.booked_trades(settled, totals, all_assets), trades)
+    booked = settlement.booked_trades(settled, totals, all_assets, *_retired_ids(tables))
+    new_trades = shaped_like(booked, trades)
     wallets = add_to_wallets(senders, settlement.cash_changes(settled))
     tables.commit(
         {
@@ -132,6 +135,11 @@ def book_orders(tables: Warehouse, as_of: datetime, rebuild: bool = False) -> No
     )
 
 
+def _retired_ids(tables: Warehouse) -> list[DataFrame]:
+    """The ids of removed trades. The streams would take a new trade with one for a redelivery."""
+    return [tables[REMOVED_TRADES].select("trade_id")] if REMOVED_TRADES in tables else []
+
+
 def _validated(tables: Warehouse) -> DataFrame:
     return orders.validate_orders(tables["web_requests"], tables["portfolios"], tables["assets"])
 
