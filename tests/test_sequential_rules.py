@@ -90,6 +90,30 @@ def test_only_slices_whose_guess_fails_are_decided_again(spark, configure, slice
     assert len(slices_decided) <= 4 and slices_decided[1] < slices_decided[0]
 
 
+def test_only_the_decisions_of_hot_keys_are_stored(spark, configure, monkeypatch):
+    stored_keys, store = set(), cover.checkpoint
+
+    def recording(rows):
+        stored = store(rows)
+        if "covered" in stored.columns:
+            stored_keys.update(column(stored, "key", "step"))
+        return stored
+
+    monkeypatch.setattr(cover, "checkpoint", recording)
+    configure(GROUP_ROWS_SETTING, 100)
+    trades = [(1, 0, 10**6, 9), *random_trades(900)]
+    assert decided(spark, trades, 10**5, 1000) == replayed(trades, 10**5, 1000)
+    assert stored_keys == {1, None}
+
+
+def test_a_few_missed_guesses_do_not_copy_the_hot_rows(spark, configure, monkeypatch):
+    monkeypatch.setattr(cover, "_stored_by_slice", lambda rows: pytest.fail("copied"))
+    configure(GROUP_ROWS_SETTING, 100)
+    calm = [(1, 0, 1, 1), (1, 0, -1, 1)] * 100
+    trades = [(1, 1, 5, 1), *calm, (1, 1, -6, 1), *calm, (2, 1, -2, 1)]
+    assert decided(spark, trades, 100, 1) == replayed(trades, 100, 1)
+
+
 class FailingAtFirst(books.Bookkeeper):
     def decide(self, batches):
         for batch in super().decide(batches):

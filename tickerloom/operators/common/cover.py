@@ -9,6 +9,7 @@ hold. Summing the changes of the slices before it gives a better guess, and only
 misses that are decided again. Every round makes each key's first such slice final, so the result
 is that of one pass in order. A few refusals take a round or two. A key that stays at the edge of
 its cover throughout takes a round per slice, since each decision then does depend on the last.
+All other keys take no part in this: their rows are decided once, and nothing is joined to them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from tickerloom.session import checkpoint, scratch_dir
 # A task sorts and decides this many rows in a few seconds, about what slicing them would cost.
 SMALL_GROUP_ROWS = 1_000_000
 SLICES_AT_LIMIT = 4
+# Storing the hot rows by slice costs several scans of them, so it waits until rounds pile up.
+ROUNDS_BEFORE_STORING = 3
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,11 @@ def apply_if_covered(
     A refused row changes no account. `order` must not tie. Pass `largest` if you know that no key
     has more rows.
     """
-    rows = rows.withColumns({name: _as_struct(rows, leg) for name, leg in legs.items()})
     slicing = None
     if may_be_hot(rows.sparkSession, largest, SMALL_GROUP_ROWS):
         rows = checkpoint(rows)
         slicing = plan_slices(rows, [key], order, SMALL_GROUP_ROWS, SLICES_AT_LIMIT)
+    rows = rows.withColumns({name: _as_struct(rows, leg) for name, leg in legs.items()})
     names = list(legs)
     if slicing is None:
         return _with_balances(_decide(rows, [key], order, names), names)
@@ -73,14 +76,14 @@ def apply_if_covered(
         return _decide(undecided, [key, SLICE], order, names).withColumn(GROUP, F.struct(key))
 
     # The first guess is that a slice opens like its key.
-    guessed = checkpoint(decide(slicing.assign(rows)))
-    hot = slicing.hot_rows(guessed).withColumn(GROUP, F.struct(key))
-    carries, missed = _speculate(hot, decide, names)
+    guessed = checkpoint(decide(slicing.assign(slicing.hot_rows(rows))))
+    carries, missed = _speculate(guessed, decide, names)
     opened, is_missed = _with_carries(guessed, carries, names), F.col(SLICE).isin(missed)
     shifted = {f"{name}_after": F.col(f"{name}_after") + F.col(name)["carried"] for name in names}
     standing = opened.where(~is_missed).withColumns(shifted)
     decided = standing.unionByName(decide(opened.where(is_missed))) if missed else standing
-    return _with_balances(decided, names).drop(GROUP, SLICE)
+    ordinary = _decide(slicing.ordinary_rows(rows), [key], order, names)
+    return _with_balances(ordinary.unionByName(decided.drop(GROUP, SLICE)), names)
 
 
 def _as_struct(rows: DataFrame, leg: Leg) -> Column:
@@ -130,7 +133,9 @@ def _speculate(
         # Guessing ever more rarely bounds the work that is wasted where no guess holds.
         reach = None if round_number.bit_count() == 1 else 1
         due = [number for slices in stale for number in slices[:reach]]
-        hot, is_due = hot if missed else _stored_by_slice(hot), F.col(SLICE).isin(due)
+        if round_number == ROUNDS_BEFORE_STORING + 1:
+            hot = _stored_by_slice(hot)
+        is_due = F.col(SLICE).isin(due)
         again = decide(_with_carries(hot.where(is_due), guesses, legs))
         reports = carries.where(~is_due).drop("carried").union(_reports(again, legs))
         missed.update(due)
