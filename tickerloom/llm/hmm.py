@@ -16,7 +16,9 @@ import numpy as np
 
 from tickerloom.llm.arrays import bounds_of, portions, ranges, rows_of
 
-SEGMENT_SYMBOLS = 2048
+# A transfer matrix costs more than both recursions, so texts are cut only where too few of them
+# would otherwise run side by side.
+SEGMENT_SYMBOLS = 4096
 
 # The backward pass needs every forward step, so training holds this many symbols at a time.
 _SYMBOLS_AT_ONCE = 2**18
@@ -137,30 +139,35 @@ class HiddenMarkovModel:
             yield from finished.T
 
     def _forward(
-        self, symbols: np.ndarray, cut: _Segments
+        self, symbols: np.ndarray, cut: _Segments, scale_every: int = 1
     ) -> tuple[list[slice], np.ndarray, np.ndarray, np.ndarray]:
         """The rows of each step, and for every row its symbol, scaled alphas and scale.
 
         A step has a row for each segment that is still running, and those are the first ones.
+        The scales multiply to a segment's likelihood only if every step is scaled.
         """
         running = np.array(_running(cut.lengths))
         steps = [slice(*ends) for ends in pairwise(bounds_of(running).tolist())]
         segments = ranges(np.zeros_like(running), running)
         seen = symbols[cut.starts[segments] + rows_of(bounds_of(running))].astype(np.intp)
         alphas = np.ascontiguousarray(self.emissions.T).take(seen, axis=0)
-        scales, ones = np.empty((len(seen), 1)), np.ones((len(self.initial), 1))
+        scales, ones = np.ones((len(seen), 1)), np.ones((len(self.initial), 1))
         predicted = cut.behind
-        for step in steps:
+        for number, step in enumerate(steps):
             alpha = alphas[step]
             alpha *= predicted[: len(alpha)]
-            alpha /= alpha.dot(ones, scales[step])
+            if number % scale_every == 0:
+                alpha /= alpha.dot(ones, scales[step])
             predicted = alpha.dot(self.transitions)
         return steps, seen, alphas, scales[:, 0]
 
     def _forward_backward(self, symbols: np.ndarray, cut: _Segments) -> np.ndarray:
-        """Going back, each state's posterior over its prediction stands in for the betas."""
+        """Going back, each state's posterior over its prediction stands in for the betas.
+
+        That ratio cancels the alphas' scale, so they are scaled just often enough not to underflow.
+        """
         states, symbol_count = self.emissions.shape
-        steps, seen, chances, _ = self._forward(symbols, cut)
+        steps, seen, chances, _ = self._forward(symbols, cut, _STEPS_UNSCALED)
         last_rows = np.array([step.start for step in steps])[cut.lengths - 1]
         last_rows += np.arange(len(last_rows))
         lasts, closing = chances[last_rows], cut.ahead @ self.transitions.T
