@@ -47,6 +47,7 @@ def test_result(spark, data_dir, recorded_plans, name):
         "search_symbols",
         "stream_intraday_signals",
         "stream_positions",
+        "void_double_submits",
         "wallet_statement",
     ],
 )

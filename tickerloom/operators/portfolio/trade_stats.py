@@ -17,6 +17,7 @@ from tickerloom.operators.portfolio.positions import (
 )
 from tickerloom.session import checkpoint
 
+TRADE_TERMS = (*POSITION_KEY, "transaction_type", "quantity", "price", "transaction_date")
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Below this, an amount in cents has at most 15 digits and survives a trip through a double.
 _EXACT_AS_DOUBLE = 10**13
@@ -98,15 +99,14 @@ def double_submits(trades: DataFrame) -> DataFrame:
 
     Trades are copies if they agree in position, side, quantity, price and time.
     """
-    terms = (*POSITION_KEY, "transaction_type", "quantity", "price", "transaction_date")
     copies = F.col("copies")
     return (
-        trades.groupBy(*terms)
+        trades.groupBy(*TRADE_TERMS)
         .agg(F.min("trade_id").alias("trade_id"), (F.count("*") - 1).alias("copies"))
         .where(copies > 0)
         .select(
             "trade_id",
-            *terms,
+            *TRADE_TERMS,
             copies,
             (copies * position_effects()["net_quantity"]).alias("excess_quantity"),
         )

@@ -1,16 +1,20 @@
-"""Jobs that list and summarise booked trades."""
+"""Jobs that list, summarise and correct booked trades."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.portfolio import positions, trade_lists, trade_stats
+from tickerloom.operators.portfolio import positions, trade_lists, trade_stats, voids
 from tickerloom.operators.portfolio.lots import matched_lots
 from tickerloom.schemas import MONEY
-from tickerloom.sources.warehouse import Warehouse
+from tickerloom.session import checkpoint
+from tickerloom.sources.warehouse import Warehouse, append, delete, upsert
+from tickerloom.streaming.balances import VOIDED_TRADES
+from tickerloom.streaming.positions import REMOVED_TRADES
 
 
 def position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,3 +110,37 @@ def double_submitted_trades(
 ) -> DataFrame:
     """Find trades booked again under new ids; unlike cash requests, trades have no repeat guard."""
     return trade_stats.double_submits(Warehouse(spark, data_dir, out_dir)["trades"])
+
+
+def void_double_submits(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    spared_ids: Sequence[int] = (),
+) -> DataFrame:
+    """Take the copies of double-submitted trades out of the ledger, positions and live balances.
+
+    The first of each order stays, and so do `spared_ids`: review `double_submitted_trades` first,
+    as a user may have meant the same trade twice. The copies go to the journals `removed_trades`
+    and `voided_trades`, by which the streams retract and refund them. Stored wallet balances stay,
+    since a trade does not tell whether it moved them. Returns each position that this run has
+    corrected, as it now stands.
+    """
+    tables, key = Warehouse(spark, data_dir, out_dir), list(positions.POSITION_KEY)
+    # The journals must name the very trades that go, also if a file lands meanwhile.
+    tables.take_in("trades")
+    voided = checkpoint(voids.surplus_copies(tables["trades"], spared_ids))
+    staying = tables.rows_for("trades", voided, key).join(voided, "trade_id", "left_anti")
+    corrected = checkpoint(positions.net_positions(staying))
+    writes = {
+        "trades": delete(voided.select("portfolio_id", "trade_id")),
+        REMOVED_TRADES: append(voided),
+        VOIDED_TRADES: append(voided),
+    }
+    if "positions" in tables:
+        valued = positions.mark_to_market(corrected, tables["assets"])
+        owned = positions.with_owner(valued, tables["portfolios"])
+        writes["positions"] = upsert(positions.positions_table(owned), key)
+    tables.commit(writes)
+    return voids.refunds(voided).join(corrected, key)

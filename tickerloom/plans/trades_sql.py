@@ -1,6 +1,8 @@
 """What the jobs in `trades` return, as DuckDB SQL."""
 
+from tickerloom.operators.common.changes import OWN_IDS_FROM
 from tickerloom.plans.common_sql import local_time, total, unit_price
+from tickerloom.plans.portfolios_sql import TRADE_SUMS
 
 _ENRICHED = "trades JOIN portfolios USING (portfolio_id) JOIN assets USING (asset_id)"
 _NEWEST_FIRST = "ORDER BY transaction_date DESC, trade_id DESC"
@@ -61,6 +63,27 @@ WINDOW alike AS (
 QUALIFY copies > 0 AND trade_id = min(trade_id) OVER alike
 """
 
+VOID_DOUBLE_SUBMITS = f"""
+WITH judged AS (
+    SELECT *, trade_id < {OWN_IDS_FROM} AND trade_id > min(trade_id) OVER (
+                  PARTITION BY portfolio_id, asset_id, transaction_type, quantity, price,
+                               transaction_date) AS is_copy
+    FROM trades
+),
+refunds AS (
+    SELECT portfolio_id, asset_id, count(*) AS voided_trades,
+           sum(if(transaction_type = 'buy', 1, -1) * quantity::BIGINT * {total("price")}) AS refund
+    FROM judged WHERE is_copy GROUP BY ALL
+),
+sums AS (
+    SELECT portfolio_id, asset_id, count(*) AS trade_count, {TRADE_SUMS}
+    FROM judged WHERE NOT is_copy GROUP BY ALL
+)
+SELECT portfolio_id, asset_id, voided_trades, refund, trade_count, quantity,
+       {unit_price("spent", "bought")} AS average_price
+FROM refunds JOIN sums USING (portfolio_id, asset_id)
+"""
+
 FACET_TRADES = f"""
 SELECT period, trade_id, transaction_type, symbol, type AS asset_type,
        portfolios.name AS portfolio_name, quantity, price, total_amount, transaction_date
