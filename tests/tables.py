@@ -10,11 +10,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.schemas import TABLES
+from tickerloom.sources.warehouse import Warehouse
 
 START = datetime(2024, 6, 10, tzinfo=UTC)
 FIRST_DAY = date(2024, 1, 1)
@@ -84,6 +85,12 @@ def column(frame: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows_of(frame.orderBy(*order or frame.columns[:1]))]
 
 
+def last_written(spark: SparkSession, landed: str, out_dir: str, table: str) -> DataFrame:
+    """All that the latest commit has written of a table."""
+    version = Warehouse(spark, landed, out_dir).version
+    return spark.read.parquet(f"{out_dir}/commits/{version:08d}/tables/{table}")
+
+
 def minutes(count: float) -> datetime:
     """An instant shortly after `START`."""
     return START + timedelta(minutes=count)

@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import column, land, minutes, order, read, rows_of
+from tests.tables import column, land, last_written, minutes, order, read, rows_of
 from tickerloom.operators.common.hot_groups import GROUP_ROWS_SETTING
 from tickerloom.plans import cycles, orders, portfolios, streams
 from tickerloom.sources.warehouse import Warehouse
@@ -19,12 +19,6 @@ def deletion(portfolio_id):
     return {"action": "portfolio_delete", "portfolio_id": portfolio_id}
 
 
-def last_written(spark, landed, out_dir, table):
-    """All that the latest commit has written of a table."""
-    version = Warehouse(spark, landed, out_dir).version
-    return spark.read.parquet(f"{out_dir}/commits/{version:08d}/tables/{table}")
-
-
 def test_positions_equal_a_rebuild_after_deletes_and_after_a_replay(spark, sample_dir, tmp_path):
     ledger_dir = f"{tmp_path}/ledger"
     before = streams.stream_positions(spark, sample_dir, ledger_dir).count()

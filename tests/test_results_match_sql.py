@@ -45,8 +45,11 @@ def test_result(spark, data_dir, recorded_plans, name):
         "price_snapshots",
         "realized_gains",
         "search_symbols",
+        "stream_deposit_matches",
         "stream_intraday_signals",
+        "stream_portfolio_values",
         "stream_positions",
+        "stream_valuations",
         "void_double_submits",
         "wallet_statement",
     ],

@@ -24,6 +24,7 @@ STREAMS = [
     (streams.stream_wallet_balances, streams_sql.STREAM_WALLET_BALANCES, ["cash_txns", "trades"]),
     (streams.stream_duplicate_guard, streams_sql.STREAM_DUPLICATE_GUARD, ["web_requests"]),
     (streams.stream_portfolio_values, streams_sql.STREAM_PORTFOLIO_VALUES, ["quote_board"]),
+    (streams.stream_valuations, streams_sql.STREAM_VALUATIONS, ["trades", "quote_board", "assets"]),
     (streams.stream_intraday_signals, streams_sql.STREAM_INTRADAY_SIGNALS, ["quote_board"]),
     (
         streams.stream_deposit_matches,

@@ -14,9 +14,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import total
 from tickerloom.plans.inputs import vendor_closes
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming import balances, deposits, intraday, positions, repeats, values
+from tickerloom.streaming import (
+    balances,
+    deposits,
+    intraday,
+    positions,
+    repeats,
+    valuations,
+    values,
+)
 from tickerloom.streaming.runner import MAX_FILES, trigger_for
 
 
@@ -82,7 +91,28 @@ def stream_portfolio_values(
     """Revalue all portfolios as price board rows arrive."""
     tables = Warehouse(spark, data_dir, out_dir)
     _run(values.start_value_stream, tables, ledger_dir, max_files, follow)
-    return tables[values.VALUES_TABLE]
+    return values.VALUES.current(tables)
+
+
+def stream_valuations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ledger_dir: str | None = None,
+    max_files: int = MAX_FILES,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep portfolios' value, cost and profit current as trades, prices and assets change.
+
+    An asset counts at its symbol's latest board price, else at its stored one. `live_positions`
+    counts the non-zero positions with a board price. A portfolio has a row while it has trades in
+    a known asset, so a deleted one goes, and a trade whose asset has not landed waits for it.
+    """
+    tables = Warehouse(spark, data_dir, out_dir)
+    _run(valuations.start_valuation_stream, tables, ledger_dir, max_files, follow)
+    profit = total(F.col("total_value") - F.col("total_cost"))
+    return valuations.VALUATIONS.current(tables).withColumn("profit", profit)
 
 
 def stream_deposit_matches(
@@ -97,7 +127,7 @@ def stream_deposit_matches(
     """Confirm deposit claims as claims and bank statement pages arrive, whichever comes first."""
     tables = Warehouse(spark, data_dir, out_dir)
     _run(deposits.start_match_stream, tables, ledger_dir, max_files, follow)
-    matches = tables[deposits.MATCHES_TABLE]
+    matches = deposits.MATCHES.current(tables)
     return matches.select("request_id", "code", "status", "page_id", "position", "paid")
 
 

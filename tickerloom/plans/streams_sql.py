@@ -34,19 +34,32 @@ SELECT request_id, user_id, accepted_id = request_id AS accepted,
 FROM candidates JOIN guarded USING (request_id)
 """
 
-STREAM_PORTFOLIO_VALUES = f"""
-WITH {POSITIONS},
+LIVE_PRICES = f"""
 prices AS (
     SELECT listing.symbol AS symbol, {money("match.match_price")} AS price
     FROM quote_board WHERE price IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY listing.symbol ORDER BY polled_at DESC, row_seq) = 1
-)
+)"""
+
+STREAM_PORTFOLIO_VALUES = f"""
+WITH {POSITIONS}, {LIVE_PRICES}
 SELECT portfolio_id, {total("sum(quantity * coalesce(price, current_price))")} AS total_value,
        count(price) FILTER (quantity <> 0) AS live_positions
 FROM portfolios LEFT JOIN positions USING (portfolio_id) LEFT JOIN prices USING (symbol)
 GROUP BY portfolio_id
 """
 
+STREAM_VALUATIONS = f"""
+WITH held AS ({STREAM_POSITIONS}), {LIVE_PRICES}
+SELECT portfolio_id, count(*) AS position_count,
+       count(price) FILTER (quantity <> 0) AS live_positions,
+       {total("sum(quantity * coalesce(price, current_price))")} AS total_value,
+       {total("sum(quantity * average_price)")} AS total_cost,
+       total_value - total_cost AS profit
+FROM held JOIN assets USING (asset_id) LEFT JOIN prices USING (symbol)
+GROUP BY portfolio_id
+"""
+
 STREAM_DEPOSIT_MATCHES = f"""
 WITH {CLAIMS}
 SELECT request_id, code,

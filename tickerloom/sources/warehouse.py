@@ -31,7 +31,15 @@ from tickerloom.sources.partitions import PART, UNSORTED, Partitioning
 log = logging.getLogger(__name__)
 
 # Streams and recurring jobs read the rows that commits added to these tables, however long ago.
-FOLLOWED_TABLES = ("trades", "cash_txns", "portfolios", "quote_board", "bank_statement", "bars")
+FOLLOWED_TABLES = (
+    "trades",
+    "cash_txns",
+    "portfolios",
+    "assets",
+    "quote_board",
+    "bank_statement",
+    "bars",
+)
 
 _KIND = "written_as"
 

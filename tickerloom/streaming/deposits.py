@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.columns import is_true
 from tickerloom.operators.cash.statement import (
     LINE_KEY,
     claim_fields,
@@ -15,17 +14,22 @@ from tickerloom.operators.cash.statement import (
     payments,
     statement_lines,
 )
-from tickerloom.operators.common.keyed import lookup, pick_first
+from tickerloom.operators.common.keyed import lookup
 from tickerloom.operators.common.requests import with_action
 from tickerloom.schemas import MONEY
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, upsert
-from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stream, table_stream, unless_empty
+from tickerloom.sources.warehouse import Warehouse, Write
+from tickerloom.streaming.change_logs import ChangeLog
+from tickerloom.streaming.runner import MAX_FILES, Trigger, start_stateful_stream, table_stream
 
-PAYMENTS_TABLE = "first_payments"
-PAYMENTS_SCHEMA = f"code string, page_id bigint, position int, paid {MONEY}"
-MATCHES_TABLE = "claim_matches"
-MATCHES_SCHEMA = f"request_id bigint, claimed {MONEY}, status string, {PAYMENTS_SCHEMA}"
+PAYMENTS = ChangeLog(
+    "first_payments", ["code"], f"code string, page_id bigint, position int, paid {MONEY}"
+)
+MATCHES = ChangeLog(
+    "claim_matches",
+    ["code", "request_id"],
+    f"request_id bigint, claimed {MONEY}, status string, {PAYMENTS.columns}",
+)
 
 _CLAIM = ("request_id", "code", "claimed")
 _PAYMENT = ("code", *LINE_KEY, "paid")
@@ -37,33 +41,26 @@ def start_match_stream(
     """Keep a status for every claim that has a code.
 
     A stream-to-stream join would need a time limit and could not revise a match when an earlier
-    page turns up. So both sides are kept as tables: the claims, and the first payment per code.
+    page turns up. So both sides are kept as logs: the claims, and the first payment per code.
     """
     requests = with_action(table_stream(ledger, "web_requests", max_files), "verify_deposit")
     claims = requests.select("request_id", *claim_fields()).where(has_code())
     paid = payments(statement_lines(table_stream(ledger, "bank_statement", max_files)))
-    tables.create_if_absent({PAYMENTS_TABLE: PAYMENTS_SCHEMA, MATCHES_TABLE: MATCHES_SCHEMA})
+    tables.create_if_absent(PAYMENTS.schemas | MATCHES.schemas)
     arrivals = claims.unionByName(paid, allowMissingColumns=True)
-    return start_stream("matches", arrivals, tables, unless_empty(apply_arrivals), trigger)
+    return start_stateful_stream("matches", arrivals, tables, match_arrivals, trigger)
+
 
+def match_arrivals(tables: Warehouse, arrivals: DataFrame, batch_id: int) -> dict[str, Write]:
+    """The writes of the new claims, and of the logged ones whose code got an earlier payment."""
+    arrivals, is_claim = checkpoint(arrivals), F.col("request_id").isNotNull()
+    paid = arrivals.where(~is_claim).select(*_PAYMENT)
+    earlier = PAYMENTS.outranking(tables, paid, *map(F.bitwise_not, LINE_KEY))
+    first = PAYMENTS.updated(tables, earlier, among=arrivals.where(is_claim).select("code"))
 
-def apply_arrivals(tables: Warehouse, arrivals: DataFrame) -> None:
-    """Match the new claims, and again those stored claims whose code got an earlier payment."""
-    is_claim = F.col("request_id").isNotNull()
-    stored = tables.rows_for(PAYMENTS_TABLE, arrivals, "code")
-    earlier = checkpoint(
-        pick_first(arrivals.where(~is_claim).select(*_PAYMENT), "code", *LINE_KEY)
-        .join(stored.select("code", F.struct(*LINE_KEY).alias("stored_line")), "code", "left")
-        .where(~is_true(F.col("stored_line") <= F.struct(*LINE_KEY)))
-        .select(*_PAYMENT)
-    )
-    first = stored.join(earlier, "code", "left_anti").unionByName(earlier)
-    reopened = tables.rows_for(MATCHES_TABLE, earlier, "code").select(*_CLAIM)
-    claims = arrivals.where(is_claim).select(*_CLAIM).unionByName(reopened).distinct()
+    claims = arrivals.where(is_claim).select(*_CLAIM).distinct()
+    repeated = tables.rows_for(MATCHES.name, claims, MATCHES.key)
+    reopened = MATCHES.current(tables, earlier.select("code")).select(*_CLAIM)
+    claims = claims.join(repeated, "request_id", "left_anti").unionByName(reopened)
     matches = lookup(claims, first, "code").withColumn("status", match_status("waiting"))
-    tables.commit(
-        {
-            PAYMENTS_TABLE: upsert(earlier, "code"),
-            MATCHES_TABLE: upsert(matches, ["code", "request_id"]),
-        }
-    )
+    return PAYMENTS.record(tables, earlier, batch_id) | MATCHES.record(tables, matches, batch_id)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickerloom.operators.market.quotes import board_rows
@@ -68,6 +69,13 @@ def change_stream(
     return stream_matching(ledger.spark, pattern, schema or TABLES[name], max_files)
 
 
+def version_stream(ledger: Warehouse, name: str, max_files: int = MAX_FILES) -> DataFrame:
+    """`table_stream` with each row's `version`: the commit that wrote it, or 0 if it landed."""
+    commit = F.regexp_extract(F.input_file_name(), r".*/commits/(\d+)/tables/", 1).cast("bigint")
+    landed = landed_stream(ledger, name, max_files).withColumn("version", F.lit(0))
+    return landed.union(change_stream(ledger, name, max_files).withColumn("version", commit))
+
+
 def board_stream(ledger: Warehouse, max_files: int = MAX_FILES) -> DataFrame:
     """The price board's rows, in whichever layout they land."""
     layout = ddl_of(ledger.as_delivered("quote_board")[0])
@@ -87,11 +95,6 @@ def start_stream(
     return _start(name, writer, tables, trigger)
 
 
-def unless_empty(apply_batch: ApplyBatch) -> ApplyBatch:
-    """Skip the batches in which no row is left."""
-    return lambda tables, batch: None if batch.isEmpty() else apply_batch(tables, batch)
-
-
 def start_stateful_stream(
     name: str,
     changes: DataFrame,

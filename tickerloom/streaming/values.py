@@ -1,4 +1,4 @@
-"""Revaluing portfolios as price board rows arrive."""
+"""Revaluing fixed holdings as price board rows arrive."""
 
 from __future__ import annotations
 
@@ -6,36 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.columns import is_true
 from tickerloom.functions.numbers import to_money
-from tickerloom.operators.common.keyed import lookup, pick_last, with_sums
+from tickerloom.operators.common.keyed import lookup, with_sums
 from tickerloom.operators.market.quotes import recency
 from tickerloom.operators.portfolio.positions import valued_positions
-from tickerloom.schemas import MONEY
+from tickerloom.schemas import MONEY, TOTAL
 from tickerloom.session import checkpoint
-from tickerloom.sources.warehouse import Warehouse, upsert
-from tickerloom.streaming.increments import added_to
-from tickerloom.streaming.runner import MAX_FILES, Trigger, board_stream, start_stream, unless_empty
+from tickerloom.sources.warehouse import Warehouse, Write, upsert
+from tickerloom.streaming.change_logs import ChangeLog
+from tickerloom.streaming.increments import summed
+from tickerloom.streaming.runner import MAX_FILES, Trigger, board_stream, start_stateful_stream
 
 EXPOSURES_TABLE = "price_exposures"
-VALUES_TABLE = "live_portfolio_values"
-PRICES_TABLE = "live_prices"
-PRICES_SCHEMA = f"symbol string, polled_at timestamp, row_seq bigint, price {MONEY}"
+VALUES = ChangeLog(
+    "live_portfolio_values",
+    ["portfolio_id"],
+    f"portfolio_id bigint, total_value {TOTAL}, live_positions bigint",
+)
+PRICES = ChangeLog(
+    "live_prices", ["symbol"], f"symbol string, polled_at timestamp, row_seq bigint, price {MONEY}"
+)
 
 
 def start_value_stream(
     tables: Warehouse, ledger: Warehouse, trigger: Trigger, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep live prices and portfolio values current. Holdings are fixed at the first start."""
-    if VALUES_TABLE not in tables:
+    if VALUES.name not in tables:
         _value_at_stored_prices(tables, ledger)
-    tables.create_if_absent({PRICES_TABLE: PRICES_SCHEMA})
-    prices = (
-        board_stream(ledger, max_files)
-        .select("symbol", "polled_at", "row_seq", to_money("match_price").alias("price"))
-        .dropna()
-    )
-    return start_stream("values", prices, tables, unless_empty(apply_prices), trigger)
+    tables.create_if_absent(PRICES.schemas)
+    prices = price_stream(ledger, max_files)
+    return start_stateful_stream("values", prices, tables, move_values, trigger)
+
+
+def price_stream(ledger: Warehouse, max_files: int = MAX_FILES) -> DataFrame:
+    """The board's rows that have a symbol and a price that fits as money."""
+    price = to_money("match_price").alias("price")
+    return board_stream(ledger, max_files).select("symbol", "polled_at", "row_seq", price).dropna()
 
 
 def _value_at_stored_prices(tables: Warehouse, ledger: Warehouse) -> None:
@@ -49,27 +56,21 @@ def _value_at_stored_prices(tables: Warehouse, ledger: Warehouse) -> None:
     values = with_sums(
         ids, exposures, "portfolio_id", total_value=F.col("value"), live_positions=F.lit(0)
     )
-    tables.commit(
-        {
-            EXPOSURES_TABLE: upsert(exposures, ["symbol", "portfolio_id"]),
-            VALUES_TABLE: upsert(values, "portfolio_id"),
-        }
-    )
+    by_symbol = upsert(exposures, ["symbol", "portfolio_id"])
+    tables.commit({EXPOSURES_TABLE: by_symbol} | VALUES.opening(values))
 
 
-def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
-    """Store the prices that are newer than the known ones and move their holders' values.
+def move_values(tables: Warehouse, prices: DataFrame, batch_id: int) -> dict[str, Write]:
+    """The writes of the prices that are newer than the known ones, and of their holders' values.
 
-    Only portfolios that hold a repriced symbol are written. Prices and values commit together,
-    so replayed rows, like late rows of old polls, are never newer and move nothing.
+    A poll that repeats the known price moves no portfolio, and neither does a late row of an old
+    poll.
     """
-    known = tables.rows_for(PRICES_TABLE, prices, "symbol").select(
-        "symbol", F.struct(*recency()).alias("known_as_of"), F.col("price").alias("known_price")
-    )
+    newer = PRICES.outranking(tables, checkpoint(prices), *recency())
+    known = PRICES.current(tables, newer.select("symbol"))
     moves = checkpoint(
-        pick_last(prices, "symbol", *recency())
-        .join(known, "symbol", "left")
-        .where(~is_true(F.struct(*recency()) <= F.col("known_as_of")))
+        newer.join(known.select("symbol", F.col("price").alias("known_price")), "symbol", "left")
+        .where(~F.col("price").eqNullSafe(F.col("known_price")))
     )
     move = F.col("price") - F.coalesce("known_price", "current_price")
     effects = checkpoint(
@@ -80,10 +81,5 @@ def apply_prices(tables: Warehouse, prices: DataFrame) -> None:
             F.count_if(F.col("known_price").isNull()).alias("live_positions"),
         )
     )
-    values = added_to(tables, VALUES_TABLE, effects, "portfolio_id")
-    tables.commit(
-        {
-            PRICES_TABLE: upsert(moves.select(*prices.columns), "symbol"),
-            VALUES_TABLE: upsert(values, "portfolio_id"),
-        }
-    )
+    values = summed(VALUES.current(tables, effects.select("portfolio_id")), effects, "portfolio_id")
+    return PRICES.record(tables, newer, batch_id) | VALUES.record(tables, values, batch_id)
