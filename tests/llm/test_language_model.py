@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
 from tests.tables import rows_of
-from tickerloom.llm import language_model
+from tickerloom.llm import hmm, language_model
 from tickerloom.llm.arrays import bounds_of
 from tickerloom.llm.hmm import HiddenMarkovModel
 from tickerloom.llm.language_model import score_documents
@@ -65,6 +65,33 @@ def test_cuts_change_nothing_in_long_sequences(model):
             assert measure(bounds, symbols, segment) == pytest.approx(uncut)
 
 
+def plain_counts(model, sequence):
+    """One sequence's expected counts, by the textbook recursions."""
+    emitted = model.emissions.T[sequence]
+    alphas, betas = np.empty_like(emitted), np.ones_like(emitted)
+    for at, chances in enumerate(emitted):
+        alphas[at] = chances * (alphas[at - 1] @ model.transitions if at else model.initial)
+        alphas[at] /= alphas[at].sum()
+    moves, emissions = np.zeros_like(model.transitions), np.zeros_like(model.emissions)
+    for at in reversed(range(1, len(sequence))):
+        onward = model.transitions * emitted[at] * betas[at]
+        betas[at - 1] = onward.sum(axis=1) / onward.sum()
+        moves += alphas[at - 1][:, None] * onward / (alphas[at - 1] @ onward).sum()
+    for symbol, alpha, beta in zip(sequence, alphas, betas):
+        emissions[:, symbol] += alpha * beta / (alpha @ beta)
+    return np.column_stack([alphas[0] * betas[0] / (alphas[0] @ betas[0]), moves, emissions])
+
+
+@pytest.mark.parametrize(("states", "held"), [(12, 2**19), (4, 600), (5, 600)])
+def test_counts_of_long_and_short_sequences_equal_the_plain_recursions(monkeypatch, states, held):
+    monkeypatch.setattr(hmm, "_SYMBOLS_AT_ONCE", held)
+    model = HiddenMarkovModel.random(states, np.arange(1, 31), seed=2)
+    bounds = bounds_of([hmm.SEGMENT_SYMBOLS + 1, 900, *[1, 2, 7] * 200])
+    symbols = np.random.default_rng(3).integers(30, size=bounds[-1])
+    expected = sum(plain_counts(model, own) for own in np.split(symbols, bounds[1:-1]))
+    assert model.expected_counts(bounds, symbols) == pytest.approx(expected, rel=1e-9)
+
+
 @pytest.mark.parametrize(("limit", "tied"), [(2048, 2047), (1, 0), (5000, 3000)])
 def test_equally_common_words_fill_the_symbols_that_are_left(spark, limit, tied):
     words = [b"w%04d" % number for number in range(3000)]

@@ -17,11 +17,14 @@ import numpy as np
 from tickerloom.llm.arrays import bounds_of, portions, ranges, rows_of
 
 # A transfer matrix costs more than both recursions, so texts are cut only where too few of them
-# would otherwise run side by side.
-SEGMENT_SYMBOLS = 4096
+# would otherwise run side by side. Its cost is per symbol, so those that are cut are cut small.
+SEGMENT_SYMBOLS = 2**14
+_CUT_SYMBOLS = 512
 
 # The backward pass needs every forward step, so training holds this many symbols at a time.
-_SYMBOLS_AT_ONCE = 2**18
+_SYMBOLS_AT_ONCE = 2**19
+# More segments side by side would save few calls, and push a step's rows out of the cache.
+_SEGMENTS_AT_ONCE = 512
 _TRANSFERS_AT_ONCE = 256
 _ROWS_IN_CACHE = 2048
 # So few factors cannot underflow.
@@ -44,6 +47,9 @@ class _Segments(NamedTuple):
     behind: np.ndarray
     ahead: np.ndarray
 
+    def only(self, some: slice | np.ndarray) -> _Segments:
+        return self._make(field[some] for field in self)
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -77,9 +83,9 @@ class HiddenMarkovModel:
     ) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
         cut = self._segments(bounds, symbols, segment)
-        totals = np.zeros(len(cut.starts))
-        for some in portions(cut.lengths, _SYMBOLS_AT_ONCE):
-            steps, *_, scales = self._forward(symbols, _Segments(*(field[some] for field in cut)))
+        totals, room = np.zeros(len(cut.starts)), self._room(cut)
+        for some in _side_by_side(cut.lengths):
+            steps, *_, scales = self._forward(symbols, cut.only(some), room)
             running = np.array([step.stop - step.start for step in steps])
             totals[some] = np.bincount(ranges(np.zeros_like(running), running), np.log10(scales))
         return np.bincount(cut.sequences, totals, len(bounds) - 1)
@@ -90,17 +96,19 @@ class HiddenMarkovModel:
         """Per state: how often it starts a sequence, moves to each state, and emits each symbol."""
         cut, states = self._segments(bounds, symbols, segment), len(self.initial)
         counts = np.zeros((states, 1 + states + self.emissions.shape[1]))
-        for some in portions(cut.lengths, _SYMBOLS_AT_ONCE):
-            counts += self._forward_backward(symbols, _Segments(*(field[some] for field in cut)))
+        room = self._room(cut)
+        for some in _side_by_side(cut.lengths):
+            counts += self._forward_backward(symbols, cut.only(some), room)
         return counts
 
     def _segments(self, bounds: np.ndarray, symbols: np.ndarray, segment: int) -> _Segments:
         """Cut the sequences, and carry the forward and backward vectors across every cut."""
-        pieces = -(-np.diff(bounds) // segment)
+        limits = np.where(np.diff(bounds) > segment, min(segment, _CUT_SYMBOLS), segment)
+        pieces = -(-np.diff(bounds) // limits)
         sequences = np.repeat(np.arange(len(pieces)), pieces)
-        starts = bounds[sequences] + segment * ranges(np.zeros_like(pieces), pieces)
+        starts = bounds[sequences] + limits[sequences] * ranges(np.zeros_like(pieces), pieces)
         left = bounds[sequences + 1] - starts
-        lengths, goes_on = np.minimum(left, segment), left > segment
+        lengths, goes_on = np.minimum(left, limits[sequences]), left > limits[sequences]
         opens = starts == bounds[sequences]
         longest_first = np.argsort(-lengths, kind="stable")
 
@@ -113,7 +121,12 @@ class HiddenMarkovModel:
         for own in np.flatnonzero(goes_on)[::-1]:
             ahead[own] = _normalised(transfers[own + 1] @ ahead[own + 1])
         fields = sequences, starts, lengths, opens, goes_on, behind, ahead
-        return _Segments(*(field[longest_first] for field in fields))
+        return _Segments(*fields).only(longest_first)
+
+    def _room(self, cut: _Segments) -> np.ndarray:
+        """Space for the alphas that are held at once. Reusing it saves mapping fresh pages."""
+        rows = max(min(cut.lengths.sum(), _SYMBOLS_AT_ONCE), cut.lengths.max(initial=0))
+        return np.empty((rows, len(self.initial)))
 
     def _transfers(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -139,7 +152,7 @@ class HiddenMarkovModel:
             yield from finished.T
 
     def _forward(
-        self, symbols: np.ndarray, cut: _Segments, scale_every: int = 1
+        self, symbols: np.ndarray, cut: _Segments, room: np.ndarray, scale_every: int = 1
     ) -> tuple[list[slice], np.ndarray, np.ndarray, np.ndarray]:
         """The rows of each step, and for every row its symbol, scaled alphas and scale.
 
@@ -150,7 +163,8 @@ class HiddenMarkovModel:
         steps = [slice(*ends) for ends in pairwise(bounds_of(running).tolist())]
         segments = ranges(np.zeros_like(running), running)
         seen = symbols[cut.starts[segments] + rows_of(bounds_of(running))].astype(np.intp)
-        alphas = np.ascontiguousarray(self.emissions.T).take(seen, axis=0)
+        # In its default mode, `take` would fill a copy first.
+        alphas = np.ascontiguousarray(self.emissions.T).take(seen, 0, room[: len(seen)], "clip")
         scales, ones = np.ones((len(seen), 1)), np.ones((len(self.initial), 1))
         predicted = cut.behind
         for number, step in enumerate(steps):
@@ -161,13 +175,14 @@ class HiddenMarkovModel:
             predicted = alpha.dot(self.transitions)
         return steps, seen, alphas, scales[:, 0]
 
-    def _forward_backward(self, symbols: np.ndarray, cut: _Segments) -> np.ndarray:
+    def _forward_backward(
+        self, symbols: np.ndarray, cut: _Segments, room: np.ndarray
+    ) -> np.ndarray:
         """Going back, each state's posterior over its prediction stands in for the betas.
 
         That ratio cancels the alphas' scale, so they are scaled just often enough not to underflow.
         """
-        states, symbol_count = self.emissions.shape
-        steps, seen, chances, _ = self._forward(symbols, cut, _STEPS_UNSCALED)
+        steps, seen, chances, _ = self._forward(symbols, cut, room, _STEPS_UNSCALED)
         last_rows = np.array([step.start for step in steps])[cut.lengths - 1]
         last_rows += np.arange(len(last_rows))
         lasts, closing = chances[last_rows], cut.ahead @ self.transitions.T
@@ -181,13 +196,26 @@ class HiddenMarkovModel:
             moves += alpha.T.dot(onward)
             alpha *= onward.dot(backwards)
 
-        emitted = np.zeros(symbol_count * states)
-        for at in range(0, len(seen), _ROWS_IN_CACHE):
-            some = slice(at, at + _ROWS_IN_CACHE)
-            cells = seen[some, None] * states + np.arange(states)
-            np.add.at(emitted, cells.ravel(), chances[some].ravel())
+        emitted = _sums_by_symbol(seen, chances, self.emissions.shape[1])
         starts = cut.opens @ chances[steps[0]]
-        return np.column_stack([starts, moves * self.transitions, emitted.reshape(-1, states).T])
+        return np.column_stack([starts, moves * self.transitions, emitted.T])
+
+
+def _side_by_side(lengths: np.ndarray) -> Iterator[slice]:
+    """Runs of segments that are bounded both in number and in their symbols."""
+    least = _SYMBOLS_AT_ONCE // _SEGMENTS_AT_ONCE
+    return portions(np.maximum(lengths, least), _SYMBOLS_AT_ONCE)
+
+
+def _sums_by_symbol(seen: np.ndarray, rows: np.ndarray, symbol_count: int) -> np.ndarray:
+    """The sum of each symbol's rows. Two columns at a time are added as one complex number."""
+    rows = rows if rows.shape[1] % 2 else rows.view(np.complex128)
+    cells = np.arange(symbol_count * rows.shape[1]).reshape(symbol_count, -1)
+    sums = np.zeros(cells.size, rows.dtype)
+    for at in range(0, len(seen), _ROWS_IN_CACHE):
+        some = slice(at, at + _ROWS_IN_CACHE)
+        np.add.at(sums, cells.take(seen[some], axis=0).ravel(), rows[some].ravel())
+    return sums.view(np.float64).reshape(symbol_count, -1)
 
 
 def _running(lengths: np.ndarray) -> list[int]:
