@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import binary_column, flat, row_sums, rows_of
-from tickerloom.llm.columns import hide_names
+from tickerloom.llm.arrays import binary_column, bounds_of, flat, row_sums, rows_of
+from tickerloom.llm.columns import checkpoint_in_portions, hide_names
 from tickerloom.llm.hmm import SEGMENT_SYMBOLS, HiddenMarkovModel
 from tickerloom.llm.pinned import BLOCK_BYTES, Block, PinnedCorpus
 from tickerloom.llm.words import Words
@@ -31,6 +31,9 @@ PSEUDO_COUNT = 0.5
 _SYMBOL_TYPE = "<u2"
 _UNKNOWN = 0
 _BANDS_PER_DOUBLING = 8
+# What the vocabulary tells a block about one of its words.
+_ENTRY = np.dtype([("code", "<i4"), ("symbol", _SYMBOL_TYPE), ("count", "<i8")])
+_ENTRIES_AT_ONCE = 2**19
 _ENCODED = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, word_weight double, "
     "symbols binary"
@@ -76,7 +79,8 @@ def score_documents(
 
     asked = corpus.scan(_list_words, "block long, code int, word binary")
     entries = lookup(asked, vocabulary, "word", "inner").drop("word")
-    encoded = checkpoint(corpus.deliver(entries, _encode, _ENCODED))
+    parcels = entries.mapInArrow(_pack_entries, "block long, entries binary")
+    encoded = checkpoint_in_portions(corpus.deliver(parcels, _encode, _ENCODED))
 
     model = HiddenMarkovModel.random(states, tokens + pseudo_counts, seed)
     training = encoded.where("trained_on").select("symbols")
@@ -148,12 +152,28 @@ def _symbol_totals(vocabulary: DataFrame, symbol_count: int) -> tuple[np.ndarray
     return tokens, pseudo_counts
 
 
-def _encode(block: Block, entries: pa.RecordBatch) -> pa.RecordBatch:
+def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's entries as few binary values per block, so that the JVM has no object for each."""
+    for first in batches:
+        held, size = [first], first.num_rows
+        while size < _ENTRIES_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.num_rows
+        rows = pa.concat_batches(held).sort_by("block")
+        entries = np.empty(size, _ENTRY)
+        for name in _ENTRY.names:
+            entries[name] = rows[name].to_numpy()
+        blocks, counts = np.unique(rows["block"].to_numpy(), return_counts=True)
+        packed = binary_column(bounds_of(counts * _ENTRY.itemsize), entries.view(np.uint8))
+        yield pa.record_batch({"block": blocks, "entries": packed})
+
+
+def _encode(block: Block, parcels: pa.RecordBatch) -> pa.RecordBatch:
     """Texts as symbols. `word_weight` sums log10 of the smoothed counts of a text's tokens."""
-    tokens, known = _tokens(block), entries["code"].to_numpy()
+    tokens, (_, entries) = _tokens(block), flat(parcels["entries"], _ENTRY)
     counts = np.zeros(len(tokens.distinct), np.int64)
     symbols = np.full(len(tokens.distinct), _UNKNOWN, _SYMBOL_TYPE)
-    counts[known], symbols[known] = entries["count"].to_numpy(), entries["symbol"].to_numpy()
+    counts[entries["code"]], symbols[entries["code"]] = entries["count"], entries["symbol"]
     return pa.record_batch(
         {
             "doc_id": block.docs["doc_id"],
