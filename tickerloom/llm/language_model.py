@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import binary_column, bounds_of, flat, row_sums, rows_of
-from tickerloom.llm.columns import checkpoint_in_portions, hide_names
+from tickerloom.llm.columns import checkpoint_in_portions, hide_names, releasing
 from tickerloom.llm.hmm import SEGMENT_SYMBOLS, HiddenMarkovModel
 from tickerloom.llm.pinned import BLOCK_BYTES, Block, PinnedCorpus
 from tickerloom.llm.words import Words
@@ -33,7 +33,7 @@ _UNKNOWN = 0
 _BANDS_PER_DOUBLING = 8
 # What the vocabulary tells a block about one of its words.
 _ENTRY = np.dtype([("code", "<i4"), ("symbol", _SYMBOL_TYPE), ("count", "<i8")])
-_ENTRIES_AT_ONCE = 2**19
+_ENTRIES_AT_ONCE = 2**17
 _ENCODED = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, word_weight double, "
     "symbols binary"
@@ -154,7 +154,7 @@ def _symbol_totals(vocabulary: DataFrame, symbol_count: int) -> tuple[np.ndarray
 
 def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's entries as few binary values per block, so that the JVM has no object for each."""
-    for first in batches:
+    for first in releasing(batches):
         held, size = [first], first.num_rows
         while size < _ENTRIES_AT_ONCE and (batch := next(batches, None)) is not None:
             held.append(batch)
