@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerloom.schemas import ddl_of
 from tickerloom.session import scratch_dir
 from tickerloom.sources import folders
-from tickerloom.sources.files import literal, scan_parquet, stream_files
+from tickerloom.sources.files import COMPRESSION, literal, scan_parquet, stream_files
 
 KAFKA_SCHEME = "kafka://"
 MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp, key string, payload string"
@@ -36,7 +36,8 @@ class FolderTopic:
         sent = F.current_timestamp() if published_at is None else F.lit(published_at)
         stamps = {"msg_offset": F.lit(offset).cast("bigint"), "published_at": sent}
         rows = messages.withColumns(stamps).select(*stamps, "key", "payload")
-        rows.write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(self.path)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_FILE)
+        writer.parquet(self.path, compression=COMPRESSION)
         return F.col("msg_offset") == offset
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -129,9 +130,13 @@ def in_steps(messages: DataFrame, max_messages: int) -> Iterator[DataFrame]:
     folder, ranges = scratch_dir(spark), 2 * count // max_messages
     ordered = messages.repartitionByRange(ranges, "msg_offset", "key")
     writer = ordered.sortWithinPartitions("msg_offset").write
-    writer.option("maxRecordsPerFile", max_messages).parquet(folder)
-    for file in folders.matching(spark, f"{literal(folder)}/*.parquet"):
-        yield scan_parquet(spark, [file], ddl_of(messages))
+    # Several small files fill a step better than one large file, and are decoded side by side.
+    per_step = max(1, max_messages // MESSAGES_PER_FILE)
+    writer = writer.option("maxRecordsPerFile", max_messages // per_step)
+    writer.parquet(folder, compression=COMPRESSION)
+    files = folders.matching(spark, f"{literal(folder)}/*.parquet")
+    for first in range(0, len(files), per_step):
+        yield scan_parquet(spark, files[first : first + per_step], ddl_of(messages))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
