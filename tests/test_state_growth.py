@@ -1,9 +1,12 @@
 """What the indicator stream writes depends on its batch, not on the size of its state."""
 
+import pyarrow.parquet as pq
+
 from tests.tables import column, land, last_written, message, minutes
 from tickerloom.plans import state
 from tickerloom.sources.topics import in_steps
 from tickerloom.sources.warehouse import Warehouse
+from tickerloom.streaming import indicators
 from tickerloom.streaming.indicators import STATE_TABLE
 
 SYMBOLS = [f"S{number:02d}" for number in range(40)]
@@ -34,3 +37,15 @@ def test_steps_are_filled_in_offset_order(spark):
     steps = [column(step, "msg_offset") for step in in_steps(messages, 4_000)]
     assert sum(steps, []) == list(range(9_000))
     assert len(steps) == 3 and max(map(len, steps)) <= 4_000
+
+
+def test_superseded_documents_are_dropped_across_restarts(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(indicators, "REWRITE_APPENDS", 2)
+    landed, kept = land(tmp_path, history_messages=[message([1], "B", msg_offset=0)]), []
+    for offset in range(1, 5):
+        land(tmp_path, history_messages=[message([1], "A", msg_offset=offset)])
+        state.stream_indicators(spark, landed, out_dir)
+        stored = Warehouse(spark, landed, out_dir)[STATE_TABLE]
+        assert column(stored, "msg_offset") == [offset, 0]
+        kept.append(sum(pq.read_metadata(file).num_rows for file in stored.inputFiles()))
+    assert kept == [2, 3, 2, 3]
