@@ -1,10 +1,12 @@
 """What the indicator stream writes depends on its batch, not on the size of its state."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
-from tests.tables import column, land, last_written, message, minutes
+from tests.tables import bars, column, land, last_written, message, minutes
 from tickerloom.plans import state
-from tickerloom.sources.topics import in_steps
+from tickerloom.sources.topics import FolderTopic, in_steps
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming import indicators
 from tickerloom.streaming.indicators import STATE_TABLE
@@ -49,3 +51,19 @@ def test_superseded_documents_are_dropped_across_restarts(spark, tmp_path, out_d
         assert column(stored, "msg_offset") == [offset, 0]
         kept.append(sum(pq.read_metadata(file).num_rows for file in stored.inputFiles()))
     assert kept == [2, 3, 2, 3]
+
+
+def test_the_market_flow_stores_and_publishes_each_document_once(spark, tmp_path, out_dir):
+    listed = SYMBOLS[:18]
+    landed = land(
+        tmp_path,
+        listings=[{"ticker": symbol} for symbol in listed],
+        daily_bars=[bar for symbol in listed for bar in bars([1.0, 2.0], symbol)],
+    )
+    signals = state.market_signals_end_to_end(spark, landed, out_dir, max_messages=9)
+    published = FolderTopic(f"{out_dir}/topics/processed").read(spark)
+    assert column(signals, "symbol") == column(published, "key", "key") == listed
+
+    written = Path(out_dir, "commits").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == len(listed)
+    assert all(file.endswith(".zstd.parquet") for file in published.inputFiles())
