@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import or_zero, sum_if, total
-from tickerloom.operators.common.keyed import lookup
+from tickerloom.operators.common.keyed import with_flag
+from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.operators.market.indicators import by_day
+from tickerloom.operators.portfolio.daily_sums import (
+    Addends,
+    Holdings,
+    Series,
+    as_series,
+    daily_figures,
+)
 from tickerloom.session import checkpoint
 
 
@@ -21,28 +33,48 @@ def daily_returns(closes: DataFrame) -> DataFrame:
 def historical_risk(positions: DataFrame, returns: DataFrame, one_day_in: int = 20) -> DataFrame:
     """Per portfolio: how its daily profit varies, its worst loss, and the loss of `one_day_in`.
 
-    A symbol's returns are joined as one list, so positions are multiplied by days only on their
-    way into a partial sum. Both that list and a portfolio's profits are bounded by the calendar.
+    Positions are multiplied by days only inside the task that sums them; see `daily_figures`.
     """
-    day = F.struct("bar_date", "move")
-    moves = returns.groupBy("symbol").agg(F.collect_list(day).alias("moves"))
+    dated = returns.select("symbol", F.unix_date("bar_date").alias("day"), "move")
+    moves = checkpoint(as_series(dated, "move"))
     held = checkpoint(positions.select("portfolio_id", "symbol", "value"))
-    held = lookup(held, checkpoint(moves), "symbol")
-    values = held.groupBy("portfolio_id").agg(
+    flagged = with_flag(held, moves.select("symbol"), "covered")
+    values = flagged.groupBy("portfolio_id").agg(
         total(F.sum("value")).alias("value"),
-        total(sum_if(F.col("moves").isNotNull(), "value")).alias("covered_value"),
-    )
-    profits = (
-        held.withColumn("value", F.col("value").cast("double"))
-        .select("portfolio_id", "value", F.inline("moves"))
-        .groupBy("portfolio_id", "bar_date")
-        .agg(F.sum(F.col("value") * F.col("move")).alias("profit"))
+        total(sum_if(F.col("covered"), "value")).alias("covered_value"),
     )
-    bad_day = F.ceil(F.count("*") / one_day_in).cast("int")
-    risks = profits.groupBy("portfolio_id").agg(
-        F.count("*").alias("day_count"),
-        F.stddev_samp("profit").alias("volatility"),
-        (0 - F.min("profit")).alias("worst_loss"),
-        (0 - F.element_at(F.sort_array(F.collect_list("profit")), bad_day)).alias("value_at_risk"),
+    # One entry per day with any return.
+    days = moves.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]
+    calendar = np.array(sorted(days), np.int32)
+    ship_with_tasks(_profits)
+    risks = daily_figures(
+        held.withColumn("value", or_zero("value").cast("double")),
+        moves,
+        len(calendar),
+        partial(_profits, calendar),
+        partial(_risks, one_day_in),
+        "day_count bigint, volatility double, worst_loss double, value_at_risk double",
     )
     return values.join(risks, "portfolio_id", "left").withColumn("day_count", or_zero("day_count"))
+
+
+def _profits(calendar: np.ndarray, held: Holdings, moves: Series) -> Addends:
+    """On each day with a return, a position adds its profit, and 1 to mark the day."""
+    position, entry = moves.entries_of(held["symbol"])
+    day = np.searchsorted(calendar, moves.days[entry])
+    return position, day, (held["value"][position] * moves.values[entry], np.ones(len(day)))
+
+
+def _risks(one_day_in: int, profit: np.ndarray, marks: np.ndarray) -> list[pa.Array]:
+    counted = marks > 0
+    days = counted.sum(axis=1)
+    mean = profit.sum(axis=1) / np.maximum(days, 1)
+    squares = np.square(profit - mean[:, None]).sum(axis=1, where=counted)
+    losses = 0 - np.sort(np.where(counted, profit, np.nan), axis=1)
+    bad_day = np.maximum(days - 1, 0) // one_day_in
+    return [
+        pa.array(days),
+        pa.array(np.sqrt(squares / np.maximum(days - 1, 1)), mask=days < 2),
+        pa.array(losses[:, 0], mask=days == 0),
+        pa.array(losses[np.arange(len(days)), bad_day], mask=days == 0),
+    ]
