@@ -76,3 +76,15 @@ def test_risk_shuffles_no_row_per_day(spark, ledger_dir, monkeypatch):
     risks = half_year.portfolio_risk(spark, ledger_dir)
     assert_matches_sql(risks, ledger_dir, portfolios_sql.PORTFOLIO_RISK)
     assert 0 < shuffled_rows(risks) < PORTFOLIOS * DAYS / 5
+
+
+def test_returns_of_a_divided_portfolio(spark, ledger_dir):
+    returns = half_year.portfolio_returns(spark, ledger_dir)
+    assert_matches_sql(returns, ledger_dir, portfolios_sql.PORTFOLIO_RETURNS)
+
+
+def test_returns_shuffle_no_row_per_day(spark, ledger_dir, monkeypatch):
+    monkeypatch.undo()
+    returns = half_year.portfolio_returns(spark, ledger_dir)
+    assert_matches_sql(returns, ledger_dir, portfolios_sql.PORTFOLIO_RETURNS)
+    assert 0 < shuffled_rows(returns) < PORTFOLIOS * DAYS / 5

@@ -7,13 +7,25 @@ can be compared with each other and with the market.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import LOCAL_ZONE, local_date
 from tickerloom.operators.common.keyed import lookup, pick_last
+from tickerloom.operators.common.shipping import ship_with_tasks
 from tickerloom.operators.market.indicators import by_day
+from tickerloom.operators.portfolio.daily_sums import (
+    Addends,
+    Holdings,
+    Series,
+    as_series,
+    daily_figures,
+    spans,
+)
 from tickerloom.operators.portfolio.positions import POSITION_KEY, position_effects
 from tickerloom.session import checkpoint
 
@@ -44,27 +56,23 @@ def time_weighted_returns(
     closes = closes.withColumns({"ratio": ratio, "day": day_number(F.col("bar_date"))})
     closes = checkpoint(pick_last(closes, ["symbol", "day"], "bar_date"))
     # One row per day of the period.
-    market = F.broadcast(closes.groupBy("day").agg(F.avg("ratio").alias("market_factor")))
+    means = closes.dropna(subset="ratio").groupBy("day").agg(F.avg("ratio"))
+    market = np.ones(max(days, 0) + 1)
+    for day, factor in means.collect():
+        market[day] = factor
 
     held_from = day_number(local_date("transaction_date", zone)) + 1
     holdings = _holdings(trades.withColumn("day", held_from).where(F.col("day") <= days), days)
-    prices = assets.join(_daily_prices(closes, days), "symbol")
-    prices = checkpoint(prices.select("asset_id", "prices"))
-    factors = _daily_factors(lookup(holdings, prices, "asset_id", "inner"))
-
-    so_far = Window.partitionBy("portfolio_id").orderBy("day")
-    peak = F.greatest(F.max("grown").over(so_far), F.lit(1.0))
-    returns = (
-        factors.join(market, "day", "left")
-        .withColumn("grown", F.product("factor").over(so_far))
-        .withColumn("peak_ratio", F.col("grown") / peak)
-        .groupBy("portfolio_id")
-        .agg(
-            F.count("*").alias("invested_days"),
-            F.max_by("grown", "day").alias("growth"),
-            F.min("peak_ratio").alias("worst_peak_ratio"),
-            F.product("market_factor").alias("market_growth"),
-        )
+    holdings = lookup(holdings, assets.select("asset_id", "symbol"), "asset_id", "inner")
+    holdings = checkpoint(holdings.drop("asset_id"))
+    ship_with_tasks(_values)
+    returns = daily_figures(
+        holdings.select("portfolio_id", "symbol", F.inline("stretches")),
+        checkpoint(as_series(closes, "close")),
+        len(market),
+        partial(_values, len(market)),
+        partial(_chained, market),
+        "invested_days bigint, growth double, worst_peak_ratio double, market_growth double",
     )
     idle = {"invested_days": 0, "growth": 1.0, "worst_peak_ratio": 1.0, "market_growth": 1.0}
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in idle.items()}
@@ -83,28 +91,32 @@ def _holdings(trades: DataFrame, days: int) -> DataFrame:
     return moves.withColumns(held).where("quantity > 0").groupBy(*POSITION_KEY).agg(stretches)
 
 
-def _daily_prices(closes: DataFrame, days: int) -> DataFrame:
-    """Per symbol, its latest close on every day from day 0; null before its first."""
-    until = _last_day(Window.partitionBy("symbol").orderBy("day"), days)
-    runs = F.sort_array(F.collect_list(F.struct("day", "close", "lasts")))
-    unpriced = F.array_repeat(F.lit(None).cast("double"), F.min("day"))
-    priced = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["close"], run["lasts"])))
-    lasting = closes.withColumn("lasts", until - F.col("day") + 1)
-    return lasting.groupBy("symbol").agg(F.concat(unpriced, priced).alias("prices"))
-
-
 def _last_day(in_order: WindowSpec, days: int) -> Column:
     """The day before the next row's, or the end of the period."""
     return F.lead("day", 1, days + 1).over(in_order) - 1
 
 
-def _daily_factors(holdings: DataFrame) -> DataFrame:
-    """Positions are multiplied by days only here, on their way into a partial sum."""
-    quantity, today, before = F.col("quantity"), F.get("prices", "day"), F.expr("prices[day - 1]")
-    return (
-        holdings.select("portfolio_id", "prices", F.inline("stretches"))
-        .withColumn("day", F.explode(F.sequence("day", "until")))
-        .where(before.isNotNull())
-        .groupBy("portfolio_id", "day")
-        .agg((F.sum(quantity * today) / F.sum(quantity * before)).alias("factor"))
-    )
+def _values(width: int, stretches: Holdings, closes: Series) -> Addends:
+    """On each of its days, a stretch adds its value at that day's price and at the one before."""
+    symbols, symbol = np.unique(stretches["symbol"], return_inverse=True)
+    # The symbols' daily prices lie end to end, each close repeated until the next.
+    owner, entry = closes.entries_of(symbols)
+    places = owner * width + closes.days[entry]
+    prices = np.repeat(closes.values[entry], np.diff(places, append=len(symbols) * width))
+
+    first_close = closes.days[closes.offsets[stretches["symbol"]]]
+    stretch, day = spans(np.maximum(stretches["day"], first_close + 1), stretches["until"] + 1)
+    today, quantity = (symbol * width - places[0])[stretch] + day, stretches["quantity"][stretch]
+    return stretch, day, (quantity * prices[today], quantity * prices[today - 1])
+
+
+def _chained(market: np.ndarray, today: np.ndarray, before: np.ndarray) -> list[np.ndarray]:
+    invested = before > 0
+    grown = np.divide(today, before, out=np.ones_like(today), where=invested).cumprod(axis=1)
+    peak = np.maximum(np.maximum.accumulate(grown, axis=1), 1.0)
+    return [
+        invested.sum(axis=1),
+        grown[:, -1].copy(),
+        np.fmin.reduce(grown / peak, axis=1),
+        np.where(invested, market, 1.0).prod(axis=1),
+    ]
