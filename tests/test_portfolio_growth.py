@@ -88,3 +88,11 @@ def test_returns_shuffle_no_row_per_day(spark, ledger_dir, monkeypatch):
     returns = half_year.portfolio_returns(spark, ledger_dir)
     assert_matches_sql(returns, ledger_dir, portfolios_sql.PORTFOLIO_RETURNS)
     assert 0 < shuffled_rows(returns) < PORTFOLIOS * DAYS / 5
+
+
+def test_month_ends_are_summed_in_more_tasks_as_trades_grow(spark, ledger_dir, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    values = half_year.portfolio_value_history(spark, ledger_dir)
+    assert_matches_sql(values, ledger_dir, portfolios_sql.PORTFOLIO_VALUE_HISTORY)
+    trades = spark.read.parquet(f"{ledger_dir}/trades.parquet").count()
+    assert max(step.numPartitions() for step in shuffles_of(values)) >= trades / blocks.BLOCK_ROWS

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import LOCAL_ZONE, local_date, local_midnight
 from tickerloom.functions.numbers import total
-from tickerloom.operators.common.keyed import pick_last
+from tickerloom.operators.common.keyed import lookup, pick_last
+from tickerloom.operators.portfolio.blocks import BLOCK, Blocks
 from tickerloom.operators.portfolio.positions import (
     POSITION_KEY,
     average_price,
@@ -32,6 +33,7 @@ def month_end_values(
 
     A position is priced at its latest close by then, or at its average price without one. Trades
     and closes are first reduced to one row per month, so no window holds more than `months` rows.
+    Priced positions are summed in `Blocks`, so a task keeps the totals of only so many portfolios.
     """
 
     def month_of(day: Column) -> Column:
@@ -45,12 +47,14 @@ def month_end_values(
     closes = closes.where(F.col("bar_date") < day_after)
     closes = closes.withColumn("month", month_of(F.col("bar_date")))
     prices = assets.join(_monthly_prices(closes), "symbol", "left").select("asset_id", "prices")
+    held = _monthly_positions(trades).join(portfolios.select("portfolio_id"), "portfolio_id")
+    blocks = Blocks.sized_for(trades)
     priced = (
-        _monthly_positions(trades)
-        .join(portfolios.select("portfolio_id"), "portfolio_id")
-        .join(prices, "asset_id")
+        blocks.assign(lookup(held, prices, "asset_id", "inner"), "asset_id")
         .withColumn("month", F.explode("valid_in"))
         .withColumn("price", F.try_element_at("prices", "month"))
+        .select(BLOCK, "portfolio_id", "month", "net_quantity", "average_price", "price")
+        .repartition(blocks.whole + blocks.shared, BLOCK)
     )
 
     quantity, price = F.col("net_quantity"), F.col("price")
