@@ -80,6 +80,26 @@ def test_each_id_is_a_first_delivery_once(spark, tmp_path, out_dir):
     assert spark.conf.getAll == settings
 
 
+def test_deliveries_are_packed_and_keep_their_nulls_and_large_numbers(spark, tmp_path, out_dir):
+    rows = [(None if n % 7 == 0 else 2**62 + n, 1, n, -n if n % 5 else None) for n in range(300)]
+    schema, passed = "holder bigint, source int, source_id bigint, units int", []
+    spark.createDataFrame(rows + rows[::3], schema).coalesce(1).write.parquet(f"{tmp_path}/rows")
+
+    def remember(tables, batch, batch_id):
+        passed.extend(batch.collect())
+        return {}
+
+    firsts = first_deliveries(stream_files(spark, f"{tmp_path}/rows", schema))
+    tables = Warehouse(spark, tmp_path, out_dir)
+    counts = firsts.groupBy(*firsts.columns).count()
+    query = start_stateful_stream("rows", counts, tables, remember, UNTIL_DRAINED)
+    query.awaitTermination()
+    assert sorted(passed, key=lambda row: row.source_id) == [(*row, 1) for row in rows]
+    steps = query._jsq.explainInternal(False).splitlines()
+    (stateful,) = (step for step in steps if "FlatMapGroupsInPandasWithState" in step)
+    assert "pack#" in stateful and "holder#" not in stateful
+
+
 def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path, out_dir):
     landed = land(tmp_path, trades=[{"trade_id": 1}])
     streams.stream_positions(spark, landed, out_dir)
