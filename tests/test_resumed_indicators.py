@@ -78,6 +78,26 @@ def test_a_delivery_is_computed_from_its_earliest_revised_day(spark, tmp_path, o
     assert_same_rows(rows_of(signals.select(*FIGURES)), rows_of(whole))
 
 
+def test_stored_signals_are_shuffled_only_into_their_partitions(
+    spark, tmp_path, out_dir, recorded_plans, configure
+):
+    def refresh(number, rows):
+        rows = [{"load_seq": 1000 * number + at, **row} for at, row in enumerate(rows)]
+        folder = f"{land(tmp_path / str(number), daily_bars=rows)}/daily_bars.parquet"
+        return cycles.refresh_signals_from_files(spark, folder, out_dir, file_format="parquet")
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    history = bars([float(10 + day % 7) for day in range(60)])
+    refresh(1, history[:58] + bars([7.0] * 60, "BBB"))
+    assert not any("REBALANCE" in plan for plan in recorded_plans)
+    refresh(2, [history[50] | {"close": 99.0}])
+    signals = refresh(3, history[58:])
+    assert not any("LeftAnti" in plan and "ema12" in plan for plan in recorded_plans)
+    whole = with_indicators(Warehouse(spark, tmp_path, out_dir)["bars"]).select(*FIGURES)
+    assert whole.count() == 120
+    assert_same_rows(rows_of(signals.select(*FIGURES)), rows_of(whole))
+
+
 def test_a_poll_is_priced_by_its_first_row_and_alerts_on_a_new_suggestion(spark, tmp_path, out_dir):
     def poll(row_seq, price, hour):
         # From 17:00 UTC on, it is the next day in Vietnam.

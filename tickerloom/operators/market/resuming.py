@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import or_zero
-from tickerloom.operators.common.keyed import broadcast_if_few, lookup
+from tickerloom.operators.common.keyed import broadcast_if_small, lookup
 from tickerloom.operators.market.indicators import (
     ADVICE,
     AVERAGE_LENGTHS,
@@ -56,20 +56,32 @@ def with_resumable_indicators(bars: DataFrame, earlier: DataFrame | None = None)
     return signals.select(*bars.columns, *kept)
 
 
+def first_revisions(revised: DataFrame) -> DataFrame:
+    """Each revised symbol's earliest revised `bar_date`, computed once."""
+    return checkpoint(revised.groupBy("symbol").agg(F.min("bar_date").alias("bar_date")))
+
+
+def unrevised(stored: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows of `stored` that `refreshed_indicators` leaves alone, given `first_revisions`."""
+    starts = broadcast_if_small(firsts.withColumnRenamed("bar_date", "start"))
+    stands = F.col("start").isNull() | (F.col("bar_date") < F.col("start"))
+    return lookup(stored, starts, "symbol").where(stands).select(*stored.columns)
+
+
 def refreshed_indicators(bars: DataFrame, revised: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of `stored` that new or `revised` bars change or add, given all current `bars`.
 
     A symbol's work starts at its earliest revised day. Older rows are scanned, not shuffled.
     """
-    starts = checkpoint(revised.groupBy("symbol").agg(F.min("bar_date").alias("start")))
-    symbols, earliest = starts.agg(F.count("*"), F.min("start")).first()
-    starts, day = broadcast_if_few(starts, symbols), F.col("bar_date")
+    starts = first_revisions(revised).withColumnRenamed("bar_date", "start")
+    earliest = starts.agg(F.min("start")).first()[0]
+    starts, day = broadcast_if_small(starts), F.col("bar_date")
     recent = bars.where(day >= F.lit(earliest))
     redone = lookup(recent, starts, "symbol", "inner").where(day >= F.col("start")).drop("start")
 
     standing = lookup(stored, starts, "symbol", "inner").where(day < F.col("start"))
     needed = standing.groupBy("symbol").agg(F.max_by("resume_from", day).alias("needed_from"))
-    earlier = lookup(standing, broadcast_if_few(needed, symbols), "symbol", "inner")
+    earlier = lookup(standing, broadcast_if_small(checkpoint(needed)), "symbol", "inner")
     return with_resumable_indicators(redone, earlier.where("bar_number >= needed_from"))
 
 

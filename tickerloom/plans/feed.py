@@ -70,7 +70,10 @@ def merge_bar_files(
         stored = stored.select(*BAR_KEY, F.col("load_seq").alias("stored_seq"))
         outdated = is_true(F.col("load_seq") <= F.col("stored_seq"))
         bars = bars.join(stored, list(BAR_KEY), "left").where(~outdated).drop("stored_seq")
-    tables.commit({BARS_TABLE: upsert(bars, ["bar_date", "symbol"])})
+        tables.commit({BARS_TABLE: upsert(bars, ["bar_date", "symbol"])})
+    else:
+        # Like a landed table, the first bars are partitioned by their first edit.
+        tables.commit({BARS_TABLE: replace(bars)})
 
 
 def load_vendor_files(
