@@ -1,10 +1,13 @@
 """What the indicator stream writes depends on its batch, not on the size of its state."""
 
+import json
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from tests.tables import bars, column, land, last_written, message, minutes
+from tests.tables import FIRST_DAY, bars, column, land, last_written, message, minutes, rows_of
 from tickerloom.plans import state
 from tickerloom.sources.topics import FolderTopic, in_steps
 from tickerloom.sources.warehouse import Warehouse
@@ -67,3 +70,27 @@ def test_the_market_flow_stores_and_publishes_each_document_once(spark, tmp_path
     written = Path(out_dir, "commits").rglob("*.parquet")
     assert sum(pq.read_metadata(file).num_rows for file in written) == len(listed)
     assert all(file.endswith(".zstd.parquet") for file in published.inputFiles())
+
+
+def test_a_batch_shuffles_its_messages_but_not_their_bars(spark, tmp_path, out_dir, recorded_plans):
+    landed = land(tmp_path, history_messages=[message([1, 2], symbol) for symbol in SYMBOLS])
+    state.stream_indicators(spark, landed, out_dir)
+    (plan,) = (plan for plan in recorded_plans if "MapInArrow" in plan)
+    after_unpacking, _ = plan.split("Generate posexplode")
+    assert "Exchange" not in after_unpacking
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 50])
+def test_documents_are_whole_wherever_arrow_batches_end(spark, tmp_path, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    lengths = [4, 4, 1, 1, 2, 120, 8, 3, 1]
+    closes = {name: [None, *range(1, length)] for name, length in zip(["", *SYMBOLS], lengths)}
+    landed = land(tmp_path, history_messages=[message(own, name) for name, own in closes.items()])
+    stored = rows_of(state.processed_documents(spark, landed))
+
+    assert sorted(row["symbol"] for row in stored) == list(closes)
+    for row in stored:
+        own = closes[row["symbol"]]
+        assert [bar["close"] for bar in json.loads(row["document"])["historical_processed"]] == own
+        span = (len(own), FIRST_DAY, FIRST_DAY + timedelta(days=len(own) - 1))
+        assert (row["bar_count"], row["first_date"], row["last_date"]) == span
