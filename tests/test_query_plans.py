@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+from itertools import pairwise
+
 import pytest
 
 from tickerloom.jobs import all_jobs
@@ -34,6 +36,13 @@ def test_a_date_range_reaches_the_scan(plans_of):
     assert "GreaterThanOrEqual(time,2020-01-01)" in plans_of("publish_market_history")
 
 
+def test_the_market_flow_reads_the_board_once_and_shuffles_no_partial_histories(plans_of):
+    plan = plans_of("market_signals_end_to_end")
+    after_listing = [above for above, step in pairwise(plan.splitlines()) if "partial_coll" in step]
+    assert len(after_listing) == 1 and "Exchange" not in after_listing[0]
+    assert plan.count("/quote_board.parquet") == 1
+
+
 def test_recent_trades_are_trimmed_before_both_shuffles(plans_of):
     assert plans_of("recent_trades").count("row_number(), 5, Partial") == 2
 

@@ -139,7 +139,7 @@ def ingest(
         watched = listed_symbols(tables["listings"])
     else:
         watched = tables.spark.createDataFrame(sorted(set(watch_list)), "string").toDF("symbol")
-    quoted = quotes.attach_quotes(watched, vendor_quotes(tables))
+    quoted = checkpoint(quotes.attach_quotes(watched, vendor_quotes(tables)))
     bars = current_bars(vendor_bars(tables), watch_list, start, end)
     prices = topic_or_default(snapshot_topic, tables.out_dir, "snapshots")
     is_new, _ = side_by_side(
